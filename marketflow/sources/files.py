@@ -11,6 +11,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The one full spelling of `path`, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether `path` is a file or a folder."""
         return self._system.exists(self._path(path))

@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketflow.schemas import ddl
 from marketflow.sources.files import stream_files
 
-PAGE_SCHEMA = """
-    page_id bigint, run_id bigint, endpoint string, page_no int, page_limit int,
-    request_cursor string, fetched_at timestamp, http_status int, body string
-"""
+PAGE_COLUMNS = {
+    "page_id": "bigint",
+    "run_id": "bigint",
+    "endpoint": "string",
+    "page_no": "int",
+    "page_limit": "int",
+    "request_cursor": "string",
+    "fetched_at": "timestamp",
+    "http_status": "int",
+    "body": "string",
+}
 
 
 def landing_path(data_dir: str) -> str:
@@ -17,12 +25,13 @@ def landing_path(data_dir: str) -> str:
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """All pages landed so far."""
-    return spark.read.schema(PAGE_SCHEMA).format(_format_of(path)).load(path)
+    return spark.read.schema(ddl(PAGE_COLUMNS)).format(_format_of(path)).load(path)
 
 
 def stream_pages(spark: SparkSession, path: str) -> DataFrame:
     """The pages as a stream. A batch takes every new file, so a pull landed at once stays whole."""
-    return stream_files(spark, spark.readStream.schema(PAGE_SCHEMA).format(_format_of(path)), path)
+    reader = spark.readStream.schema(ddl(PAGE_COLUMNS)).format(_format_of(path))
+    return stream_files(spark, reader, path)
 
 
 def _format_of(path: str) -> str:

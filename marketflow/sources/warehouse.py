@@ -15,6 +15,7 @@ makes a replayed micro-batch harmless. Nothing is ever deleted here; see `Table.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from marketflow.sources.files import Files
 
 FULL, APPEND, UPSERT, DROP = "full", "append", "upsert", "drop"
 MARKER = "_table.json"
+BASE_POINTER = "_starts_from"
 
 # An upsert rewrites a table up to this size. A larger one gets only the changed rows, until this
 # many such folders have to be merged by every reader.
@@ -47,13 +49,12 @@ class _Part(NamedTuple):
 
 
 class Warehouse:
-    """The tables under `root`. With a `base`, each table starts out as it is there."""
+    """The tables under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str, base: Self | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
-        self.base = base
-        self.files = Files(spark, self.root)
+        self.files = Files(spark, str(root))
+        self.root = self.files.qualified(str(root))
 
     @classmethod
     def for_output(
@@ -61,14 +62,27 @@ class Warehouse:
     ) -> Self:
         """Where a job writes: `output_dir`, or a new folder under spark.checkpoint.dir.
 
-        The tables begin as those in `start_from`, which are neither copied nor changed. Name the
-        same folder twice to change its tables in place.
+        The tables begin as those in `start_from`, which are neither copied nor changed; the output
+        keeps a pointer to them. Name the same folder twice to change its tables in place.
         """
         output = cls(spark, output_dir or fresh_folder(spark))
-        if start_from is not None and str(start_from).rstrip("/") != output.root:
-            output.base = cls(spark, start_from)
+        origin = output.root if start_from is None else cls(spark, start_from).root
+        if origin != output.root:
+            pointer = f"{output.root}/{BASE_POINTER}"
+            if not output.files.exists(pointer):
+                output.files.publish_text(pointer, origin)
+            if output.base.root != origin:
+                raise ValueError(f"{output.root} already starts from {output.base.root}")
         return output
 
+    @cached_property
+    def base(self) -> "Warehouse | None":
+        """The warehouse whose tables these start from, if any."""
+        pointer = f"{self.root}/{BASE_POINTER}"
+        if not self.files.exists(pointer):
+            return None
+        return Warehouse(self.spark, self.files.read_text(pointer))
+
     def table(self, spec: TableSpec) -> "Table":
         """A handle to a table, which need not exist yet."""
         return Table(self, spec)
