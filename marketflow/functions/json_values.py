@@ -1,100 +1,113 @@
-"""Strict reading of JSON through Spark's variant type.
+"""Strict reading of JSON text. A value that does not fit gives null and never an error.
 
-`from_json` cannot tell an absent field from a null one, or the number 7 from the text "7". The
-loads treat all of these differently, so text is parsed to a variant once and each value is then
-read by the `ValueType` of its column. A value that does not fit gives null and never an error.
+`from_json` reads members as text quickly, but then an absent member looks like a null one and the
+number 7 like the text "7". The loads treat these differently, so wherever the text leaves a doubt,
+that member is read again as a variant, which keeps its JSON type.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-_DECIMAL_TEXT = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})? *\z"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_MORE_DIGITS_THAN_A_DOUBLE = r"\d[\d.]{16}"
+_COULD_BE_NO_STRING = r'^(?:[\[{"]|(?:true|false|-?\d[-+.\dE]*)\z)'
+_DECIMAL_TEXT = r"^ *[+-]?[\d.]+(?:[eE][+-]?\d{1,3})? *\z"
 _TO_THE_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
-_JSON_SPACE = r"' \t\r\n'"
+_LISTS_OF_TEXT = ("ARRAY<STRING>", "ARRAY<VOID>")
 
 
-def json_object(text: str) -> str:
-    """`text` as a variant, or null unless it is exactly one JSON object."""
-    return _whole_document(text, "{", "}")
+def json_value(text: str, sql_type: str, long_numbers: bool = False) -> str:
+    """`text` parsed as `sql_type`, or null unless it is exactly one JSON value of that shape.
 
-
-def json_array(text: str) -> str:
-    """`text` as a variant, or null unless it is exactly one JSON list."""
-    return _whole_document(text, "[", "]")
-
-
-def _whole_document(text: str, opening: str, closing: str) -> str:
-    """The parser ignores what follows the first value; counting `text` as a list entry does not."""
-    bare = f"btrim({text}, {_JSON_SPACE})"
-    return (
-        f"CASE WHEN startswith({bare}, '{opening}') AND endswith({bare}, '{closing}')"
-        f" AND json_array_length(concat('[', {text}, ',0]')) = 2 THEN try_parse_json({text}) END"
-    )
+    Spark's parsers ignore whatever follows the first value, so the text is put inside a frame that
+    has to come out intact. `from_json` passes numbers through a double; with `long_numbers`, text
+    whose digits that could change goes to the slower variant parser.
+    """
+    framed = f"""concat('{{"values":[', {text}, ',null],"intact":true}}')"""
+    frame_type = f"'struct<values: array<{sql_type}>, intact: boolean, _corrupt_record: string>'"
+    parsed = f"from_json({framed}, {frame_type}, {_STRICT})"
+    if long_numbers:
+        exact = f"try_variant_get(try_parse_json({framed}), '$', {frame_type})"
+        parsed = f"if({text} RLIKE r'{_MORE_DIGITS_THAN_A_DOUBLE}', {exact}, {parsed})"
+    is_whole = "frame.intact AND frame._corrupt_record IS NULL AND size(frame.values) = 2"
+    return f"transform(array({parsed}), frame -> if({is_whole}, frame.values[0], NULL))[0]"
 
 
-def json_member(value: str, name: str, as_type: str = "variant") -> str:
-    """The top-level member `name` of the variant `value`; null if it is absent."""
-    return f"try_variant_get({value}, '$.{name}', '{as_type}')"
+def json_member(text: str, name: str) -> str:
+    """One top-level member of the object `text` as a variant; null only if it is absent."""
+    return f"from_json({text}, '{name} variant').{name}"
 
 
-def is_json_object(value: str) -> str:
-    """Whether the variant `value` is an object."""
-    return f"try_variant_get({value}, '$', 'struct<>') IS NOT NULL"
+def variant_text(value: str, path: str = "$") -> str:
+    """The JSON string at `path` of a variant; nothing else can be cast to binary."""
+    return f"string(try_variant_get({value}, '{path}', 'binary'))"
 
 
-def json_list(value: str, path: str = "$") -> str:
+def variant_list(value: str, path: str = "$") -> str:
     """The entries of the list at `path`: none if it is null or absent, null if it is no list."""
     return _collection(value, path, "array<variant>", "array()")
 
 
-def json_entries(value: str, path: str = "$") -> str:
-    """The (key, value) pairs of the object at `path`, with the null rules of `json_list`."""
+def variant_entries(value: str, path: str = "$") -> str:
+    """The (key, value) pairs of the object at `path`, with the null rules of `variant_list`."""
     return f"map_entries({_collection(value, path, 'map<string, variant>', 'map()')})"
 
 
 def _collection(value: str, path: str, as_type: str, empty: str) -> str:
-    is_blank = f"try_variant_get({value}, '{path}', 'string') IS NULL"
-    return f"coalesce(try_variant_get({value}, '{path}', '{as_type}'), if({is_blank}, {empty}, NULL))"
+    if_blank = f"if(try_variant_get({value}, '{path}', 'string') IS NULL, {empty}, NULL)"
+    return f"coalesce(try_variant_get({value}, '{path}', '{as_type}'), {if_blank})"
+
+
+class Member(NamedTuple):
+    """SQL for a member as already extracted, and for extracting it again as a variant."""
+
+    raw: str
+    as_variant: str
 
 
 @dataclass(frozen=True)
 class ValueType:
-    """How a JSON value becomes a column of `sql_type`.
-
-    `read` takes the value extracted as `raw_type`: a variant where its JSON type matters, and
-    the cheaper plain text where a pattern decides.
-    """
+    """How a member, extracted as `raw_type`, is `read` into a column of `sql_type`."""
 
     sql_type: str
     raw_type: str
-    read: Callable[[str], str]
+    read: Callable[[Member], str]
 
-    def member(self, record: str, name: str) -> str:
-        """Read one top-level member of the variant `record`."""
-        return self.read(json_member(record, name, self.raw_type))
 
-
-def _of_json_type(json_types: str, conversion: str) -> Callable[[str], str]:
-    return lambda value: (
-        f"if(schema_of_variant({value}) IN ({json_types}), {conversion.format(value)}, NULL)"
-    )
+def _text(member: Member) -> str:
+    is_doubtful = f"{member.raw} RLIKE r'{_COULD_BE_NO_STRING}'"
+    return f"if({is_doubtful}, {variant_text(member.as_variant)}, {member.raw})"
 
 
 def _number(text: str, sql_type: str) -> str:
-    return f"if({text} RLIKE r'{_DECIMAL_TEXT}', try_cast({text} AS {sql_type}), NULL)"
+    return f"try_cast(regexp_extract({text}, r'{_DECIMAL_TEXT}', 0) AS {sql_type})"
+
+
+def _finite_double(member: Member) -> str:
+    overflows = f"abs(try_cast({member.raw} AS double)) = double('inf')"
+    return f"if({overflows}, NULL, {_number(member.raw, 'double')})"
 
 
-def _finite_double(text: str) -> str:
-    return f"nullif(nullif({_number(text, 'double')}, double('inf')), double('-inf'))"
+def _decimal(member: Member, precision: int, scale: int) -> str:
+    """A number that is long or needs rounding is read again, with every digit as written."""
+    sql_type = f"decimal({precision},{scale})"
+    is_plain = rf"{member.raw} RLIKE r'^-?\d{{1,9}}(?:\.\d{{0,{scale}}})?\z'"
+    exact = _number(f"string({member.as_variant})", sql_type)
+    return (
+        f"CASE {is_plain} WHEN true THEN try_cast({member.raw} AS {sql_type})"
+        f" WHEN false THEN {exact} END"
+    )
 
 
-def _rounded_int(text: str) -> str:
-    return f"try_cast({_number(text, 'decimal(10,0)')} AS int)"
+def _rounded_int(member: Member) -> str:
+    return f"try_cast({_decimal(member, 10, 0)} AS int)"
 
 
-def _time(text: str) -> str:
+def _time(member: Member) -> str:
+    text = member.raw
     with_seconds = (
         f"CASE WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_SECONDS}{_ZONE}' THEN {text}"
         f" WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_ZONE}' THEN overlay({text}, ':00', 17, 0) END"
@@ -102,21 +115,26 @@ def _time(text: str) -> str:
     return f"try_cast({with_seconds} AS timestamp)"
 
 
+def _boolean(member: Member) -> str:
+    return f"if(schema_of_variant({member.raw}) = 'BOOLEAN', boolean({member.raw}), NULL)"
+
+
+def _text_list(member: Member) -> str:
+    is_list = f"schema_of_variant({member.raw}) IN {_LISTS_OF_TEXT}"
+    return f"if({is_list}, cast({member.raw} AS array<string>), NULL)"
+
+
 def decimal(precision: int, scale: int) -> ValueType:
     """A JSON number or decimal text, rounded half away from zero; null if out of range."""
     sql_type = f"decimal({precision},{scale})"
-    return ValueType(sql_type, "string", lambda text: _number(text, sql_type))
-
+    return ValueType(sql_type, "string", lambda member: _decimal(member, precision, scale))
 
-_LISTS_OF_TEXT = "'ARRAY<STRING>', 'ARRAY<VOID>'"
 
-TEXT = ValueType("string", "variant", _of_json_type("'STRING'", "cast({} AS string)"))
-BOOLEAN = ValueType("boolean", "variant", _of_json_type("'BOOLEAN'", "try_cast({} AS boolean)"))
+TEXT = ValueType("string", "string", _text)
 INTEGER = ValueType("int", "string", _rounded_int)
 DOUBLE = ValueType("double", "string", _finite_double)
 TIME = ValueType("timestamp", "string", _time)
-TEXT_LIST = ValueType(
-    "array<string>", "variant", _of_json_type(_LISTS_OF_TEXT, "try_cast({} AS array<string>)")
-)
-TEXT_LIST_AS_JSON = ValueType("string", "variant", _of_json_type(_LISTS_OF_TEXT, "to_json({})"))
-ANY_JSON = ValueType("string", "variant", "to_json({})".format)
+BOOLEAN = ValueType("boolean", "variant", _boolean)
+TEXT_LIST = ValueType("array<string>", "variant", _text_list)
+TEXT_LIST_AS_JSON = ValueType("string", "variant", lambda member: f"to_json({_text_list(member)})")
+ANY_JSON = ValueType("string", "variant", lambda member: f"to_json({member.raw})")

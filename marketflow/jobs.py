@@ -9,7 +9,7 @@ from marketflow.maintenance import lake as lake_upkeep
 from marketflow.plans import categories, estimates, listings, monitoring, settlement, timelines
 from marketflow.quality import audits, suites
 from marketflow.semantic import requests, verified
-from marketflow.streaming import connector, direct, monitors, producer
+from marketflow.streaming import connector, direct, monitors, producer, replay
 from marketflow.streaming import keyed as keyed_streams
 
 _JOBS = (
@@ -30,6 +30,7 @@ _JOBS = (
     connector.topic_trades_to_lake,
     connector.topic_lookups_to_lake,
     connector.topic_dead_letters,
+    replay.replay_dead_letters,
     monitoring.topic_status,
     monitoring.store_row_counts,
     monitoring.store_freshness,

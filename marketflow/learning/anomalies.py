@@ -7,8 +7,9 @@ from marketflow.functions.times import utc_hour
 from marketflow.operators.joins import lookup
 from marketflow.plans.timelines import with_quotes
 from marketflow.schemas import LAKE_MARKETS
-from marketflow.session import cut_lineage, union_all
+from marketflow.session import union_all
 from marketflow.sources.lake import distinct_trades
+from marketflow.sources.scratch import cut_lineage
 from marketflow.sources.warehouse import Warehouse
 
 MIN_SCORE = 3.5

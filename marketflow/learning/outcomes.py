@@ -12,7 +12,7 @@ from marketflow.functions.times import DAY_MICROS, instant, micros_between, shif
 from marketflow.operators.joins import lookup
 from marketflow.reporting import report
 from marketflow.schemas import STORE_MARKETS, STORE_TRADES
-from marketflow.session import cut_lineage
+from marketflow.sources.scratch import cut_lineage
 from marketflow.sources.warehouse import Warehouse
 
 TRAIN_BEFORE = datetime(2025, 3, 20, tzinfo=UTC)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.times import utc_hour
 from marketflow.schemas import STORE_TRADES
-from marketflow.session import cut_lineage
+from marketflow.sources.scratch import cut_lineage
 from marketflow.sources.warehouse import read_table
 
 MEASURES = ("trade_count", "contracts", "active_hours")

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.endpoints import MARKETS, SERIES, TRADES, Endpoint
-from marketflow.functions.json_values import TEXT, json_member, json_object
+from marketflow.functions.json_values import json_value, variant_text
 from marketflow.operators.graphs import hop_counts
 from marketflow.operators.joins import lookup
-from marketflow.operators.pulls import PULL_KEY, pages_of, per_endpoint, pull_records
+from marketflow.operators.pulls import PULL_KEY, pages_of, pull_records, record_key
 from marketflow.operators.records import read_fields
 from marketflow.schemas import TableSpec
-from marketflow.session import cut_lineage, union_all
+from marketflow.session import union_all
 from marketflow.sources.pages import landing_path, read_pages
+from marketflow.sources.scratch import cut_lineage
 from marketflow.sources.warehouse import Warehouse
 
 LIST_ENDPOINTS = (SERIES, MARKETS, TRADES)
@@ -31,17 +32,20 @@ STORE_REJECTS = TableSpec(
 
 def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series, market and trade record of the sound pulls as raw JSON, with its key."""
-    records = pull_records(read_pages(spark, landing_path(data_dir)), LIST_ENDPOINTS)
-    key = per_endpoint(LIST_ENDPOINTS, lambda e: json_member("record", e.message_key, "string"))
-    return records.where("record_no IS NOT NULL").selectExpr(
-        *PULL_KEY, "record_no", "page_no", f"{key} AS record_key", "to_json(record) AS record_json"
-    )
+    pages = read_pages(spark, landing_path(data_dir))
+
+    def records_of(endpoint: Endpoint) -> DataFrame:
+        records = pull_records(pages, endpoint).where("record_no IS NOT NULL")
+        key = f"{record_key(endpoint)} AS record_key"
+        return records.selectExpr(*PULL_KEY, "record_no", "page_no", key, "record AS record_json")
+
+    return union_all(map(records_of, LIST_ENDPOINTS))
 
 
 def constraint_violations(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row for each required field that a record lacks and each value that doesn't fit."""
     return (
-        read_fields(pull_records(pages, [endpoint]).where("record_no IS NOT NULL"), endpoint.fields)
+        read_fields(pull_records(pages, endpoint).where("record_no IS NOT NULL"), endpoint.fields)
         .unpivot([*PULL_KEY, "record_no", "record"], ["missing", "unreadable"], "reason", "names")
         .where("names != ''")
         .selectExpr(
@@ -49,7 +53,7 @@ def constraint_violations(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
             "record_no",
             "explode(split(names, ',')) AS field_name",
             "reason",
-            "to_json(record) AS record_json",
+            "record AS record_json",
         )
     )
 
@@ -66,17 +70,18 @@ def store_constraint_rejects(
 
 def cursor_hops(pages: DataFrame) -> DataFrame:
     """For each answered page of a paged endpoint, the fewest cursors that lead to it."""
+    document = json_value("body", "struct<cursor: variant>")
     links = cut_lineage(
         pages_of(pages, [MARKETS, TRADES])
         .where("http_status = 200")
-        .selectExpr("*", f"explode(array({json_object('body')})) AS document")
+        .selectExpr("*", f"explode(array({document})) AS document")
         .where("document IS NOT NULL")
         .selectExpr(
             "page_id",
             *PULL_KEY,
             "page_no",
             "nullif(request_cursor, '') AS source",
-            f"nullif({TEXT.member('document', 'cursor')}, '') AS target",
+            f"nullif({variant_text('document.cursor')}, '') AS target",
         )
     )
     reached = hop_counts(links, PULL_KEY).withColumnRenamed("node", "source")

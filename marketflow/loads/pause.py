@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from marketflow.errors import LoadsPausedError
 from marketflow.functions.times import instant
 from marketflow.schemas import TableSpec
 from marketflow.sources.warehouse import Warehouse
@@ -9,10 +10,6 @@ from marketflow.sources.warehouse import Warehouse
 PAUSE_MARKER = TableSpec("loads_paused", "Present while loading is paused", {"paused_at": "timestamp"})
 
 
-class LoadsPausedError(RuntimeError):
-    """A load was started while loading is paused."""
-
-
 def pause_loads(warehouse: Warehouse, now: datetime) -> None:
     """Set the marker; one that is already there keeps its time."""
     if not is_paused(warehouse):

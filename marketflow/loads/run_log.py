@@ -26,8 +26,8 @@ class OpenEntries:
         """Log each distinct (run_id, endpoint) of `pulls` as running."""
         log = warehouse.table(INGESTION_LOG)
         after_id = highest_id(log.read(missing_ok=True), "log_id")
-        numbered = with_ids(pulls.select(*PULL_KEY).distinct(), "log_id", PULL_KEY, after_id)
-        running = numbered.selectExpr(
+        distinct = pulls.select(*PULL_KEY).distinct().sortWithinPartitions(*PULL_KEY)
+        running = with_ids(distinct, "log_id", after_id).selectExpr(
             "*",
             "0 AS records_fetched",
             "0 AS records_upserted",

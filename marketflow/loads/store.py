@@ -9,24 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.endpoints import MARKETS, SERIES, SPORTS, TAGS, TRADES, Endpoint, select_endpoints
+from marketflow.errors import LoadFailedError
 from marketflow.functions.times import SNAPSHOT_TIME, instant
 from marketflow.loads.pause import refuse_if_paused
 from marketflow.loads.run_log import OpenEntries
-from marketflow.operators.keyed import first_per_key, highest_id, last_per_key, unseen_rows, with_ids
-from marketflow.operators.pulls import OVER_PULL, PULL_KEY, pages_of, pull_records
+from marketflow.operators.joins import unseen_rows
+from marketflow.operators.keyed import first_per_key, highest_id, last_per_key, with_ids
+from marketflow.operators.pulls import PULL_KEY, pages_of, pull_records
 from marketflow.operators.records import read_fields
 from marketflow.plans.monitoring import row_counts
 from marketflow.reporting import endpoint_totals, logger, report
 from marketflow.schemas import STORE_TABLES
-from marketflow.session import cached, in_parallel, union_all
+from marketflow.session import in_parallel, union_all
 from marketflow.sources.pages import landing_path, read_pages
+from marketflow.sources.scratch import staged
 from marketflow.sources.warehouse import Warehouse
 
 
-class LoadFailedError(RuntimeError):
-    """Some endpoints could not be loaded at all. The others were, and the log shows both."""
-
-
 def load_store(
     warehouse: Warehouse,
     pages: DataFrame,
@@ -47,7 +46,7 @@ def load_store(
     def load(endpoint: Endpoint) -> DataFrame:
         started = time.monotonic()
         try:
-            judged = caches.enter_context(cached(judge_pulls(pages, endpoint)))
+            judged = staging.enter_context(staged(judge_pulls(pages, endpoint)))
             outcomes = _merge_pulls(warehouse, endpoint, judged, now)
         except Exception as error:
             logger.exception("Could not load %s", endpoint.name)
@@ -56,7 +55,7 @@ def load_store(
         elapsed_ms = int((time.monotonic() - started) * 1000)
         return outcomes.selectExpr("*", f"{elapsed_ms} AS duration_ms")
 
-    with ExitStack() as caches:
+    with ExitStack() as staging:
         logged = entries.close(union_all(in_parallel(spark, load, chosen)))
 
     report("Records per endpoint", endpoint_totals(logged, "records_fetched", "records_upserted"))
@@ -75,13 +74,13 @@ def judge_pulls(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     END"""
     first_problem = "min_by(problem, if(problem IS NULL, NULL, coalesce(record_no, 0)))"
     return (
-        read_fields(pull_records(pages, [endpoint]), endpoint.fields)
+        read_fields(pull_records(pages, endpoint), endpoint.fields)
         .selectExpr("*", f"{problem} AS problem")
         .selectExpr(
             *PULL_KEY,
             "record_no",
             *(field.name for field in endpoint.fields),
-            f"{first_problem} OVER ({OVER_PULL}) AS error_message",
+            f"{first_problem} OVER (PARTITION BY run_id) AS error_message",
         )
     )
 
@@ -93,7 +92,7 @@ def merge_records(
     order: Sequence[str],
     token: str | None = None,
 ) -> DataFrame:
-    """Merge cached, valid records into the endpoint's store table as if one by one in `order`.
+    """Merge staged or cached records into the endpoint's store table as if one by one in `order`.
 
     Returns the records that took effect on the way: all of them where a record replaces its row,
     and only the added ones where the first record of a key is final.
@@ -106,7 +105,7 @@ def merge_records(
     added = first_per_key(unseen_rows(records, stored, key), key, order)
     if endpoint.generated_id:
         after = highest_id(stored, endpoint.generated_id)
-        added = with_ids(added, endpoint.generated_id, key, after)
+        added = with_ids(added.sortWithinPartitions(*key), endpoint.generated_id, after)
     return table.append(added, token)
 
 
@@ -158,40 +157,64 @@ def ingest_keyed_store(
     )
 
 
-def ingest_endpoint(
-    spark: SparkSession,
-    data_dir: str,
-    endpoint: Endpoint,
-    *,
-    output_dir: str | None = None,
-    now: datetime = SNAPSHOT_TIME,
+def _after_loading(
+    spark: SparkSession, data_dir: str, endpoint: Endpoint, output_dir: str | None, now: datetime
 ) -> DataFrame:
-    """Load one endpoint's landed pages and return its store table afterwards."""
     warehouse = Warehouse.for_output(spark, output_dir, start_from=data_dir)
     load_store(warehouse, read_pages(spark, landing_path(data_dir)), [endpoint.name], now)
     return warehouse.read(endpoint.store)
 
 
-def ingest_series_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_series_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """The stored series after a load: a ticker's last record replaces its row, with defaults."""
-    return ingest_endpoint(spark, data_dir, SERIES, **options)
+    return _after_loading(spark, data_dir, SERIES, output_dir, now)
 
 
-def ingest_markets_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_markets_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """The stored markets after a load: a ticker's last record replaces its row, nulls included."""
-    return ingest_endpoint(spark, data_dir, MARKETS, **options)
+    return _after_loading(spark, data_dir, MARKETS, output_dir, now)
 
 
-def ingest_trades_insert_new(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_trades_insert_new(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """The stored trades after a load: each new id is added once and no stored trade changes."""
-    return ingest_endpoint(spark, data_dir, TRADES, **options)
+    return _after_loading(spark, data_dir, TRADES, output_dir, now)
 
 
-def ingest_category_tags(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_category_tags(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """The stored (category, tag) pairs after a load, which only ever adds pairs."""
-    return ingest_endpoint(spark, data_dir, TAGS, **options)
+    return _after_loading(spark, data_dir, TAGS, output_dir, now)
 
 
-def ingest_sports_filters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_sports_filters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """The stored sports filters after a load, which gives each new one an unused id."""
-    return ingest_endpoint(spark, data_dir, SPORTS, **options)
+    return _after_loading(spark, data_dir, SPORTS, output_dir, now)

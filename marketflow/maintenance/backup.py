@@ -5,22 +5,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketflow.errors import BackupError
 from marketflow.functions.times import SNAPSHOT_TIME, in_utc
 from marketflow.plans.monitoring import table_shapes
 from marketflow.reporting import logger, report
 from marketflow.schemas import STORE_TABLES, TableSpec
-from marketflow.session import fresh_folder, in_parallel, literal_rows, union_all
+from marketflow.session import in_parallel, literal_rows, union_all
 from marketflow.sources.files import Files
+from marketflow.sources.scratch import fresh_folder
 from marketflow.sources.warehouse import Warehouse
 
 NAME_FORMAT = "%Y%m%d_%H%M%S"
 MANIFEST = "_backup.json"
 
 
-class BackupError(RuntimeError):
-    """A backup could not be made, or is not fit to restore."""
-
-
 class Backups:
     """The backups under `root`. One is usable once its manifest, written last, is there."""
 
@@ -92,8 +90,12 @@ def fingerprints(warehouse: Warehouse) -> DataFrame:
     """Per store table, its row count and a checksum that does not depend on the rows' order."""
 
     def fingerprint(spec: TableSpec) -> DataFrame:
-        # Hashing skips nulls, so the JSON form is added to tell where they are.
-        row_hash = "cast(xxhash64(*, to_json(struct(*))) AS decimal(20,0))"
+        # Hashing skips nulls, so where they are is hashed as well.
+        nulls = ", ".join(
+            f"to_json({name})" if sql_type.startswith("array") else f"isnull({name})"
+            for name, sql_type in spec.columns.items()
+        )
+        row_hash = f"cast(xxhash64(*, {nulls}) AS decimal(20,0))"
         return warehouse.read(spec).selectExpr(
             f"'{spec.name}' AS table_name", "count(*) AS row_count", f"sum({row_hash}) AS checksum"
         )

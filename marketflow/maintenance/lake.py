@@ -4,13 +4,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.functions.json_values import DOUBLE, json_object
+from marketflow.functions.json_values import DOUBLE
 from marketflow.functions.times import utc_date
 from marketflow.operators.keyed import collapse_per_key
 from marketflow.operators.records import Field, read_fields
 from marketflow.schemas import LAKE_MARKETS, LAKE_TRADES, STORE_MARKETS, TableSpec
-from marketflow.session import cut_lineage
 from marketflow.sources.lake import MARKET_ORDER, TRADE_ORDER, current_markets, in_store_types
+from marketflow.sources.scratch import cut_lineage
 from marketflow.sources.warehouse import Warehouse
 
 STRIKE_FIELDS = (Field("floor_strike", DOUBLE), Field("cap_strike", DOUBLE))
@@ -72,7 +72,7 @@ def backfill_market_strikes(
     """Widen the market history by the strike bounds in the raw records, without fetching again."""
     warehouse = Warehouse.for_output(spark, output_dir, start_from=data_dir)
     snapshots = warehouse.table(LAKE_MARKETS).read(lineage=True)
-    records = snapshots.selectExpr("*", f"{json_object('record_metadata')} AS record")
+    records = snapshots.selectExpr("*", "record_metadata AS record")
     widened = warehouse.table(MARKETS_WITH_STRIKES).replace(read_fields(records, STRIKE_FIELDS))
     return widened.select("ticker", "ingested_at", "strike_type", "floor_strike", "cap_strike")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.operators.joins import lookup
-from marketflow.session import cut_lineage
+from marketflow.sources.scratch import cut_lineage
 
 MAX_EDGES_IN_ONE_ROW = 512
 

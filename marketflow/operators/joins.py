@@ -1,10 +1,12 @@
-"""Many-to-one joins whose many side may be concentrated on one key."""
+"""Joins for sides of very different sizes, or with most rows on one key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of `table`, which holds each key once, to `rows`. Null matches null.
@@ -18,3 +20,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     matches = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how)
     return joined.drop(*renamed.values())
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A cheap superset of the `rows` whose key is in `wanted`, to spare a later shuffle.
+
+    The keys are counted now. If they are few enough, their eight-byte hashes are broadcast and
+    `rows` is filtered where it lies; otherwise all of `rows` is returned.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    key_hash = f"xxhash64({', '.join(key)})"
+    hashes = F.broadcast(wanted.selectExpr(f"{key_hash} AS _wanted"))
+    return rows.join(hashes, F.expr(f"{key_hash} = _wanted"), "left_semi")
+
+
+def unseen_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `incoming` rows whose key is not in `stored`. They are read thrice, so stage them."""
+    return incoming.join(narrow_to(stored.select(*key), incoming, key), list(key), "left_anti")

@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_HASHED_ROW = 64
+from marketflow.session import union_all
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -51,32 +50,18 @@ def collapse_per_key(
     )
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`stored` with whole rows replaced or added from `changes`, which holds each key once."""
-    untouched = stored.join(changes.select(*key), list(key), "left_anti")
-    return untouched.selectExpr(*stored.columns).unionByName(changes)
+def newest_per_key(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's whole row from the last of the `versions` that has it; each has a key once."""
+    numbered = (rows.selectExpr("*", f"{n} AS _version") for n, rows in enumerate(versions))
+    return last_per_key(union_all(numbered), key, ["_version"]).drop("_version")
 
 
-def unseen_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `incoming` rows whose text key is not in `stored`. Cache `incoming`: it is measured.
-
-    An anti join would shuffle every stored key for each batch. When the batch's keys are small
-    enough to broadcast, the stored keys are filtered where they lie and only the matches move.
-    """
-    keys, stored_keys = incoming.select(*key), stored.select(*key)
-    row_bytes = " + ".join([str(_BYTES_PER_HASHED_ROW), *(f"octet_length({k})" for k in key)])
-    if (keys.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        stored_keys = stored_keys.join(F.broadcast(keys), list(key), "left_semi")
-    return incoming.join(stored_keys, list(key), "left_anti")
-
-
-def with_ids(rows: DataFrame, name: str, order: Sequence[str], after: int) -> DataFrame:
-    """Add unique ids above `after` that rise with `order`, which must identify a row.
+def with_ids(rows: DataFrame, name: str, after: int) -> DataFrame:
+    """Add unique ids above `after`. Sort `rows` first, so that a retried task gives the same ones.
 
     Each partition numbers its own rows, so the ids have gaps and no task sees all of them.
     """
-    numbered = f"monotonically_increasing_id() + {after + 1} AS {name}"
-    return rows.orderBy(*order).selectExpr("*", numbered)
+    return rows.selectExpr("*", f"monotonically_increasing_id() + {after + 1} AS {name}")
 
 
 def highest_id(rows: DataFrame, name: str) -> int:

@@ -5,7 +5,7 @@ partitioned into slices of even size, so a hot key spans many. Each slice comput
 values, and the part that lies in other slices is added from a summary with a row per slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.operators.joins import lookup
-from marketflow.session import cut_lineage, union_all
+from marketflow.session import union_all
+from marketflow.sources.scratch import cut_lineage
 
 # The supported aggregates, and how two partial results of each combine.
 _COMBINE = {
@@ -34,15 +35,23 @@ class Timeline:
     """
 
     sliced: DataFrame
+    slice_per_task: DataFrame
     key: Sequence[str]
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
-        """Slice `rows` now. The boundaries are sampled, so they are fixed by a checkpoint."""
+    def of(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        keep: Callable[[DataFrame], DataFrame] = cut_lineage,
+    ) -> Self:
+        """Slice `rows` now. The boundaries come from a sample, so `keep` writes the slices down."""
         ranges = rows.repartitionByRange(*key, *order)
-        sliced = cut_lineage(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
-        return cls(sliced, key, order)
+        sliced = keep(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
+        slice_count = max(len(sliced.inputFiles()), 1)
+        return cls(sliced, sliced.repartitionById(slice_count, "_slice"), key, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -78,9 +87,10 @@ class Timeline:
             .where("_others > 0")
             .drop("_others")
         )
-        local = self.sliced.selectExpr("*", *inside)
+        local = self.slice_per_task.selectExpr("*", *inside)
         whole = lookup(local, F.broadcast(carried), [*self.key, "_slice"]).withColumns(combined)
-        return replace(self, sliced=whole.selectExpr(*local.columns))
+        extended = whole.selectExpr(*local.columns)
+        return replace(self, sliced=extended, slice_per_task=extended)
 
 
 def as_of(

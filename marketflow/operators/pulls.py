@@ -6,144 +6,150 @@ page cap; any other pull is its first page alone. A pull is *broken*, and has no
 page that it needs is missing, was refused or is not of the expected shape.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from marketflow.endpoints import DEFAULT_PAGE_SIZE, MAX_PAGES, SPORTS, TAGS, Endpoint
 from marketflow.functions.json_values import (
-    TEXT,
-    is_json_object,
-    json_entries,
-    json_list,
     json_member,
-    json_object,
+    json_value,
+    variant_entries,
+    variant_list,
+    variant_text,
 )
 from marketflow.operators.keyed import last_per_key
 
 PULL_KEY = ("run_id", "endpoint")
-OVER_PULL = "PARTITION BY run_id, endpoint"
 PULL_STATUS = "if(count(fault) > 0, 'ERROR', 'OK')"
 
+_PAGE_FAULT = """CASE
+    WHEN page_no != expected_no THEN concat('page ', expected_no, ' is missing')
+    WHEN http_status IS NULL THEN concat('page ', page_no, ' got no response')
+    WHEN http_status != 200 THEN concat('page ', page_no, ' has HTTP status ', http_status)
+    WHEN well_formed IS NOT TRUE THEN concat('page ', page_no, ' has a malformed body')
+END"""
 
-def pull_records(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """The records of the endpoints' pulls, unvalidated and numbered in source order.
 
-    Columns: run_id, endpoint, fault, page_no, record_no and the variant `record`. Every pull is
+def pages_of(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """The pages of the given endpoints."""
+    return pages.where(pages["endpoint"].isin([endpoint.name for endpoint in endpoints]))
+
+
+def pull_records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The records of an endpoint's pulls, unvalidated and numbered in source order.
+
+    Columns: run_id, endpoint, fault, page_no, record_no and the JSON text `record`. Every pull is
     represented: an empty or broken one has a row whose record_no is null, and `fault` says what
     broke it. Retries and surplus pages are dropped before the pages of a pull meet, so a task
     never gets more of one pull than the page cap allows.
     """
-    used = _cut_at_end(_parse(_latest_pages(pages, endpoints), endpoints))
-    return used.selectExpr(
+    choose_pages = _pages_up_to_the_end if endpoint.paged else _first_pages
+    unpacked = choose_pages(pages_of(pages, [endpoint]), endpoint).selectExpr(
         *PULL_KEY,
         "fault",
         "page_no",
         "records_before",
         "posexplode_outer(if(fault IS NULL, records, NULL)) AS (position, record)",
-    ).selectExpr(*PULL_KEY, "fault", "page_no", "records_before + position AS record_no", "record")
-
-
-def pages_of(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """The pages of the given endpoints."""
-    return pages.where(pages["endpoint"].isin([endpoint.name for endpoint in endpoints]))
+    )
+    record_no = "records_before + position AS record_no"
+    return unpacked.selectExpr(*PULL_KEY, "fault", "page_no", record_no, "record")
 
 
-def per_endpoint(endpoints: Sequence[Endpoint], value: Callable[[Endpoint], object]) -> str:
-    """An expression that takes the `value` of the endpoint which its row belongs to."""
-    branches = " ".join(f"WHEN '{endpoint.name}' THEN {value(endpoint)}" for endpoint in endpoints)
-    return f"CASE endpoint {branches} END"
+def record_key(endpoint: Endpoint) -> str:
+    """The ticker or trade id of `record` as text; null if it has none."""
+    return f"string({json_member('record', endpoint.message_key)})"
 
 
-def _latest_pages(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """One row per usable page number; all other pages of a pull shrink to one placeholder."""
-    page_cap = per_endpoint(endpoints, lambda endpoint: MAX_PAGES if endpoint.paged else 1)
-    is_usable = f"page_no >= 0 AND page_no < {page_cap}"
-    slots = pages_of(pages, endpoints).selectExpr(
-        *PULL_KEY,
-        "page_id",
-        "http_status",
-        f"{page_cap} AS page_cap",
-        f"coalesce(page_limit, {DEFAULT_PAGE_SIZE}) AS page_size",
-        f"if({is_usable}, page_no, {page_cap}) AS page_no",
-        f"if({is_usable} AND http_status = 200, body, NULL) AS body",
+def _first_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Page 0 of each pull, or another page to carry the fault that it is missing."""
+    chosen = last_per_key(pages, ["run_id"], ["page_no = 0", "page_id"])
+    return _parse(chosen, endpoint).selectExpr(
+        "*", "0L AS records_before", "0 AS expected_no", f"{_PAGE_FAULT} AS fault"
     )
-    return last_per_key(slots, [*PULL_KEY, "page_no"], ["page_id"])
-
 
-def _parse(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """Replace each body by its records, whether it is well formed and whether a page follows."""
-    has_valid_cursor = f"cursor IS NOT NULL OR {json_member('document', 'cursor', 'string')} IS NULL"
-    return (
-        pages.selectExpr("*", f"{json_object('body')} AS document")
-        .selectExpr(
-            "*",
-            f"{per_endpoint(endpoints, _records)} AS records",
-            f"{TEXT.member('document', 'cursor')} AS cursor",
-        )
-        .selectExpr(
-            *PULL_KEY,
-            "page_no",
-            "http_status",
-            "records",
-            f"""document IS NOT NULL AND records IS NOT NULL
-                AND forall(records, record -> {is_json_object("record")})
-                AND (page_cap = 1 OR {has_valid_cursor}) AS well_formed""",
-            """(cursor != '' AND array_size(records) >= page_size AND page_no + 1 < page_cap)
-                IS TRUE AS continues""",
-        )
-    )
 
+def _pages_up_to_the_end(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The pages that a sound pull uses, and one page with the fault of a broken pull."""
+    # Pages beyond the cap share one number, so that only one of them is left to stand for its pull.
+    slot = f"if(page_no >= 0, least(page_no, {MAX_PAGES}), {MAX_PAGES}) AS page_no"
+    slots = pages.selectExpr("* EXCEPT (page_no)", slot)
+    latest = last_per_key(slots, ["run_id", "page_no"], ["page_id"])
 
-def _cut_at_end(pages: DataFrame) -> DataFrame:
-    """Keep a sound pull's pages up to its last, and one page with the fault of a broken pull."""
-    in_order = f"{OVER_PULL} ORDER BY page_no"
-    page_fault = """CASE
-        WHEN page_no != expected_no THEN concat('page ', expected_no, ' is missing')
-        WHEN http_status IS NULL THEN concat('page ', page_no, ' got no response')
-        WHEN http_status != 200 THEN concat('page ', page_no, ' has HTTP status ', http_status)
-        WHEN NOT well_formed THEN concat('page ', page_no, ' has a malformed body')
-        WHEN continues AND next_no IS NULL THEN concat('page ', page_no + 1, ' is missing')
-    END"""
+    in_order = "PARTITION BY run_id ORDER BY page_no"
+    is_full = f"array_size(records) >= coalesce(page_limit, {DEFAULT_PAGE_SIZE})"
+    cut_short = "if(continues AND next_no IS NULL, concat('page ', page_no + 1, ' is missing'), NULL)"
     ending = "if(page_fault IS NOT NULL OR NOT continues, struct(page_no, page_fault), NULL)"
     return (
-        pages.selectExpr(
+        _parse(latest, endpoint)
+        .selectExpr(
             "*",
+            f"(cursor != '' AND {is_full} AND page_no + 1 < {MAX_PAGES}) IS TRUE AS continues",
             f"row_number() OVER ({in_order}) - 1 AS expected_no",
             f"lead(page_no) OVER ({in_order}) AS next_no",
             f"sum(array_size(records)) OVER ({in_order}) - array_size(records) AS records_before",
         )
-        .selectExpr("*", f"{page_fault} AS page_fault")
-        .selectExpr("*", f"min({ending}) OVER ({OVER_PULL}) AS ending")
+        .selectExpr("*", f"coalesce({_PAGE_FAULT}, {cut_short}) AS page_fault")
+        .selectExpr("*", f"min({ending}) OVER (PARTITION BY run_id) AS ending")
         .where("page_no = ending.page_no OR page_no < ending.page_no AND ending.page_fault IS NULL")
         .selectExpr("*", "ending.page_fault AS fault")
     )
 
 
-def _records(endpoint: Endpoint) -> str:
-    """The records in `document`; null if any part of it has the wrong JSON type."""
-    path = f"$.{endpoint.collection}"
-    if endpoint is TAGS:
-        return _flat_map(json_entries("document", path), "category", _tag_records())
-    if endpoint is SPORTS:
-        competitions = json_entries("sport.value", "$.competitions")
-        own = _scope_records("sport.value", "''")
-        nested = _flat_map(competitions, "league", _scope_records("league.value", "league.key"))
-        return _flat_map(json_entries("document", path), "sport", f"concat({own}, {nested})")
-    return json_list("document", path)
+def _parse(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Add each body's `records` and `cursor`, and whether it is `well_formed`."""
+    name = endpoint.collection
+    if endpoint in (TAGS, SPORTS):
+        flatten = _tag_records if endpoint is TAGS else _sport_records
+        raw_type, records, conditions = "variant", flatten(f"document.{name}"), []
+    else:
+        raw_type, records, conditions = "array<string>", _listed_records(name), [_are_objects(name)]
+    if endpoint.paged:
+        conditions.append("(cursor IS NOT NULL OR string(document.cursor) IS NULL)")
+    well_formed = " AND ".join(["document IS NOT NULL", "records IS NOT NULL", *conditions])
+    document = json_value("body", f"struct<{name}: {raw_type}, cursor: variant>", long_numbers=True)
+    return pages.selectExpr(
+        "*",
+        f"{document} AS document",
+        f"{records} AS records",
+        f"{variant_text('document.cursor')} AS cursor",
+        f"{well_formed} AS well_formed",
+    )
+
+
+def _listed_records(name: str) -> str:
+    is_blank = f"string({json_member('body', name)}) IS NULL"
+    return f"coalesce(document.{name}, if({is_blank}, array(), NULL))"
+
+
+def _are_objects(name: str) -> str:
+    """An entry that starts with a brace is an object, unless some string in the body does too."""
+    entries = variant_list(json_member("body", name))
+    return f"""if(
+        contains(body, '"{{'),
+        forall({entries}, entry -> try_variant_get(entry, '$', 'struct<>') IS NOT NULL),
+        forall(records, entry -> startswith(entry, '{{')))"""
 
 
 def _flat_map(entries: str, name: str, records: str) -> str:
+    """The records of all entries; null if any part has the wrong JSON type."""
     return f"flatten(transform({entries}, {name} -> {records}))"
 
 
-def _tag_records() -> str:
-    record = "to_variant_object(named_struct('category', category.key, 'tag', tag))"
-    return f"transform({json_list('category.value')}, tag -> {record})"
+def _tag_records(categories: str) -> str:
+    record = "to_json(named_struct('category', category.key, 'tag', tag))"
+    pairs = f"transform({variant_list('category.value')}, tag -> {record})"
+    return _flat_map(variant_entries(categories), "category", pairs)
+
 
+def _sport_records(sports: str) -> str:
+    def scopes_of(owner: str, competition: str) -> str:
+        members = f"'sport', sport.key, 'scope', scope, 'competition', {competition}"
+        scopes = variant_list(owner, "$.scopes")
+        records = f"transform({scopes}, scope -> to_json(named_struct({members})))"
+        return f"if({variant_entries(owner)} IS NULL, NULL, {records})"
 
-def _scope_records(owner: str, competition: str) -> str:
-    members = f"'sport', sport.key, 'scope', scope, 'competition', {competition}"
-    scopes = json_list(owner, "$.scopes")
-    records = f"transform({scopes}, scope -> to_variant_object(named_struct({members})))"
-    return f"if({json_entries(owner)} IS NULL, NULL, {records})"
+    competitions = variant_entries("sport.value", "$.competitions")
+    nested = _flat_map(competitions, "league", scopes_of("league.value", "league.key"))
+    own = scopes_of("sport.value", "''")
+    return _flat_map(variant_entries(sports), "sport", f"concat({own}, {nested})")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marketflow.functions.json_values import TEXT, ValueType, json_member
+from marketflow.functions.json_values import TEXT, Member, ValueType, json_member, json_value
 
 
 @dataclass(frozen=True)
@@ -25,45 +25,45 @@ class Field:
 
 
 def read_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add a typed column per field from the variant column `record`.
+    """Add a typed column per field from the JSON text in the column `record`.
 
-    Also adds `missing` and `unreadable`: the comma-separated names of the required fields without
-    a value and of the values that don't fit their type. Both are '' for a good record.
+    Also adds `is_json`, and `missing` and `unreadable`: the comma-separated names of the required
+    fields without a value and of the values that don't fit. Both are '' for a good record.
     """
-    raw_type = ", ".join(f"{field.name}: {field.type.raw_type}" for field in fields)
-    typed = records.selectExpr(
-        "*", f"try_variant_get(record, '$', 'struct<{raw_type}>') AS _raw"
-    ).selectExpr("*", *(f"{_typed(field)} AS _{field.name}" for field in fields))
-
+    members = ", ".join(f"{field.name}: {field.type.raw_type}" for field in fields)
+    raw = json_value("record", f"struct<{members}>")
+    typed = ", ".join(f"{_typed(field)} AS {field.name}" for field in fields)
     outputs = [
         *(f"{_stored(field)} AS {field.name}" for field in fields),
+        "typed.raw IS NOT NULL AS is_json",
         f"{_null_fields([f for f in fields if f.required], 'IS NULL')} AS missing",
         f"{_null_fields([f for f in fields if not f.lenient], 'IS NOT NULL')} AS unreadable",
     ]
-    # A filter is not pushed through a generator. Through a plain projection it would be, taking
-    # one copy of the JSON parsing along for every field that it mentions.
-    return typed.selectExpr(*records.columns, f"inline(array(struct({', '.join(outputs)})))")
+    # The steps are lambdas inside one generator, so each runs once per record. As projections they
+    # would be copied into every later filter, and fused into a method too large for the JIT.
+    once_typed = f"transform(array({raw}), raw -> struct(raw AS raw, {typed}))"
+    once_judged = f"transform({once_typed}, typed -> struct({', '.join(outputs)}))"
+    return records.selectExpr("*", f"inline({once_judged})")
 
 
 def _typed(field: Field) -> str:
-    value = field.type.read(f"_raw.{field.name}")
+    member = Member(f"raw.{field.name}", json_member("record", field.name))
+    value = field.type.read(member)
     if field.default is None:
         return value
-    is_absent = f"{json_member('record', field.name)} IS NULL"
-    return f"coalesce({value}, if({is_absent}, {field.default}, NULL))"
+    return f"coalesce({value}, if({member.as_variant} IS NULL, {field.default}, NULL))"
 
 
 def _stored(field: Field) -> str:
-    if not field.null_if:
-        return f"_{field.name}"
+    value = f"typed.{field.name}"
     blanks = ", ".join(f"'{text}'" for text in field.null_if)
-    return f"if(_{field.name} IN ({blanks}), NULL, _{field.name})"
+    return f"if({value} IN ({blanks}), NULL, {value})" if blanks else value
 
 
 def _null_fields(fields: Sequence[Field], source_test: str) -> str:
     """Names of the fields that were read as null and whose source value meets `source_test`."""
     names = [
-        f"if(_{name} IS NULL AND cast(_raw.{name} AS string) {source_test}, '{name}', NULL)"
+        f"if(typed.{name} IS NULL AND string(typed.raw.{name}) {source_test}, '{name}', NULL)"
         for name in (field.name for field in fields)
     ]
     return f"concat_ws(',', {', '.join(names)})" if names else "''"

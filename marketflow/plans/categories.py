@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.json_values import TEXT, json_array
+from marketflow.functions.json_values import json_value, variant_text
 from marketflow.operators.graphs import connected_components
 from marketflow.operators.joins import lookup
 from marketflow.operators.keyed import top_per_key
@@ -81,10 +81,10 @@ def volume_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_groups(series: DataFrame) -> DataFrame:
     """Each series' ticker with the least ticker that chains of shared sources connect it to."""
-    entries = f"try_cast({json_array('settlement_sources')} AS array<variant>)"
+    entries = json_value("settlement_sources", "array<variant>")
     sources = (
         series.selectExpr("ticker", f"explode({entries}) AS source")
-        .selectExpr("ticker AS node", f"{TEXT.member('source', 'url')} AS url")
+        .selectExpr("ticker AS node", f"{variant_text('source', '$.url')} AS url")
         .where("url != ''")
     )
     # Linking each user of a source to its least user connects them all without forming pairs.

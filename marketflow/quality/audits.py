@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.endpoints import MARKETS, SERIES, TRADES, Endpoint
-from marketflow.functions.json_values import json_object
+from marketflow.functions.json_values import json_value
 from marketflow.functions.prices import IS_NEGATIVE_TRADE, IS_OFF_PAIR, PAIR_DEVIATION
 from marketflow.operators.joins import lookup
 from marketflow.schemas import MAIN_LAKE_TABLES, STORE_MARKETS, STORE_TRADES, TableSpec
@@ -95,15 +95,12 @@ def unmapped_source_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level members of the raw records that no lake column takes, and when they were seen."""
 
     def extra_members(spec: TableSpec) -> DataFrame:
-        members = f"try_cast({json_object('record_metadata')} AS map<string, string>)"
+        members = json_value("record_metadata", "map<string, string>")
+        extra_names = f"array_except(map_keys(members), array{tuple(spec.columns)})"
         return (
             read_table(spark, data_dir, spec)
-            .selectExpr(
-                f"'{spec.name}' AS table_name",
-                "ingested_at",
-                f"explode({members}) AS (field_name, value)",
-            )
-            .where(f"field_name NOT IN {tuple(spec.columns)}")
+            .selectExpr(f"'{spec.name}' AS table_name", "ingested_at", f"{members} AS members")
+            .selectExpr("*", f"explode({extra_names}) AS field_name")
         )
 
     return (
@@ -111,7 +108,7 @@ def unmapped_source_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("table_name", "field_name")
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr("count_if(value IS NULL) AS null_count"),
+            F.expr("count_if(members[field_name] IS NULL) AS null_count"),
             F.expr("min(ingested_at) AS first_seen"),
             F.expr("max(ingested_at) AS last_seen"),
         )

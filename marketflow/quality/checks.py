@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from marketflow.errors import MissingTableError
 from marketflow.schemas import TableSpec
-from marketflow.session import literal_rows, union_all
-from marketflow.sources.warehouse import MissingTableError, Warehouse
+from marketflow.session import in_parallel, literal_rows, union_all
+from marketflow.sources.warehouse import Table, Warehouse
 
 RESULT_COLUMNS = {"check_id": "string", "status": "string", "observed": "bigint", "detail": "string"}
 
@@ -55,13 +56,13 @@ def keys_of(spec: TableSpec) -> Subject:
 def catalog_of(specs: Sequence[TableSpec]) -> Subject:
     """The subject with a row for each of the tables that exists."""
 
+    def describe(table: Table) -> tuple:
+        stored = table.stored_columns()
+        return table.spec.name, len(stored), len(table.spec.columns.items() - stored.items())
+
     def catalog(warehouse: Warehouse) -> DataFrame:
-        rows = []
-        for table in map(warehouse.table, specs):
-            if table.exists():
-                stored = table.stored_columns()
-                mismatches = table.spec.columns.items() - stored.items()
-                rows.append((table.spec.name, len(stored), len(mismatches)))
+        present = [table for table in map(warehouse.table, specs) if table.exists()]
+        rows = in_parallel(warehouse.spark, describe, present)
         columns = {"table_name": "string", "column_count": "int", "mismatched_columns": "int"}
         return literal_rows(warehouse.spark, columns, rows)
 

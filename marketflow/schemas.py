@@ -31,6 +31,7 @@ class TableSpec:
     description: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
     lineage: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
 
@@ -117,17 +118,20 @@ MESSAGE_POSITION = {"partition_no": "int", "offset_no": "bigint"}
 
 def _store_table(name: str, description: str, fields: Sequence[Field], *key: str) -> TableSpec:
     columns = {f.name: f.type.sql_type for f in fields} | {"ingested_at": "timestamp"}
-    return TableSpec(name, description, columns, key, lineage={"run_id": "bigint"})
+    required = (*(f.name for f in fields if f.required), "ingested_at")
+    return TableSpec(name, description, columns, key, required, lineage={"run_id": "bigint"})
 
 
 def _with_id(spec: TableSpec, id_column: str) -> TableSpec:
-    return replace(spec, columns={id_column: "bigint", **spec.columns})
+    columns = {id_column: "bigint", **spec.columns}
+    return replace(spec, columns=columns, required=(id_column, *spec.required))
 
 
 def _lake_table(name: str, description: str, fields: Sequence[Field]) -> TableSpec:
     columns = {f.name: lake_field(f).type.sql_type for f in fields}
     columns |= {"ingested_at": "timestamp", "record_metadata": "string"}
-    return TableSpec(name, description, columns, lineage=PULL_POSITION | MESSAGE_POSITION)
+    required = tuple(f.name for f in fields if f.required)
+    return TableSpec(name, description, columns, (), required, PULL_POSITION | MESSAGE_POSITION)
 
 
 STORE_SERIES = _store_table("store_series", "Each series as last loaded", SERIES_FIELDS, "ticker")
@@ -162,6 +166,7 @@ INGESTION_LOG = TableSpec(
         "duration_ms": "int",
     },
     key=("log_id",),
+    required=("log_id", "endpoint", "started_at", "status"),
     lineage={"run_id": "bigint"},
 )
 

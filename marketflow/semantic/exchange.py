@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from marketflow.governance.masking import LAKE_GOVERNANCE
-from marketflow.schemas import LAKE_MARKETS, LAKE_SERIES, LAKE_TRADES
+from marketflow.schemas import LAKE_MARKETS, LAKE_SERIES, LAKE_TRADES, TableSpec
 from marketflow.semantic.model import (
     Dimension,
     Fact,
@@ -105,12 +105,16 @@ EXCHANGE_MODEL = SemanticModel(
 )
 
 
+def as_seen_by(roles: Collection[str] | None, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows of a lake table, masked if `roles` are given."""
+    return rows if roles is None else LAKE_GOVERNANCE.mask(rows, spec, roles)
+
+
 def lake_reader(warehouse: Warehouse, roles: Collection[str] | None = None) -> TableReader:
     """The model's tables from a warehouse's lake, masked if `roles` are given."""
 
     def read(table: str) -> DataFrame:
         spec, deduplicate = SOURCES[table]
-        rows = deduplicate(warehouse)
-        return rows if roles is None else LAKE_GOVERNANCE.mask(rows, spec, roles)
+        return as_seen_by(roles, deduplicate(warehouse), spec)
 
     return read

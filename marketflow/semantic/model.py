@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.errors import SemanticError
 from marketflow.operators.joins import lookup
 from marketflow.session import union_all
 
@@ -18,10 +19,6 @@ from marketflow.session import union_all
 TableReader = Callable[[str], DataFrame]
 
 
-class SemanticError(ValueError):
-    """A request names something unknown or ambiguous, or would count rows more than once."""
-
-
 @dataclass(frozen=True)
 class Relationship:
     """Each row of `child` belongs to the row of `parent` whose key equals its `foreign_key`."""

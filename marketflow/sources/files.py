@@ -1,5 +1,9 @@
 """Folder operations on any file system that Spark can reach, and file streams over them."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -38,6 +42,23 @@ class Files:
         """Create `folder` and its parents unless they exist."""
         self._system.mkdirs(self._path(folder))
 
+    def session_folder(self, parent: str) -> str:
+        """A new folder in `parent` that is removed when the Spark application ends."""
+        folder = f"{parent}/marketflow-scratch-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder in `parent` that is removed when the block ends."""
+        folder = f"{parent}/marketflow-scratch-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Give `source` a name that is not taken."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):

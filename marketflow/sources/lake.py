@@ -6,6 +6,7 @@ anything that counts or sums reads the lake through these functions.
 
 from pyspark.sql import DataFrame
 
+from marketflow.operators.joins import narrow_to
 from marketflow.operators.keyed import first_per_key, last_per_key
 from marketflow.schemas import LAKE_MARKETS, LAKE_SERIES, LAKE_TRADES, TableSpec
 from marketflow.sources.warehouse import Warehouse
@@ -26,9 +27,18 @@ def current_markets(warehouse: Warehouse) -> DataFrame:
     return last_per_key(warehouse.read(LAKE_MARKETS), ["ticker"], MARKET_ORDER)
 
 
-def distinct_trades(warehouse: Warehouse) -> DataFrame:
-    """The first loaded copy of each trade; a copy without a load time comes last."""
-    return first_per_key(warehouse.read(LAKE_TRADES), ["trade_id"], TRADE_ORDER)
+def distinct_trades(warehouse: Warehouse, since: str | None = None) -> DataFrame:
+    """The first loaded copy of each trade; a copy without a load time comes last.
+
+    `since` is SQL for the earliest trade time of interest. Copies of a trade can disagree on its
+    time, so all copies of the ids seen since then are compared, but no others are shuffled.
+    """
+    copies = warehouse.read(LAKE_TRADES)
+    if since is None:
+        return first_per_key(copies, ["trade_id"], TRADE_ORDER)
+    is_recent = f"created_time >= {since}"
+    candidates = narrow_to(copies, copies.where(is_recent), ["trade_id"])
+    return first_per_key(candidates, ["trade_id"], TRADE_ORDER).where(is_recent)
 
 
 def in_store_types(rows: DataFrame, store_table: TableSpec) -> DataFrame:

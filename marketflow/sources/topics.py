@@ -79,7 +79,7 @@ class TopicFolder:
         if any(name.endswith(f"-{token}") for name in batches):
             return
         last_offset = int(batches[-1].split("-")[0]) if batches else 0
-        numbered = with_ids(messages, "offset_no", list(MESSAGE_ORIGIN), after=last_offset)
+        numbered = with_ids(messages.orderBy(*MESSAGE_ORIGIN), "offset_no", after=last_offset)
         draft = f"{folder}/_{uuid.uuid4().hex}"
         stamped = numbered.selectExpr("*", "current_timestamp() AS produced_at")
         stamped.selectExpr(*MESSAGE_COLUMNS, *MESSAGE_ORIGIN).write.parquet(draft)

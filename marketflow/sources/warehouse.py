@@ -20,10 +20,12 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.keyed import last_per_key, upsert
+from marketflow.errors import ConcurrentWriteError, MissingTableError
+from marketflow.operators.keyed import newest_per_key
 from marketflow.schemas import TableSpec, ddl
-from marketflow.session import fresh_folder, union_all
+from marketflow.session import union_all
 from marketflow.sources.files import Files
+from marketflow.sources.scratch import fresh_folder
 
 FULL, APPEND, UPSERT, DROP = "full", "append", "upsert", "drop"
 MARKER = "_table.json"
@@ -35,14 +37,6 @@ MAX_REWRITE_BYTES = 256 * 1024 * 1024
 MAX_PENDING_UPSERTS = 32
 
 
-class MissingTableError(LookupError):
-    """The table was never installed or has been dropped."""
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table during this write, which therefore does not count."""
-
-
 class _Part(NamedTuple):
     kind: str
     path: str
@@ -117,15 +111,11 @@ class Table:
         parts = self._live_parts() if missing_ok else self._existing_parts()
         columns = self._with_lineage if lineage else self.spec.columns
         rows = self._scan([part.path for part in parts if part.kind != UPSERT], columns)
-        changes = [
-            self._scan([part.path], columns).selectExpr("*", f"{number} AS _write_no")
-            for number, part in enumerate(parts)
-            if part.kind == UPSERT
-        ]
+        changes = [self._scan([part.path], columns) for part in parts if part.kind == UPSERT]
         if not changes:
             return rows
-        latest = last_per_key(union_all(changes), self.spec.key, ["_write_no"]).drop("_write_no")
-        return upsert(rows, latest, self.spec.key)
+        untouched = rows.join(union_all(changes), list(self.spec.key), "left_anti")
+        return newest_per_key(changes, self.spec.key).unionByName(untouched)
 
     def stored_columns(self) -> dict[str, str]:
         """The names and types that the table really has, which may differ from the declared."""
@@ -163,7 +153,7 @@ class Table:
             self._write(UPSERT, rows, token)
         else:
             stored = self.read(lineage=True, missing_ok=True)
-            self._write(FULL, upsert(stored, self._conform(rows), self.spec.key), token)
+            self._write(FULL, newest_per_key([stored, self._conform(rows)], self.spec.key), token)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that a later rewrite or drop has superseded.

@@ -20,7 +20,7 @@ def run_connector(
     warehouse: Warehouse,
     topics: Topics,
     endpoints: Iterable[str] | None = None,
-    limits: FlushLimits = FlushLimits(),
+    limits: FlushLimits | None = FlushLimits(),
     schedule: Schedule | None = None,
 ) -> StreamRun:
     """Put each message either in its lake table or in the dead letters, exactly once.
@@ -97,40 +97,53 @@ def connect_folder(
     spark: SparkSession,
     data_dir: str,
     endpoints: Iterable[str] | None = None,
-    *,
     output_dir: str | None = None,
-    limits: FlushLimits = FlushLimits(),
+    limits: FlushLimits | None = None,
 ) -> Warehouse:
-    """Run the connector over the messages waiting in `data_dir`, into a lake of its own."""
+    """Load the backlog in `data_dir` into a lake of its own, by default in a single batch."""
     warehouse = Warehouse.for_output(spark, output_dir)
     run_connector(warehouse, topic_folder(spark, data_dir), endpoints, limits).raise_failures()
     return warehouse
 
 
-def route_topics_to_lake(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def route_topics_to_lake(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    limits: FlushLimits | None = FlushLimits(),
+) -> DataFrame:
     """Load all five topics into a new lake; one row per topic with its counts."""
-    warehouse = connect_folder(spark, data_dir, **options)
+    warehouse = connect_folder(spark, data_dir, output_dir=output_dir, limits=limits)
     return connector_totals(warehouse, topic_folder(spark, data_dir))
 
 
-def topic_series_to_lake(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def topic_series_to_lake(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The lake rows made from the series topic; absent fields get no defaults."""
-    return connector_rows(connect_folder(spark, data_dir, [SERIES.name], **options), SERIES)
+    return connector_rows(connect_folder(spark, data_dir, [SERIES.name], output_dir), SERIES)
 
 
-def topic_markets_to_lake(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def topic_markets_to_lake(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The lake rows made from the markets topic; one unreadable value rejects a message."""
-    return connector_rows(connect_folder(spark, data_dir, [MARKETS.name], **options), MARKETS)
+    return connector_rows(connect_folder(spark, data_dir, [MARKETS.name], output_dir), MARKETS)
 
 
-def topic_trades_to_lake(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def topic_trades_to_lake(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The lake rows made from the trades topic, repeated and late trades included."""
-    return connector_rows(connect_folder(spark, data_dir, [TRADES.name], **options), TRADES)
+    return connector_rows(connect_folder(spark, data_dir, [TRADES.name], output_dir), TRADES)
 
 
-def topic_lookups_to_lake(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def topic_lookups_to_lake(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The lake rows made from the tags and sports topics, in one listing."""
-    warehouse = connect_folder(spark, data_dir, [TAGS.name, SPORTS.name], **options)
+    warehouse = connect_folder(spark, data_dir, [TAGS.name, SPORTS.name], output_dir)
     rows = union_all(
         connector_rows(warehouse, endpoint).withColumn("topic", F.lit(endpoint.topic()))
         for endpoint in (TAGS, SPORTS)
@@ -139,9 +152,11 @@ def topic_lookups_to_lake(spark: SparkSession, data_dir: str, **options) -> Data
     return rows.select("topic", *MESSAGE_POSITION, *names, "record_metadata")
 
 
-def topic_dead_letters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def topic_dead_letters(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The messages that the connector quarantines, each with the first reason that applies."""
-    warehouse = connect_folder(spark, data_dir, **options)
+    warehouse = connect_folder(spark, data_dir, output_dir=output_dir)
     dead = warehouse.table(DEAD_LETTERS).read(missing_ok=True)
     return dead.selectExpr(
         "topic", *MESSAGE_POSITION, "produced_at", "reason", "length(msg_value) AS value_bytes"

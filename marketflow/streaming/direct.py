@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from marketflow.endpoints import MARKETS, SERIES, TRADES, Endpoint, select_endpoints
 from marketflow.functions.json_values import ANY_JSON, DOUBLE, TEXT, TEXT_LIST_AS_JSON
-from marketflow.operators.pulls import PULL_KEY, PULL_STATUS, pages_of, pull_records
+from marketflow.operators.pulls import PULL_STATUS, pages_of, pull_records
 from marketflow.operators.records import Field, read_fields
 from marketflow.reporting import endpoint_totals, report
 from marketflow.schemas import PULL_POSITION, TableSpec
-from marketflow.session import cached
+from marketflow.session import union_all
 from marketflow.sources.pages import landing_path, stream_pages
+from marketflow.sources.scratch import staged
 from marketflow.sources.warehouse import Warehouse
 from marketflow.streaming.runner import Schedule, Stream, StreamRun, run_streams
 
@@ -35,7 +36,6 @@ DIRECT_LOAD_LOG = TableSpec(
 )
 
 _EMPTY_JSON = ("null", "[]", "{}", '""')
-_IS_LOADABLE = "record_no IS NOT NULL AND missing = '' AND unreadable = ''"
 
 
 def forgiving_fields(endpoint: Endpoint) -> list[Field]:
@@ -76,20 +76,25 @@ def run_direct_load(
 
 def append_pulls(warehouse: Warehouse, endpoint: Endpoint, pages: DataFrame, token: str) -> None:
     """Append one batch of pulls to the endpoint's lake table and log each pull."""
-    typed = read_fields(pull_records(pages, [endpoint]), forgiving_fields(endpoint))
-    with cached(typed) as records:
-        rows = records.where(_IS_LOADABLE).selectExpr(
+    with staged(pull_records(pages, endpoint)) as records:
+        typed = read_fields(records.where("record_no IS NOT NULL"), forgiving_fields(endpoint))
+        rows = typed.where("missing = '' AND unreadable = ''").selectExpr(
             "*",
             "record_no AS offset_token",
             "current_timestamp() AS ingested_at",
-            "to_json(record) AS record_metadata",
+            "record AS record_metadata",
         )
-        warehouse.table(endpoint.lake).append(rows, token)
-        pulls = records.groupBy(*PULL_KEY).agg(
-            F.expr(f"{PULL_STATUS} AS status"),
-            F.expr("count(record_no) AS streamed"),
-            F.expr(f"count_if({_IS_LOADABLE}) AS appended"),
-            F.expr(f"count(record_no) - count_if({_IS_LOADABLE}) AS rejected"),
+        appended = warehouse.table(endpoint.lake).append(rows, token)
+        pulls = (
+            union_all([records, appended.select(*PULL_POSITION)])
+            .groupBy("run_id")
+            .agg(
+                F.expr(f"'{endpoint.name}' AS endpoint"),
+                F.expr(f"{PULL_STATUS} AS status"),
+                F.expr("count(record_no) AS streamed"),
+                F.expr("count(offset_token) AS appended"),
+                F.expr("count(record_no) - count(offset_token) AS rejected"),
+            )
         )
         warehouse.table(DIRECT_LOAD_LOG).append(pulls, token)
 
@@ -97,8 +102,8 @@ def append_pulls(warehouse: Warehouse, endpoint: Endpoint, pages: DataFrame, tok
 def _load_landed_pages(
     spark: SparkSession,
     data_dir: str,
-    endpoints: Iterable[str] | None = None,
-    output_dir: str | None = None,
+    endpoints: Iterable[str] | None,
+    output_dir: str | None,
     schedule: Schedule | None = None,
 ) -> Warehouse:
     warehouse = Warehouse.for_output(spark, output_dir)
@@ -107,32 +112,44 @@ def _load_landed_pages(
     return warehouse
 
 
-def _appended(spark: SparkSession, data_dir: str, endpoint: Endpoint, **options) -> DataFrame:
-    warehouse = _load_landed_pages(spark, data_dir, [endpoint.name], **options)
+def _appended(
+    spark: SparkSession, data_dir: str, endpoint: Endpoint, output_dir: str | None
+) -> DataFrame:
+    warehouse = _load_landed_pages(spark, data_dir, [endpoint.name], output_dir)
     rows = warehouse.table(endpoint.lake).read(lineage=True, missing_ok=True)
     names = [field.name for field in endpoint.fields]
     return rows.where("run_id IS NOT NULL").selectExpr(*PULL_POSITION, *names, "record_metadata")
 
 
-def direct_stream_to_lake(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Stream the landed pages into a new lake; one row per pull with its status and counts.
-
-    The options are `endpoints`, `schedule` and the lake's `output_dir`.
-    """
-    warehouse = _load_landed_pages(spark, data_dir, **options)
+def direct_stream_to_lake(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    endpoints: Iterable[str] | None = None,
+    output_dir: str | None = None,
+    schedule: Schedule | None = None,
+) -> DataFrame:
+    """Stream the landed pages into a new lake; one row per pull with its status and counts."""
+    warehouse = _load_landed_pages(spark, data_dir, endpoints, output_dir, schedule)
     return warehouse.table(DIRECT_LOAD_LOG).read(missing_ok=True)
 
 
-def direct_series_append(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def direct_series_append(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The series rows that a direct load appends; lists are JSON text, or null when empty."""
-    return _appended(spark, data_dir, SERIES, **options)
+    return _appended(spark, data_dir, SERIES, output_dir)
 
 
-def direct_markets_append(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def direct_markets_append(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The market snapshots that a direct load appends; unreadable numbers are null."""
-    return _appended(spark, data_dir, MARKETS, **options)
+    return _appended(spark, data_dir, MARKETS, output_dir)
 
 
-def direct_trades_append(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def direct_trades_append(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The trades that a direct load appends, repeats included; unreadable numbers are null."""
-    return _appended(spark, data_dir, TRADES, **options)
+    return _appended(spark, data_dir, TRADES, output_dir)

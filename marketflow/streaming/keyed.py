@@ -57,23 +57,29 @@ def merge_messages(warehouse: Warehouse, endpoint: Endpoint, batch: DataFrame, t
 
 
 def _after_following(
-    spark: SparkSession, data_dir: str, endpoint: Endpoint, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, endpoint: Endpoint, output_dir: str | None
 ) -> DataFrame:
     warehouse = Warehouse.for_output(spark, output_dir, start_from=data_dir)
     follow_topics(warehouse, topic_folder(spark, data_dir), [endpoint.name]).raise_failures()
     return warehouse.read(endpoint.store)
 
 
-def stream_trades_insert_new(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_trades_insert_new(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The stored trades after following their topic: the first message of a new id is added."""
-    return _after_following(spark, data_dir, TRADES, **options)
+    return _after_following(spark, data_dir, TRADES, output_dir)
 
 
-def stream_markets_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_markets_upsert(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The stored markets after following their topic: a ticker's last message replaces its row."""
-    return _after_following(spark, data_dir, MARKETS, **options)
+    return _after_following(spark, data_dir, MARKETS, output_dir)
 
 
-def stream_series_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_series_upsert(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The stored series after following their topic, with the store's defaults."""
-    return _after_following(spark, data_dir, SERIES, **options)
+    return _after_following(spark, data_dir, SERIES, output_dir)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketflow.functions.json_values import json_object
 from marketflow.operators.records import Field, read_fields
 from marketflow.schemas import TableSpec
 from marketflow.sources.topics import MESSAGE_COLUMNS
@@ -26,12 +25,8 @@ def read_messages(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
         WHEN missing != '' THEN 'missing_required'
         WHEN unreadable != '' THEN 'unreadable'
     END"""
-    parsed = (
-        messages.selectExpr("*", "try_validate_utf8(string(msg_value)) AS text")
-        .selectExpr(*MESSAGE_COLUMNS, f"{json_object('text')} AS record")
-        .selectExpr("*", "record IS NOT NULL AS is_json")
-    )
-    return read_fields(parsed, fields).selectExpr(
+    records = messages.selectExpr("*", "try_validate_utf8(string(msg_value)) AS record")
+    return read_fields(records, fields).selectExpr(
         *MESSAGE_COLUMNS,
         *(field.name for field in fields),
         f"{reason} AS reason",

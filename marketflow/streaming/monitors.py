@@ -4,6 +4,7 @@ None has a watermark: a late message corrects the hour that it belongs to.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from decimal import Decimal
 from functools import partial
 
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from marketflow.endpoints import MARKETS, TRADES
 from marketflow.functions.prices import IS_NEGATIVE_TRADE, IS_OFF_PAIR
 from marketflow.functions.times import utc_hour
-from marketflow.operators.joins import lookup
-from marketflow.operators.keyed import first_per_key, last_per_key, unseen_rows
+from marketflow.operators.joins import lookup, narrow_to, unseen_rows
+from marketflow.operators.keyed import first_per_key, last_per_key
 from marketflow.operators.ordered import Timeline
 from marketflow.operators.records import Field
 from marketflow.plans.categories import with_category
 from marketflow.schemas import MESSAGE_POSITION, PRICE, STORE_MARKETS, STORE_SERIES, TableSpec
 from marketflow.session import cached, union_all
+from marketflow.sources.scratch import staged
 from marketflow.sources.topics import Topics, topic_folder
 from marketflow.sources.warehouse import Warehouse
 from marketflow.streaming.messages import MESSAGE_ORDER, accepted, read_messages
@@ -161,11 +163,16 @@ def alert_on_jumps(warehouse: Warehouse, min_jump: Decimal, batch: DataFrame, to
     priced = accepted(read_messages(batch, _PRICE_FIELDS)).selectExpr(
         *key, "offset_no", "produced_at", "last_price_dollars AS price"
     )
-    with cached(priced) as prices:
-        known = last_prices.read(missing_ok=True).join(prices, list(key), "left_semi")
+    with cached(priced) as prices, ExitStack() as staging:
+        known = narrow_to(last_prices.read(missing_ok=True), prices, key)
+        timeline = Timeline.of(
+            union_all([known, prices]),
+            key,
+            ["offset_no"],
+            keep=lambda slices: staging.enter_context(staged(slices)),
+        )
         alerts = (
-            Timeline.of(union_all([known, prices]), key, ["offset_no"])
-            .with_earlier(previous=("max", "struct(offset_no, price)"))
+            timeline.with_earlier(previous=("max", "struct(offset_no, price)"))
             .rows.selectExpr(
                 "*", "previous.price AS previous_price", "price - previous.price AS price_change"
             )
@@ -180,22 +187,26 @@ def _monitored(
     data_dir: str,
     monitor: Callable[[Warehouse, Topics], Stream],
     result: TableSpec,
-    output_dir: str | None = None,
+    output_dir: str | None,
 ) -> DataFrame:
     warehouse = Warehouse.for_output(spark, output_dir)
     run_streams(warehouse, [monitor(warehouse, topic_folder(spark, data_dir))]).raise_failures()
     return warehouse.table(result).read(missing_ok=True)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """A verdict per hour on the trades topic: negative prices fail, other flaws warn."""
-    return _monitored(spark, data_dir, quality_monitor, QUALITY_BY_HOUR, **options)
+    return _monitored(spark, data_dir, quality_monitor, QUALITY_BY_HOUR, output_dir)
 
 
-def stream_category_windows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_category_windows(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Trades, contracts and mean yes price per hour and category, from the trades topic."""
     monitor = partial(category_monitor, store=Warehouse(spark, data_dir))
-    return _monitored(spark, data_dir, monitor, CATEGORY_HOURS, **options).selectExpr(
+    return _monitored(spark, data_dir, monitor, CATEGORY_HOURS, output_dir).selectExpr(
         *CATEGORY_HOURS.key,
         "trade_count",
         "total_contracts",
@@ -203,6 +214,8 @@ def stream_category_windows(spark: SparkSession, data_dir: str, **options) -> Da
     )
 
 
-def stream_price_jumps(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_price_jumps(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The messages of the markets topic that moved a last price by ten cents or more."""
-    return _monitored(spark, data_dir, price_monitor, PRICE_ALERTS, **options)
+    return _monitored(spark, data_dir, price_monitor, PRICE_ALERTS, output_dir)

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.endpoints import TOPIC_PREFIX, Endpoint, select_endpoints
-from marketflow.functions.json_values import json_member
-from marketflow.operators.pulls import PULL_KEY, PULL_STATUS, pages_of, pull_records
+from marketflow.operators.pulls import PULL_KEY, PULL_STATUS, pages_of, pull_records, record_key
 from marketflow.reporting import endpoint_totals, report
 from marketflow.schemas import TableSpec
-from marketflow.session import cached
 from marketflow.sources.pages import landing_path, stream_pages
+from marketflow.sources.scratch import staged
 from marketflow.sources.topics import MESSAGE_ORIGIN, Topics, topic_folder
 from marketflow.sources.warehouse import Warehouse
 from marketflow.streaming.runner import Schedule, Stream, StreamRun, run_streams
@@ -53,7 +52,7 @@ def publish_pulls(
     warehouse: Warehouse, topics: Topics, endpoint: Endpoint, pages: DataFrame, token: str
 ) -> None:
     """Send one batch of pulls to the endpoint's topic and log each pull."""
-    with cached(pull_records(pages, [endpoint])) as records:
+    with staged(pull_records(pages, endpoint)) as records:
         topics.send(endpoint, to_messages(records, endpoint, topics), token)
         pulls = records.groupBy(*PULL_KEY).agg(
             F.expr(f"{PULL_STATUS} AS status"), F.expr("count(record_no) AS messages")
@@ -65,12 +64,12 @@ def to_messages(records: DataFrame, endpoint: Endpoint, topics: Topics) -> DataF
     """Records as UTF-8 messages. Equal keys share a partition; keyless messages take turns."""
     key = "NULL"
     if endpoint.message_key:
-        key = f"coalesce({json_member('record', endpoint.message_key, 'string')}, '')"
+        key = f"coalesce({record_key(endpoint)}, '')"
     partition = f"int(coalesce(crc32(msg_key), record_no) % {topics.partitions})"
     return (
         records.where("record_no IS NOT NULL")
         .selectExpr(
-            *MESSAGE_ORIGIN, f"binary({key}) AS msg_key", "binary(to_json(record)) AS msg_value"
+            *MESSAGE_ORIGIN, f"binary({key}) AS msg_key", "binary(record) AS msg_value"
         )
         .withColumns(
             {"topic": F.lit(endpoint.topic(topics.prefix)), "partition_no": F.expr(partition)}

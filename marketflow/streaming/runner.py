@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marketflow.errors import StreamFailedError
 from marketflow.loads.pause import is_paused, refuse_if_paused
 from marketflow.reporting import logger, report
 from marketflow.session import literal_rows
@@ -25,10 +26,6 @@ STATUS_COLUMNS = {
 }
 
 
-class StreamFailedError(RuntimeError):
-    """Some streams failed. Their checkpoints have not advanced, so a restart loses nothing."""
-
-
 @dataclass(frozen=True)
 class Schedule:
     """Process what has arrived and end, or look again `every` so many seconds until `stop`."""

@@ -8,9 +8,9 @@ from statistics import fmean
 
 import pytest
 
+from marketflow.errors import StreamFailedError
 from marketflow.jobs import JOBS
 from marketflow.sources.warehouse import Table
-from marketflow.streaming.runner import StreamFailedError
 from tests.one_by_one import ENDPOINT, consume, key_of, put
 from tests.support import assert_same_rows, land, make_data_dir, rows_of, table_rows
 
