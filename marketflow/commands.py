@@ -152,7 +152,7 @@ class Commands:
 
     def lake_status(self) -> list[DataFrame]:
         """Show the rows and the latest load of each lake table."""
-        present = [spec for spec in LAKE_TABLES if self.warehouse.table(spec).exists()]
+        present = self.warehouse.existing(LAKE_TABLES)
         return [lake_status(self.spark, self.warehouse.root, tables=present or LAKE_TABLES)]
 
     def topic_status(self) -> list[DataFrame]:

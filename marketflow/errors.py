@@ -14,7 +14,7 @@ class ConcurrentWriteError(MarketflowError):
 
 
 class ConstraintError(MarketflowError):
-    """Rows were refused because they repeat a key or lack a required value."""
+    """Rows were refused for a repeated key, a missing value or one that does not fit."""
 
 
 class LoadsPausedError(MarketflowError):

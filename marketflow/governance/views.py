@@ -26,9 +26,8 @@ def register_masked_views(
     warehouse: Warehouse, roles: Collection[str], governance: Governance = LAKE_GOVERNANCE
 ) -> None:
     """Make the lake's tables available to `spark.sql` under their names, masked for `roles`."""
-    for table in map(warehouse.table, LAKE_TABLES):
-        if table.exists():
-            governance.mask(table.read(), table.spec, roles).createOrReplaceTempView(table.spec.name)
+    for spec in warehouse.existing(LAKE_TABLES):
+        governance.mask(warehouse.read(spec), spec, roles).createOrReplaceTempView(spec.name)
 
 
 def masked_markets_by_role(

@@ -62,7 +62,9 @@ def score(observed: DataFrame, min_history: int) -> DataFrame:
     return (
         lookup(levels, norms, ["ticker", "kind"], "inner")
         .selectExpr("*", "(level_sum - level) / others AS usual")
-        .selectExpr(*observed.columns, "expm1(usual) AS typical", f"(level - usual) / {spread} AS score")
+        .selectExpr(
+            *observed.columns, "expm1(usual) AS typical", f"(level - usual) / {spread} AS score"
+        )
     )
 
 

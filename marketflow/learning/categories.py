@@ -25,7 +25,9 @@ _TOKENS = r"""concat(
 
 def classify_series(series: DataFrame, train_before: datetime) -> DataFrame:
     """Fit naive Bayes on the labelled series unchanged since `train_before`; classify the rest."""
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True
+    )
     label = "nullif(lower(trim(category)), '') AS label"
     rows = hashing.transform(
         series.selectExpr("ticker", "last_updated_ts", label, f"{_TOKENS} AS tokens")
@@ -52,5 +54,5 @@ def predict_series_category(
 ) -> DataFrame:
     """A predicted category for each series that has none or changed recently, beside its label."""
     predictions = classify_series(read_table(spark, data_dir, STORE_SERIES), train_before)
-    report("Accuracy on the labelled series", accuracy(predictions))
+    report("Accuracy on the labelled series", accuracy, predictions)
     return predictions

@@ -76,7 +76,7 @@ def forecast(features: DataFrame, train_before: datetime) -> DataFrame:
     """
     is_earlier = f"close_time < {instant(train_before)}"
     decided = features.where(f"{is_earlier} AND {IS_DECIDED}")
-    training = decided.selectExpr("features", "baseline_log_odds", "double(result = 'yes') AS label")
+    training = decided.withColumn("label", F.expr("double(result = 'yes')"))
     later = features.where(f"NOT {is_earlier}")
     count, yes_count = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if yes_count in (0, count):
@@ -108,5 +108,5 @@ def predict_market_result(
     warehouse = Warehouse(spark, data_dir)
     features = market_features(warehouse.read(STORE_MARKETS), warehouse.read(STORE_TRADES))
     forecasts = forecast(cut_lineage(features), train_before)
-    report("Errors on the later markets", forecast_errors(forecasts))
+    report("Errors on the later markets", forecast_errors, forecasts)
     return forecasts

@@ -7,7 +7,9 @@ from marketflow.functions.times import instant
 from marketflow.schemas import TableSpec
 from marketflow.sources.warehouse import Warehouse
 
-PAUSE_MARKER = TableSpec("loads_paused", "Present while loading is paused", {"paused_at": "timestamp"})
+PAUSE_MARKER = TableSpec(
+    "loads_paused", "Present while loading is paused", {"paused_at": "timestamp"}
+)
 
 
 def pause_loads(warehouse: Warehouse, now: datetime) -> None:

@@ -13,8 +13,7 @@ from marketflow.errors import LoadFailedError
 from marketflow.functions.times import SNAPSHOT_TIME, instant
 from marketflow.loads.pause import refuse_if_paused
 from marketflow.loads.run_log import OpenEntries
-from marketflow.operators.joins import unseen_rows
-from marketflow.operators.keyed import first_per_key, highest_id, last_per_key, with_ids
+from marketflow.operators.keyed import first_unseen, highest_id, last_per_key, with_ids
 from marketflow.operators.pulls import PULL_KEY, pages_of, pull_records
 from marketflow.operators.records import read_fields
 from marketflow.plans.monitoring import row_counts
@@ -58,15 +57,15 @@ def load_store(
     with ExitStack() as staging:
         logged = entries.close(union_all(in_parallel(spark, load, chosen)))
 
-    report("Records per endpoint", endpoint_totals(logged, "records_fetched", "records_upserted"))
+    report("Records per endpoint", endpoint_totals, logged, "records_fetched", "records_upserted")
+    report("Rows per table", row_counts, warehouse, warehouse.existing(STORE_TABLES))
     if failed:
         raise LoadFailedError(f"Could not load {', '.join(sorted(failed))}; see the ingestion log")
-    report("Rows per table", row_counts(warehouse, STORE_TABLES))
     return logged
 
 
 def judge_pulls(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """The endpoint's typed records, each with the `error_message` that condemns its pull, if any."""
+    """The endpoint's typed records, each with its pull's `error_message` if the pull fails."""
     problem = """CASE
         WHEN record_no IS NULL THEN fault
         WHEN missing != '' THEN concat('record ', record_no, ' lacks ', missing)
@@ -102,7 +101,7 @@ def merge_records(
     if endpoint.mutable:
         table.upsert(last_per_key(records, key, order), token)
         return records
-    added = first_per_key(unseen_rows(records, stored, key), key, order)
+    added = first_unseen(records, stored, key, order)
     if endpoint.generated_id:
         after = highest_id(stored, endpoint.generated_id)
         added = with_ids(added.sortWithinPartitions(*key), endpoint.generated_id, after)

@@ -80,7 +80,7 @@ def backup_store(
     """Back up the store; one row per table with the rows and columns read back from the backup."""
     backups = Backups(spark, backup_dir or fresh_folder(spark))
     name = backups.create(Warehouse(spark, data_dir), now)
-    report("Available backups", backups.available())
+    report("Available backups", backups.available)
     return table_shapes(backups.open(name), STORE_TABLES).selectExpr(
         "table_name", f"'{name}' AS backup_name", "row_count", "column_count"
     )
@@ -103,7 +103,9 @@ def fingerprints(warehouse: Warehouse) -> DataFrame:
     return union_all(map(fingerprint, STORE_TABLES))
 
 
-def restore_drill(spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def restore_drill(
+    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Back up the store, restore it in an empty place and compare each table with the original."""
     store, restored = Warehouse(spark, data_dir), Warehouse.for_output(spark, None)
     backups = Backups(spark, fresh_folder(spark))

@@ -86,7 +86,8 @@ def merge_lake_markets_into_store(
     """
     warehouse = Warehouse.for_output(spark, output_dir, start_from=data_dir)
     store = warehouse.table(STORE_MARKETS)
-    loaded = in_store_types(current_markets(warehouse), STORE_MARKETS).where("isnotnull(ingested_at)")
+    current = current_markets(warehouse).where("ingested_at IS NOT NULL")
+    loaded = in_store_types(current, STORE_MARKETS)
     changes = cut_lineage(
         loaded.join(store.read().selectExpr("ticker", "ingested_at AS stored_at"), "ticker", "left")
         .where("stored_at IS NULL OR ingested_at > stored_at")

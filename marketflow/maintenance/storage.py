@@ -1,6 +1,6 @@
 """Care of the files behind the tables, and moving tables to and from other systems."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -76,11 +76,20 @@ def import_table(warehouse: Warehouse, name: str, source: str, options: Mapping[
     """Replace a table by rows from elsewhere, provided that they meet its constraints."""
     spec = table_named(name)
     foreign = warehouse.spark.read.format(source).options(**options).load()
-    casts = (f"cast({column} AS {kind}) AS {column}" for column, kind in spec.columns.items())
-    with staged(foreign.selectExpr(*casts)) as rows:
-        lacks_value = " OR ".join(f"{column} IS NULL" for column in spec.required)
-        if spec.required and not rows.where(lacks_value).isEmpty():
-            raise ConstraintError(f"Every row of {name} needs {', '.join(spec.required)}")
-        if spec.key and not rows.groupBy(*spec.key).count().where("count > 1").isEmpty():
-            raise ConstraintError(f"Rows of {name} must differ in {', '.join(spec.key)}")
+    converted = {column: f"try_cast({column} AS {kind})" for column, kind in spec.columns.items()}
+    loses_value = " OR ".join(f"isnull({cast}) != isnull({c})" for c, cast in converted.items())
+    columns = (f"{cast} AS {column}" for column, cast in converted.items())
+    with staged(foreign.selectExpr(*columns, f"{loses_value} AS _loses_value")) as rows:
+        if broken := list(_broken_constraints(rows, spec)):
+            raise ConstraintError(f"Cannot import {name}: {'; '.join(broken)}")
         warehouse.table(spec).replace(rows)
+
+
+def _broken_constraints(rows: DataFrame, spec: TableSpec) -> Iterator[str]:
+    if not rows.where("_loses_value").isEmpty():
+        yield "every value must fit its column's type"
+    lacks_value = " OR ".join(f"{column} IS NULL" for column in spec.required)
+    if spec.required and not rows.where(lacks_value).isEmpty():
+        yield f"every row needs {', '.join(spec.required)}"
+    if spec.key and not rows.groupBy(*spec.key).count().where("count > 1").isEmpty():
+        yield f"rows must differ in {', '.join(spec.key)}"

@@ -33,8 +33,3 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     key_hash = f"xxhash64({', '.join(key)})"
     hashes = F.broadcast(wanted.selectExpr(f"{key_hash} AS _wanted"))
     return rows.join(hashes, F.expr(f"{key_hash} = _wanted"), "left_semi")
-
-
-def unseen_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `incoming` rows whose key is not in `stored`. They are read thrice, so stage them."""
-    return incoming.join(narrow_to(stored.select(*key), incoming, key), list(key), "left_anti")

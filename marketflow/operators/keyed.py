@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.operators.joins import narrow_to
 from marketflow.session import union_all
 
 
@@ -56,6 +57,19 @@ def newest_per_key(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFra
     return last_per_key(union_all(numbered), key, ["_version"]).drop("_version")
 
 
+def first_unseen(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The least `incoming` row of each key that `stored` lacks. Stage them: they are read thrice.
+
+    Spark would move an anti join ahead of the deduplication, sending all copies of a key to one
+    task. An outer join stays behind it and shares its shuffle.
+    """
+    known = narrow_to(stored, incoming, key).selectExpr(*key, "true AS _is_stored")
+    matched = first_per_key(incoming, key, order).join(known, list(key), "left")
+    return matched.where("_is_stored IS NULL").drop("_is_stored")
+
+
 def with_ids(rows: DataFrame, name: str, after: int) -> DataFrame:
     """Add unique ids above `after`. Sort `rows` first, so that a retried task gives the same ones.
 

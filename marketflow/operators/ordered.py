@@ -50,8 +50,11 @@ class Timeline:
         """Slice `rows` now. The boundaries come from a sample, so `keep` writes the slices down."""
         ranges = rows.repartitionByRange(*key, *order)
         sliced = keep(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
-        slice_count = max(len(sliced.inputFiles()), 1)
-        return cls(sliced, sliced.repartitionById(slice_count, "_slice"), key, order)
+        slice_count = len(sliced.inputFiles())
+        # Hashing could send several slices of a hot key to one task. A lone slice may as well
+        # spread by its keys.
+        placed = sliced.repartitionById(slice_count, "_slice") if slice_count > 1 else sliced
+        return cls(sliced, placed, key, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -78,7 +78,8 @@ def _pages_up_to_the_end(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
 
     in_order = "PARTITION BY run_id ORDER BY page_no"
     is_full = f"array_size(records) >= coalesce(page_limit, {DEFAULT_PAGE_SIZE})"
-    cut_short = "if(continues AND next_no IS NULL, concat('page ', page_no + 1, ' is missing'), NULL)"
+    next_is_missing = "concat('page ', page_no + 1, ' is missing')"
+    cut_short = f"if(continues AND next_no IS NULL, {next_is_missing}, NULL)"
     ending = "if(page_fault IS NOT NULL OR NOT continues, struct(page_no, page_fault), NULL)"
     return (
         _parse(latest, endpoint)

@@ -55,7 +55,9 @@ def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
             F.expr(f"percentile_approx(lag, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY}) AS at"),
             F.expr("max(lag) AS max_lag"),
         )
-        .selectExpr("load_date", "row_count", "at[0] AS p50", "at[1] AS p95", "at[2] AS p99", "max_lag")
+        .selectExpr(
+            "load_date", "row_count", "at[0] AS p50", "at[1] AS p95", "at[2] AS p99", "max_lag"
+        )
     )
 
 

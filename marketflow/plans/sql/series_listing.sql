@@ -1,5 +1,5 @@
 SELECT
     category, ticker, title, frequency,
-    CASE WHEN tags IS NOT NULL THEN coalesce(list_aggregate(tags, 'string_agg', ', '), '') END AS tags
+    if(tags IS NULL, NULL, coalesce(list_aggregate(tags, 'string_agg', ', '), '')) AS tags
 FROM store_series
 ORDER BY category NULLS LAST, ticker

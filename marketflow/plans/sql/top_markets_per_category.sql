@@ -1,6 +1,6 @@
 SELECT
     series.category,
-    (row_number() OVER (whole ORDER BY volume_24h_fp DESC NULLS LAST, markets.ticker))::INT AS place,
+    row_number() OVER (whole ORDER BY volume_24h_fp DESC NULLS LAST, markets.ticker)::INT AS place,
     markets.ticker,
     volume_24h_fp,
     volume_24h_fp::DOUBLE / nullif(sum(volume_24h_fp) OVER whole, 0)::DOUBLE AS volume_share

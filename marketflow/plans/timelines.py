@@ -85,8 +85,10 @@ def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's periods of unchanged status, from the load times of its snapshots."""
     snapshots = _one_per_load(read_table(spark, data_dir, LAKE_MARKETS))
+    statuses = snapshots.select("ticker", "ingested_at", "status")
+    # The snapshots of a period share the time of the next change.
     return (
-        Timeline.of(snapshots.select("ticker", "ingested_at", "status"), ["ticker"], ["ingested_at"])
+        Timeline.of(statuses, ["ticker"], ["ingested_at"])
         .with_earlier(previous=("max", "struct(ingested_at, status)"))
         .with_later(valid_to=("min", "if(status <=> previous.status, NULL, ingested_at)"))
         .rows.groupBy("ticker", "valid_to", "status")

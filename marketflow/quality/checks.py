@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame
 from marketflow.errors import MissingTableError
 from marketflow.schemas import TableSpec
 from marketflow.session import in_parallel, literal_rows, union_all
-from marketflow.sources.warehouse import Table, Warehouse
+from marketflow.sources.warehouse import Warehouse
 
-RESULT_COLUMNS = {"check_id": "string", "status": "string", "observed": "bigint", "detail": "string"}
+RESULT_COLUMNS = {
+    "check_id": "string",
+    "status": "string",
+    "observed": "bigint",
+    "detail": "string",
+}
 
 # A verdict is SQL over the `observed` count.
 ALWAYS_PASS = "'PASS'"
@@ -43,7 +48,7 @@ class Check:
     detail: str = "NULL"
 
 
-def rows_of(spec: TableSpec) -> Subject:
+def table_of(spec: TableSpec) -> Subject:
     """The subject that is a table's rows."""
     return lambda warehouse: warehouse.read(spec)
 
@@ -56,13 +61,12 @@ def keys_of(spec: TableSpec) -> Subject:
 def catalog_of(specs: Sequence[TableSpec]) -> Subject:
     """The subject with a row for each of the tables that exists."""
 
-    def describe(table: Table) -> tuple:
-        stored = table.stored_columns()
-        return table.spec.name, len(stored), len(table.spec.columns.items() - stored.items())
-
     def catalog(warehouse: Warehouse) -> DataFrame:
-        present = [table for table in map(warehouse.table, specs) if table.exists()]
-        rows = in_parallel(warehouse.spark, describe, present)
+        def describe(spec: TableSpec) -> tuple:
+            stored = warehouse.table(spec).stored_columns()
+            return spec.name, len(stored), len(spec.columns.items() - stored.items())
+
+        rows = in_parallel(warehouse.spark, describe, warehouse.existing(specs))
         columns = {"table_name": "string", "column_count": "int", "mismatched_columns": "int"}
         return literal_rows(warehouse.spark, columns, rows)
 
@@ -89,7 +93,8 @@ def _evaluate(warehouse: Warehouse, subject: Subject, checks: Sequence[Check]) -
         failures = [(check.id, "FAIL", None, str(error)) for check in checks]
         return literal_rows(warehouse.spark, RESULT_COLUMNS, failures)
     measures = ", ".join(
-        f"struct('{c.id}' AS check_id, bigint({c.measure}) AS observed, string({c.detail}) AS detail)"
+        f"struct('{c.id}' AS check_id, bigint({c.measure}) AS observed,"
+        f" string({c.detail}) AS detail)"
         for c in checks
     )
     verdicts = " ".join(f"WHEN '{check.id}' THEN {check.verdict}" for check in checks)

@@ -19,7 +19,8 @@ SELECT
         ',',
         if(store.ticker != lake.ticker, 'ticker', NULL),
         if(store.taker_side IS DISTINCT FROM lake.taker_side, 'taker_side', NULL),
-        if(store.yes_price_dollars IS DISTINCT FROM lake.yes_price_dollars, 'yes_price_dollars', NULL),
+        if(store.yes_price_dollars IS DISTINCT FROM lake.yes_price_dollars,
+            'yes_price_dollars', NULL),
         if(store.no_price_dollars IS DISTINCT FROM lake.no_price_dollars, 'no_price_dollars', NULL),
         if(store.count_fp IS DISTINCT FROM lake.count_fp, 'count_fp', NULL),
         if(store.created_time != lake.created_time, 'created_time', NULL)

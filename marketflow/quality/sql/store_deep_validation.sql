@@ -8,7 +8,8 @@ counts (check_id, if_any, observed) AS (
     UNION ALL SELECT 'dup_trades', 'FAIL', count(*) FILTER (copies > 1)
         FROM (SELECT count(*) AS copies FROM store_trades GROUP BY trade_id)
     UNION ALL SELECT 'null_series', 'FAIL', count(*) - count(ticker || title) FROM store_series
-    UNION ALL SELECT 'null_trades', 'FAIL', count(*) - count(ticker || created_time) FROM store_trades
+    UNION ALL SELECT 'null_trades', 'FAIL', count(*) - count(ticker || created_time)
+        FROM store_trades
     UNION ALL SELECT 'negative_markets', 'FAIL', count(*) FROM store_markets
         WHERE last_price_dollars < 0
     UNION ALL SELECT 'negative_trades', 'FAIL', count(*) FROM violations WHERE is_negative

@@ -1,5 +1,5 @@
 WITH widths AS (
-    SELECT table_name, column_count FROM ${backup_store}
+    SELECT table_name, column_count AS width FROM ${backup_store}
 ), strays AS (
     SELECT DISTINCT status FROM store_markets
     WHERE status NOT IN (
@@ -10,9 +10,9 @@ WITH widths AS (
 -- A check passes when its count lies between least and most.
 checks (check_id, least, most, otherwise, observed) AS (
     SELECT 't1', 6, NULL, 'FAIL', count(*) FROM widths
-    UNION ALL SELECT 't2', 11, NULL, 'FAIL', column_count FROM widths WHERE table_name = 'store_series'
-    UNION ALL SELECT 't3', 28, NULL, 'FAIL', column_count FROM widths WHERE table_name = 'store_markets'
-    UNION ALL SELECT 't4', 8, NULL, 'FAIL', column_count FROM widths WHERE table_name = 'store_trades'
+    UNION ALL SELECT 't2', 11, NULL, 'FAIL', width FROM widths WHERE table_name = 'store_series'
+    UNION ALL SELECT 't3', 28, NULL, 'FAIL', width FROM widths WHERE table_name = 'store_markets'
+    UNION ALL SELECT 't4', 8, NULL, 'FAIL', width FROM widths WHERE table_name = 'store_trades'
     UNION ALL SELECT 't5a', 1, NULL, 'FAIL', count(*) FROM store_series
     UNION ALL SELECT 't5b', 1, NULL, 'FAIL', count(*) FROM store_markets
     UNION ALL SELECT 't5c', 1, NULL, 'FAIL', count(*) FROM store_trades

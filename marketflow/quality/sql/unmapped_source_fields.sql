@@ -1,7 +1,9 @@
 WITH raw (table_name, ingested_at, record) AS (
     SELECT 'lake_series', ingested_at, try_cast(record_metadata AS JSON) FROM lake_series
-    UNION ALL SELECT 'lake_markets', ingested_at, try_cast(record_metadata AS JSON) FROM lake_markets
-    UNION ALL SELECT 'lake_trades', ingested_at, try_cast(record_metadata AS JSON) FROM lake_trades
+    UNION ALL
+    SELECT 'lake_markets', ingested_at, try_cast(record_metadata AS JSON) FROM lake_markets
+    UNION ALL
+    SELECT 'lake_trades', ingested_at, try_cast(record_metadata AS JSON) FROM lake_trades
 ), members AS (
     SELECT table_name, ingested_at, member.key AS column_name, member.type AS json_type
     FROM raw, json_each(record) AS member

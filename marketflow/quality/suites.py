@@ -16,8 +16,8 @@ from marketflow.quality.checks import (
     column_count,
     fail_below,
     keys_of,
-    rows_of,
     run_checks,
+    table_of,
     unless_empty,
     with_summary,
 )
@@ -50,9 +50,9 @@ KNOWN_STATUSES = (
 )
 
 STORE, LAKE = catalog_of(STORE_TABLES), catalog_of(MAIN_LAKE_TABLES)
-SERIES, MARKETS, TRADES = map(rows_of, (STORE_SERIES, STORE_MARKETS, STORE_TRADES))
-LOG = rows_of(INGESTION_LOG)
-SERIES_RECORDS, SNAPSHOTS, TRADE_COPIES = map(rows_of, MAIN_LAKE_TABLES)
+SERIES, MARKETS, TRADES = map(table_of, (STORE_SERIES, STORE_MARKETS, STORE_TRADES))
+LOG = table_of(INGESTION_LOG)
+SERIES_RECORDS, SNAPSHOTS, TRADE_COPIES = map(table_of, MAIN_LAKE_TABLES)
 
 ROWS = "count(*)"
 NULL_TICKERS = "count_if(ticker IS NULL)"

@@ -1,6 +1,7 @@
 """Summaries that jobs write to the `marketflow` logger when they finish."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 logger = logging.getLogger("marketflow")
 
 
-def report(title: str, summary: DataFrame) -> None:
-    """Log a summary of a few rows, one per endpoint or table, as aligned text."""
+def report(title: str, summarize: Callable[..., DataFrame], *arguments) -> None:
+    """Log `summarize(*arguments)`, a row per endpoint or table, unless nobody is listening."""
     if not logger.isEnabledFor(logging.INFO):
         return
+    summary = summarize(*arguments)
     cells = [summary.columns, *([str(value) for value in row] for row in summary.collect())]
     widths = [max(map(len, column)) for column in zip(*cells)]
     lines = ("  ".join(map(str.ljust, row, widths)).rstrip() for row in cells)

@@ -32,7 +32,10 @@ Count = partial(Metric, function="count")
 # The business vocabulary: the names and synonyms that analysts' requests use.
 FACTS = (
     Fact(
-        "markets", "last_price", "last_price_dollars", ["price", "current price", "last trade price"]
+        "markets",
+        "last_price",
+        "last_price_dollars",
+        ["price", "current price", "last trade price"],
     ),
     Fact("markets", "yes_bid", "yes_bid_dollars", ["yes bid price"]),
     Fact("markets", "yes_ask", "yes_ask_dollars", ["yes ask price"]),

@@ -82,8 +82,8 @@ class Metric(Element):
     def from_parts(self) -> str:
         """The metric as an aggregate over its `parts`."""
         total, count = f"sum(_sum_{self.name})", f"sum(_count_{self.name})"
-        forms = {"sum": total, "count": f"coalesce({count}, 0)", "avg": f"try_divide({total}, {count})"}
-        return forms[self.function]
+        mean = f"try_divide({total}, {count})"
+        return {"sum": total, "count": f"coalesce({count}, 0)", "avg": mean}[self.function]
 
 
 @dataclass(frozen=True)

@@ -88,4 +88,5 @@ def stream_files(spark: SparkSession, reader: DataStreamReader, path: str) -> Da
     if Files(spark, path).is_file(path):
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return reader.load(path)
+    # By default a file that turns up with a modification time over a week old is skipped.
+    return reader.option("maxFileAge", "36500d").load(path)

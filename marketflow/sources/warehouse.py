@@ -49,6 +49,7 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark, str(root))
         self.root = self.files.qualified(str(root))
+        self._finished_folders: set[str] = set()
 
     @classmethod
     def for_output(
@@ -81,6 +82,10 @@ class Warehouse:
         """A handle to a table, which need not exist yet."""
         return Table(self, spec)
 
+    def existing(self, specs: Sequence[TableSpec]) -> list[TableSpec]:
+        """Those of the tables that exist."""
+        return [spec for spec in specs if self.table(spec).exists()]
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table."""
         return self.table(spec).read()
@@ -173,7 +178,11 @@ class Table:
         return [_Part(name.split("-")[1], f"{self._folder}/{name}") for name in names]
 
     def _is_finished(self, path: str) -> bool:
-        return self._files.exists(f"{path}/{MARKER}")
+        """A finished folder stays so, and a long-running stream need not ask again."""
+        known = self._warehouse._finished_folders
+        if path not in known and self._files.exists(f"{path}/{MARKER}"):
+            known.add(path)
+        return path in known
 
     def _written_with(self, token: str) -> str | None:
         attempts = (part.path for part in self._parts() if part.path.endswith(f"-{token}"))

@@ -70,7 +70,7 @@ def run_direct_load(
     ]
     run = run_streams(warehouse, streams, schedule)
     log = warehouse.table(DIRECT_LOAD_LOG).read(missing_ok=True)
-    report("Records streamed so far", endpoint_totals(log, "streamed", "appended", "rejected"))
+    report("Records streamed so far", endpoint_totals, log, "streamed", "appended", "rejected")
     return run
 
 

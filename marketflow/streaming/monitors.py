@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from marketflow.endpoints import MARKETS, TRADES
 from marketflow.functions.prices import IS_NEGATIVE_TRADE, IS_OFF_PAIR
 from marketflow.functions.times import utc_hour
-from marketflow.operators.joins import lookup, narrow_to, unseen_rows
-from marketflow.operators.keyed import first_per_key, last_per_key
+from marketflow.operators.joins import lookup, narrow_to
+from marketflow.operators.keyed import first_unseen, last_per_key
 from marketflow.operators.ordered import Timeline
 from marketflow.operators.records import Field
 from marketflow.plans.categories import with_category
@@ -115,7 +115,9 @@ def quality_monitor(warehouse: Warehouse, topics: Topics) -> Stream:
     return Stream(f"quality-{TRADES.topic(topics.prefix)}", hours, write, output_mode="update")
 
 
-def category_monitor(warehouse: Warehouse, topics: Topics, store: Warehouse | None = None) -> Stream:
+def category_monitor(
+    warehouse: Warehouse, topics: Topics, store: Warehouse | None = None
+) -> Stream:
     """Total the trades per hour and series category, counting each trade id once.
 
     Markets and series are looked up in `store`, which is `warehouse` unless given.
@@ -131,8 +133,8 @@ def add_to_category_hours(
     counted = warehouse.table(COUNTED_TRADES)
     trades = accepted(read_messages(batch, TRADES.lake_fields))
     with cached(trades.select(*MESSAGE_ORDER, *COUNTED_TRADES.columns)) as incoming:
-        unseen = unseen_rows(incoming, counted.read(missing_ok=True), ["trade_id"])
-        added = counted.append(first_per_key(unseen, ["trade_id"], MESSAGE_ORDER), token)
+        unseen = first_unseen(incoming, counted.read(missing_ok=True), ["trade_id"], MESSAGE_ORDER)
+        added = counted.append(unseen, token)
 
     per_market = added.groupBy(F.expr(utc_hour("created_time")).alias("hour_start"), "ticker").agg(
         F.expr("count(*) AS trade_count"),
@@ -149,7 +151,7 @@ def add_to_category_hours(
 
 
 def price_monitor(warehouse: Warehouse, topics: Topics, min_jump: Decimal = MIN_JUMP) -> Stream:
-    """Raise an alert when a market's last price moves by `min_jump` from one message to the next."""
+    """Raise an alert when a market's last price moves by `min_jump` between two messages."""
     name = f"prices-{MARKETS.topic(topics.prefix)}"
     return Stream(name, topics.stream([MARKETS]), partial(alert_on_jumps, warehouse, min_jump))
 

@@ -44,7 +44,7 @@ def run_producer(
     ]
     run = run_streams(warehouse, streams, schedule)
     log = warehouse.table(PRODUCER_LOG).read(missing_ok=True)
-    report("Messages published so far", endpoint_totals(log, "messages"))
+    report("Messages published so far", endpoint_totals, log, "messages")
     return run
 
 

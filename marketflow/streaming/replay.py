@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.endpoints import MARKETS, TRADES, Endpoint
 from marketflow.functions.json_values import DOUBLE
-from marketflow.operators.joins import unseen_rows
+from marketflow.operators.keyed import first_unseen
 from marketflow.schemas import LAKE_TABLES, MESSAGE_POSITION
 from marketflow.session import in_parallel, union_all
 from marketflow.sources.scratch import cut_lineage
@@ -32,7 +32,7 @@ def replay(warehouse: Warehouse) -> DataFrame:
         fields = [replace(field, lenient=field.type is DOUBLE) for field in endpoint.lake_fields]
         letters = dead.where(f"target_table = '{endpoint.lake.name}' AND reason = 'unreadable'")
         readable = cut_lineage(accepted(read_messages(letters.select(*MESSAGE_COLUMNS), fields)))
-        absent = unseen_rows(readable, connector_rows(warehouse, endpoint), position)
+        absent = first_unseen(readable, connector_rows(warehouse, endpoint), position, position)
         warehouse.table(endpoint.lake).append(as_lake_rows(absent))
         return readable.selectExpr("topic", *position, "true AS recovered")
 

@@ -85,7 +85,7 @@ def run_streams(
         logger.error("Stream %s failed: %s", name, error)
     rows = [_status(name, query) for name, query in queries.items()]
     status = literal_rows(warehouse.spark, STATUS_COLUMNS, rows)
-    report("Streams", status)
+    report("Streams", lambda: status)
     return StreamRun(status, failures)
 
 

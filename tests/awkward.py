@@ -24,7 +24,10 @@ TIMES = [
     *(ago(days=22, hours=hours, minutes=30) for hours in (-15, 9, 33)),
 ]
 
-GOOD_NUMBERS = ["0.5", " 0.12345 ", 0.4, 1, "-0.00005", "+.25", "7.", 1e-7, "2.5", -2.5, None, ABSENT]
+GOOD_NUMBERS = [
+    *("0.5", " 0.12345 ", 0.4, 1, "-0.00005", "+.25", "7.", 1e-7, "2.5", -2.5),
+    *(None, ABSENT),
+]
 BAD_NUMBERS = ["", "n/a", "1,200.00", "1.0d", "NaN", "Infinity", "0x1", "1\n", True, [1], "1e19"]
 GOOD_TIMES = [
     "2025-03-31T09:00:00Z",
@@ -99,7 +102,9 @@ class Maker(random.Random):
             "market_type": self.choice(["binary", "scalar", None]),
             "result": self.choice(["yes", "no", "yes", "no", "YES", "void", "", None]),
             **{f"{name}_dollars": self.number(prices, kind) for name in quotes},
-            **{f"{n}_fp": self.number(SIZES, kind) for n in ("volume", "volume_24h", "open_interest")},
+            "volume_fp": self.number(SIZES, kind),
+            "volume_24h_fp": self.number(SIZES, kind),
+            "open_interest_fp": self.number(SIZES, kind),
             **{f"{n}_time": self.choice([*TIMES, None]) for n in ("open", "close")},
             "updated_time": self.choice([*TIMES[:2], None]),
             "ingested_at": self.choice(TIMES),

@@ -17,7 +17,9 @@ REQUIRED = {
     "tags": ("category", "tag"),
     "sports": ("sport", "scope"),
 }
-STORE_DEFAULTS = {"series": {"title": "", "tags": [], "fee_multiplier": 1, "settlement_sources": []}}
+STORE_DEFAULTS = {
+    "series": {"title": "", "tags": [], "fee_multiplier": 1, "settlement_sources": []}
+}
 
 
 def expect(value, kind):
@@ -88,7 +90,11 @@ def read_record(record, endpoint, route):
 def page_records(endpoint, body):
     if endpoint == "tags":
         categories = or_empty(body.get("tags_by_categories"), dict)
-        return [{"category": c, "tag": t} for c in categories for t in or_empty(categories[c], list)]
+        return [
+            {"category": category, "tag": tag}
+            for category, tags in categories.items()
+            for tag in or_empty(tags, list)
+        ]
     if endpoint != "sports":
         return [expect(record, dict) for record in or_empty(body.get(endpoint), list)]
     records = []

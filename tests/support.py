@@ -134,7 +134,7 @@ def message(endpoint, offset_no, value, partition_no=0, **overrides):
 
 
 def trade_record(trade_id, ticker="M", **fields):
-    return {"trade_id": trade_id, "ticker": ticker, "created_time": "2025-03-31T09:00:00Z", **fields}
+    return {"trade_id": trade_id, "ticker": ticker, "created_time": "2025-03-31T09:00:00Z"} | fields
 
 
 def trade_row(trade_id, ticker="M", created_time=NOW, **columns):

@@ -170,7 +170,8 @@ def test_batches_and_crashes_change_nothing(
     spark, awkward_dir, tmp_path, monkeypatch, name, tables_written
 ):
     """The messages come in three batches, and the second dies after each one of its writes."""
-    stored = {t: table_rows(awkward_dir, t) for t in ("store_series", "store_markets", "store_trades")}
+    names = ("store_series", "store_markets", "store_trades")
+    stored = {table: table_rows(awkward_dir, table) for table in names}
     data_dir = make_data_dir(tmp_path / "data", **stored)
     messages = sorted(
         table_rows(awkward_dir, "topic_records"), key=lambda m: (m["offset_no"], m["partition_no"])
