@@ -34,7 +34,7 @@ from marketflow.streaming.keyed import follow_topics
 from marketflow.streaming.monitors import category_monitor, price_monitor, quality_monitor
 from marketflow.streaming.producer import run_producer
 from marketflow.streaming.replay import replay
-from marketflow.streaming.runner import Schedule, run_streams
+from marketflow.streaming.runner import Schedule, checkpoint_status, run_streams
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,10 @@ class Commands:
 
     def connect(self) -> list[DataFrame]:
         """Load the topics into the lake."""
-        topics, schedule = self._topics(), self._schedule()
-        limits = FlushLimits(records=self.args.flush_records, bytes=self.args.flush_bytes)
-        run = run_connector(self.warehouse, topics, self.args.endpoints, limits, schedule)
+        args, topics, schedule = self.args, self._topics(), self._schedule()
+        limits = FlushLimits(args.flush_records, schedule.every or 0, args.flush_bytes)
+        until = None if schedule.every is None else schedule.stop
+        run = run_connector(self.warehouse, topics, args.endpoints, limits, until)
         run.raise_failures()
         return [connector_totals(self.warehouse, topics)]
 
@@ -159,6 +160,10 @@ class Commands:
         """Show the messages and offsets of each topic partition."""
         return [partition_status(self._topics().read()).orderBy("topic", "partition_no")]
 
+    def checkpoints(self) -> list[DataFrame]:
+        """Show how far each stream has got, whether or not it is running."""
+        return [checkpoint_status(self.warehouse)]
+
     def markets(self) -> list[DataFrame]:
         """Show the busiest active markets."""
         return self._jobs("top_active_markets")

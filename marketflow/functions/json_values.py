@@ -9,7 +9,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'corrupt')"
+)
 _MORE_DIGITS_THAN_A_DOUBLE = r"\d[\d.]{16}"
 _COULD_BE_NO_STRING = r'^(?:[\[{"]|(?:true|false|-?\d[-+.\dE]*)\z)'
 _DECIMAL_TEXT = r"^ *[+-]?[\d.]+(?:[eE][+-]?\d{1,3})? *\z"
@@ -27,12 +30,12 @@ def json_value(text: str, sql_type: str, long_numbers: bool = False) -> str:
     whose digits that could change goes to the slower variant parser.
     """
     framed = f"""concat('{{"values":[', {text}, ',null],"intact":true}}')"""
-    frame_type = f"'struct<values: array<{sql_type}>, intact: boolean, _corrupt_record: string>'"
+    frame_type = f"'struct<values: array<{sql_type}>, intact: boolean, corrupt: string>'"
     parsed = f"from_json({framed}, {frame_type}, {_STRICT})"
     if long_numbers:
         exact = f"try_variant_get(try_parse_json({framed}), '$', {frame_type})"
         parsed = f"if({text} RLIKE r'{_MORE_DIGITS_THAN_A_DOUBLE}', {exact}, {parsed})"
-    is_whole = "frame.intact AND frame._corrupt_record IS NULL AND size(frame.values) = 2"
+    is_whole = "frame.intact AND frame.corrupt IS NULL AND size(frame.values) = 2"
     return f"transform(array({parsed}), frame -> if({is_whole}, frame.values[0], NULL))[0]"
 
 

@@ -25,6 +25,7 @@ _JOBS = (
     direct.direct_trades_append,
     producer.publish_topic_records,
     connector.route_topics_to_lake,
+    connector.pages_through_topics_to_lake,
     connector.topic_series_to_lake,
     connector.topic_markets_to_lake,
     connector.topic_trades_to_lake,
@@ -40,6 +41,7 @@ _JOBS = (
     monitoring.run_report,
     monitoring.ingestion_outages,
     page_audits.read_api_pages,
+    page_audits.broken_pulls,
     page_audits.store_constraint_rejects,
     page_audits.follow_cursor_chains,
     suites.store_test_suite,

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.endpoints import MARKETS, SERIES, TRADES, Endpoint
+from marketflow.endpoints import ENDPOINTS, MARKETS, SERIES, TRADES, Endpoint
 from marketflow.functions.json_values import json_value, variant_text
 from marketflow.operators.graphs import hop_counts
 from marketflow.operators.joins import lookup
 from marketflow.operators.pulls import PULL_KEY, pages_of, pull_records, record_key
-from marketflow.operators.records import read_fields
+from marketflow.operators.records import typed_record
 from marketflow.schemas import TableSpec
 from marketflow.session import union_all
 from marketflow.sources.pages import landing_path, read_pages
@@ -42,19 +42,23 @@ def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(records_of, LIST_ENDPOINTS))
 
 
+def broken_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pulls that no load can use, each with its first fault, so that they can be repeated."""
+    pages = read_pages(spark, landing_path(data_dir))
+    pulls = (pull_records(pages, endpoint, read="struct(true AS seen)") for endpoint in ENDPOINTS)
+    return union_all(pulls).where("fault IS NOT NULL").select(*PULL_KEY, "fault")
+
+
 def constraint_violations(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row for each required field that a record lacks and each value that doesn't fit."""
+    typed = typed_record(endpoint.fields, "record AS record_json")
+    if_flawed = f"get(filter(array({typed}), found -> found.missing || found.unreadable != ''), 0)"
+    place = [*PULL_KEY, "record_no"]
     return (
-        read_fields(pull_records(pages, endpoint).where("record_no IS NOT NULL"), endpoint.fields)
-        .unpivot([*PULL_KEY, "record_no", "record"], ["missing", "unreadable"], "reason", "names")
+        pull_records(pages, endpoint, if_flawed)
+        .unpivot([*place, "record_json"], ["missing", "unreadable"], "reason", "names")
         .where("names != ''")
-        .selectExpr(
-            *PULL_KEY,
-            "record_no",
-            "explode(split(names, ',')) AS field_name",
-            "reason",
-            "record AS record_json",
-        )
+        .selectExpr(*place, "explode(split(names, ',')) AS field_name", "reason", "record_json")
     )
 
 

@@ -15,7 +15,7 @@ from marketflow.loads.pause import refuse_if_paused
 from marketflow.loads.run_log import OpenEntries
 from marketflow.operators.keyed import first_unseen, highest_id, last_per_key, with_ids
 from marketflow.operators.pulls import PULL_KEY, pages_of, pull_records
-from marketflow.operators.records import read_fields
+from marketflow.operators.records import typed_record
 from marketflow.plans.monitoring import row_counts
 from marketflow.reporting import endpoint_totals, logger, report
 from marketflow.schemas import STORE_TABLES
@@ -73,7 +73,7 @@ def judge_pulls(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     END"""
     first_problem = "min_by(problem, if(problem IS NULL, NULL, coalesce(record_no, 0)))"
     return (
-        read_fields(pull_records(pages, endpoint), endpoint.fields)
+        pull_records(pages, endpoint, typed_record(endpoint.fields))
         .selectExpr("*", f"{problem} AS problem")
         .selectExpr(
             *PULL_KEY,

@@ -36,24 +36,28 @@ def pages_of(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     return pages.where(pages["endpoint"].isin([endpoint.name for endpoint in endpoints]))
 
 
-def pull_records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """The records of an endpoint's pulls, unvalidated and numbered in source order.
+def pull_records(
+    pages: DataFrame, endpoint: Endpoint, read: str = "struct(record AS record)"
+) -> DataFrame:
+    """The records of an endpoint's pulls, numbered in source order.
 
-    Columns: run_id, endpoint, fault, page_no, record_no and the JSON text `record`. Every pull is
-    represented: an empty or broken one has a row whose record_no is null, and `fault` says what
-    broke it. Retries and surplus pages are dropped before the pages of a pull meet, so a task
-    never gets more of one pull than the page cap allows.
+    `read` is SQL that makes a struct from the JSON text `record`. Its members follow the columns
+    run_id, endpoint, fault, page_no and record_no. Every pull is represented: an empty or broken
+    one has a row whose record_no is null, and `fault` says what broke it.
+
+    Pages are parsed and read one by one, so even a single pull keeps many tasks busy. Retries and
+    surplus pages are dropped first, so no more than the page cap ever meet in one task.
     """
     choose_pages = _pages_up_to_the_end if endpoint.paged else _first_pages
-    unpacked = choose_pages(pages_of(pages, [endpoint]), endpoint).selectExpr(
+    unpacked = choose_pages(pages_of(pages, [endpoint]), endpoint, read).selectExpr(
         *PULL_KEY,
         "fault",
         "page_no",
         "records_before",
-        "posexplode_outer(if(fault IS NULL, records, NULL)) AS (position, record)",
+        "posexplode_outer(if(fault IS NULL, records, NULL)) AS (position, entry)",
     )
     record_no = "records_before + position AS record_no"
-    return unpacked.selectExpr(*PULL_KEY, "fault", "page_no", record_no, "record")
+    return unpacked.selectExpr(*PULL_KEY, "fault", "page_no", record_no, "entry.*")
 
 
 def record_key(endpoint: Endpoint) -> str:
@@ -61,15 +65,15 @@ def record_key(endpoint: Endpoint) -> str:
     return f"string({json_member('record', endpoint.message_key)})"
 
 
-def _first_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+def _first_pages(pages: DataFrame, endpoint: Endpoint, read: str) -> DataFrame:
     """Page 0 of each pull, or another page to carry the fault that it is missing."""
     chosen = last_per_key(pages, ["run_id"], ["page_no = 0", "page_id"])
-    return _parse(chosen, endpoint).selectExpr(
+    return _parse(chosen, endpoint, read).selectExpr(
         "*", "0L AS records_before", "0 AS expected_no", f"{_PAGE_FAULT} AS fault"
     )
 
 
-def _pages_up_to_the_end(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+def _pages_up_to_the_end(pages: DataFrame, endpoint: Endpoint, read: str) -> DataFrame:
     """The pages that a sound pull uses, and one page with the fault of a broken pull."""
     # Pages beyond the cap share one number, so that only one of them is left to stand for its pull.
     slot = f"if(page_no >= 0, least(page_no, {MAX_PAGES}), {MAX_PAGES}) AS page_no"
@@ -82,7 +86,7 @@ def _pages_up_to_the_end(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     cut_short = f"if(continues AND next_no IS NULL, {next_is_missing}, NULL)"
     ending = "if(page_fault IS NOT NULL OR NOT continues, struct(page_no, page_fault), NULL)"
     return (
-        _parse(latest, endpoint)
+        _parse(latest, endpoint, read)
         .selectExpr(
             "*",
             f"(cursor != '' AND {is_full} AND page_no + 1 < {MAX_PAGES}) IS TRUE AS continues",
@@ -97,22 +101,23 @@ def _pages_up_to_the_end(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     )
 
 
-def _parse(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+def _parse(pages: DataFrame, endpoint: Endpoint, read: str) -> DataFrame:
     """Add each body's `records` and `cursor`, and whether it is `well_formed`."""
     name = endpoint.collection
     if endpoint in (TAGS, SPORTS):
         flatten = _tag_records if endpoint is TAGS else _sport_records
-        raw_type, records, conditions = "variant", flatten(f"document.{name}"), []
+        raw_type, texts, conditions = "variant", flatten(f"document.{name}"), []
     else:
-        raw_type, records, conditions = "array<string>", _listed_records(name), [_are_objects(name)]
+        raw_type, texts, conditions = "array<string>", _listed_records(name), [_are_objects(name)]
     if endpoint.paged:
         conditions.append("(cursor IS NOT NULL OR string(document.cursor) IS NULL)")
-    well_formed = " AND ".join(["document IS NOT NULL", "records IS NOT NULL", *conditions])
+    well_formed = " AND ".join(["document IS NOT NULL", "texts IS NOT NULL", *conditions])
     document = json_value("body", f"struct<{name}: {raw_type}, cursor: variant>", long_numbers=True)
     return pages.selectExpr(
         "*",
         f"{document} AS document",
-        f"{records} AS records",
+        f"{texts} AS texts",
+        f"transform(texts, record -> {read}) AS records",
         f"{variant_text('document.cursor')} AS cursor",
         f"{well_formed} AS well_formed",
     )
@@ -129,7 +134,7 @@ def _are_objects(name: str) -> str:
     return f"""if(
         contains(body, '"{{'),
         forall({entries}, entry -> try_variant_get(entry, '$', 'struct<>') IS NOT NULL),
-        forall(records, entry -> startswith(entry, '{{')))"""
+        forall(texts, entry -> startswith(entry, '{{')))"""
 
 
 def _flat_map(entries: str, name: str, records: str) -> str:

@@ -25,25 +25,33 @@ class Field:
 
 
 def read_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add a typed column per field from the JSON text in the column `record`.
+    """Add the members of `typed_record` as columns.
 
-    Also adds `is_json`, and `missing` and `unreadable`: the comma-separated names of the required
+    They come out of a generator, because a filter on a projection would parse the text again.
+    """
+    return records.selectExpr("*", f"inline(array({typed_record(fields)}))")
+
+
+def typed_record(fields: Sequence[Field], *extras: str) -> str:
+    """SQL for a struct of the fields read from the JSON text `record`, and of any `extras`.
+
+    It also has `is_json`, and `missing` and `unreadable`: the comma-separated names of the required
     fields without a value and of the values that don't fit. Both are '' for a good record.
     """
     members = ", ".join(f"{field.name}: {field.type.raw_type}" for field in fields)
     raw = json_value("record", f"struct<{members}>")
     typed = ", ".join(f"{_typed(field)} AS {field.name}" for field in fields)
     outputs = [
+        *extras,
         *(f"{_stored(field)} AS {field.name}" for field in fields),
         "typed.raw IS NOT NULL AS is_json",
         f"{_null_fields([f for f in fields if f.required], 'IS NULL')} AS missing",
         f"{_null_fields([f for f in fields if not f.lenient], 'IS NOT NULL')} AS unreadable",
     ]
-    # The steps are lambdas inside one generator, so each runs once per record. As projections they
-    # would be copied into every later filter, and fused into a method too large for the JIT.
+    # Lambdas name each step's result. As projections, the steps would be fused into one generated
+    # method that is too large for the JVM to compile.
     once_typed = f"transform(array({raw}), raw -> struct(raw AS raw, {typed}))"
-    once_judged = f"transform({once_typed}, typed -> struct({', '.join(outputs)}))"
-    return records.selectExpr("*", f"inline({once_judged})")
+    return f"transform({once_typed}, typed -> struct({', '.join(outputs)}))[0]"
 
 
 def _typed(field: Field) -> str:

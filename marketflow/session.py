@@ -15,13 +15,16 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of compressed JSON is seconds of parsing, so it is still worth splitting.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The default timestamp encoding has no statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A page body can be a megabyte, which makes the default of 4096 rows a batch too large.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A JSON object that repeats a name keeps the last value instead of being refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Five streams side by side use more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

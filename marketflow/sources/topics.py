@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketflow.endpoints import ENDPOINTS, TOPIC_PREFIX, Endpoint
 from marketflow.operators.keyed import highest_id, with_ids
@@ -36,12 +37,15 @@ class FlushLimits:
     """How much a consumer takes before it writes, and how long it waits between writes.
 
     Kafka counts a batch in `records`. A folder is read in whole files and counts it in `bytes`.
-    Raise both for a backlog, so that a batch keeps the whole cluster busy.
     """
 
-    records: int = 10_000
+    records: int | None = 10_000
     seconds: float = 120
-    bytes: int = 100 * 1024 * 1024
+    bytes: int | None = 100 * 1024 * 1024
+
+
+# A batch takes all that has arrived, which keeps a whole cluster busy on a backlog.
+WHOLE_BACKLOG = FlushLimits(records=None, bytes=None)
 
 
 @dataclass(frozen=True)
@@ -58,11 +62,13 @@ class TopicFolder:
         columns = MESSAGE_COLUMNS | MESSAGE_ORIGIN if origin else MESSAGE_COLUMNS
         return self.spark.read.schema(ddl(columns)).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self, endpoints: Sequence[Endpoint], limits: FlushLimits | None = None) -> DataFrame:
-        """The endpoints' messages. Only without `limits` are batches sure to follow the offsets."""
+    def stream(
+        self, endpoints: Sequence[Endpoint], limits: FlushLimits = WHOLE_BACKLOG
+    ) -> DataFrame:
+        """The endpoints' messages. Batches cut by size need not follow the offsets."""
         reader = self.spark.readStream.format("parquet").schema(ddl(MESSAGE_COLUMNS))
         reader = reader.option("recursiveFileLookup", True)
-        if limits:
+        if limits.bytes:
             reader = reader.option("maxBytesPerTrigger", limits.bytes)
         messages = stream_files(self.spark, reader, self.path)
         return messages.where(messages["topic"].isin([e.topic(self.prefix) for e in endpoints]))
@@ -102,7 +108,9 @@ class KafkaTopics:
         options = self.consumer_options(ENDPOINTS)
         return from_kafka_rows(self.spark.read.format("kafka").options(**options).load())
 
-    def stream(self, endpoints: Sequence[Endpoint], limits: FlushLimits | None = None) -> DataFrame:
+    def stream(
+        self, endpoints: Sequence[Endpoint], limits: FlushLimits = WHOLE_BACKLOG
+    ) -> DataFrame:
         """The endpoints' messages, each partition in offset order."""
         options = self.consumer_options(endpoints, limits)
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
@@ -113,7 +121,7 @@ class KafkaTopics:
         to_kafka_rows(messages, token).write.format("kafka").save(**options, **DELIVERY_OPTIONS)
 
     def consumer_options(
-        self, endpoints: Sequence[Endpoint], limits: FlushLimits | None = None
+        self, endpoints: Sequence[Endpoint], limits: FlushLimits = WHOLE_BACKLOG
     ) -> dict[str, str]:
         """The options of Spark's Kafka source for the endpoints' topics."""
         options = {
@@ -121,7 +129,9 @@ class KafkaTopics:
             "subscribe": ",".join(endpoint.topic(self.prefix) for endpoint in endpoints),
             "startingOffsets": "earliest",
         }
-        return options | {"maxOffsetsPerTrigger": str(limits.records)} if limits else options
+        if limits.records:
+            options["maxOffsetsPerTrigger"] = str(limits.records)
+        return options
 
 
 Topics = TopicFolder | KafkaTopics
@@ -142,11 +152,11 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 def to_kafka_rows(messages: DataFrame, token: str) -> DataFrame:
     """Messages as rows for Spark's Kafka sink.
 
-    A Kafka partition keeps the order of a single sender only, and the last message of a key must
-    be its newest. So each partition is fed by one task, and a wider topic is sent faster.
+    Kafka keeps the order of a single sender only, and the last message of a key must be its
+    newest. So the messages of a key are sent by one task, in source order.
     """
     return (
-        messages.repartition("partition_no")
+        messages.repartition(F.expr("coalesce(msg_key, msg_value)"))
         .sortWithinPartitions(*MESSAGE_ORIGIN)
         .selectExpr(
             "partition_no AS partition",

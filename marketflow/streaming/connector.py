@@ -1,5 +1,6 @@
 """The connector: one stream over the topics, each typed into its own lake table."""
 
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import ExitStack
 from functools import partial
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from marketflow.endpoints import MARKETS, SERIES, SPORTS, TAGS, TRADES, Endpoint, select_endpoints
 from marketflow.schemas import MESSAGE_POSITION
 from marketflow.session import cached, in_parallel, literal_rows, union_all
-from marketflow.sources.topics import FlushLimits, Topics, topic_folder
+from marketflow.sources.topics import WHOLE_BACKLOG, FlushLimits, Topics, topic_folder
 from marketflow.sources.warehouse import Warehouse
 from marketflow.streaming.messages import DEAD_LETTERS, accepted, read_messages, rejected
+from marketflow.streaming.producer import publish_topic_records
 from marketflow.streaming.runner import Schedule, Stream, StreamRun, run_streams
 
 
@@ -20,14 +22,15 @@ def run_connector(
     warehouse: Warehouse,
     topics: Topics,
     endpoints: Iterable[str] | None = None,
-    limits: FlushLimits | None = FlushLimits(),
-    schedule: Schedule | None = None,
+    limits: FlushLimits = FlushLimits(),
+    until: threading.Event | None = None,
 ) -> StreamRun:
     """Put each message either in its lake table or in the dead letters, exactly once.
 
-    For a standing connector pass `Schedule(every=limits.seconds)`. Progress is kept per choice of
-    topics, so connectors into one warehouse must not share a topic.
+    It ends when it has caught up or, given `until`, flushes every `limits.seconds` until that is
+    set. Progress is kept per choice of topics, so connectors into one warehouse must not share one.
     """
+    schedule = Schedule(limits.seconds, until) if until else Schedule()
     chosen = select_endpoints(endpoints)
     name = "-".join(["connector", topics.prefix, *sorted(endpoint.name for endpoint in chosen)])
     route = partial(route_messages, warehouse, topics.prefix, chosen)
@@ -98,7 +101,7 @@ def connect_folder(
     data_dir: str,
     endpoints: Iterable[str] | None = None,
     output_dir: str | None = None,
-    limits: FlushLimits | None = None,
+    limits: FlushLimits = WHOLE_BACKLOG,
 ) -> Warehouse:
     """Load the backlog in `data_dir` into a lake of its own, by default in a single batch."""
     warehouse = Warehouse.for_output(spark, output_dir)
@@ -111,13 +114,24 @@ def route_topics_to_lake(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    limits: FlushLimits | None = FlushLimits(),
+    limits: FlushLimits = FlushLimits(),
 ) -> DataFrame:
     """Load all five topics into a new lake; one row per topic with its counts."""
     warehouse = connect_folder(spark, data_dir, output_dir=output_dir, limits=limits)
     return connector_totals(warehouse, topic_folder(spark, data_dir))
 
 
+def pages_through_topics_to_lake(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the landed pages and load the topics into a new lake; the counts of each topic."""
+    warehouse = Warehouse.for_output(spark, output_dir)
+    publish_topic_records(spark, data_dir, output_dir=warehouse.root)
+    return route_topics_to_lake(
+        spark, warehouse.root, output_dir=warehouse.root, limits=WHOLE_BACKLOG
+    )
+
+
 def topic_series_to_lake(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

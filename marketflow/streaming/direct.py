@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from marketflow.endpoints import MARKETS, SERIES, TRADES, Endpoint, select_endpoints
 from marketflow.functions.json_values import ANY_JSON, DOUBLE, TEXT, TEXT_LIST_AS_JSON
-from marketflow.operators.pulls import PULL_STATUS, pages_of, pull_records
-from marketflow.operators.records import Field, read_fields
+from marketflow.operators.pulls import PULL_KEY, PULL_STATUS, pages_of, pull_records
+from marketflow.operators.records import Field, typed_record
 from marketflow.reporting import endpoint_totals, report
 from marketflow.schemas import PULL_POSITION, TableSpec
-from marketflow.session import union_all
+from marketflow.session import cached
 from marketflow.sources.pages import landing_path, stream_pages
-from marketflow.sources.scratch import staged
 from marketflow.sources.warehouse import Warehouse
 from marketflow.streaming.runner import Schedule, Stream, StreamRun, run_streams
 
@@ -36,6 +35,7 @@ DIRECT_LOAD_LOG = TableSpec(
 )
 
 _EMPTY_JSON = ("null", "[]", "{}", '""')
+_IS_LOADABLE = "(missing = '' AND unreadable = '')"
 
 
 def forgiving_fields(endpoint: Endpoint) -> list[Field]:
@@ -76,25 +76,17 @@ def run_direct_load(
 
 def append_pulls(warehouse: Warehouse, endpoint: Endpoint, pages: DataFrame, token: str) -> None:
     """Append one batch of pulls to the endpoint's lake table and log each pull."""
-    with staged(pull_records(pages, endpoint)) as records:
-        typed = read_fields(records.where("record_no IS NOT NULL"), forgiving_fields(endpoint))
-        rows = typed.where("missing = '' AND unreadable = ''").selectExpr(
-            "*",
-            "record_no AS offset_token",
-            "current_timestamp() AS ingested_at",
-            "record AS record_metadata",
+    typed = typed_record(forgiving_fields(endpoint), "record AS record_metadata")
+    with cached(pull_records(pages, endpoint, typed)) as records:
+        rows = records.where(_IS_LOADABLE).selectExpr(
+            "*", "record_no AS offset_token", "current_timestamp() AS ingested_at"
         )
-        appended = warehouse.table(endpoint.lake).append(rows, token)
-        pulls = (
-            union_all([records, appended.select(*PULL_POSITION)])
-            .groupBy("run_id")
-            .agg(
-                F.expr(f"'{endpoint.name}' AS endpoint"),
-                F.expr(f"{PULL_STATUS} AS status"),
-                F.expr("count(record_no) AS streamed"),
-                F.expr("count(offset_token) AS appended"),
-                F.expr("count(record_no) - count(offset_token) AS rejected"),
-            )
+        warehouse.table(endpoint.lake).append(rows, token)
+        pulls = records.groupBy(*PULL_KEY).agg(
+            F.expr(f"{PULL_STATUS} AS status"),
+            F.expr("count(record_no) AS streamed"),
+            F.expr(f"count_if({_IS_LOADABLE}) AS appended"),
+            F.expr(f"count_if(NOT {_IS_LOADABLE}) AS rejected"),
         )
         warehouse.table(DIRECT_LOAD_LOG).append(pulls, token)
 

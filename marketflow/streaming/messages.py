@@ -19,13 +19,18 @@ DEAD_LETTERS = TableSpec(
 
 
 def read_messages(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add the typed fields of each message, and for a bad one `reason` and `field_names`."""
+    """Add the typed fields of each message, and for a bad one `reason` and `field_names`.
+
+    A topic has few partitions and a hot key fills one of them. Parsing costs far more than a
+    shuffle, so the messages are spread evenly first.
+    """
     reason = """CASE
         WHEN NOT is_json THEN 'not_json'
         WHEN missing != '' THEN 'missing_required'
         WHEN unreadable != '' THEN 'unreadable'
     END"""
-    records = messages.selectExpr("*", "try_validate_utf8(string(msg_value)) AS record")
+    spread = messages.repartition(*MESSAGE_ORDER)
+    records = spread.selectExpr("*", "try_validate_utf8(string(msg_value)) AS record")
     return read_fields(records, fields).selectExpr(
         *MESSAGE_COLUMNS,
         *(field.name for field in fields),

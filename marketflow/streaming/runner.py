@@ -14,8 +14,11 @@ from marketflow.reporting import logger, report
 from marketflow.session import literal_rows
 from marketflow.sources.warehouse import Warehouse
 
+CHECKPOINTS = "_streams"
+
 _POLL_SECONDS = 0.05
 _PAUSE_CHECK_SECONDS = 2
+_RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 STATUS_COLUMNS = {
     "stream": "string",
@@ -89,8 +92,25 @@ def run_streams(
     return StreamRun(status, failures)
 
 
+def checkpoint_status(warehouse: Warehouse) -> DataFrame:
+    """Per stream that ever ran here: its finished batches, and whether it is in or died in one."""
+    root = f"{warehouse.root}/{CHECKPOINTS}"
+
+    def batches(folder: str) -> int:
+        return max((int(name) + 1 for name in warehouse.files.children(folder)), default=0)
+
+    rows = []
+    for name in warehouse.files.children(root):
+        finished = batches(f"{root}/{name}/commits")
+        rows.append((name, finished, batches(f"{root}/{name}/offsets") > finished))
+    columns = {"stream": "string", "finished_batches": "bigint", "batch_pending": "boolean"}
+    return literal_rows(warehouse.spark, columns, rows)
+
+
 def _start(warehouse: Warehouse, stream: Stream, schedule: Schedule) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The stream has a session of its own. There, let a small cached batch shrink to few files.
+        batch.sparkSession.conf.set(_RESIZE_CACHED_PARTITIONS, "true")
         # Batch ids start over with a new checkpoint, and the query id changes with it.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         stream.write(batch, f"{query_id}-{batch_id}")
@@ -101,7 +121,7 @@ def _start(warehouse: Warehouse, stream: Stream, schedule: Schedule) -> Streamin
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(schedule.every * 1000)} milliseconds")
-    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{stream.name}")
+    return writer.start(checkpointLocation=f"{warehouse.root}/{CHECKPOINTS}/{stream.name}")
 
 
 def _wait(warehouse: Warehouse, queries: Sequence[StreamingQuery], stop: threading.Event) -> None:

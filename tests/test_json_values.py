@@ -104,7 +104,7 @@ def test_a_default_fills_an_absent_member_but_not_a_null(spark):
 
 
 def test_only_one_complete_object_is_json(spark):
-    sound = ["{}", ' \n{"x": "a"}\t', '{"x": "a", "x": "b"}', '{"_corrupt_record": "a"}']
+    sound = ["{}", ' \n{"x": "a"}\t', '{"x": "a", "x": "b"}', '{"corrupt": "a"}']
     flawed = [None, "", "null", '""', "[{}]", "{} x", "{},{}", "{}]}", "{},{}]}", '{"x": "a"']
     flawed += ["{'x': 1}", '{"y": NaN}', '{"y": 01}', '{"x": "a",}', '{"y": "\t"}', '{"y": [1}']
     rows = read(spark, sound + flawed, Field("x"))

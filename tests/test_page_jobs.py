@@ -7,12 +7,14 @@ import pytest
 
 from marketflow.jobs import JOBS
 from marketflow.loads.page_audits import (
+    broken_pulls,
     follow_cursor_chains,
     read_api_pages,
     store_constraint_rejects,
 )
 from marketflow.loads.store import ingest_keyed_store
 from marketflow.sources.warehouse import read_table
+from marketflow.streaming.connector import pages_through_topics_to_lake
 from marketflow.streaming.direct import direct_stream_to_lake
 from marketflow.streaming.producer import publish_topic_records
 from tests import one_by_one
@@ -66,6 +68,38 @@ def test_a_pull_ends_at_fifty_pages(spark, tmp_path):
     assert sorted(values(records, "run_id", "record_no")) == [(1, n) for n in range(100)]
 
 
+def test_broken_pulls_are_listed_with_their_first_fault(spark, awkward_dir, tmp_path):
+    pulls = one_by_one.pulls(table_rows(awkward_dir, "api_pages"))
+    listed = values(broken_pulls(spark, awkward_dir), "run_id", "endpoint")
+    assert sorted(listed) == [(run_id, name) for run_id, name, found in pulls if found is None]
+
+    full = {"trades": [{}, {}], "cursor": "more"}
+    pages = [
+        page(1, "trades", full, page_limit=2),
+        page(1, "trades", None, 2, http_status=502),
+        page(2, "series", None, http_status=None),
+        page(3, "tags", "<html>"),
+        page(4, "sports", {}, 1),
+    ]
+    assert values(broken_pulls(spark, make_data_dir(tmp_path, api_pages=pages)), "fault") == [
+        "page 0 got no response",
+        "page 0 has a malformed body",
+        "page 0 is missing",
+        "page 1 is missing",
+    ]
+
+
+def test_every_published_record_is_appended_or_rejected(spark, awkward_dir):
+    expected = []
+    for name in sorted(ENDPOINT):
+        pulls = one_by_one.pulls(table_rows(awkward_dir, "api_pages"), name)
+        records = [record for _, _, found in pulls for _, record in found or []]
+        flawed = sum(bool(one_by_one.read_record(r, name, "topic")[1]) for r in records)
+        expected.append((f"exchange-{name}", len(records) - flawed, flawed))
+    totals = pages_through_topics_to_lake(spark, awkward_dir)
+    assert values(totals, "topic", "appended", "rejected") == expected
+
+
 def test_rejects_name_every_offending_field(spark, data_dir, pages):
     expected = [
         {"run_id": run, "endpoint": endpoint, "record_no": n, "field_name": name, "reason": reason}

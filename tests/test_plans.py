@@ -67,4 +67,4 @@ def test_judging_pulls_shuffles_pages_twice_and_records_never(spark, sample_dir,
     plan = plan_of(judge_pulls(read_pages(spark, landing_path(sample_dir)), TRADES))
     above_pages, _, below = plan.partition("posexplode")
     assert (above_pages.count("Exchange"), below.count("Exchange")) == (0, 2)
-    assert below.count("from_json(StructField(values") == 1
+    assert below.count(r"\d[\d.]{16}") == 1, "a body is parsed once"

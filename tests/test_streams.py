@@ -25,7 +25,7 @@ from marketflow.streaming.direct import DIRECT_LOAD_LOG, run_direct_load
 from marketflow.streaming.messages import DEAD_LETTERS
 from marketflow.streaming.producer import run_producer, to_messages
 from marketflow.streaming.replay import replay, replay_dead_letters
-from marketflow.streaming.runner import Schedule, Stream, run_streams
+from marketflow.streaming.runner import Schedule, Stream, checkpoint_status, run_streams
 from tests.support import NOW, land, message, page, rows_of, trade_record, values
 
 
@@ -85,6 +85,8 @@ def test_a_failing_endpoint_holds_up_no_other_and_catches_up(lake, landed, monke
         run = run_direct_load(lake, pages, ["markets", "trades"])
     assert list(run.failures) == ["direct-trades"]
     assert values(lake.read(LAKE_MARKETS), "ticker") == ["M"]
+    progress = values(checkpoint_status(lake), "stream", "finished_batches", "batch_pending")
+    assert progress == [("direct-markets", 1, False), ("direct-trades", 0, True)]
 
     run_direct_load(lake, landed(trades_page(2, "B")), ["markets", "trades"]).raise_failures()
     assert values(lake.read(LAKE_TRADES).where("isnotnull(ingested_at)"), "trade_id") == list("AAB")
