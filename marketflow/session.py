@@ -1,7 +1,7 @@
 """The Spark session, and the few helpers that manage work inside it."""
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -47,7 +47,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def in_parallel(spark: SparkSession, action: Callable, items: Sequence) -> list:
+def in_parallel(spark: SparkSession, action: Callable, items: Collection) -> list:
     """Apply `action` to a handful of items at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

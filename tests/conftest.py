@@ -2,9 +2,15 @@ import os
 
 import pytest
 
-from marketflow.session import build_session
+from marketflow.session import build_session, in_parallel
 from tests.awkward import awkward_data_dir
-from tests.support import make_data_dir
+from tests.support import make_data_dir, rows_of
+
+# Keep small data in many partitions and shuffle every join, as large data would be.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture(scope="session")
@@ -53,12 +59,21 @@ def empty_dir(tmp_path_factory):
     return make_data_dir(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
-    """Each set of tables in turn; the awkward one is processed as on a cluster."""
-    if request.param == "awkward":
-        request.getfixturevalue("like_a_cluster")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def on_all_tables(spark, sample_dir, awkward_dir, empty_dir):
+    """Run a job on the three sets of tables at once, and get each folder with the job's rows.
+
+    The awkward tables are processed as on a cluster.
+    """
+    cluster = spark.newSession()
+    for name, value in LIKE_A_CLUSTER.items():
+        cluster.conf.set(name, value)
+    sessions = {sample_dir: spark, awkward_dir: cluster, empty_dir: spark}
+
+    def run(job):
+        return in_parallel(spark, lambda path: (path, rows_of(job(sessions[path], path))), sessions)
+
+    return run
 
 
 @pytest.fixture
@@ -81,10 +96,4 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Keep small data in many partitions and shuffle every join, as large data would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(LIKE_A_CLUSTER)

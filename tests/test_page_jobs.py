@@ -2,20 +2,16 @@
 
 import json
 from collections import defaultdict
+from functools import partial
+from pathlib import Path
 
 import pytest
 
 from marketflow.jobs import JOBS
-from marketflow.loads.page_audits import (
-    broken_pulls,
-    follow_cursor_chains,
-    read_api_pages,
-    store_constraint_rejects,
-)
+from marketflow.loads.page_audits import broken_pulls, read_api_pages
 from marketflow.loads.store import ingest_keyed_store
-from marketflow.sources.warehouse import read_table
+from marketflow.sources.warehouse import Warehouse
 from marketflow.streaming.connector import pages_through_topics_to_lake
-from marketflow.streaming.direct import direct_stream_to_lake
 from marketflow.streaming.producer import publish_topic_records
 from tests import one_by_one
 from tests.one_by_one import ENDPOINT
@@ -25,8 +21,7 @@ LISTED = ("series", "markets", "trades")
 JSON_TEXT = ("tags", "settlement_sources", "record_metadata", "record_json", "msg_value")
 
 
-@pytest.fixture
-def pages(data_dir):
+def pages_in(data_dir):
     return table_rows(data_dir, "api_pages")
 
 
@@ -34,18 +29,8 @@ def as_text(value):
     return value if isinstance(value, str | None) else json.dumps(value, separators=(",", ":"))
 
 
-def assert_loaded(rows, data_dir, endpoint):
-    stored = table_rows(data_dir, ENDPOINT[endpoint].store.name)
-    expected, _ = one_by_one.keyed_load(table_rows(data_dir, "api_pages"), endpoint, stored)
-    if endpoint == "sports":
-        old_ids = {row["filter_id"] for row in stored}
-        new_ids = [row.pop("filter_id") for row in rows if row["filter_id"] not in old_ids]
-        assert None not in new_ids and len(set(new_ids)) == len(new_ids)
-    assert_same_rows(rows, expected, json_columns=["settlement_sources"])
-
-
-def test_pages_unpack_into_numbered_records(spark, data_dir, pages):
-    expected = [
+def raw_records(pages):
+    return [
         {
             "run_id": run_id,
             "endpoint": endpoint,
@@ -57,66 +42,82 @@ def test_pages_unpack_into_numbered_records(spark, data_dir, pages):
         for run_id, endpoint, records in one_by_one.pulls(pages, *LISTED)
         for record_no, (page_no, record) in enumerate(records or [])
     ]
-    assert_same_rows(rows_of(read_api_pages(spark, data_dir)), expected, json_columns=JSON_TEXT)
 
 
-def test_a_pull_ends_at_fifty_pages(spark, tmp_path):
-    full = {"trades": [{}, {}], "cursor": "more"}
-    pages = [page(1, "trades", full, page_no, page_limit=2) for page_no in range(60)]
-    pages += [page(2, "trades", full, page_no, page_limit=2) for page_no in range(49)]
-    records = read_api_pages(spark, make_data_dir(tmp_path, api_pages=pages))
-    assert sorted(values(records, "run_id", "record_no")) == [(1, n) for n in range(100)]
+def offending_fields(pages):
+    return [
+        {"run_id": run, "endpoint": endpoint, "record_no": n, "field_name": name, "reason": reason}
+        for run, endpoint, records in one_by_one.pulls(pages, *LISTED)
+        for n, (_, record) in enumerate(records or [])
+        for name, reason in one_by_one.read_record(record, endpoint, "store")[1].items()
+    ]
 
 
-def test_broken_pulls_are_listed_with_their_first_fault(spark, awkward_dir, tmp_path):
-    pulls = one_by_one.pulls(table_rows(awkward_dir, "api_pages"))
-    listed = values(broken_pulls(spark, awkward_dir), "run_id", "endpoint")
-    assert sorted(listed) == [(run_id, name) for run_id, name, found in pulls if found is None]
+def direct_log(pages):
+    return [row for endpoint in ENDPOINT for row in one_by_one.direct_load(pages, endpoint)[1]]
 
-    full = {"trades": [{}, {}], "cursor": "more"}
-    pages = [
-        page(1, "trades", full, page_limit=2),
-        page(1, "trades", None, 2, http_status=502),
-        page(2, "series", None, http_status=None),
-        page(3, "tags", "<html>"),
-        page(4, "sports", {}, 1),
-    ]
-    assert values(broken_pulls(spark, make_data_dir(tmp_path, api_pages=pages)), "fault") == [
-        "page 0 got no response",
-        "page 0 has a malformed body",
-        "page 0 is missing",
-        "page 1 is missing",
-    ]
 
+def direct_rows(endpoint, pages):
+    return one_by_one.direct_load(pages, endpoint)[0]
 
-def test_every_published_record_is_appended_or_rejected(spark, awkward_dir):
+
+def fewest_hops(pages):
+    by_pull = defaultdict(list)
+    for row in pages:
+        body = one_by_one.parse_object(row["body"]) if row["http_status"] == 200 else None
+        if body is not None and row["endpoint"] in ("markets", "trades"):
+            by_pull[row["run_id"], row["endpoint"]].append(row | {"cursor": body.get("cursor")})
     expected = []
-    for name in sorted(ENDPOINT):
-        pulls = one_by_one.pulls(table_rows(awkward_dir, "api_pages"), name)
-        records = [record for _, _, found in pulls for _, record in found or []]
-        flawed = sum(bool(one_by_one.read_record(r, name, "topic")[1]) for r in records)
-        expected.append((f"exchange-{name}", len(records) - flawed, flawed))
-    totals = pages_through_topics_to_lake(spark, awkward_dir)
-    assert values(totals, "topic", "appended", "rejected") == expected
+    for pull in by_pull.values():
+        hops = {row["page_id"]: 0 for row in pull if not row["request_cursor"]}
+        for step in range(len(pull)):
+            offered = [row["cursor"] for row in pull if hops.get(row["page_id"]) == step]
+            for row in pull:
+                if row["request_cursor"] in offered:
+                    hops.setdefault(row["page_id"], step + 1)
+        for row in pull:
+            found = hops.get(row["page_id"])
+            place = {name: row[name] for name in ("page_id", "run_id", "endpoint", "page_no")}
+            expected.append(place | {"hops": found, "in_order": found == row["page_no"]})
+    return expected
 
 
-def test_rejects_name_every_offending_field(spark, data_dir, pages):
-    expected = [
-        {"run_id": run, "endpoint": endpoint, "record_no": n, "field_name": name, "reason": reason}
-        for run, endpoint, records in one_by_one.pulls(pages, *LISTED)
-        for n, (_, record) in enumerate(records or [])
-        for name, reason in one_by_one.read_record(record, endpoint, "store")[1].items()
-    ]
-    assert_same_rows(rows_of(store_constraint_rejects(spark, data_dir)), expected)
+EXPECTED = {
+    "read_api_pages": raw_records,
+    "store_constraint_rejects": offending_fields,
+    "direct_stream_to_lake": direct_log,
+    **{f"direct_{endpoint}_append": partial(direct_rows, endpoint) for endpoint in LISTED},
+    "follow_cursor_chains": fewest_hops,
+}
 
 
-def test_keyed_load_of_all_endpoints(spark, data_dir, pages, tmp_path):
-    outcomes = ingest_keyed_store(spark, data_dir, output_dir=str(tmp_path))
-    expected = []
-    for name, endpoint in ENDPOINT.items():
-        expected += one_by_one.keyed_load(pages, name, table_rows(data_dir, endpoint.store.name))[1]
-        assert_loaded(rows_of(read_table(spark, str(tmp_path), endpoint.store)), data_dir, name)
-    assert_same_rows(rows_of(outcomes), expected)
+@pytest.mark.parametrize("name", EXPECTED)
+def test_job_equals_the_walk(on_all_tables, name):
+    for data_dir, rows in on_all_tables(JOBS[name]):
+        assert_same_rows(rows, EXPECTED[name](pages_in(data_dir)), json_columns=JSON_TEXT)
+
+
+def assert_loaded(rows, data_dir, endpoint):
+    stored = table_rows(data_dir, ENDPOINT[endpoint].store.name)
+    expected, _ = one_by_one.keyed_load(pages_in(data_dir), endpoint, stored)
+    if endpoint == "sports":
+        old_ids = {row["filter_id"] for row in stored}
+        new_ids = [row.pop("filter_id") for row in rows if row["filter_id"] not in old_ids]
+        assert None not in new_ids and len(set(new_ids)) == len(new_ids)
+    assert_same_rows(rows, expected, json_columns=["settlement_sources"])
+
+
+def test_keyed_load_of_all_endpoints(spark, on_all_tables, tmp_path):
+    def load(session, data_dir):
+        return ingest_keyed_store(session, data_dir, output_dir=tmp_path / Path(data_dir).name)
+
+    for data_dir, outcomes in on_all_tables(load):
+        store, expected = Warehouse(spark, tmp_path / Path(data_dir).name), []
+        for name, endpoint in ENDPOINT.items():
+            stored = table_rows(data_dir, endpoint.store.name)
+            expected += one_by_one.keyed_load(pages_in(data_dir), name, stored)[1]
+            assert_loaded(rows_of(store.read(endpoint.store)), data_dir, name)
+        assert_same_rows(outcomes, expected)
 
 
 @pytest.mark.parametrize(
@@ -133,18 +134,7 @@ def test_keyed_load_of_one_endpoint(spark, sample_dir, job, endpoint):
     assert_loaded(rows_of(JOBS[job](spark, sample_dir)), sample_dir, endpoint)
 
 
-def test_direct_load_accounts_for_every_pull(spark, data_dir, pages):
-    expected = [row for endpoint in ENDPOINT for row in one_by_one.direct_load(pages, endpoint)[1]]
-    assert_same_rows(rows_of(direct_stream_to_lake(spark, data_dir)), expected)
-
-
-@pytest.mark.parametrize("endpoint", LISTED)
-def test_direct_load_appends_typed_rows(spark, data_dir, pages, endpoint):
-    appended = rows_of(JOBS[f"direct_{endpoint}_append"](spark, data_dir))
-    assert_same_rows(appended, one_by_one.direct_load(pages, endpoint)[0], json_columns=JSON_TEXT)
-
-
-def test_producer_sends_one_message_per_record(spark, data_dir, pages):
+def published(pages):
     expected = []
     for run_id, endpoint, records in one_by_one.pulls(pages):
         key = ENDPOINT[endpoint].message_key
@@ -158,37 +148,58 @@ def test_producer_sends_one_message_per_record(spark, data_dir, pages):
             }
             for record_no, (_, record) in enumerate(records or [])
         ]
-    messages = rows_of(publish_topic_records(spark, data_dir))
-
-    partition_of, numbers = {}, defaultdict(list)
-    for sent in messages:
-        partition = sent.pop("partition_no")
-        assert partition in (0, 1, 2)
-        numbers[sent["run_id"], sent["topic"]].append(sent["record_no"])
-        if sent["msg_key"] is None:
-            sent["record_no"] = None
-        else:
-            assert partition_of.setdefault((sent["topic"], sent["msg_key"]), partition) == partition
-    assert all(sorted(used) == list(range(len(used))) for used in numbers.values())
-    assert_same_rows(messages, expected, json_columns=JSON_TEXT)
-
-
-def test_cursor_chains_give_the_fewest_hops(spark, data_dir, pages):
-    by_pull = defaultdict(list)
-    for row in pages:
-        body = one_by_one.parse_object(row["body"]) if row["http_status"] == 200 else None
-        if body is not None and row["endpoint"] in ("markets", "trades"):
-            by_pull[row["run_id"], row["endpoint"]].append(row | {"cursor": body.get("cursor")})
+    return expected
+
+
+def test_producer_sends_one_message_per_record(on_all_tables):
+    for data_dir, messages in on_all_tables(publish_topic_records):
+        partitions, numbers = defaultdict(set), defaultdict(list)
+        for sent in messages:
+            partitions[sent["topic"], sent["msg_key"]].add(sent.pop("partition_no"))
+            numbers[sent["run_id"], sent["topic"]].append(sent["record_no"])
+            if sent["msg_key"] is None:
+                sent["record_no"] = None
+        for (_, key), used in partitions.items():
+            assert used <= {0, 1, 2} and (key is None or len(used) == 1)
+        assert all(sorted(used) == list(range(len(used))) for used in numbers.values())
+        assert_same_rows(messages, published(pages_in(data_dir)), json_columns=JSON_TEXT)
+
+
+def test_a_pull_ends_at_fifty_pages(spark, tmp_path):
+    full = {"trades": [{}, {}], "cursor": "more"}
+    pages = [page(1, "trades", full, page_no, page_limit=2) for page_no in range(60)]
+    pages += [page(2, "trades", full, page_no, page_limit=2) for page_no in range(49)]
+    records = read_api_pages(spark, make_data_dir(tmp_path, api_pages=pages))
+    assert sorted(values(records, "run_id", "record_no")) == [(1, n) for n in range(100)]
+
+
+def test_broken_pulls_are_listed_with_their_first_fault(spark, awkward_dir, tmp_path):
+    pulls = one_by_one.pulls(table_rows(awkward_dir, "api_pages"))
+    listed = values(broken_pulls(spark, awkward_dir), "run_id", "endpoint")
+    assert sorted(listed) == [(run_id, name) for run_id, name, found in pulls if found is None]
+
+    full = {"trades": [{}, {}], "cursor": "more"}
+    pages = [
+        page(1, "trades", full, page_limit=2),
+        page(1, "trades", None, 2, http_status=502),
+        page(2, "series", None, http_status=None),
+        page(3, "tags", "<html>"),
+        page(4, "sports", {}, 1),
+    ]
+    assert values(broken_pulls(spark, make_data_dir(tmp_path, api_pages=pages)), "fault") == [
+        "page 0 got no response",
+        "page 0 has a malformed body",
+        "page 0 is missing",
+        "page 1 is missing",
+    ]
+
+
+def test_every_published_record_is_appended_or_rejected(spark, awkward_dir):
     expected = []
-    for pull in by_pull.values():
-        hops = {row["page_id"]: 0 for row in pull if not row["request_cursor"]}
-        for step in range(len(pull)):
-            offered = [row["cursor"] for row in pull if hops.get(row["page_id"]) == step]
-            for row in pull:
-                if row["request_cursor"] in offered:
-                    hops.setdefault(row["page_id"], step + 1)
-        for row in pull:
-            found = hops.get(row["page_id"])
-            place = {name: row[name] for name in ("page_id", "run_id", "endpoint", "page_no")}
-            expected.append(place | {"hops": found, "in_order": found == row["page_no"]})
-    assert_same_rows(rows_of(follow_cursor_chains(spark, data_dir)), expected)
+    for name in sorted(ENDPOINT):
+        pulls = one_by_one.pulls(table_rows(awkward_dir, "api_pages"), name)
+        records = [record for _, _, found in pulls for _, record in found or []]
+        flawed = sum(bool(one_by_one.read_record(r, name, "topic")[1]) for r in records)
+        expected.append((f"exchange-{name}", len(records) - flawed, flawed))
+    totals = pages_through_topics_to_lake(spark, awkward_dir)
+    assert values(totals, "topic", "appended", "rejected") == expected

@@ -4,7 +4,7 @@ import pytest
 
 from marketflow.jobs import JOBS
 from marketflow.sql_forms import has_sql_form
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, sql_rows
 
 TOTALLY_ORDERED = {
     "store_row_counts",
@@ -27,9 +27,9 @@ LARGEST_FIRST = {
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_sql_form(name)])
-def test_job_equals_its_sql(spark, data_dir, name):
-    rows = rows_of(JOBS[name](spark, data_dir))
-    assert_same_rows(rows, sql_rows(data_dir, name), ordered=name in TOTALLY_ORDERED)
-    if name in LARGEST_FIRST:
-        sizes = [row[LARGEST_FIRST[name]] for row in rows]
-        assert sizes == sorted(sizes, key=lambda size: (size is None, -(size or 0)))
+def test_job_equals_its_sql(on_all_tables, name):
+    for data_dir, rows in on_all_tables(JOBS[name]):
+        assert_same_rows(rows, sql_rows(data_dir, name), ordered=name in TOTALLY_ORDERED)
+        if name in LARGEST_FIRST:
+            sizes = [row[LARGEST_FIRST[name]] for row in rows]
+            assert sizes == sorted(sizes, key=lambda size: (size is None, -(size or 0)))

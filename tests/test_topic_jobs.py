@@ -150,9 +150,9 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_final_state_after_one_batch(spark, data_dir, name):
-    rows = rows_of(JOBS[name](spark, data_dir))
-    assert_same_rows(rows, EXPECTED[name](data_dir), json_columns=JSON_TEXT)
+def test_final_state_after_one_batch(on_all_tables, name):
+    for data_dir, rows in on_all_tables(JOBS[name]):
+        assert_same_rows(rows, EXPECTED[name](data_dir), json_columns=JSON_TEXT)
 
 
 @pytest.mark.parametrize(
