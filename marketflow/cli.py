@@ -3,10 +3,13 @@
 import argparse
 import inspect
 import logging
+import signal
 import sys
+import threading
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.commands import Commands
@@ -30,13 +33,23 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logger.setLevel(logging.INFO)
     spark = spark or build_session(args.master)
     try:
-        results = args.command(Commands(spark, Warehouse(spark, args.warehouse), args))
+        warehouse = Warehouse(spark, args.warehouse)
+        results = args.command(Commands(spark, warehouse, args, _stop_request(args)))
         return max((_show(result, args.show) for result in results or ()), default=SUCCESS)
-    except (MarketflowError, ValueError) as error:
+    except (MarketflowError, AnalysisException, ValueError) as error:
         print(f"marketflow: {error}", file=sys.stderr)
         return ERROR
 
 
+def _stop_request(args: argparse.Namespace) -> threading.Event:
+    """An event by which an interrupt or a termination signal ends a continuous run gently."""
+    requested = threading.Event()
+    if getattr(args, "continuous", None) is not None:
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: requested.set())
+    return requested
+
+
 def _show(result: DataFrame, row_count: int) -> int:
     if "check_id" not in result.columns:
         result.show(row_count, truncate=False)
@@ -67,8 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
         for command in commands.split():
             subparsers.choices[command].add_argument(name, help=text, **details)
 
-    loads = "stream produce connect follow"
-    add(f"ingest {loads}", "endpoints", "endpoint names; all by default", nargs="*")
+    loads = "ingest stream produce connect follow"
+    add(loads, "endpoints", "endpoint names; all by default", nargs="*")
     add("ingest stream produce", "--pages", "the landed pages, if not in the warehouse")
     add(
         f"{loads} monitor",

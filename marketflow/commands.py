@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-import signal
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,7 +30,7 @@ from marketflow.sources.topics import FlushLimits, KafkaTopics, TopicFolder, Top
 from marketflow.sources.warehouse import Warehouse
 from marketflow.streaming.connector import connector_totals, run_connector
 from marketflow.streaming.direct import run_direct_load
-from marketflow.streaming.keyed import follow_topics
+from marketflow.streaming.keyed import follow_pages, follow_topics
 from marketflow.streaming.monitors import category_monitor, price_monitor, quality_monitor
 from marketflow.streaming.producer import run_producer
 from marketflow.streaming.replay import replay
@@ -44,6 +44,7 @@ class Commands:
     spark: SparkSession
     warehouse: Warehouse
     args: argparse.Namespace
+    stop_requested: threading.Event
 
     def install(self) -> None:
         """Create the store tables that are missing."""
@@ -58,9 +59,14 @@ class Commands:
         drop_store(self.warehouse, confirmed=self.args.yes)
 
     def ingest(self) -> None:
-        """Load landed pages into the store."""
-        pages = read_pages(self.spark, self._pages_path())
-        load_store(self.warehouse, pages, self.args.endpoints, self.args.now)
+        """Load the landed pages into the store: all of them, or continuously the new ones."""
+        if self.args.continuous is None:
+            pages = read_pages(self.spark, self._pages_path())
+            load_store(self.warehouse, pages, self.args.endpoints, self.args.now)
+        else:
+            pages = stream_pages(self.spark, self._pages_path())
+            run = follow_pages(self.warehouse, pages, self.args.endpoints, self._schedule())
+            run.raise_failures()
 
     def stream(self) -> None:
         """Stream landed pages straight into the lake."""
@@ -247,9 +253,4 @@ class Commands:
         return Backups(self.spark, self.args.backup_dir or f"{self.warehouse.root}/backups")
 
     def _schedule(self) -> Schedule:
-        """A schedule that an interrupt or a termination signal stops between batches."""
-        schedule = Schedule(every=self.args.continuous)
-        if schedule.every is not None:
-            for number in (signal.SIGINT, signal.SIGTERM):
-                signal.signal(number, lambda *_: schedule.stop.set())
-        return schedule
+        return Schedule(self.args.continuous, self.stop_requested)

@@ -31,15 +31,22 @@ def load_store(
     endpoints: Iterable[str] | None = None,
     now: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
-    """Load the pulls of the named endpoints side by side, and return their closed log rows.
+    """Load the pulls of the named endpoints unless loading is paused; see `load_pulls`."""
+    chosen = select_endpoints(endpoints)
+    refuse_if_paused(warehouse)
+    return load_pulls(warehouse, pages, chosen, now)
+
+
+def load_pulls(
+    warehouse: Warehouse, pages: DataFrame, endpoints: Sequence[Endpoint], now: datetime
+) -> DataFrame:
+    """Load the endpoints side by side, and return the closed log rows of their pulls.
 
     The result is that of loading one pull after another by run_id, but all pulls of an endpoint
     are merged in a single write. A broken pull, or one with a bad record, is logged as an error
     and stops nothing. Loading the same pages again leaves the five tables as they are.
     """
-    spark, chosen = warehouse.spark, select_endpoints(endpoints)
-    refuse_if_paused(warehouse)
-    entries = OpenEntries.open(warehouse, pages_of(pages, chosen), now)
+    entries = OpenEntries.open(warehouse, pages_of(pages, endpoints), now)
     failed = []
 
     def load(endpoint: Endpoint) -> DataFrame:
@@ -55,7 +62,7 @@ def load_store(
         return outcomes.selectExpr("*", f"{elapsed_ms} AS duration_ms")
 
     with ExitStack() as staging:
-        logged = entries.close(union_all(in_parallel(spark, load, chosen)))
+        logged = entries.close(union_all(in_parallel(warehouse.spark, load, endpoints)))
 
     report("Records per endpoint", endpoint_totals, logged, "records_fetched", "records_upserted")
     report("Rows per table", row_counts, warehouse, warehouse.existing(STORE_TABLES))

@@ -1,6 +1,7 @@
 """The Spark session, and the few helpers that manage work inside it."""
 
 import json
+import threading
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,10 +26,13 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Five streams side by side use more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -47,6 +51,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a short block."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 def in_parallel(spark: SparkSession, action: Callable, items: Collection) -> list:
     """Apply `action` to a handful of items at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:

@@ -74,7 +74,7 @@ class Files:
 
     def publish_text(self, path: str, text: str) -> None:
         """Write a new small file that appears with its whole content or not at all."""
-        draft = f"{path}.draft"
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())

@@ -16,6 +16,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,8 @@ from marketflow.session import union_all
 from marketflow.sources.files import Files
 from marketflow.sources.scratch import fresh_folder
 
-FULL, APPEND, UPSERT, DROP = "full", "append", "upsert", "drop"
+EMPTY, FULL, APPEND, UPSERT, DROP = "empty", "full", "append", "upsert", "drop"
+SUPERSEDING = (EMPTY, FULL, DROP)
 MARKER = "_table.json"
 BASE_POINTER = "_starts_from"
 
@@ -115,7 +117,7 @@ class Table:
         """The rows as they are now, with the declared schema; later writes don't affect them."""
         parts = self._live_parts() if missing_ok else self._existing_parts()
         columns = self._with_lineage if lineage else self.spec.columns
-        rows = self._scan([part.path for part in parts if part.kind != UPSERT], columns)
+        rows = self._scan([part.path for part in parts if part.kind in (FULL, APPEND)], columns)
         changes = [self._scan([part.path], columns) for part in parts if part.kind == UPSERT]
         if not changes:
             return rows
@@ -135,7 +137,7 @@ class Table:
 
     def create(self) -> None:
         """Make this an empty table, whatever it held before."""
-        self._write(FULL, None)
+        self._write(EMPTY, None)
 
     def drop(self) -> None:
         """Make the table missing; its folders become obsolete."""
@@ -153,7 +155,8 @@ class Table:
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
         """Replace or add whole rows by key; `rows` holds each key once."""
         parts = self._live_parts()
-        is_large = sum(self._files.size(part.path) for part in parts) > MAX_REWRITE_BYTES
+        sizes_so_far = accumulate(self._files.size(part.path) for part in parts)
+        is_large = any(size > MAX_REWRITE_BYTES for size in sizes_so_far)
         if is_large and sum(part.kind == UPSERT for part in parts) < MAX_PENDING_UPSERTS:
             self._write(UPSERT, rows, token)
         else:
@@ -169,7 +172,7 @@ class Table:
         resets = [
             position
             for position, part in enumerate(parts)
-            if part.kind in (FULL, DROP) and self._is_finished(part.path)
+            if part.kind in SUPERSEDING and self._is_finished(part.path)
         ]
         return [part.path for part in parts[: max(resets, default=0)]]
 
@@ -196,7 +199,7 @@ class Table:
                 continue
             if part.kind != DROP:
                 live.insert(0, part)
-            if part.kind in (FULL, DROP):
+            if part.kind in SUPERSEDING:
                 return live
         if self._files.exists(f"{self._folder}.parquet"):
             return [_Part(FULL, f"{self._folder}.parquet"), *live]

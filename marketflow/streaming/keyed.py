@@ -1,16 +1,17 @@
-"""Keep the store current from the topics.
+"""Keep the store current from the topics, or from pages as they land.
 
 The stored table is the only state. There is no watermark, so no message is too late and no key is
 ever forgotten.
 """
 
 from collections.abc import Iterable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.endpoints import MARKETS, SERIES, TRADES, Endpoint, select_endpoints
-from marketflow.loads.store import merge_records
+from marketflow.loads.store import load_pulls, merge_records
 from marketflow.session import cached
 from marketflow.sources.topics import Topics, topic_folder
 from marketflow.sources.warehouse import Warehouse
@@ -26,6 +27,23 @@ from marketflow.streaming.runner import Schedule, Stream, StreamRun, run_streams
 KEYED_TOPICS = (SERIES, MARKETS, TRADES)
 
 
+def follow_pages(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    endpoints: Iterable[str] | None = None,
+    schedule: Schedule | None = None,
+) -> StreamRun:
+    """Run the keyed load on each batch of a stream of pages, so that no file is read twice."""
+    chosen = select_endpoints(endpoints)
+    name = "-".join(["store-pages", *sorted(endpoint.name for endpoint in chosen)])
+
+    def load(batch: DataFrame, _token: str) -> None:
+        with cached(batch):
+            load_pulls(warehouse, batch, chosen, datetime.now(UTC))
+
+    return run_streams(warehouse, [Stream(name, pages, load)], schedule)
+
+
 def follow_topics(
     warehouse: Warehouse,
     topics: Topics,

@@ -18,18 +18,20 @@ DEAD_LETTERS = TableSpec(
 )
 
 
-def read_messages(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def read_messages(
+    messages: DataFrame, fields: Sequence[Field], tasks: int | None = None
+) -> DataFrame:
     """Add the typed fields of each message, and for a bad one `reason` and `field_names`.
 
     A topic has few partitions and a hot key fills one of them. Parsing costs far more than a
-    shuffle, so the messages are spread evenly first.
+    shuffle, so the messages are spread evenly first, over `tasks` or as their size suggests.
     """
     reason = """CASE
         WHEN NOT is_json THEN 'not_json'
         WHEN missing != '' THEN 'missing_required'
         WHEN unreadable != '' THEN 'unreadable'
     END"""
-    spread = messages.repartition(*MESSAGE_ORDER)
+    spread = messages.repartition(*([tasks] if tasks else []), *MESSAGE_ORDER)
     records = spread.selectExpr("*", "try_validate_utf8(string(msg_value)) AS record")
     return read_fields(records, fields).selectExpr(
         *MESSAGE_COLUMNS,

@@ -84,6 +84,8 @@ PRICE_ALERTS = TableSpec(
 )
 
 MIN_JUMP = Decimal("0.10")
+# Only one row per hour and task reaches the state, however many messages there are.
+_STATE_PARTITIONS = "4"
 _PRICE_FIELDS = (Field("ticker", required=True), Field("last_price_dollars", PRICE, required=True))
 
 
@@ -94,8 +96,9 @@ def quality_monitor(warehouse: Warehouse, topics: Topics) -> Stream:
         WHEN off_pairs > 0 OR rejected > 0 THEN 'WARN'
         ELSE 'PASS'
     END"""
+    cores = warehouse.spark.sparkContext.defaultParallelism
     hours = (
-        read_messages(topics.stream([TRADES]), TRADES.fields)
+        read_messages(topics.stream([TRADES]), TRADES.fields, tasks=cores)
         .groupBy(F.expr(utc_hour("produced_at")).alias("hour_start"))
         .agg(
             F.expr("count(*) AS messages"),
@@ -112,7 +115,8 @@ def quality_monitor(warehouse: Warehouse, topics: Topics) -> Stream:
             changed_hours.count()
             warehouse.table(QUALITY_BY_HOUR).upsert(changed_hours, token)
 
-    return Stream(f"quality-{TRADES.topic(topics.prefix)}", hours, write, output_mode="update")
+    name = f"quality-{TRADES.topic(topics.prefix)}"
+    return Stream(name, hours, write, "update", {"spark.sql.shuffle.partitions": _STATE_PARTITIONS})
 
 
 def category_monitor(

@@ -2,7 +2,7 @@
 
 import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from marketflow.errors import StreamFailedError
 from marketflow.loads.pause import is_paused, refuse_if_paused
 from marketflow.reporting import logger, report
-from marketflow.session import literal_rows
+from marketflow.session import literal_rows, with_settings
 from marketflow.sources.warehouse import Warehouse
 
 CHECKPOINTS = "_streams"
 
 _POLL_SECONDS = 0.05
 _PAUSE_CHECK_SECONDS = 2
-_RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# Without this, even a tiny cached batch is written as one file per shuffle partition.
+_BATCH_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 STATUS_COLUMNS = {
     "stream": "string",
@@ -42,13 +43,15 @@ class Stream:
     """A streaming DataFrame and what to do with each of its batches.
 
     `write(batch, token)` gets the same token when a batch is replayed, and passes it to every
-    table that it changes. `name` also names the checkpoint inside the warehouse.
+    table that it changes. `name` also names the checkpoint inside the warehouse, and
+    `settings` are session settings for this stream alone.
     """
 
     name: str
     rows: DataFrame
     write: Callable[[DataFrame, str], None]
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -109,8 +112,6 @@ def checkpoint_status(warehouse: Warehouse) -> DataFrame:
 
 def _start(warehouse: Warehouse, stream: Stream, schedule: Schedule) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The stream has a session of its own. There, let a small cached batch shrink to few files.
-        batch.sparkSession.conf.set(_RESIZE_CACHED_PARTITIONS, "true")
         # Batch ids start over with a new checkpoint, and the query id changes with it.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         stream.write(batch, f"{query_id}-{batch_id}")
@@ -121,12 +122,15 @@ def _start(warehouse: Warehouse, stream: Stream, schedule: Schedule) -> Streamin
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(schedule.every * 1000)} milliseconds")
-    return writer.start(checkpointLocation=f"{warehouse.root}/{CHECKPOINTS}/{stream.name}")
+    # A stream copies the session's settings as it starts.
+    with with_settings(stream.rows.sparkSession, _BATCH_SETTINGS | dict(stream.settings)):
+        return writer.start(checkpointLocation=f"{warehouse.root}/{CHECKPOINTS}/{stream.name}")
 
 
 def _wait(warehouse: Warehouse, queries: Sequence[StreamingQuery], stop: threading.Event) -> None:
     next_check = time.monotonic() + _PAUSE_CHECK_SECONDS
-    while any(query.isActive for query in queries) and not stop.wait(_POLL_SECONDS):
+    while any(query.isActive for query in queries) and not stop.is_set():
+        time.sleep(_POLL_SECONDS)
         if time.monotonic() >= next_check:
             if is_paused(warehouse):
                 return

@@ -8,7 +8,8 @@ import pytest
 from marketflow.endpoints import MARKETS, TRADES
 from marketflow.errors import LoadsPausedError
 from marketflow.loads.pause import PAUSE_MARKER, is_paused, pause_loads, resume_loads
-from marketflow.schemas import LAKE_MARKETS, LAKE_TRADES
+from marketflow.maintenance.install import install_store
+from marketflow.schemas import INGESTION_LOG, LAKE_MARKETS, LAKE_TRADES, STORE_TRADES
 from marketflow.sources.pages import landing_path, stream_pages
 from marketflow.sources.topics import (
     MESSAGE_COLUMNS,
@@ -22,6 +23,7 @@ from marketflow.sources.topics import (
 from marketflow.sources.warehouse import Table, Warehouse
 from marketflow.streaming.connector import connector_rows, run_connector
 from marketflow.streaming.direct import DIRECT_LOAD_LOG, run_direct_load
+from marketflow.streaming.keyed import follow_pages
 from marketflow.streaming.messages import DEAD_LETTERS
 from marketflow.streaming.producer import run_producer, to_messages
 from marketflow.streaming.replay import replay, replay_dead_letters
@@ -97,6 +99,25 @@ def test_a_failing_endpoint_holds_up_no_other_and_catches_up(lake, landed, monke
     ]
 
 
+def test_following_pages_loads_each_pull_once(lake, landed):
+    install_store(lake)
+    for pull in (trades_page(1, "A"), trades_page(2, "A", "B")):
+        follow_pages(lake, landed(pull), ["trades"]).raise_failures()
+    assert values(lake.read(STORE_TRADES), "trade_id") == ["A", "B"]
+    log = lake.read(INGESTION_LOG)
+    assert values(log, "records_fetched", "records_upserted") == [(1, 1), (2, 1)]
+
+
+def test_a_streams_settings_stay_inside_it(spark, lake, landed):
+    name, seen = "spark.sql.shuffle.partitions", []
+
+    def write(batch, token):
+        seen.append(batch.sparkSession.conf.get(name))
+
+    run_streams(lake, [Stream("own", landed(trades_page(1, "A")), write, settings={name: "3"})])
+    assert seen == ["3"] and spark.conf.get(name) == "8"
+
+
 def test_published_records_reach_the_lake_in_order_and_once(spark, lake, landed, tmp_path):
     topics = TopicFolder(spark, str(tmp_path / "topics"), prefix="staging", partitions=1)
     for pages in ([trades_page(2, "C"), trades_page(1, "A", "B")], [], [trades_page(3, "D")]):
