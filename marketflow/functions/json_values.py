@@ -15,7 +15,8 @@ _STRICT = (
 )
 _MORE_DIGITS_THAN_A_DOUBLE = r"\d[\d.]{16}"
 _COULD_BE_NO_STRING = r'^(?:[\[{"]|(?:true|false|-?\d[-+.\dE]*)\z)'
-_DECIMAL_TEXT = r"^ *[+-]?[\d.]+(?:[eE][+-]?\d{1,3})? *\z"
+# An exponent stays below 1000: rounding a text like 1e-999999999 would hang its task.
+_DECIMAL_TEXT = r"^ *[+-]?[\d.]+(?:[eE][+-]?0*\d{1,3})? *\z"
 _TO_THE_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"

@@ -68,6 +68,10 @@ def record_key(endpoint: Endpoint) -> str:
 def _first_pages(pages: DataFrame, endpoint: Endpoint, read: str) -> DataFrame:
     """Page 0 of each pull, or another page to carry the fault that it is missing."""
     chosen = last_per_key(pages, ["run_id"], ["page_no = 0", "page_id"])
+    if endpoint in (TAGS, SPORTS):
+        # These documents barely change between runs and compress to almost nothing, so going by
+        # size, Spark would give all of them to one task.
+        chosen = chosen.repartition(pages.sparkSession.sparkContext.defaultParallelism, "run_id")
     return _parse(chosen, endpoint, read).selectExpr(
         "*", "0L AS records_before", "0 AS expected_no", f"{_PAGE_FAULT} AS fault"
     )

@@ -17,6 +17,7 @@ REQUIRED = {
     "tags": ("category", "tag"),
     "sports": ("sport", "scope"),
 }
+ISO_TIME = r"\d{4}(-\d\d){2}T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[-+]\d\d(:?[0-5]\d)?)"
 STORE_DEFAULTS = {
     "series": {"title": "", "tags": [], "fee_multiplier": 1, "settlement_sources": []}
 }
@@ -48,17 +49,18 @@ def read_value(value, name, sql_type):
     if sql_type in ("string", "boolean"):
         return expect(value, str if sql_type == "string" else bool)
     if sql_type == "timestamp":
-        moment = datetime.fromisoformat(expect(value, str))
-        if moment.tzinfo is None:
-            raise ValueError("no zone")
-        return moment
-    if not re.fullmatch(r" *[-+]?(\d+\.?\d*|\.\d+)(e[-+]?\d+)? *", str(value)):
+        if not re.fullmatch(ISO_TIME, expect(value, str)):
+            raise ValueError("no ISO 8601 time with a zone")
+        return datetime.fromisoformat(value)
+    if not re.fullmatch(r" *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?0*\d{1,3})? *", str(value)):
         raise ValueError("no number")
     if sql_type == "double":
         return float(value)
     digits, scale = (10, 0) if sql_type == "int" else map(int, re.findall(r"\d+", sql_type))
-    number = Decimal(str(value)).quantize(Decimal(10) ** -scale, ROUND_HALF_UP) + 0
-    if abs(number) >= (2**31 if sql_type == "int" else 10 ** (digits - scale)):
+    number = Decimal(str(value))
+    if number.copy_abs() < 10**digits:
+        number = number.quantize(Decimal(10) ** -scale, ROUND_HALF_UP) + 0
+    if number.copy_abs() >= (2**31 if sql_type == "int" else 10 ** (digits - scale)):
         raise ValueError("out of range")
     return int(number) if sql_type == "int" else number
 

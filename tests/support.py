@@ -115,6 +115,7 @@ def page(run_id, endpoint, body, page_no=0, **overrides):
         "run_id": run_id,
         "endpoint": endpoint,
         "page_no": page_no,
+        "page_limit": None,
         "fetched_at": NOW,
         "http_status": 200,
         "body": body if body is None or isinstance(body, str) else json.dumps(body),
