@@ -92,7 +92,8 @@ class Governance:
             F.struct(F.lit(reader).alias(label), *map(F.expr, self._projection(rows, table, roles)))
             for reader, roles in readers.items()
         ]
-        return rows.select(F.inline(F.array(*views)))
+        # In a projection, a mask that several readers share is computed once.
+        return rows.select(F.array(*views).alias("views")).select(F.inline_outer("views"))
 
     def _projection(self, rows: DataFrame, table: TableSpec, roles: Collection[str]) -> list[str]:
         masks = {}

@@ -14,6 +14,8 @@ from marketflow.sources.warehouse import Warehouse
 
 MIN_SCORE = 3.5
 MIN_HISTORY = 10
+# Fewer trades, contracts or cents than this are not worth a look, however unusual.
+MIN_OBSERVED = 5
 # The least standard deviation on the log scale, so that a very regular market is not flagged for
 # every small difference.
 MIN_SPREAD = 0.35
@@ -25,8 +27,8 @@ def observations(trades: DataFrame) -> DataFrame:
     'burst' is a market's trades in an hour with any, 'outsized' a trade's contracts and
     'off_quote' the cents by which its price lay outside the quote known at its time.
     """
-    cents_outside = """100 * greatest(
-        yes_bid_dollars - yes_price_dollars, yes_price_dollars - yes_ask_dollars, 0)"""
+    cents_outside = """rint(10000 * greatest(
+        yes_bid_dollars - yes_price_dollars, yes_price_dollars - yes_ask_dollars, 0)) / 100"""
     is_comparable = "quoted_at IS NOT NULL AND yes_price_dollars IS NOT NULL"
     per_trade = trades.selectExpr(
         "ticker",
@@ -77,7 +79,7 @@ def detect_unusual_trading(
 ) -> DataFrame:
     """Bursts, outsized trades and prices far from the quotes, one row per finding.
 
-    A market is judged only once it has `min_history` other observations. A burst has no trade_id,
+    A market is scored only once it has `min_history` other observations. A burst has no trade_id,
     and its event_time is the start of its hour.
     """
     warehouse = Warehouse(spark, data_dir)
@@ -85,4 +87,5 @@ def detect_unusual_trading(
         "trade_id", "ticker", "created_time", "yes_price_dollars", "count_fp"
     )
     quoted = cut_lineage(with_quotes(trades, warehouse.read(LAKE_MARKETS)))
-    return score(observations(quoted), min_history).where(f"score >= {min_score}")
+    scored = score(observations(quoted), min_history)
+    return scored.where(f"score >= {min_score} AND observed >= {MIN_OBSERVED}")

@@ -52,8 +52,8 @@ def load_pulls(
     def load(endpoint: Endpoint) -> DataFrame:
         started = time.monotonic()
         try:
-            judged = staging.enter_context(staged(judge_pulls(pages, endpoint)))
-            outcomes = _merge_pulls(warehouse, endpoint, judged, now)
+            validated = staging.enter_context(staged(validate_pulls(pages, endpoint)))
+            outcomes = _merge_pulls(warehouse, endpoint, validated, now)
         except Exception as error:
             logger.exception("Could not load %s", endpoint.name)
             failed.append(endpoint.name)
@@ -71,7 +71,7 @@ def load_pulls(
     return logged
 
 
-def judge_pulls(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+def validate_pulls(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The endpoint's typed records, each with its pull's `error_message` if the pull fails."""
     problem = """CASE
         WHEN record_no IS NULL THEN fault
@@ -116,14 +116,14 @@ def merge_records(
 
 
 def _merge_pulls(
-    warehouse: Warehouse, endpoint: Endpoint, judged: DataFrame, now: datetime
+    warehouse: Warehouse, endpoint: Endpoint, validated: DataFrame, now: datetime
 ) -> DataFrame:
-    accepted = judged.where("error_message IS NULL AND record_no IS NOT NULL")
+    accepted = validated.where("error_message IS NULL AND record_no IS NOT NULL")
     stamped = accepted.selectExpr("*", f"{instant(now)} AS ingested_at")
     merged = merge_records(warehouse, endpoint, stamped, ["run_id", "record_no"])
     merged_keys = merged.select("run_id", *endpoint.store.key).distinct()
     tallies = [
-        judged.select("run_id", "record_no", "error_message"),
+        validated.select("run_id", "record_no", "error_message"),
         merged_keys.selectExpr("run_id", "true AS is_merged_key"),
     ]
     return (

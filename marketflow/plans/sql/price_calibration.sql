@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT ticker, yes_price_dollars AS price, (result = 'yes')::INT AS outcome
     FROM store_trades JOIN store_markets USING (ticker)
     WHERE result IN ('yes', 'no') AND yes_price_dollars BETWEEN 0 AND 1
@@ -10,5 +10,5 @@ SELECT
     avg(price)::DOUBLE AS avg_price,
     avg(outcome) AS yes_share,
     avg(pow(price - outcome, 2)) AS brier
-FROM judged
+FROM decided
 GROUP BY ALL

@@ -33,7 +33,7 @@ def fail_below(minimum: int) -> str:
 
 
 def unless_empty(verdict: str) -> str:
-    """`verdict`, or SKIP if there are no rows to judge."""
+    """`verdict`, or SKIP if there are no rows to check."""
     return f"if(row_count = 0, 'SKIP', {verdict})"
 
 

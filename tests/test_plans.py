@@ -7,7 +7,7 @@ import pytest
 
 from marketflow.endpoints import MARKETS, TRADES
 from marketflow.jobs import JOBS
-from marketflow.loads.store import judge_pulls
+from marketflow.loads.store import validate_pulls
 from marketflow.sources.lake import distinct_trades
 from marketflow.sources.pages import landing_path, read_pages
 from marketflow.sources.topics import topic_folder
@@ -63,8 +63,8 @@ def test_a_filter_on_typed_messages_does_not_parse_them_again(spark, sample_dir,
     assert plan_of(accepted(typed).where("volume_fp > 0")).count('{"values":[') == 1
 
 
-def test_judging_pulls_shuffles_pages_twice_and_records_never(spark, sample_dir, plan_of):
-    plan = plan_of(judge_pulls(read_pages(spark, landing_path(sample_dir)), TRADES))
+def test_validating_pulls_shuffles_pages_twice_and_records_never(spark, sample_dir, plan_of):
+    plan = plan_of(validate_pulls(read_pages(spark, landing_path(sample_dir)), TRADES))
     above_pages, _, below = plan.partition("posexplode")
     assert (above_pages.count("Exchange"), below.count("Exchange")) == (0, 2)
     assert below.count(r"\d[\d.]{16}") == 1, "a body is parsed once"
