@@ -114,6 +114,7 @@ def lake_field(stored: Field) -> Field:
 
 PULL_POSITION = {"run_id": "bigint", "offset_token": "bigint"}
 MESSAGE_POSITION = {"partition_no": "int", "offset_no": "bigint"}
+LAKE_LINEAGE = PULL_POSITION | MESSAGE_POSITION | {"replayed": "boolean"}
 
 
 def _store_table(name: str, description: str, fields: Sequence[Field], *key: str) -> TableSpec:
@@ -131,7 +132,7 @@ def _lake_table(name: str, description: str, fields: Sequence[Field]) -> TableSp
     columns = {f.name: lake_field(f).type.sql_type for f in fields}
     columns |= {"ingested_at": "timestamp", "record_metadata": "string"}
     required = tuple(f.name for f in fields if f.required)
-    return TableSpec(name, description, columns, (), required, PULL_POSITION | MESSAGE_POSITION)
+    return TableSpec(name, description, columns, required=required, lineage=LAKE_LINEAGE)
 
 
 STORE_SERIES = _store_table("store_series", "Each series as last loaded", SERIES_FIELDS, "ticker")

@@ -7,6 +7,7 @@ So every write goes to a new numbered folder, which counts once it holds a marke
     store_markets/00000001-full-<token>/      the whole table; all before it is obsolete
     store_markets/00000002-append-<token>/    more rows
     store_markets/00000003-upsert-<token>/    rows that replace those of their keys
+    store_markets/00000004-drop-<token>/      no table; likewise -empty- for one without rows
 
 Readers see the old table or the new one. A write with the token of a finished one is skipped, which
 makes a replayed micro-batch harmless. Nothing is ever deleted here; see `Table.obsolete_folders`.
@@ -60,7 +61,8 @@ class Warehouse:
         """Where a job writes: `output_dir`, or a new folder under spark.checkpoint.dir.
 
         The tables begin as those in `start_from`, which are neither copied nor changed; the output
-        keeps a pointer to them. Name the same folder twice to change its tables in place.
+        keeps a pointer to them and is meaningful while they stay as they are. Name the same folder
+        twice to change its tables in place.
         """
         output = cls(spark, output_dir or fresh_folder(spark))
         origin = output.root if start_from is None else cls(spark, start_from).root

@@ -8,7 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.endpoints import MARKETS, SERIES, SPORTS, TAGS, TRADES, Endpoint, select_endpoints
+from marketflow.endpoints import (
+    ENDPOINTS,
+    MARKETS,
+    SERIES,
+    SPORTS,
+    TAGS,
+    TRADES,
+    Endpoint,
+    select_endpoints,
+)
 from marketflow.schemas import MESSAGE_POSITION
 from marketflow.session import cached, in_parallel, literal_rows, union_all
 from marketflow.sources.topics import WHOLE_BACKLOG, FlushLimits, Topics, topic_folder
@@ -70,29 +79,32 @@ def connector_rows(warehouse: Warehouse, endpoint: Endpoint) -> DataFrame:
 
 
 def connector_totals(warehouse: Warehouse, topics: Topics) -> DataFrame:
-    """Per topic, the messages consumed so far and where they went, counted in the tables."""
-    endpoints = select_endpoints()
+    """Per topic, the messages consumed so far and where they are now, counted in the tables."""
+
+    def in_lake(endpoint: Endpoint) -> DataFrame:
+        rows = warehouse.table(endpoint.lake).read(lineage=True, missing_ok=True)
+        return rows.where("offset_no IS NOT NULL").selectExpr(
+            f"'{endpoint.lake.name}' AS table_name", "offset_no", "replayed"
+        )
+
+    dead = warehouse.table(DEAD_LETTERS).read(missing_ok=True)
     routes = literal_rows(
         warehouse.spark,
         {"topic": "string", "table_name": "string"},
-        [(endpoint.topic(topics.prefix), endpoint.lake.name) for endpoint in endpoints],
+        [(endpoint.topic(topics.prefix), endpoint.lake.name) for endpoint in ENDPOINTS],
     )
-    dead = warehouse.table(DEAD_LETTERS).read(missing_ok=True)
-    fates = [dead.selectExpr("target_table AS table_name", "false AS loaded")] + [
-        connector_rows(warehouse, e).selectExpr(f"'{e.lake.name}' AS table_name", "true AS loaded")
-        for e in endpoints
-    ]
+    fates = [dead.selectExpr("target_table AS table_name", "reason"), *map(in_lake, ENDPOINTS)]
     counts = (
         union_all(fates)
         .groupBy("table_name")
-        .agg(F.expr("count(*) AS messages"), F.expr("count_if(loaded) AS loaded"))
+        .agg(
+            F.expr("count(offset_no) AS appended"),
+            F.expr("count(reason) - count(replayed) AS rejected"),
+        )
     )
-    return routes.join(counts, "table_name", "left").selectExpr(
-        "topic",
-        "table_name",
-        "coalesce(messages, 0) AS consumed",
-        "coalesce(loaded, 0) AS appended",
-        "coalesce(messages - loaded, 0) AS rejected",
+    totals = routes.join(counts, "table_name", "left").fillna(0)
+    return totals.selectExpr(
+        "topic", "table_name", "appended + rejected AS consumed", "appended", "rejected"
     )
 
 

@@ -33,7 +33,8 @@ def replay(warehouse: Warehouse) -> DataFrame:
         letters = dead.where(f"target_table = '{endpoint.lake.name}' AND reason = 'unreadable'")
         readable = cut_lineage(accepted(read_messages(letters.select(*MESSAGE_COLUMNS), fields)))
         absent = first_unseen(readable, connector_rows(warehouse, endpoint), position, position)
-        warehouse.table(endpoint.lake).append(as_lake_rows(absent))
+        replayed = as_lake_rows(absent).selectExpr("*", "true AS replayed")
+        warehouse.table(endpoint.lake).append(replayed)
         return readable.selectExpr("topic", *position, "true AS recovered")
 
     recovered = union_all(in_parallel(warehouse.spark, recover, (MARKETS, TRADES)))

@@ -21,7 +21,7 @@ from marketflow.sources.topics import (
     topic_folder,
 )
 from marketflow.sources.warehouse import Table, Warehouse
-from marketflow.streaming.connector import connector_rows, run_connector
+from marketflow.streaming.connector import connector_rows, connector_totals, run_connector
 from marketflow.streaming.direct import DIRECT_LOAD_LOG, run_direct_load
 from marketflow.streaming.keyed import follow_pages
 from marketflow.streaming.messages import DEAD_LETTERS
@@ -156,6 +156,8 @@ def test_dead_letters_keep_their_bytes_and_are_replayed_once(spark, lake, tmp_pa
         assert values(letters, "offset_no", "field_names", "recovered") == expected
     trades = lake.read(LAKE_TRADES)
     assert values(trades, "trade_id", "count_fp", "yes_price_dollars") == [("A", None, 0.4)]
+    totals = connector_totals(lake, topic_folder(spark, tmp_path)).where("consumed > 0")
+    assert values(totals, "consumed", "appended", "rejected") == [(3, 1, 2)]
     kept = lake.read(DEAD_LETTERS).where("reason = 'not_json'")
     assert values(kept, "msg_key", "msg_value") == [(b"\xfe", b"\xff\x00")]
 

@@ -37,6 +37,13 @@ def test_a_missing_table_is_an_error_unless_allowed(table):
     assert table.read(missing_ok=True).dtypes == list(NOTES.columns.items())
 
 
+def test_a_created_table_records_its_schema_and_description(table, tmp_path):
+    table.create()
+    (marker,) = tmp_path.glob("notes/*/_table.json")
+    assert NOTES.description in marker.read_text()
+    assert table.stored_columns() == NOTES.columns and content(table) == []
+
+
 def test_a_failed_write_leaves_the_old_table(table, notes):
     table.replace(notes((1, "old")))
     failing = notes((2, "new")).selectExpr("id", "string(raise_error('disk full')) AS text")
