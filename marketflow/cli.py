@@ -19,6 +19,7 @@ from marketflow.jobs import JOBS
 from marketflow.maintenance.log_upkeep import RETENTION_DAYS
 from marketflow.reporting import logger
 from marketflow.session import build_session, cached
+from marketflow.sources.pages import LAYOUTS
 from marketflow.sources.topics import PARTITIONS_PER_TOPIC, FlushLimits
 from marketflow.sources.warehouse import Warehouse
 
@@ -83,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     loads = "ingest stream produce connect follow"
     add(loads, "endpoints", "endpoint names; all by default", nargs="*")
     add("ingest stream produce", "--pages", "the landed pages, if not in the warehouse")
+    add("ingest stream produce", "--layout", "how they lie", choices=LAYOUTS, default=LAYOUTS[0])
     add(
         f"{loads} monitor",
         "--continuous",

@@ -61,22 +61,22 @@ class Commands:
     def ingest(self) -> None:
         """Load the landed pages into the store: all of them, or continuously the new ones."""
         if self.args.continuous is None:
-            pages = read_pages(self.spark, self._pages_path())
+            pages = self._pages(read_pages)
             load_store(self.warehouse, pages, self.args.endpoints, self.args.now)
         else:
-            pages = stream_pages(self.spark, self._pages_path())
+            pages = self._pages(stream_pages)
             run = follow_pages(self.warehouse, pages, self.args.endpoints, self._schedule())
             run.raise_failures()
 
     def stream(self) -> None:
         """Stream landed pages straight into the lake."""
-        pages = stream_pages(self.spark, self._pages_path())
+        pages = self._pages(stream_pages)
         run = run_direct_load(self.warehouse, pages, self.args.endpoints, self._schedule())
         run.raise_failures()
 
     def produce(self) -> None:
         """Publish landed pages to the topics."""
-        pages, topics = stream_pages(self.spark, self._pages_path()), self._topics()
+        pages, topics = self._pages(stream_pages), self._topics()
         run = run_producer(self.warehouse, pages, topics, self.args.endpoints, self._schedule())
         run.raise_failures()
 
@@ -239,8 +239,9 @@ class Commands:
                 options[name] = getattr(self.args, name)
         return job(self.spark, self.warehouse.root, **options)
 
-    def _pages_path(self) -> str:
-        return self.args.pages or landing_path(self.warehouse.root)
+    def _pages(self, source: Callable[..., DataFrame]) -> DataFrame:
+        path = self.args.pages or landing_path(self.warehouse.root)
+        return source(self.spark, path, self.args.layout)
 
     def _topics(self) -> Topics:
         args = self.args

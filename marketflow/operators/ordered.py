@@ -22,7 +22,9 @@ _COMBINE = {
     "max": "greatest({0}, {1})",
     "min": "least({0}, {1})",
 }
-_EXCLUDING_THE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_BEFORE_THE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+_Aggregates = Mapping[str, tuple[str, str]]
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,10 @@ class Timeline:
     """
 
     sliced: DataFrame
-    slice_per_task: DataFrame
+    slice_count: int
     key: Sequence[str]
     order: Sequence[str]
+    is_placed: bool = False
 
     @classmethod
     def of(
@@ -50,11 +53,7 @@ class Timeline:
         """Slice `rows` now. The boundaries come from a sample, so `keep` writes the slices down."""
         ranges = rows.repartitionByRange(*key, *order)
         sliced = keep(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
-        slice_count = len(sliced.inputFiles())
-        # Hashing could send several slices of a hot key to one task. A lone slice may as well
-        # spread by its keys.
-        placed = sliced.repartitionById(slice_count, "_slice") if slice_count > 1 else sliced
-        return cls(sliced, placed, key, order)
+        return cls(sliced, len(sliced.inputFiles()), key, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -69,31 +68,38 @@ class Timeline:
         """Add aggregates over the key's rows after each row."""
         return self._with_running(aggregates, "DESC")
 
-    def _with_running(self, aggregates: Mapping[str, tuple[str, str]], direction: str) -> Self:
-        key = ", ".join(self.key)
+    def _with_running(self, aggregates: _Aggregates, direction: str) -> Self:
         order = ", ".join(f"{name} {direction}" for name in self.order)
-        in_slice = f"PARTITION BY {key}, _slice ORDER BY {order} {_EXCLUDING_THE_ROW}"
-        over_slices = f"PARTITION BY {key} ORDER BY _slice {direction} {_EXCLUDING_THE_ROW}"
-
-        inside, totals, outside, combined = [], [], [], {}
-        for name, (function, value) in aggregates.items():
-            inside.append(f"{function}({value}) OVER ({in_slice}) AS {name}")
-            totals.append(F.expr(f"{function}({value}) AS {name}"))
-            outside.append(f"{function}({name}) OVER ({over_slices}) AS _carried_{name}")
-            combined[name] = F.expr(_COMBINE[function].format(name, f"_carried_{name}"))
-
-        # Only the key at a slice's edge goes on in another slice: one row per partition at most.
-        carried = (
+        in_slice = f"PARTITION BY {', '.join(self.key)}, _slice ORDER BY {order} {_BEFORE_THE_ROW}"
+        inside = [f"{f}({v}) OVER ({in_slice}) AS {name}" for name, (f, v) in aggregates.items()]
+        if self.slice_count <= 1:
+            return replace(self, sliced=self.sliced.selectExpr("*", *inside))
+
+        # One task per slice: hashing could send several slices of a hot key to the same one.
+        placed = self.sliced
+        if not self.is_placed:
+            placed = placed.repartitionById(self.slice_count, "_slice")
+        local = placed.selectExpr("*", *inside)
+        combined = {
+            name: F.expr(_COMBINE[function].format(name, f"_carried_{name}"))
+            for name, (function, _) in aggregates.items()
+        }
+        carried = F.broadcast(self._from_other_slices(aggregates, direction))
+        whole = lookup(local, carried, [*self.key, "_slice"]).withColumns(combined)
+        return replace(self, sliced=whole.selectExpr(*local.columns), is_placed=True)
+
+    def _from_other_slices(self, aggregates: _Aggregates, direction: str) -> DataFrame:
+        """What a key brings into a slice. Only the key at its edge does: one row each at most."""
+        window = f"PARTITION BY {', '.join(self.key)} ORDER BY _slice {direction} {_BEFORE_THE_ROW}"
+        totals = [F.expr(f"{f}({value}) AS {name}") for name, (f, value) in aggregates.items()]
+        carried = [f"{f}({n}) OVER ({window}) AS _carried_{n}" for n, (f, _) in aggregates.items()]
+        return (
             self.sliced.groupBy(*self.key, "_slice")
             .agg(*totals)
-            .selectExpr(*self.key, "_slice", *outside, f"count(*) OVER ({over_slices}) AS _others")
+            .selectExpr(*self.key, "_slice", *carried, f"count(*) OVER ({window}) AS _others")
             .where("_others > 0")
             .drop("_others")
         )
-        local = self.slice_per_task.selectExpr("*", *inside)
-        whole = lookup(local, F.broadcast(carried), [*self.key, "_slice"]).withColumns(combined)
-        extended = whole.selectExpr(*local.columns)
-        return replace(self, sliced=extended, slice_per_task=extended)
 
 
 def as_of(

@@ -1,6 +1,11 @@
-"""The landing area, where a poller leaves the exchange's responses as one row per page."""
+"""The landing area, where a poller leaves the exchange's responses.
 
-from pyspark.sql import DataFrame, SparkSession
+The layouts "parquet" and "json" hold one row of `PAGE_COLUMNS` per page. The layout "responses"
+holds the successful responses as they came, in files named <run_id>/<endpoint>/<page_no>.json.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from marketflow.schemas import ddl
 from marketflow.sources.files import stream_files
@@ -16,6 +21,10 @@ PAGE_COLUMNS = {
     "http_status": "int",
     "body": "string",
 }
+LAYOUTS = ("parquet", "json", "responses")
+
+_Reader = DataFrameReader | DataStreamReader
+_RESPONSE_FILE = r"/(\d+)/(\w+)/(\d+)\.json$"
 
 
 def landing_path(data_dir: str) -> str:
@@ -23,17 +32,37 @@ def landing_path(data_dir: str) -> str:
     return f"{data_dir}/api_pages.parquet"
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
+def read_pages(spark: SparkSession, path: str, layout: str = "parquet") -> DataFrame:
     """All pages landed so far."""
-    return spark.read.schema(ddl(PAGE_COLUMNS)).format(_format_of(path)).load(path)
+    return _as_pages(_configured(spark.read, layout).load(path), layout)
 
 
-def stream_pages(spark: SparkSession, path: str) -> DataFrame:
+def stream_pages(spark: SparkSession, path: str, layout: str = "parquet") -> DataFrame:
     """The pages as a stream. A batch takes every new file, so a pull landed at once stays whole."""
-    reader = spark.readStream.schema(ddl(PAGE_COLUMNS)).format(_format_of(path))
-    return stream_files(spark, reader, path)
+    return _as_pages(stream_files(spark, _configured(spark.readStream, layout), path), layout)
+
+
+def _configured(reader: _Reader, layout: str) -> _Reader:
+    if layout == "responses":
+        options = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+        return reader.format("text").options(**options)
+    return reader.format(layout).schema(ddl(PAGE_COLUMNS))
 
 
-def _format_of(path: str) -> str:
-    """Pages are Parquet, or JSON lines if the file or folder is named so."""
-    return "json" if path.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
+def _as_pages(rows: DataFrame, layout: str) -> DataFrame:
+    if layout != "responses":
+        return rows
+    run_id, endpoint, page_no = (
+        f"regexp_extract(_metadata.file_path, r'{_RESPONSE_FILE}', {group})" for group in (1, 2, 3)
+    )
+    return rows.selectExpr(
+        "xxhash64(_metadata.file_path) AS page_id",
+        f"try_cast({run_id} AS bigint) AS run_id",
+        f"{endpoint} AS endpoint",
+        f"try_cast({page_no} AS int) AS page_no",
+        "int(NULL) AS page_limit",
+        "string(NULL) AS request_cursor",
+        "_metadata.file_modification_time AS fetched_at",
+        "200 AS http_status",
+        "value AS body",
+    )

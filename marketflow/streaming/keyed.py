@@ -1,7 +1,7 @@
 """Keep the store current from the topics, or from pages as they land.
 
 The stored table is the only state. There is no watermark, so no message is too late and no key is
-ever forgotten.
+ever forgotten. A batch is merged in offset order, and the batches in the order of their arrival.
 """
 
 from collections.abc import Iterable

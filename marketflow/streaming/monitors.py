@@ -146,7 +146,8 @@ def add_to_category_hours(
         F.expr("count(yes_price_dollars) AS priced_trades"),
         F.expr("sum(yes_price_dollars) AS yes_price_sum"),
     )
-    markets = with_category(store.read(STORE_MARKETS), store.read(STORE_SERIES))
+    traded = narrow_to(store.read(STORE_MARKETS), added, ["ticker"])
+    markets = with_category(traded, store.read(STORE_SERIES))
     increments = lookup(per_market, markets.select("ticker", "category"), ["ticker"])
     totals, key = warehouse.table(CATEGORY_HOURS), CATEGORY_HOURS.key
     sums = [F.sum(name).alias(name) for name in CATEGORY_HOURS.columns if name not in key]

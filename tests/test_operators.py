@@ -16,7 +16,7 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 def test_timeline_spreads_a_hot_key_evenly(spark):
     rows = spark.range(8000).selectExpr("if(id % 10 = 0, id, -1) AS key", "id AS time")
-    slices = Timeline.of(rows, ["key"], ["time"]).slice_per_task
+    slices = Timeline.of(rows, ["key"], ["time"]).with_earlier(seen=("sum", "1")).rows
     sizes = values(slices.selectExpr("spark_partition_id() AS id").groupBy("id").count(), "count")
     assert len(sizes) == 8 and max(sizes) < 1600
 

@@ -1,5 +1,6 @@
 """How the keyed load logs, fails and recovers."""
 
+import json
 import logging
 
 import pytest
@@ -8,9 +9,10 @@ from marketflow.endpoints import ENDPOINTS
 from marketflow.errors import LoadFailedError
 from marketflow.loads.run_log import OpenEntries
 from marketflow.loads.store import load_store
-from marketflow.schemas import INGESTION_LOG, STORE_CATEGORY_TAGS, STORE_SERIES
-from marketflow.sources.pages import landing_path, read_pages
+from marketflow.schemas import INGESTION_LOG, LAKE_TRADES, STORE_CATEGORY_TAGS, STORE_SERIES
+from marketflow.sources.pages import landing_path, read_pages, stream_pages
 from marketflow.sources.warehouse import Warehouse
+from marketflow.streaming.direct import run_direct_load
 from tests.support import assert_same_rows, make_data_dir, page, rows_of, trade_record, values
 
 PAGES = [
@@ -76,5 +78,25 @@ def test_an_endpoint_without_its_table_fails_alone(store, pages):
 
 
 def test_pages_can_land_as_json_lines(spark, pages, tmp_path):
-    pages.write.json(f"{tmp_path}/landed.json")
-    assert_same_rows(rows_of(read_pages(spark, f"{tmp_path}/landed.json")), rows_of(pages))
+    pages.write.json(f"{tmp_path}/landed")
+    assert_same_rows(rows_of(read_pages(spark, f"{tmp_path}/landed", "json")), rows_of(pages))
+
+
+def test_pages_can_land_as_raw_response_files(spark, store, tmp_path):
+    first = {"trades": [trade_record(f"T{n}") for n in range(1000)], "cursor": "more"}
+    folder = tmp_path / "responses" / "7" / "trades"
+    folder.mkdir(parents=True)
+    for name, body in (("0", first), ("1", {"trades": [trade_record("last")]}), ("notes", {})):
+        (folder / f"{name}.json").write_text(json.dumps(body, indent=2))
+
+    landed = str(tmp_path / "responses")
+    logged = load_store(store, read_pages(spark, landed, "responses"), ["trades"])
+    assert values(logged, "run_id", "records_upserted") == [(7, 1001)]
+    run_direct_load(store, stream_pages(spark, landed, "responses"), ["trades"]).raise_failures()
+    assert store.read(LAKE_TRADES).count() == 1001
+
+
+def test_a_landing_folder_can_be_partitioned_by_endpoint(spark, store, pages, tmp_path):
+    pages.write.parquet(f"{tmp_path}/landed", partitionBy="endpoint")
+    run_direct_load(store, stream_pages(spark, f"{tmp_path}/landed"), ["trades"]).raise_failures()
+    assert values(store.read(LAKE_TRADES), "trade_id") == ["T1"]
