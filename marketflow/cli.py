@@ -107,7 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("clean", "days", "days to keep", nargs="?", type=int, default=RETENTION_DAYS)
     add("backup backups restore", "--backup-dir", "the backups' folder, if not in the warehouse")
     add("restore", "name", "the backup's name")
-    add("compact export-table import-table", "table", "the table's name")
+    add("rows compact export-table import-table", "table", "the table's name")
     add("export-table import-table", "format", "the Spark data source")
     add("export-table import-table", "--option", "an option of the data source", **pairs)
 

@@ -20,6 +20,7 @@ from marketflow.maintenance.storage import (
     export_table,
     import_table,
     obsolete_folders,
+    table_named,
 )
 from marketflow.plans.monitoring import lake_status, partition_status
 from marketflow.schemas import LAKE_TABLES
@@ -182,6 +183,10 @@ class Commands:
         """Show the series by category."""
         return self._jobs("series_listing")
 
+    def rows(self) -> list[DataFrame]:
+        """Show any table as it is stored, such as dead_letters or price_alerts."""
+        return [self.warehouse.read(table_named(self.args.table))]
+
     def test(self) -> list[DataFrame]:
         """Run the store's routine checks and show its tallies."""
         tallies = ("market_status_distribution", "volume_by_taker_side", "series_by_category")

@@ -1,6 +1,7 @@
 """Looks into the landed pages: what they hold, why a load refuses them, how they chain."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketflow.endpoints import ENDPOINTS, MARKETS, SERIES, TRADES, Endpoint
 from marketflow.functions.json_values import json_value, variant_text
@@ -45,8 +46,13 @@ def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def broken_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pulls that no load can use, each with its first fault, so that they can be repeated."""
     pages = read_pages(spark, landing_path(data_dir))
-    pulls = (pull_records(pages, endpoint, read="struct(true AS seen)") for endpoint in ENDPOINTS)
-    return union_all(pulls).where("fault IS NOT NULL").select(*PULL_KEY, "fault")
+
+    def faults_of(endpoint: Endpoint) -> DataFrame:
+        # Grouping first keeps the filter from being pushed down with its own copy of the parsing.
+        pulls = pull_records(pages, endpoint, read="struct(true AS seen)").groupBy(*PULL_KEY)
+        return pulls.agg(F.max("fault").alias("fault")).where("fault IS NOT NULL")
+
+    return union_all(map(faults_of, ENDPOINTS))
 
 
 def constraint_violations(pages: DataFrame, endpoint: Endpoint) -> DataFrame:

@@ -3,7 +3,7 @@
 import time
 from collections.abc import Iterable, Sequence
 from contextlib import ExitStack
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +29,12 @@ def load_store(
     warehouse: Warehouse,
     pages: DataFrame,
     endpoints: Iterable[str] | None = None,
-    now: datetime = SNAPSHOT_TIME,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Load the pulls of the named endpoints unless loading is paused; see `load_pulls`."""
     chosen = select_endpoints(endpoints)
     refuse_if_paused(warehouse)
-    return load_pulls(warehouse, pages, chosen, now)
+    return load_pulls(warehouse, pages, chosen, now or datetime.now(UTC))
 
 
 def load_pulls(
@@ -86,7 +86,7 @@ def validate_pulls(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
             *PULL_KEY,
             "record_no",
             *(field.name for field in endpoint.fields),
-            f"{first_problem} OVER (PARTITION BY run_id) AS error_message",
+            f"{first_problem} OVER (PARTITION BY run_id, endpoint) AS error_message",
         )
     )
 

@@ -70,8 +70,8 @@ def _first_pages(pages: DataFrame, endpoint: Endpoint, read: str) -> DataFrame:
     chosen = last_per_key(pages, ["run_id"], ["page_no = 0", "page_id"])
     if endpoint in (TAGS, SPORTS):
         # These documents barely change between runs and compress to almost nothing, so going by
-        # size, Spark would give all of them to one task.
-        chosen = chosen.repartition(pages.sparkSession.sparkContext.defaultParallelism, "run_id")
+        # size, Spark would give all of them to one task. By run_id alone this would be skipped.
+        chosen = chosen.repartition(pages.sparkSession.sparkContext.defaultParallelism, *PULL_KEY)
     return _parse(chosen, endpoint, read).selectExpr(
         "*", "0L AS records_before", "0 AS expected_no", f"{_PAGE_FAULT} AS fault"
     )

@@ -67,6 +67,8 @@ def test_the_lake_through_topics_and_directly(run):
     run("stream", "markets")
     run("follow", "trades")
     run("monitor")
+    assert "PASS" in run("rows", "trade_quality_by_hour")
+    assert "direct-markets" in run("checkpoints")
     run("replay")
     assert "SKIP" not in run("stream-test") and "T1" in run("trades")
 

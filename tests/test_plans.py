@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from marketflow.endpoints import MARKETS, TRADES
+from marketflow.endpoints import MARKETS, TAGS, TRADES
 from marketflow.jobs import JOBS
 from marketflow.loads.store import validate_pulls
 from marketflow.sources.lake import distinct_trades
@@ -13,6 +13,7 @@ from marketflow.sources.pages import landing_path, read_pages
 from marketflow.sources.topics import topic_folder
 from marketflow.sources.warehouse import Warehouse
 from marketflow.streaming.messages import accepted, read_messages
+from tests.support import land, page, values
 
 READ_ONLY_JOBS = [
     name
@@ -68,3 +69,11 @@ def test_validating_pulls_shuffles_pages_twice_and_records_never(spark, sample_d
     above_pages, _, below = plan.partition("posexplode")
     assert (above_pages.count("Exchange"), below.count("Exchange")) == (0, 2)
     assert below.count(r"\d[\d.]{16}") == 1, "a body is parsed once"
+
+
+def test_repetitive_lookup_documents_are_parsed_by_every_core(spark, tmp_path):
+    body = {"tags_by_categories": {"Sports": ["Cup"]}}
+    land(tmp_path, "api_pages", [page(run_id, "tags", body) for run_id in range(2000)])
+    records = validate_pulls(read_pages(spark, landing_path(tmp_path)), TAGS)
+    tasks = set(values(records.selectExpr("spark_partition_id() AS task"), "task"))
+    assert len(tasks) == spark.sparkContext.defaultParallelism

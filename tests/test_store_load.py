@@ -13,7 +13,7 @@ from marketflow.schemas import INGESTION_LOG, LAKE_TRADES, STORE_CATEGORY_TAGS,
 from marketflow.sources.pages import landing_path, read_pages, stream_pages
 from marketflow.sources.warehouse import Warehouse
 from marketflow.streaming.direct import run_direct_load
-from tests.support import assert_same_rows, make_data_dir, page, rows_of, trade_record, values
+from tests.support import NOW, assert_same_rows, make_data_dir, page, rows_of, trade_record, values
 
 PAGES = [
     page(1, "series", {"series": [{"ticker": "S"}]}),
@@ -48,12 +48,12 @@ def test_a_dead_load_stays_logged_as_running_and_can_be_rerun(store, pages, monk
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(OpenEntries, "close", die)
-        load_store(store, pages)
+        load_store(store, pages, now=NOW)
     assert values(store.read(INGESTION_LOG), "status", "completed_at") == [("running", None)] * 7
     tables = {endpoint: rows_of(store.read(endpoint.store)) for endpoint in ENDPOINTS}
 
     with caplog.at_level(logging.INFO, "marketflow"):
-        logged = load_store(store, pages)
+        logged = load_store(store, pages, now=NOW)
     for endpoint, rows in tables.items():
         assert rows
         assert_same_rows(rows_of(store.read(endpoint.store)), rows)
