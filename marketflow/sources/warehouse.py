@@ -133,10 +133,6 @@ class Table:
             return json.loads(self._files.read_text(f"{path}/{MARKER}"))["columns"]
         return dict(self._spark.read.parquet(path).dtypes)
 
-    def has_written(self, token: str) -> bool:
-        """Whether a write with this token has finished."""
-        return self._written_with(token) is not None
-
     def create(self) -> None:
         """Make this an empty table, whatever it held before."""
         self._write(EMPTY, None)
