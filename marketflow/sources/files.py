@@ -73,11 +73,15 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        """`publish` a text in UTF-8."""
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Write a new small file that appears with its whole content or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)
