@@ -1,6 +1,7 @@
 """Turn batches of texts into token ids with a file of the `tokenizers` library."""
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -12,12 +13,16 @@ from tokenizers import Tokenizer
 MAX_REMEMBERED_WORDS = 600_000
 
 _SPACING_PROBE = " One two\tthree,\n\nfour's  5 . été\r\n"
+_PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
+_PLAIN_PROBES = ["a", "The", "QUICKEST,", "Zyxwvutsrq."]
 
 
 class TextEncoder:
     """A tokenizer that remembers the ids of words, if it encodes a text word by word anyway.
 
-    That holds for tokenizers that drop white space. Any other is given the whole texts.
+    That holds for tokenizers that drop white space. Any other is given the whole texts. If all that
+    a tokenizer does to a word of ASCII letters is to lower its case and split off a closing mark,
+    such words go straight to its model, which takes a quarter of the time.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -28,9 +33,12 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         self._id_type = "H" if self.vocabulary_size <= 1 << 16 else "I"
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
         whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._works_by_word = whole == b"".join(words)
+        plain = list(map(self._encode_plain, _PLAIN_PROBES))
+        self._takes_plain_words = plain == self._encode_each(_PLAIN_PROBES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and where each text's end."""
@@ -52,7 +60,9 @@ class TextEncoder:
         encoded = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
         new_words = [words[place] for place in missing]
-        new_ids = self._encode_each(new_words)
+        plain = [self._encode_plain(word) if self._takes_plain_words else b"" for word in new_words]
+        others = iter(self._encode_each([word for word, ids in zip(new_words, plain) if not ids]))
+        new_ids = [ids or next(others) for ids in plain]
         for place, ids in zip(missing, new_ids):
             encoded[place] = ids
         # Frequent words turn up early, so the latest arrivals are the ones to forget.
@@ -61,6 +71,20 @@ class TextEncoder:
         self._known.update(zip(new_words, new_ids))
         return encoded
 
+    def _encode_plain(self, word: str) -> bytes:
+        """The ids of a plain word; none for any other."""
+        match = _PLAIN_WORD.fullmatch(word)
+        if not match:
+            return b""
+        letters, mark = match.groups()
+        ids = self._encode_piece(letters.lower())
+        return ids + self._encode_piece(mark) if mark else ids
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if known := self._known.get(piece):
+            return known
+        return array(self._id_type, [token.id for token in self._model.tokenize(piece)]).tobytes()
+
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self._id_type, encoding.ids).tobytes() for encoding in encodings]
