@@ -1,4 +1,7 @@
-"""Derive token labels from document labels, by finding the terms that explain the toxic ones."""
+"""Derive token labels from document labels, by finding the cues that explain the toxic ones.
+
+A *cue* is a whole term or its first few bytes, so that rare forms of one stem support each other.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -6,81 +9,105 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.tasks import map_texts
-from marketflow.llm.words import SPANS, run_starts, split_terms
+from marketflow.llm.words import BASE, SPANS, Words, run_starts, split_terms
 
+STEM_BYTES = (4, 5, 6, 7)
 MAX_CANDIDATES = 2000
 
-# A term needs this log-likelihood ratio, about that of three toxic texts and no clean one.
+# Log-likelihood ratios: about that of three toxic texts and no clean one, and one that chance
+# gives to no cue among millions.
 _LEAST_EVIDENCE = 5.5
-_LEAST_PRECISION = 0.6
+_SURE_EVIDENCE = 18
+_LEAST_PRECISION = 0.7
+_TEXT_BITS = 20
+
+
+def cues(terms: Words) -> np.ndarray:
+    """A row of hashes for the whole terms, and one for each length of stem."""
+    leads = terms.prefixes(max(STEM_BYTES))
+    stems = [((leads << np.uint64(64 - 8 * size) >> 8) + size) * BASE for size in STEM_BYTES]
+    return np.array([terms.hashes, *((stem ^ stem >> 32) * BASE for stem in stems)])
 
 
 def mark_toxic_terms(examples: DataFrame) -> DataFrame:
-    """Add `spans` to a bounded sample of (text, toxic): the explaining terms in the toxic texts."""
-    lexicon = _explaining_terms(examples)
+    """Add `spans` to a bounded sample of (text, toxic): the terms that explain each toxic text."""
+    lexicon = _explaining_cues(examples)
 
     def mark(rows: pa.RecordBatch) -> dict:
         terms = split_terms(rows["text"])
         is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[terms.owners]
-        is_toxic[is_toxic] = np.isin(terms.hashes[is_toxic].view(np.int64), lexicon)
+        is_toxic[is_toxic] = np.isin(_cue_ids(terms)[:, is_toxic], lexicon).any(axis=0)
         return {"text": rows["text"], "toxic": rows["toxic"], "spans": terms.spans(is_toxic)}
 
     return map_texts(examples, mark, f"text string, toxic boolean, spans {SPANS}")
 
 
-def _explaining_terms(examples: DataFrame) -> np.ndarray:
-    """The hashes of the terms that occur mostly in toxic texts, and not by chance.
+def _explaining_cues(examples: DataFrame) -> np.ndarray:
+    """The cues that occur mostly in toxic texts, and not by chance.
 
-    Among many thousand terms, some do by chance. They show themselves by explaining nothing: taking
-    the terms by falling evidence, each must occur in toxic texts that no earlier one does, unless
-    its evidence is beyond what chance gives any term of the vocabulary.
+    Among many thousand cues, some do by chance. They show themselves by explaining nothing: taking
+    the cues by falling evidence, a doubtful one must occur in toxic texts that no earlier one does.
     """
+    evidence = _candidates(examples)
+    candidates = np.array(list(evidence), np.int64)
+
+    def held_candidates(rows: pa.RecordBatch) -> dict:
+        cue_ids, owners = _distinct_cues(split_terms(rows["text"]))
+        is_held = np.isin(cue_ids, candidates)
+        return {"cue": cue_ids[is_held], "key": rows["key"].take(owners[is_held])}
+
+    toxic_texts = examples.where("toxic").withColumn("key", F.xxhash64("text"))
+    held = map_texts(toxic_texts, held_candidates, "cue long, key long")
+    holders = dict(held.groupBy("cue").agg(F.collect_list("key")).collect())
+
+    lexicon, explained = [], set()
+    for cue, strength in evidence.items():
+        newly_explained = set(holders[cue]) - explained
+        if len(newly_explained) >= 3 or strength >= _SURE_EVIDENCE:
+            lexicon.append(cue)
+            explained |= newly_explained
+    return np.array(lexicon, np.int64)
+
+
+def _candidates(examples: DataFrame) -> dict[int, float]:
+    """The evidence that texts with a cue are toxic more often than others, the strongest first."""
     texts = dict(examples.groupBy("toxic").count().collect())
     if len(texts) < 2:
-        return np.empty(0, np.int64)
+        return {}
     base_rate = texts[True] / sum(texts.values())
-    toxic, clean = F.size("toxic_texts"), F.col("clean_texts")
+    toxic, clean = F.sum("toxic_texts"), F.sum("clean_texts")
     precision = toxic / (toxic + clean)
-    evidence = toxic * F.log(precision / base_rate) + F.coalesce(
-        clean * F.log((1 - precision) / (1 - base_rate)), F.lit(0)
-    )
-    keyed = examples.withColumn("key", F.xxhash64("text"))
-    candidates = (
-        map_texts(keyed, _term_counts, "term long, toxic_texts array<long>, clean_texts long")
-        .groupBy("term")
-        .agg(
-            F.flatten(F.collect_list("toxic_texts")).alias("toxic_texts"),
-            F.sum("clean_texts").alias("clean_texts"),
-        )
-        .withColumn("evidence", evidence)
-        .where(precision >= max(_LEAST_PRECISION, (1 + base_rate) / 2))
+    against = F.coalesce(clean * F.log((1 - precision) / (1 - base_rate)), F.lit(0))
+    evidence = toxic * F.log(precision / base_rate) + against
+    strongest = (
+        map_texts(examples, _count_texts, "cue long, toxic_texts long, clean_texts long")
+        .groupBy("cue")
+        .agg(evidence.alias("evidence"), precision.alias("precision"))
+        .where(F.col("precision") >= max(_LEAST_PRECISION, (1 + base_rate) / 2))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
+        .orderBy(F.desc("evidence"), "cue")
         .limit(MAX_CANDIDATES)
-        .collect()
     )
-    lexicon, explained = [], set()
-    for candidate in candidates:
-        newly_explained = set(candidate.toxic_texts) - explained
-        if len(newly_explained) >= 2 or candidate.evidence >= 3 * _LEAST_EVIDENCE:
-            lexicon.append(candidate.term)
-            explained |= newly_explained
-    return np.array(lexicon, np.int64)
+    return {row.cue: row.evidence for row in strongest.collect()}
 
 
-def _term_counts(rows: pa.RecordBatch) -> dict:
-    """For each term of a slice, the toxic texts that hold it and the number of clean ones."""
-    terms = split_terms(rows["text"])
-    order = np.argsort(terms.hashes, kind="stable")
-    hashes, owners = terms.hashes[order], terms.owners[order]
-    is_new = run_starts(hashes) | run_starts(owners)
-    hashes, owners = hashes[is_new], owners[is_new]
-
+def _count_texts(rows: pa.RecordBatch) -> dict:
+    cue_ids, owners = _distinct_cues(split_terms(rows["text"]))
     is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners]
-    cuts = np.append(np.flatnonzero(run_starts(hashes)), len(hashes))
-    toxic_cuts = np.searchsorted(np.flatnonzero(is_toxic), cuts).astype(np.int32)
+    firsts = np.flatnonzero(run_starts(cue_ids))
     return {
-        "term": hashes[cuts[:-1]].view(np.int64),
-        "toxic_texts": pa.ListArray.from_arrays(toxic_cuts, rows["key"].take(owners[is_toxic])),
-        "clean_texts": np.diff(cuts) - np.diff(toxic_cuts),
+        "cue": cue_ids[firsts],
+        "toxic_texts": np.add.reduceat(is_toxic, firsts, dtype=np.int64),
+        "clean_texts": np.add.reduceat(~is_toxic, firsts, dtype=np.int64),
     }
+
+
+def _cue_ids(terms: Words) -> np.ndarray:
+    """The cues, shortened so that a cue and the number of a text fit one integer."""
+    return (cues(terms) >> (_TEXT_BITS + 1)).view(np.int64)
+
+
+def _distinct_cues(terms: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a cue and a text that holds it, once and sorted by cue."""
+    pairs = np.sort(_cue_ids(terms) << _TEXT_BITS | terms.owners, axis=None)
+    return np.divmod(pairs[run_starts(pairs)], 1 << _TEXT_BITS)

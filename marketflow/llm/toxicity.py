@@ -14,19 +14,20 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm.crf import FEATURE_BITS, Crf, fit_crf, forward_backward
 from marketflow.llm.fitting import fit_logistic, sigmoid
+from marketflow.llm.minhash import Shingles
 from marketflow.llm.tasks import ids_and_texts, map_texts, materialize, ship_library, text_slices
-from marketflow.llm.toxic_terms import mark_toxic_terms
-from marketflow.llm.words import BASE, SPANS, Words, mix, ranges, run_starts, split_terms
+from marketflow.llm.toxic_terms import STEM_BYTES, cues, mark_toxic_terms
+from marketflow.llm.words import BASE, SPANS, Words, ranges, run_starts, split_terms
 
 THRESHOLD = 0.3
 
 _PASSAGE_TOKENS = 16
-_STEM_BYTES = 5
+_FEATURES_PER_TOKEN = len(STEM_BYTES) + 2
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,8 @@ def fit_toxicity(
     """Learn from documents and their `labels` (doc_id, toxic), of which a seeded sample is used.
 
     Labels with a null in either column are ignored, and a document is toxic if any label says so.
-    Repeated texts count once. Without toxic examples, the model finds nothing.
+    Texts without words teach nothing, and copies count once. Without toxic examples, the model
+    finds nothing.
     """
     sample = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -80,10 +82,12 @@ def fit_toxicity(
     examples = materialize(
         ids_and_texts(docs)
         .join(F.broadcast(sample), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
+        .where(F.col("text").rlike(r"\S"))
     )
-    return fit_from_spans(materialize(mark_toxic_terms(examples)), limits)
+    distinct = examples.join(F.broadcast(materialize(_copies(examples))), "doc_id", "left_anti")
+    return fit_from_spans(materialize(mark_toxic_terms(distinct)), limits)
 
 
 def fit_from_spans(examples: DataFrame, limits: TrainingLimits = TrainingLimits()) -> ToxicityModel:
@@ -102,7 +106,7 @@ def fit_from_spans(examples: DataFrame, limits: TrainingLimits = TrainingLimits(
 
     owners = np.repeat(np.arange(len(tags)), np.array([len(some) for some in tags], int))
     crf = fit_crf(
-        np.concatenate([np.empty(0, np.int32), *features]).reshape(-1, 3).T,
+        np.concatenate([np.empty(0, np.int32), *features]).reshape(-1, _FEATURES_PER_TOKEN).T,
         np.array([tag for some in tags for tag in some], bool),
         run_starts(owners),
         np.array(importance)[owners],
@@ -138,11 +142,30 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.mapInArrow(keep_clean, docs.schema)
 
 
+def _copies(examples: DataFrame) -> DataFrame:
+    """The examples that share a MinHash band with a lesser one of the same label.
+
+    Thirty near copies of one toxic text would make each of its rare words look toxic.
+    """
+
+    def sketch(rows: pa.RecordBatch) -> dict:
+        bands = list(Shingles.of(rows["text"], 3).band_keys(bands=12, band_size=2))
+        return {"doc_id": rows["doc_id"], "toxic": rows["toxic"], "bands": bands}
+
+    return (
+        map_texts(examples, sketch, "doc_id long, toxic boolean, bands array<long>")
+        .select("doc_id", "toxic", F.explode("bands").alias("band"))
+        .withColumn("least", F.min("doc_id").over(Window.partitionBy("band", "toxic")))
+        .where("least < doc_id")
+        .select("doc_id")
+        .distinct()
+    )
+
+
 def _features(terms: Words) -> np.ndarray:
-    """Three hashed features of each token: itself, its stem, and itself after the previous one."""
+    """The hashed features of each token: itself, its stems, and itself after the previous one."""
     previous = np.roll(terms.hashes, 1) * ~run_starts(terms.owners)
-    in_context = (previous * BASE + terms.hashes) * BASE
-    hashes = [terms.hashes, mix(terms.prefixes(_STEM_BYTES)), in_context]
+    hashes = [*cues(terms), (previous * BASE + terms.hashes) * BASE]
     return np.array([values >> (64 - FEATURE_BITS) for values in hashes], np.int32)
 
 
