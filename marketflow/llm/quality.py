@@ -42,6 +42,7 @@ RULES = (
     *BASIC_RULES,
     Rule("many_symbols", lambda text: 10 * text["n_symbols"] > text["n_words"]),
     Rule("repeated_lines", lambda text: 2 * text["n_dup_lines"] > text["n_lines"]),
+    Rule("stuttering", lambda text: 3 * text["n_doubled_words"] > text["n_words"]),
     Rule("short_words", lambda text: text["word_chars"] < 2 * text["n_words"]),
     Rule("long_words", lambda text: text["word_chars"] > 15 * text["n_words"]),
     Rule("few_letters", lambda text: 2 * text["n_non_letters"] > text["word_chars"]),

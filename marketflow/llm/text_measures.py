@@ -32,6 +32,10 @@ def _repeats_in(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _doubled_words(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
+
+
 def _words_in_repeated_phrases(words: Column) -> Column:
     """Hashes narrow the phrases down to suspects, mostly none, whose words are then compared."""
     starts = F.sequence(F.lit(1), F.size(words) - PHRASE_WORDS + 1)
@@ -89,6 +93,8 @@ COUNTS: dict[str, Callable[[Measures], Column]] = {
     # Lines that hold a word, and those of them that equal an earlier line.
     "n_lines": lambda text: F.size(text["lines"]),
     "n_dup_lines": lambda text: let(text["lines"], _repeats_in),
+    # Words that equal the word before them.
+    "n_doubled_words": lambda text: let(text["words"], _doubled_words),
     # Words in five-word phrases that occur twice or more, the first occurrence included.
     "n_repeat_words": lambda text: let(text["words"], _words_in_repeated_phrases),
 }
