@@ -15,11 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from marketflow.llm.words import BASE, mix, run_starts
+from marketflow.llm.words import BASE, mix, run_starts, window_hashes
 
 
 class Symbols(NamedTuple):
-    """Symbols that cover the words from `starts` to `ends`, with contexts from `lows` to `highs`."""
+    """Symbols for the words from `starts` to `ends`, with contexts from `lows` to `highs`."""
 
     names: np.ndarray
     starts: np.ndarray
@@ -37,7 +37,7 @@ def window_anchors(words: np.ndarray, width: int) -> np.ndarray:
 
     Equal windows have equal anchors, whatever surrounds them, and neighbouring windows mostly
     share theirs. The name includes the word on either side of the symbol, which is part of its
-    context. A window inside a long run holds no symbol, and is anchored by a single word.
+    context. A window that is sure of no symbol, as inside a long run, is its own anchor.
     """
     if len(words) < width:
         return words[:0]
@@ -50,12 +50,12 @@ def window_anchors(words: np.ndarray, width: int) -> np.ndarray:
     names = mix((words[made.starts - 1] * BASE + made.names) * BASE + words[made.ends])
     ranks = np.minimum(made.ends - made.starts, 255).astype(np.uint64) << 56 | names >> 8
     context_sizes = made.highs - made.lows
-    best = words >> 8
+    best = np.zeros_like(words)
     for size in range(2, width + 1):
         best = np.maximum(best[:-1], best[1:])
         filling = np.flatnonzero(context_sizes == size)
         np.maximum.at(best, made.lows[filling], ranks[filling])
-    return best
+    return np.maximum(best, mix(window_hashes(words, width)) >> 8)
 
 
 def _new_symbols(words: np.ndarray, passes: int) -> Iterator[Symbols]:
