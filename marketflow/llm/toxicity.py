@@ -139,7 +139,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
             yield rows.filter(model.scores(terms, model.marginals(terms)) < threshold)
 
     ship_library(docs.sparkSession)
-    return docs.mapInArrow(keep_clean, docs.schema)
+    # mapInArrow would take a dot in a column's name for a member of a struct.
+    names = (name if name == "text" else f"column_{at}" for at, name in enumerate(docs.columns))
+    renamed = docs.toDF(*names)
+    return renamed.mapInArrow(keep_clean, renamed.schema).toDF(*docs.columns)
 
 
 def _copies(examples: DataFrame) -> DataFrame:
@@ -212,7 +215,7 @@ def _calibrate(examples: DataFrame, crf: Crf, limits: TrainingLimits) -> np.ndar
     keyed = examples.select("text", "toxic", F.xxhash64("text").alias("key")).dropna(subset="toxic")
     summaries = map_texts(keyed, summarise, "key long, toxic boolean, summary array<double>")
     rows = summaries.orderBy("key").limit(limits.documents).collect()
-    # One clean text without evidence and one toxic text with plenty anchor the curve.
-    features = np.array([[1, 0, 0, 0], [1, 1, 1, 2], *(row.summary for row in rows)], float)
+    # Unless the examples say otherwise, no toxic token is clean and a single sure one is toxic.
+    features = np.array([[1, 0, 0, 0], [1, 1, np.log(2), 0], *(row.summary for row in rows)], float)
     targets = np.array([False, True, *(row.toxic for row in rows)], float)
     return fit_logistic(features, targets, np.ones(len(targets)), penalty=0.05)
