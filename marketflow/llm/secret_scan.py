@@ -70,9 +70,9 @@ def scan_history(
     """Bring the ledger up to date now, and return the findings of every row of `versions`.
 
     `versions` has a `text` column and any others that say where the text is, such as a path and a
-    commit. Returns for each row: location (a struct of those others, so no name can clash), blob_id
-    and findings. A finding has kind, start and end (code points, end exclusive); they are sorted by
-    start and then in the order of `rules`.
+    commit. Returns for each row: location (a struct of those others, so no name can clash; null
+    without any), blob_id and findings. A finding has kind, start and end (code points, end
+    exclusive); they are sorted by start and then in the order of `rules`.
 
     A null text is the empty blob. Locations may be null or repeated, and come back as they are.
     What other versions of the rules once found stays in the ledger but is not returned.
@@ -80,7 +80,7 @@ def scan_history(
     spark = versions.sparkSession
     places = versions.drop("text")
     blobs = versions.select(
-        F.struct(places["*"]).alias("location"),
+        (F.struct(places["*"]) if places.columns else F.lit(None).cast("string")).alias("location"),
         F.unhex(F.sha2(whole_text(), 256)).alias("blob_id"),
         whole_text().alias("text"),
     ).withColumn("location_key", F.xxhash64(F.col("location").cast("string")))
