@@ -57,7 +57,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its words, those cut as earlier documents' passages, and a digest of the rest."""
+    """Per document: its words, those cut as repeated passages, and a digest of the rest."""
     cut = remove_repeated_passages(table(spark, data_dir, "documents"))
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(kept_words, 256).alias("kept_sha256")
@@ -109,7 +109,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(table(spark, data_dir, "pages"), folder)
 
     def described(record_type: str, size: Column, digest: Column) -> DataFrame:
-        records = warc.read_archives(spark, folder).where(F.col("record_type") == record_type)
+        records = warc.read_archives(spark, folder, F.col("record_type") == record_type)
         return records.select(
             F.col("headers")[warc.PAGE_ID.lower()].cast("long").alias("page_id"),
             size.cast("long").alias("payload_bytes"),

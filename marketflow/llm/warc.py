@@ -23,10 +23,17 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_archives(spark: SparkSession, path: str, **options) -> DataFrame:
-    """The records of the archives at `path`; `warc_source` lists the columns and options."""
+def read_archives(
+    spark: SparkSession, path: str, where: Column | str = "true", **options
+) -> DataFrame:
+    """The records at `path` that meet `where`; `warc_source` lists the columns and options.
+
+    What `where` says of header columns is pushed into the scan, which then skips other payloads.
+    """
     register_warc(spark)
-    return spark.read.format("warc").options(**options).load(path)
+    records = spark.read.format("warc").options(takeFilters=True, **options).load(path)
+    # No later filter is moved past one that is not deterministic, so the pushed ones never vary.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_archives(

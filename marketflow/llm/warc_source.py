@@ -1,8 +1,10 @@
 """The `warc` data source: `spark.read.format("warc")` and `frame.write.format("warc")`.
 
-Reading plans partitions of whole files and takes over the filters on header columns. A record's
+Reading plans partitions of whole files and can take over the filters on header columns. A record's
 headers are parsed first, and its payload is decoded only if they pass. Options:
 
+- `takeFilters` (false): Spark 4.1 keeps the filters last pushed into a Python source for every use
+  of the same DataFrame, so this is safe only if they never vary. `read_archives` sees to that.
 - `payloads` (true): false returns headers only.
 - `partitionBytes` (32 MB): small files are packed into partitions of this size.
 - `skipDamaged` (false): true keeps what comes before the damage in a file, instead of failing.
@@ -85,6 +87,7 @@ class WarcDataSource(api.DataSource):
     def reader(self, schema) -> "WarcReader":
         return WarcReader(
             self.options["path"],
+            take_filters=self.options.get("takeFilters", "false").lower() == "true",
             with_payloads=self.options.get("payloads", "true").lower() == "true",
             partition_bytes=int(self.options.get("partitionBytes", 32 << 20)),
             skip_damaged=self.options.get("skipDamaged", "false").lower() == "true",
@@ -113,14 +116,15 @@ class WarcReader(api.DataSourceReader):
     """Reads one archive, or all `.warc` and `.warc.gz` files under a folder."""
 
     path: str
+    take_filters: bool = False
     with_payloads: bool = True
     partition_bytes: int = 32 << 20
     skip_damaged: bool = False
     filters: tuple[api.Filter, ...] = ()
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self.filters = tuple(filter(_is_header_filter, filters))
-        return [condition for condition in filters if not _is_header_filter(condition)]
+        self.filters = tuple(filter(_is_header_filter, filters)) if self.take_filters else ()
+        return [condition for condition in filters if condition not in self.filters]
 
     def partitions(self) -> list[Archives]:
         system, path = _file_system(self.path)
