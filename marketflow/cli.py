@@ -85,6 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(loads, "endpoints", "endpoint names; all by default", nargs="*")
     add("ingest stream produce", "--pages", "the landed pages, if not in the warehouse")
     add("ingest stream produce", "--layout", "how they lie", choices=LAYOUTS, default=LAYOUTS[0])
+    add("ingest stream produce", "--page-size", "the page size of raw responses", type=int)
+    add("ingest stream produce", "--batch-bytes", "bytes of new files in a batch", type=int)
     add(
         f"{loads} monitor",
         "--continuous",
@@ -94,13 +96,13 @@ def build_parser() -> argparse.ArgumentParser:
         const=FlushLimits.seconds,
         metavar="SECONDS",
     )
-    on_topics = "produce connect follow monitor topic-status"
+    on_topics = "produce connect follow monitor topic-status progress"
     add(on_topics, "--topics", "the topic folder, if not in the warehouse")
     add(on_topics, "--kafka", "bootstrap servers, to use Kafka instead of a folder")
     add(on_topics, "--topic-prefix", "what topic names start with", default=TOPIC_PREFIX)
     add(on_topics, "--partitions", "partitions per topic", type=int, default=PARTITIONS_PER_TOPIC)
-    add("connect", "--flush-records", "Kafka batch size", type=int, default=FlushLimits.records)
-    add("connect", "--flush-bytes", "folder batch size", type=int, default=FlushLimits.bytes)
+    add("connect", "--flush-records", "messages a batch", type=int, default=FlushLimits.records)
+    add("connect", "--flush-bytes", "bytes a batch", type=int, default=FlushLimits.bytes)
 
     pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     add("drop", "--yes", "confirm the drop", action="store_true")
@@ -116,7 +118,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("metrics", "--by", "dimensions to group by", nargs="+", default=[])
     add("metrics", "--where", "a dimension and the value to keep", **pairs)
     add("sql", "statement", "the query")
-    add("ask metrics facts sql", "--role", "a role of the reader", action="append", dest="roles")
+    roles = {"action": "append", "default": [], "dest": "roles"}
+    add("ask metrics facts sql rows run", "--role", "a role of the reader; none is public", **roles)
     add("run", "job", ", ".join(JOBS), choices=JOBS, metavar="JOB")
     add("run", "--output-dir", "where the job writes its tables")
     return parser

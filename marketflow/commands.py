@@ -14,13 +14,14 @@ from marketflow.loads.pause import resume_loads
 from marketflow.loads.store import load_store
 from marketflow.maintenance.backup import Backups
 from marketflow.maintenance.install import drop_store, install_lake, install_store
+from marketflow.maintenance.lake import compact_lake_trades, latest_market_state
 from marketflow.maintenance.log_upkeep import clean_log, stop_loads
 from marketflow.maintenance.storage import (
     compact_table,
     export_table,
     import_table,
+    masked_table,
     obsolete_folders,
-    table_named,
 )
 from marketflow.plans.monitoring import lake_status, partition_status
 from marketflow.schemas import LAKE_TABLES
@@ -29,7 +30,7 @@ from marketflow.semantic.verified import find_verified
 from marketflow.sources.pages import landing_path, read_pages, stream_pages
 from marketflow.sources.topics import FlushLimits, KafkaTopics, TopicFolder, Topics, topic_folder
 from marketflow.sources.warehouse import Warehouse
-from marketflow.streaming.connector import connector_totals, run_connector
+from marketflow.streaming.connector import connector_totals, recorded_progress, run_connector
 from marketflow.streaming.direct import run_direct_load
 from marketflow.streaming.keyed import follow_pages, follow_topics
 from marketflow.streaming.monitors import category_monitor, price_monitor, quality_monitor
@@ -65,19 +66,19 @@ class Commands:
             pages = self._pages(read_pages)
             load_store(self.warehouse, pages, self.args.endpoints, self.args.now)
         else:
-            pages = self._pages(stream_pages)
+            pages = self._page_stream()
             run = follow_pages(self.warehouse, pages, self.args.endpoints, self._schedule())
             run.raise_failures()
 
     def stream(self) -> None:
         """Stream landed pages straight into the lake."""
-        pages = self._pages(stream_pages)
+        pages = self._page_stream()
         run = run_direct_load(self.warehouse, pages, self.args.endpoints, self._schedule())
         run.raise_failures()
 
     def produce(self) -> None:
         """Publish landed pages to the topics."""
-        pages, topics = self._pages(stream_pages), self._topics()
+        pages, topics = self._page_stream(), self._topics()
         run = run_producer(self.warehouse, pages, topics, self.args.endpoints, self._schedule())
         run.raise_failures()
 
@@ -134,6 +135,11 @@ class Commands:
         """Rewrite a table that many small writes have split into many files."""
         compact_table(self.warehouse, self.args.table)
 
+    def digest(self) -> None:
+        """Write the current markets and distinct trades, so that queries skip the lake's past."""
+        for job in (latest_market_state, compact_lake_trades):
+            job(self.spark, self.warehouse.root, output_dir=self.warehouse.root)
+
     def obsolete(self) -> list[DataFrame]:
         """List the folders that no table needs any more, for the storage's owner to delete."""
         return [obsolete_folders(self.warehouse)]
@@ -167,6 +173,10 @@ class Commands:
         """Show the messages and offsets of each topic partition."""
         return [partition_status(self._topics().read()).orderBy("topic", "partition_no")]
 
+    def progress(self) -> list[DataFrame]:
+        """Show the connector's state and position in each topic partition."""
+        return [recorded_progress(self.warehouse, self._topics()).orderBy("topic", "partition_no")]
+
     def checkpoints(self) -> list[DataFrame]:
         """Show how far each stream has got, whether or not it is running."""
         return [checkpoint_status(self.warehouse)]
@@ -184,8 +194,8 @@ class Commands:
         return self._jobs("series_listing")
 
     def rows(self) -> list[DataFrame]:
-        """Show any table as it is stored, such as dead_letters or price_alerts."""
-        return [self.warehouse.read(table_named(self.args.table))]
+        """Show any table, such as dead_letters or price_alerts, masked for the reader."""
+        return [masked_table(self.warehouse, self.args.table, self.args.roles)]
 
     def test(self) -> list[DataFrame]:
         """Run the store's routine checks and show its tallies."""
@@ -201,8 +211,8 @@ class Commands:
         return self._jobs("lake_test_suite")
 
     def lake_validate(self) -> list[DataFrame]:
-        """Check that the five lake tables are installed as declared."""
-        return self._jobs("lake_validation")
+        """Check that the five lake tables are installed as declared and hold sound rows."""
+        return self._jobs("lake_validation", "validate_loaded_lake")
 
     def stream_test(self) -> list[DataFrame]:
         """Run the checks that follow a direct load."""
@@ -222,8 +232,8 @@ class Commands:
         return [EXCHANGE_MODEL.rows(lake_reader(self.warehouse, self.args.roles), self.args.names)]
 
     def sql(self) -> list[DataFrame]:
-        """Run Spark SQL on the lake's tables, masked for the given roles or else for the public."""
-        register_masked_views(self.warehouse, self.args.roles or ())
+        """Run Spark SQL on the lake's tables, masked for the reader."""
+        register_masked_views(self.warehouse, self.args.roles)
         return [self.spark.sql(self.args.statement)]
 
     def run(self) -> list[DataFrame]:
@@ -237,16 +247,19 @@ class Commands:
         """Run a job with those command-line options that it takes."""
         accepted = inspect.signature(job).parameters
         options = {"now": self.args.now} if "now" in accepted else {}
-        for name in ("roles", "output_dir"):
-            if getattr(self.args, name, None) is not None:
-                if name not in accepted:
-                    raise ValueError(f"{job.__name__} takes no {name}")
+        for name in vars(self.args).keys() & {"roles", "output_dir"}:
+            if name in accepted:
                 options[name] = getattr(self.args, name)
+            elif getattr(self.args, name):
+                raise ValueError(f"{job.__name__} takes no {name}")
         return job(self.spark, self.warehouse.root, **options)
 
-    def _pages(self, source: Callable[..., DataFrame]) -> DataFrame:
+    def _pages(self, source: Callable[..., DataFrame], **options) -> DataFrame:
         path = self.args.pages or landing_path(self.warehouse.root)
-        return source(self.spark, path, self.args.layout)
+        return source(self.spark, path, self.args.layout, self.args.page_size, **options)
+
+    def _page_stream(self) -> DataFrame:
+        return self._pages(stream_pages, batch_bytes=self.args.batch_bytes)
 
     def _topics(self) -> Topics:
         args = self.args

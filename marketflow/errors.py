@@ -14,7 +14,7 @@ class ConcurrentWriteError(MarketflowError):
 
 
 class ConstraintError(MarketflowError):
-    """Rows were refused for a repeated key, a missing value or one that does not fit."""
+    """Rows were refused for a repeated key, a missing value or one that is not allowed."""
 
 
 class LoadsPausedError(MarketflowError):

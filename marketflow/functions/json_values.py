@@ -5,6 +5,7 @@ number 7 like the text "7". The loads treat these differently, so wherever the t
 that member is read again as a variant, which keeps its JSON type.
 """
 
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,31 +14,36 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"
 )
-_MORE_DIGITS_THAN_A_DOUBLE = r"\d[\d.]{16}"
+_FRAME_NAME = secrets.token_hex(8)
 _COULD_BE_NO_STRING = r'^(?:[\[{"]|(?:true|false|-?\d[-+.\dE]*)\z)'
-# An exponent stays below 1000: rounding a text like 1e-999999999 would hang its task.
-_DECIMAL_TEXT = r"^ *[+-]?[\d.]+(?:[eE][+-]?0*\d{1,3})? *\z"
-_TO_THE_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
+_DECIMAL_TEXT = r"^ *[+-]?[\d.]+(?:[eE][+-]?\d+)? *\z"
+_USUAL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
+# Also without separators, without seconds, or with a decimal comma.
+_SECONDS = r"\d\d(?:[.,]\d+)?"
+_ANY_TIME = rf"^(?:\d{{4}}-\d\d-\d\dT\d\d:\d\d(?::{_SECONDS})?|\d{{8}}T\d{{4}}(?:{_SECONDS})?)"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _LISTS_OF_TEXT = ("ARRAY<STRING>", "ARRAY<VOID>")
 
 
-def json_value(text: str, sql_type: str, long_numbers: bool = False) -> str:
+def json_value(text: str, sql_type: str, exact_numbers: bool = False) -> str:
     """`text` parsed as `sql_type`, or null unless it is exactly one JSON value of that shape.
 
     Spark's parsers ignore whatever follows the first value, so the text is put inside a frame that
-    has to come out intact. `from_json` passes numbers through a double; with `long_numbers`, text
-    whose digits that could change goes to the slower variant parser.
+    has to come out with its two members and no other. Their names are random, so a text that breaks
+    out of the frame cannot rebuild it. `from_json` passes numbers through a double; `exact_numbers`
+    takes the slower variant parser instead.
     """
-    framed = f"""concat('{{"values":[', {text}, ',null],"intact":true}}')"""
-    frame_type = f"'struct<values: array<{sql_type}>, intact: boolean, corrupt: string>'"
+    first, last = f"a{_FRAME_NAME}", f"z{_FRAME_NAME}"
+    framed = f"""concat('{{"frame":{{"{first}":[', {text}, ',null],"{last}":[]}}}}')"""
+    frame_type = f"'struct<frame: map<string, array<{sql_type}>>, corrupt: string>'"
     parsed = f"from_json({framed}, {frame_type}, {_STRICT})"
-    if long_numbers:
-        exact = f"try_variant_get(try_parse_json({framed}), '$', {frame_type})"
-        parsed = f"if({text} RLIKE r'{_MORE_DIGITS_THAN_A_DOUBLE}', {exact}, {parsed})"
-    is_whole = "frame.intact AND frame.corrupt IS NULL AND size(frame.values) = 2"
-    return f"transform(array({parsed}), frame -> if({is_whole}, frame.values[0], NULL))[0]"
+    if exact_numbers:
+        parsed = f"try_variant_get(try_parse_json({framed}), '$', {frame_type})"
+    is_whole = (
+        "parsed.corrupt IS NULL AND size(parsed.frame) = 2"
+        f" AND size(parsed.frame.{first}) = 2 AND size(parsed.frame.{last}) = 0"
+    )
+    return f"transform(array({parsed}), parsed -> if({is_whole}, parsed.frame.{first}[0], NULL))[0]"
 
 
 def json_member(text: str, name: str) -> str:
@@ -96,10 +102,18 @@ def _finite_double(member: Member) -> str:
 
 
 def _decimal(member: Member, precision: int, scale: int) -> str:
-    """A number that is long or needs rounding is read again, with every digit as written."""
+    """A number that is long or needs rounding is read again, with every digit as written.
+
+    One far outside the column's range is not rounded, which for 1e-999999999 would hang its task.
+    """
     sql_type = f"decimal({precision},{scale})"
     is_plain = rf"{member.raw} RLIKE r'^-?\d{{1,9}}(?:\.\d{{0,{scale}}})?\z'"
-    exact = _number(f"string({member.as_variant})", sql_type)
+    size = f"abs({_number(member.raw, 'double')})"
+    rounded = _number(f"string({member.as_variant})", sql_type)
+    exact = (
+        f"CASE WHEN {size} < 1e-{scale + 1} THEN cast(0 AS {sql_type})"
+        f" WHEN {size} <= 1e{precision} THEN {rounded} END"
+    )
     return (
         f"CASE {is_plain} WHEN true THEN try_cast({member.raw} AS {sql_type})"
         f" WHEN false THEN {exact} END"
@@ -112,11 +126,14 @@ def _rounded_int(member: Member) -> str:
 
 def _time(member: Member) -> str:
     text = member.raw
-    with_seconds = (
-        f"CASE WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_SECONDS}{_ZONE}' THEN {text}"
-        f" WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_ZONE}' THEN overlay({text}, ':00', 17, 0) END"
+    to_the_minute = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d):?"
+    separated = f"regexp_replace(replace({text}, ',', '.'), r'{to_the_minute}', '$1-$2-$3T$4:$5:')"
+    usual = (
+        f"CASE WHEN {text} RLIKE r'{_USUAL_TIME}{_ZONE}' THEN {text}"
+        f" WHEN {text} RLIKE r'{_ANY_TIME}{_ZONE}'"
+        f" THEN regexp_replace({separated}, ':(?=[Z+-])', ':00') END"
     )
-    return f"try_cast({with_seconds} AS timestamp)"
+    return f"try_cast({usual} AS timestamp)"
 
 
 def _boolean(member: Member) -> str:

@@ -95,7 +95,8 @@ class Governance:
         # In a projection, a mask that several readers share is computed once.
         return rows.select(F.array(*views).alias("views")).select(F.inline_outer("views"))
 
-    def _projection(self, rows: DataFrame, table: TableSpec, roles: Collection[str]) -> list[str]:
+    def masks(self, rows: DataFrame, table: TableSpec, roles: Collection[str]) -> dict[str, str]:
+        """The SQL that stands in for each column that a reader with `roles` may not see."""
         masks = {}
         for column, sql_type in {**table.columns, **dict(rows.dtypes)}.items():
             covered = self.coverage(table.name, column, sql_type)
@@ -104,6 +105,10 @@ class Governance:
         if masks:
             # The raw record repeats every value that the masks hide.
             masks[RAW_RECORD] = "string(NULL)"
+        return masks
+
+    def _projection(self, rows: DataFrame, table: TableSpec, roles: Collection[str]) -> list[str]:
+        masks = self.masks(rows, table, roles)
         return [f"{masks.get(column, column)} AS {column}" for column in rows.columns]
 
 

@@ -1,12 +1,21 @@
 """Every job that can be run by name: a function of a session and a data folder."""
 
-from marketflow.governance import views
+from marketflow.governance import export, views
 from marketflow.learning import anomalies, outcomes, segments
 from marketflow.learning import categories as category_model
 from marketflow.loads import page_audits, store
-from marketflow.maintenance import backup, install, log_upkeep
+from marketflow.maintenance import backup, imports, install, log_upkeep
 from marketflow.maintenance import lake as lake_upkeep
-from marketflow.plans import categories, estimates, listings, monitoring, settlement, timelines
+from marketflow.plans import (
+    categories,
+    changes,
+    estimates,
+    listings,
+    monitoring,
+    series_links,
+    settlement,
+    timelines,
+)
 from marketflow.quality import audits, suites
 from marketflow.semantic import requests, verified
 from marketflow.streaming import connector, direct, monitors, producer, replay
@@ -49,6 +58,7 @@ _JOBS = (
     suites.lake_test_suite,
     suites.direct_stream_test_suite,
     suites.lake_validation,
+    suites.validate_loaded_lake,
     install.install_tables,
     backup.backup_store,
     backup.restore_drill,
@@ -108,6 +118,12 @@ _JOBS = (
     category_model.predict_series_category,
     segments.cluster_markets_by_activity,
     anomalies.detect_unusual_trading,
+    direct.load_and_validate_lake,
+    connector.connector_progress,
+    export.export_masked_lake,
+    imports.import_store_tables,
+    changes.lake_change_feed,
+    series_links.link_markets_to_series,
 )
 
 JOBS = {job.__name__: job for job in _JOBS}

@@ -13,9 +13,8 @@ from marketflow.sources.scratch import cut_lineage
 from marketflow.sources.warehouse import Warehouse
 
 MIN_SCORE = 3.5
-MIN_HISTORY = 10
-# Fewer trades, contracts or cents than this are not worth a look, however unusual.
-MIN_OBSERVED = 5
+# A market's own spread is weighed against that of all markets as if that had so many observations.
+POOLED_WEIGHT = 4
 # The least standard deviation on the log scale, so that a very regular market is not flagged for
 # every small difference.
 MIN_SPREAD = 0.35
@@ -43,49 +42,58 @@ def observations(trades: DataFrame) -> DataFrame:
     return union_all([per_trade, per_hour])
 
 
-def score(observed: DataFrame, min_history: int) -> DataFrame:
+def score(observed: DataFrame) -> DataFrame:
     """Add what is `typical` and by how many standard deviations each observation exceeds it.
 
-    Both come from the logarithms of the market's other observations of that kind, so an outlier
-    cannot hide by widening its own yardstick. Only three sums per market are needed for that.
+    Both come from the logarithms of the *other* observations of that kind, so an outlier cannot
+    hide by widening its own yardstick. A market's norm is shrunk towards that of all markets, the
+    more so the less it has traded and the more alike markets are. A market's very first
+    observation is thus judged by all markets, and every observation gets a score.
     """
     levels = observed.withColumn("level", F.log1p("observed"))
-    norms = (
-        levels.groupBy("ticker", "kind")
-        .agg(
-            F.expr("count(*) - 1 AS others"),
-            F.expr("sum(level) AS level_sum"),
-            F.expr("sum(level * level) AS square_sum"),
-        )
-        .where(f"others >= {max(min_history, 1)}")
+    markets = levels.groupBy("ticker", "kind").agg(
+        F.expr("count(*) AS n"),
+        F.expr("sum(level) AS total"),
+        F.expr("sum(level * level) AS squares"),
     )
-    variance = "(square_sum - level * level) / others - usual * usual"
-    spread = f"sqrt(greatest({variance}, pow({MIN_SPREAD}, 2)))"
-    return (
-        lookup(levels, norms, ["ticker", "kind"], "inner")
-        .selectExpr("*", "(level_sum - level) / others AS usual")
-        .selectExpr(
-            *observed.columns, "expm1(usual) AS typical", f"(level - usual) / {spread} AS score"
-        )
+    overall = markets.groupBy("kind").agg(
+        F.expr("sum(n) AS all_n"),
+        F.expr("sum(total) AS all_total"),
+        F.expr("sum(squares) AS all_squares"),
+        F.expr("sum(n - 1) AS all_freedom"),
+        F.expr("sum(squares - total * total / n) AS all_scatter"),
+    )
+    floor = MIN_SPREAD**2
+    steps = [
+        "(total - level) / greatest(n - 1, 1) AS own_mean",
+        "pow(level - own_mean, 2) * (n - 1) / n AS added_scatter",
+        "squares - total * total / n - added_scatter AS own_scatter",
+        "if(all_n > 1, (all_total - level) / greatest(all_n - 1, 1), level) AS all_mean",
+        "(all_squares - level * level) / greatest(all_n - 1, 1) - pow(all_mean, 2) AS all_variance",
+        f"greatest((all_scatter - added_scatter) / greatest(all_freedom - 1, 1), {floor}) AS noise",
+        f"noise / greatest(all_variance - noise, {floor}) AS pull",
+        "(total - level + pull * all_mean) / (n - 1 + pull) AS usual",
+        f"(own_scatter + {POOLED_WEIGHT} * noise) / (greatest(n - 2, 0) + {POOLED_WEIGHT}) AS own",
+        f"sqrt(greatest(own, {floor}) + noise / (n - 1 + pull)) AS spread",
+    ]
+    scored = lookup(levels, markets.join(F.broadcast(overall), "kind"), ["ticker", "kind"], "inner")
+    for step in steps:
+        scored = scored.selectExpr("*", step)
+    return scored.selectExpr(
+        *observed.columns, "expm1(usual) AS typical", "(level - usual) / spread AS score"
     )
 
 
 def detect_unusual_trading(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    min_score: float = MIN_SCORE,
-    min_history: int = MIN_HISTORY,
+    spark: SparkSession, data_dir: str, *, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Bursts, outsized trades and prices far from the quotes, one row per finding.
+    """Bursts, outsized trades and prices far from the quotes in any market, one row per finding.
 
-    A market is scored only once it has `min_history` other observations. A burst has no trade_id,
-    and its event_time is the start of its hour.
+    A burst has no trade_id, and its event_time is the start of its hour.
     """
     warehouse = Warehouse(spark, data_dir)
     trades = distinct_trades(warehouse).select(
         "trade_id", "ticker", "created_time", "yes_price_dollars", "count_fp"
     )
     quoted = cut_lineage(with_quotes(trades, warehouse.read(LAKE_MARKETS)))
-    scored = score(observations(quoted), min_history)
-    return scored.where(f"score >= {min_score} AND observed >= {MIN_OBSERVED}")
+    return score(observations(quoted)).where(F.col("score") >= min_score)

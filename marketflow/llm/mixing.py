@@ -5,8 +5,8 @@ siblings, and only what a whole subtree cannot supply goes to the siblings of it
 spends its budget on whole epochs and then on a prefix of one more, in a seeded order.
 
 The prefix is found without sorting a leaf: the order is cut into slices, the slice in which the
-budget ends is found from their totals, and only that slice is ranked. The result is one cutoff per
-leaf, so texts are filtered where they lie. Everything is DataFrame code.
+budget ends is found from their totals and cut again, and only the last slice is ranked. The result
+is one cutoff per leaf, so texts are filtered where they lie. Everything is DataFrame code.
 """
 
 from collections.abc import Mapping
@@ -22,7 +22,8 @@ from marketflow.operators.joins import lookup
 ANY = "*"
 LEVELS = ["domain", "lang", "source"]
 
-_SLICE_BITS = 12
+# The leading bits of a place in the order that name its slice, at each of two cuts.
+_SLICE_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     epochs = "explode(sequence(0L, last_epoch)) AS epoch"
     used = "if(epoch = last_epoch AND place = cutoff, least(left_at_cutoff, n_tokens), n_tokens)"
     return (
-        drawn.withColumn("place", _place_in_last_epoch(recipe))
+        drawn.withColumn("place", _last_epoch_place(recipe))
         .selectExpr("*", epochs)
         .where("epoch < last_epoch OR place <= cutoff OR is_whole")
         .selectExpr("document", "domain", "epoch", "n_tokens", f"{used} AS tokens_used")
@@ -95,21 +96,22 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the `budget` to leaves (domain, lang, source, available) that can supply tokens."""
     is_wanted = F.least(*(_weight(recipe, LEVELS[:depth]) for depth in (1, 2, 3))) > 0
     capacity = F.when(is_wanted, F.col("available") * recipe.max_epochs).otherwise(0)
-    leaves = leaves.withColumns({"root": F.lit(ANY), "capacity": capacity})
-    share = F.round(F.sum("available") * float(recipe.corpus_share))
+    leaves = leaves.withColumn("capacity", capacity)
+
+    def nodes_at(path: list[str]) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("capacity", "available"))
+        return leaves.groupBy(*path).agg(*totals).withColumn("weight", _weight(recipe, path))
+
+    # The domains meet in one task; there are no more of them than the recipe names.
+    domains = Window.partitionBy()
+    share = F.round(F.sum("available").over(domains) * float(recipe.corpus_share))
     wanted = F.coalesce(F.lit(recipe.total_tokens), share).cast("long")
-    nodes = leaves.groupBy("root").agg(F.least(wanted, F.sum("capacity")).alias("budget"))
-
-    for depth, level in enumerate(LEVELS):
-        parent = ["root", *LEVELS[:depth]]
-        children = (
-            leaves.where("capacity > 0")
-            .groupBy(*parent, level)
-            .agg(F.sum("capacity").alias("capacity"), F.sum("available").alias("available"))
-            .withColumn("weight", _weight(recipe, LEVELS[: depth + 1]))
-        )
-        to_divide = nodes.select(*parent, F.col("budget").alias("to_divide"))
-        nodes = _divide(lookup(children, to_divide, parent, "inner"), parent, level)
+    total = F.least(wanted, F.sum("capacity").over(domains))
+    nodes = _divide(nodes_at(["domain"]).withColumn("to_divide", total), [], "domain")
+    for depth in (1, 2):
+        parent, level = LEVELS[:depth], LEVELS[depth]
+        budgets = nodes.select(*parent, F.col("budget").alias("to_divide"))
+        nodes = _divide(lookup(nodes_at([*parent, level]), budgets, parent, "inner"), parent, level)
     return nodes.select(*LEVELS, "available", "budget")
 
 
@@ -127,7 +129,8 @@ def _divide(children: DataFrame, parent: list[str], name: str) -> DataFrame:
     ideal = F.least(F.col("capacity"), F.max("rate").over(siblings) * F.col("weight"))
     part = F.col("reached") - F.lag("reached", 1, 0).over(ordered)
     return (
-        children.withColumn("rate", left_over / F.sum("weight").over(onwards))
+        children.where("capacity > 0")
+        .withColumn("rate", left_over / F.sum("weight").over(onwards))
         .withColumn("ideal", ideal)
         .withColumn("reached", F.round(F.sum("ideal").over(so_far)).cast("long"))
         .withColumn("budget", F.least(part, F.col("capacity")))
@@ -136,14 +139,12 @@ def _divide(children: DataFrame, parent: list[str], name: str) -> DataFrame:
 
 def _cutoffs(sizes: DataFrame, spending: DataFrame, recipe: Recipe) -> DataFrame:
     """For each leaf, the place in its last epoch at which the budget runs out."""
-    placed = (
-        lookup(sizes, spending, LEVELS, "inner")
-        .withColumn("place", _place_in_last_epoch(recipe))
-        .withColumn("slice", F.shiftright("place", 64 - _SLICE_BITS))
-    )
-    last_slices = _where_rest_ends(placed, "slice")
-    in_last_slice = lookup(placed.drop("rest"), last_slices, [*LEVELS, "slice"], "inner")
-    ends = _where_rest_ends(in_last_slice, "place").selectExpr(
+    rows = lookup(sizes, spending, LEVELS, "inner").withColumn("place", _last_epoch_place(recipe))
+    for bits in _SLICE_BITS:
+        rows = rows.withColumn("slice", F.shiftright("place", 64 - bits))
+        last_slices = materialize(_where_rest_ends(rows, "slice"))
+        rows = lookup(rows.drop("rest"), last_slices, [*LEVELS, "slice"], "inner")
+    ends = _where_rest_ends(rows, "place").selectExpr(
         *LEVELS, "place AS cutoff", "rest AS left_at_cutoff"
     )
     epochs = spending.selectExpr(*LEVELS, "last_epoch", "rest = available AS is_whole")
@@ -161,7 +162,7 @@ def _where_rest_ends(rows: DataFrame, order: str) -> DataFrame:
     )
 
 
-def _place_in_last_epoch(recipe: Recipe) -> Column:
+def _last_epoch_place(recipe: Recipe) -> Column:
     return F.xxhash64(F.lit(recipe.seed).cast("long"), "last_epoch", "identity")
 
 

@@ -136,7 +136,7 @@ def _encoded_groups(
 ) -> Iterator[tuple[list, list, list]]:
     """The doc_ids, token counts and id arrays of each shard."""
     doc_ids, doc_tokens, pieces = [], [], []
-    for rows in text_slices(batches, max(settings.shard_tokens // 2, 1)):
+    for rows in text_slices(batches, 3 * settings.shard_tokens):
         ids, ends = text_encoder(settings.tokenizer_file).encode(rows["text"])
         doc_ids += rows["doc_id"].to_pylist()
         doc_tokens += (np.diff(ends, prepend=0) + 1).tolist()

@@ -1,8 +1,8 @@
 """Turn batches of texts into token ids with a file of the `tokenizers` library."""
 
 import os
-import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -13,16 +13,22 @@ from tokenizers import Tokenizer
 MAX_REMEMBERED_WORDS = 600_000
 
 _SPACING_PROBE = " One two\tthree,\n\nfour's  5 . été\r\n"
-_PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
-_PLAIN_PROBES = ["a", "The", "QUICKEST,", "Zyxwvutsrq."]
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[{_MARKS}]*)$"
+_PLAIN_PROBES = ["The", _LETTERS + _MARKS, *_LETTERS, *(f"a{mark}" for mark in _MARKS)]
+
+# A byte-level model spells a byte as its Latin-1 character, or as a stand-in if that is invisible.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = {byte: 256 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 class TextEncoder:
     """A tokenizer that remembers the ids of words, if it encodes a text word by word anyway.
 
     That holds for tokenizers that drop white space. Any other is given the whole texts. If all that
-    a tokenizer does to a word of ASCII letters is to lower its case and split off a closing mark,
-    such words go straight to its model, which takes a quarter of the time.
+    a tokenizer does to a word of Latin letters is to lower its case and split off closing marks,
+    such words are remembered in that form and go straight to its model, which is four times faster.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -37,59 +43,61 @@ class TextEncoder:
         self._known: dict[str, bytes] = {}
         whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._works_by_word = whole == b"".join(words)
-        plain = list(map(self._encode_plain, _PLAIN_PROBES))
+        plain = self._encode_mostly_plain(pa.array(_PLAIN_PROBES)).to_pylist()
         self._takes_plain_words = plain == self._encode_each(_PLAIN_PROBES)
+        self._known.clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and where each text's end."""
         if self._works_by_word:
             words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            pieces = pa.array(self._encode_words(distinct), pa.large_binary()).take(coded.indices)
-            last_pieces = words.offsets.to_numpy()[1:]
+            encode = self._encode_mostly_plain if self._takes_plain_words else self._encode_words
+            pieces, last_pieces = encode(words.flatten()), words.offsets.to_numpy()[1:]
         else:
-            pieces = pa.array(self._encode_each(texts.to_pylist()), pa.large_binary())
+            pieces = pa.array(self._encode_each(texts.to_pylist()), pa.binary())
             last_pieces = np.arange(1, len(texts) + 1)
         _, offsets, content = pieces.buffers()
         id_type = np.dtype(self._id_type)
-        ends = np.frombuffer(offsets, np.int64, len(pieces) + 1)[last_pieces] // id_type.itemsize
+        ends = np.frombuffer(offsets, np.int32, len(pieces) + 1)[last_pieces] // id_type.itemsize
         return np.frombuffer(content or b"", id_type, ends[-1]), ends
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
+    def _encode_mostly_plain(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        letters, marks = pc.extract_regex(coded.dictionary, _PLAIN_WORD).flatten()
+        stems = self._remembered(pc.utf8_lower(letters).fill_null(""), self._encode_letters)
+        rests = self._encode_words(pc.coalesce(marks, coded.dictionary))
+        return pc.binary_join_element_wise(stems, rests, b"").take(coded.indices)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        return self._remembered(words, self._encode_each)
+
+    def _remembered(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The packed ids of each word; only those not seen lately are passed to `encode`."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = list(map(self._known.get, distinct))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        new_words = [words[place] for place in missing]
-        plain = [self._encode_plain(word) if self._takes_plain_words else b"" for word in new_words]
-        others = iter(self._encode_each([word for word, ids in zip(new_words, plain) if not ids]))
-        new_ids = [ids or next(others) for ids in plain]
-        for place, ids in zip(missing, new_ids):
-            encoded[place] = ids
+        new_words = [distinct[place] for place in missing]
         # Frequent words turn up early, so the latest arrivals are the ones to forget.
         while self._known and len(self._known) + len(new_words) > MAX_REMEMBERED_WORDS:
             self._known.popitem()
-        self._known.update(zip(new_words, new_ids))
-        return encoded
-
-    def _encode_plain(self, word: str) -> bytes:
-        """The ids of a plain word; none for any other."""
-        match = _PLAIN_WORD.fullmatch(word)
-        if not match:
-            return b""
-        letters, mark = match.groups()
-        ids = self._encode_piece(letters.lower())
-        return ids + self._encode_piece(mark) if mark else ids
-
-    def _encode_piece(self, piece: str) -> bytes:
-        if known := self._known.get(piece):
-            return known
-        return array(self._id_type, [token.id for token in self._model.tokenize(piece)]).tobytes()
+        for place, word, ids in zip(missing, new_words, encode(new_words)):
+            encoded[place] = self._known[word] = ids
+        return pa.array(encoded, pa.binary()).take(coded.indices)
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        tokenized = map(self._model.tokenize, map(_in_byte_symbols, words))
+        return [array(self._id_type, [token.id for token in some]).tobytes() for some in tokenized]
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self._id_type, encoding.ids).tobytes() for encoding in encodings]
 
 
+def _in_byte_symbols(word: str) -> str:
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+
+
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer_file: str) -> TextEncoder:
     """The encoder of this process, which later tasks use again."""

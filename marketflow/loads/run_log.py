@@ -19,7 +19,6 @@ class OpenEntries:
 
     log: Table
     rows: DataFrame
-    after_id: int
 
     @classmethod
     def open(cls, warehouse: Warehouse, pulls: DataFrame, now: datetime) -> Self:
@@ -34,12 +33,11 @@ class OpenEntries:
             f"{instant(now)} AS started_at",
             "'running' AS status",
         )
-        return cls(log, log.append(running), after_id)
+        return cls(log, log.append(running))
 
     def close(self, outcomes: DataFrame) -> DataFrame:
         """Fill in each pull's status, counts, error and duration; returns the rows as logged."""
         opened = self.rows.select(*PULL_KEY, "log_id", "started_at")
         completed_at = "timestamp_micros(unix_micros(started_at) + duration_ms * 1000L)"
         closed = opened.join(outcomes, list(PULL_KEY))
-        self.log.upsert(closed.selectExpr("*", f"{completed_at} AS completed_at"))
-        return self.log.read(lineage=True).where(f"log_id > {self.after_id}")
+        return self.log.upsert(closed.selectExpr("*", f"{completed_at} AS completed_at"))

@@ -17,7 +17,7 @@ from marketflow.operators.keyed import first_unseen, highest_id, last_per_key, w
 from marketflow.operators.pulls import PULL_KEY, pages_of, pull_records
 from marketflow.operators.records import typed_record
 from marketflow.plans.monitoring import row_counts
-from marketflow.reporting import endpoint_totals, logger, report
+from marketflow.reporting import logger, report, report_endpoints
 from marketflow.schemas import STORE_TABLES
 from marketflow.session import in_parallel, union_all
 from marketflow.sources.pages import landing_path, read_pages
@@ -47,7 +47,7 @@ def load_pulls(
     and stops nothing. Loading the same pages again leaves the five tables as they are.
     """
     entries = OpenEntries.open(warehouse, pages_of(pages, endpoints), now)
-    failed = []
+    failed, times_ms = [], {}
 
     def load(endpoint: Endpoint) -> DataFrame:
         started = time.monotonic()
@@ -58,14 +58,14 @@ def load_pulls(
             logger.exception("Could not load %s", endpoint.name)
             failed.append(endpoint.name)
             outcomes = _failed_outcomes(pages_of(entries.rows, [endpoint]), error)
-        elapsed_ms = int((time.monotonic() - started) * 1000)
-        return outcomes.selectExpr("*", f"{elapsed_ms} AS duration_ms")
+        times_ms[endpoint.name] = int((time.monotonic() - started) * 1000)
+        return outcomes.selectExpr("*", f"{times_ms[endpoint.name]} AS duration_ms")
 
     with ExitStack() as staging:
         logged = entries.close(union_all(in_parallel(warehouse.spark, load, endpoints)))
 
-    report("Records per endpoint", endpoint_totals, logged, "records_fetched", "records_upserted")
-    report("Rows per table", row_counts, warehouse, warehouse.existing(STORE_TABLES))
+    report_endpoints("Records loaded", logged, ["records_fetched", "records_upserted"], times_ms)
+    report("Rows per table", row_counts(warehouse, warehouse.existing(STORE_TABLES)))
     if failed:
         raise LoadFailedError(f"Could not load {', '.join(sorted(failed))}; see the ingestion log")
     return logged
@@ -91,28 +91,22 @@ def validate_pulls(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     )
 
 
-def merge_records(
-    warehouse: Warehouse,
-    endpoint: Endpoint,
-    records: DataFrame,
-    order: Sequence[str],
-    token: str | None = None,
-) -> DataFrame:
-    """Merge staged or cached records into the endpoint's store table as if one by one in `order`.
+def merge_records(warehouse: Warehouse, endpoint: Endpoint, records: DataFrame) -> DataFrame:
+    """Merge staged records into the endpoint's store table as if one by one in source order.
 
     Returns the records that took effect on the way: all of them where a record replaces its row,
     and only the added ones where the first record of a key is final.
     """
     table, key = warehouse.table(endpoint.store), endpoint.store.key
-    stored = table.read()
+    stored, order = table.read(), ["run_id", "record_no"]
     if endpoint.mutable:
-        table.upsert(last_per_key(records, key, order), token)
+        table.upsert(last_per_key(records, key, order))
         return records
     added = first_unseen(records, stored, key, order)
     if endpoint.generated_id:
         after = highest_id(stored, endpoint.generated_id)
         added = with_ids(added.sortWithinPartitions(*key), endpoint.generated_id, after)
-    return table.append(added, token)
+    return table.append(added)
 
 
 def _merge_pulls(
@@ -120,7 +114,7 @@ def _merge_pulls(
 ) -> DataFrame:
     accepted = validated.where("error_message IS NULL AND record_no IS NOT NULL")
     stamped = accepted.selectExpr("*", f"{instant(now)} AS ingested_at")
-    merged = merge_records(warehouse, endpoint, stamped, ["run_id", "record_no"])
+    merged = merge_records(warehouse, endpoint, stamped)
     merged_keys = merged.select("run_id", *endpoint.store.key).distinct()
     tallies = [
         validated.select("run_id", "record_no", "error_message"),

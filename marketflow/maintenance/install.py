@@ -1,15 +1,22 @@
 """Create and drop the tables of a warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.plans.monitoring import row_counts, table_shapes
-from marketflow.schemas import INGESTION_LOG, LAKE_SERIES, LAKE_TABLES, STORE_TABLES
+from marketflow.schemas import INGESTION_LOG, LAKE_SERIES, LAKE_TABLES, STORE_TABLES, TableSpec
 from marketflow.sources.warehouse import Warehouse, read_table
 
 
 def install_store(warehouse: Warehouse) -> None:
     """Create the store tables that are missing; existing ones keep their rows."""
-    for table in map(warehouse.table, STORE_TABLES):
+    install_missing(warehouse, STORE_TABLES)
+
+
+def install_missing(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
+    """Create those of the tables that do not exist."""
+    for table in map(warehouse.table, specs):
         if not table.exists():
             table.create()
 

@@ -8,27 +8,21 @@ from marketflow.functions.json_values import DOUBLE
 from marketflow.functions.times import utc_date
 from marketflow.operators.keyed import collapse_per_key
 from marketflow.operators.records import Field, read_fields
-from marketflow.schemas import LAKE_MARKETS, LAKE_TRADES, STORE_MARKETS, TableSpec
-from marketflow.sources.lake import MARKET_ORDER, TRADE_ORDER, current_markets, in_store_types
+from marketflow.schemas import LAKE_MARKETS, LAKE_TRADES, STORE_MARKETS
+from marketflow.sources.lake import (
+    COMPACTED_TRADES,
+    MARKET_ORDER,
+    MARKET_STATE,
+    TRADE_ORDER,
+    current_markets,
+    in_store_types,
+    write_digest,
+)
 from marketflow.sources.scratch import cut_lineage
 from marketflow.sources.warehouse import Warehouse
 
 STRIKE_FIELDS = (Field("floor_strike", DOUBLE), Field("cap_strike", DOUBLE))
 
-MARKET_STATE = TableSpec(
-    "market_state",
-    "The last loaded snapshot of each market, and how many the lake holds",
-    {name: kind for name, kind in LAKE_MARKETS.columns.items() if name != "record_metadata"}
-    | {"snapshots": "bigint"},
-    key=("ticker",),
-)
-COMPACTED_TRADES = TableSpec(
-    "compacted_trades",
-    "The first copy of each trade, in a folder per trade date and sorted by market",
-    {**LAKE_TRADES.columns, "copies": "bigint", "trade_date": "date"},
-    key=("trade_id",),
-    partition_by=("trade_date",),
-)
 MARKETS_WITH_STRIKES = replace(
     LAKE_MARKETS,
     name="lake_markets_with_strikes",
@@ -44,7 +38,7 @@ def latest_market_state(
     warehouse = Warehouse.for_output(spark, output_dir, start_from=data_dir)
     snapshots = warehouse.read(LAKE_MARKETS)
     state = collapse_per_key(snapshots, ["ticker"], MARKET_ORDER, keep="last", count_as="snapshots")
-    return warehouse.table(MARKET_STATE).replace(state)
+    return write_digest(warehouse, MARKET_STATE, state, made_from=snapshots)
 
 
 def compact_lake_trades(
@@ -63,7 +57,8 @@ def compact_lake_trades(
         .repartitionByRange(*layout)
         .sortWithinPartitions(*layout)
     )
-    return warehouse.table(COMPACTED_TRADES).replace(trades).drop("record_metadata", "trade_date")
+    written = write_digest(warehouse, COMPACTED_TRADES, trades, made_from=copies)
+    return written.drop("record_metadata", "trade_date")
 
 
 def backfill_market_strikes(

@@ -1,18 +1,24 @@
 """Care of the files behind the tables, and moving tables to and from other systems."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from marketflow.errors import ConstraintError
+from marketflow.governance.masking import ADMIN_ROLES, LAKE_GOVERNANCE
 from marketflow.loads.page_audits import STORE_REJECTS
 from marketflow.loads.pause import PAUSE_MARKER
-from marketflow.maintenance.lake import COMPACTED_TRADES, MARKET_STATE, MARKETS_WITH_STRIKES
-from marketflow.schemas import LAKE_TABLES, STORE_TABLES, TableSpec
+from marketflow.maintenance.imports import inspect_rows
+from marketflow.maintenance.lake import MARKETS_WITH_STRIKES
+from marketflow.plans.changes import MARKET_CHANGES, SERIES_CHANGES
+from marketflow.schemas import LAKE_MARKETS, LAKE_TABLES, LAKE_TRADES, STORE_TABLES, TableSpec
 from marketflow.session import literal_rows
+from marketflow.sources.lake import COMPACTED_TRADES, MARKET_STATE
 from marketflow.sources.scratch import staged
 from marketflow.sources.warehouse import Warehouse
+from marketflow.streaming.connector import CONNECTOR_BATCHES
 from marketflow.streaming.direct import DIRECT_LOAD_LOG
+from marketflow.streaming.held_pages import HELD_PAGES
 from marketflow.streaming.messages import DEAD_LETTERS
 from marketflow.streaming.monitors import (
     CATEGORY_HOURS,
@@ -31,6 +37,10 @@ ALL_TABLES = (
     DEAD_LETTERS,
     DIRECT_LOAD_LOG,
     PRODUCER_LOG,
+    CONNECTOR_BATCHES,
+    HELD_PAGES,
+    SERIES_CHANGES,
+    MARKET_CHANGES,
     MARKET_STATE,
     COMPACTED_TRADES,
     MARKETS_WITH_STRIKES,
@@ -41,6 +51,18 @@ ALL_TABLES = (
     PRICE_ALERTS,
 )
 
+# The tables that copy a lake table's rows, and so fall under its masks.
+_COPIES_OF = {
+    **dict.fromkeys([MARKET_STATE, MARKETS_WITH_STRIKES, MARKET_CHANGES], LAKE_MARKETS),
+    **dict.fromkeys([COMPACTED_TRADES, COUNTED_TRADES], LAKE_TRADES),
+}
+# The columns that hold source records as they came, to which no mask can be applied.
+_RAW_COLUMNS = {
+    DEAD_LETTERS: ("msg_key", "msg_value"),
+    HELD_PAGES: ("body",),
+    STORE_REJECTS: ("record_json",),
+}
+
 
 def table_named(name: str) -> TableSpec:
     """The declaration of any table that the library writes."""
@@ -50,6 +72,13 @@ def table_named(name: str) -> TableSpec:
     raise ValueError(f"No table {name}; choose from {', '.join(spec.name for spec in ALL_TABLES)}")
 
 
+def masked_table(warehouse: Warehouse, name: str, roles: Collection[str]) -> DataFrame:
+    """Any table as a reader with `roles` sees it; only administrators get raw source records."""
+    spec = table_named(name)
+    rows = LAKE_GOVERNANCE.mask(warehouse.read(spec), _COPIES_OF.get(spec, spec), roles)
+    return rows if ADMIN_ROLES & set(roles) else rows.drop(*_RAW_COLUMNS.get(spec, ()))
+
+
 def compact_table(warehouse: Warehouse, name: str) -> None:
     """Rewrite a table as one folder. The scan packs small files together, so nothing shuffles."""
     table = warehouse.table(table_named(name))
@@ -80,16 +109,9 @@ def import_table(warehouse: Warehouse, name: str, source: str, options: Mapping[
     loses_value = " OR ".join(f"isnull({cast}) != isnull({c})" for c, cast in converted.items())
     columns = (f"{cast} AS {column}" for column, cast in converted.items())
     with staged(foreign.selectExpr(*columns, f"{loses_value} AS _loses_value")) as rows:
-        if broken := list(_broken_constraints(rows, spec)):
+        broken = list(inspect_rows(rows, spec).broken_constraints())
+        if not rows.where("_loses_value").isEmpty():
+            broken.insert(0, "every value must fit its column's type")
+        if broken:
             raise ConstraintError(f"Cannot import {name}: {'; '.join(broken)}")
         warehouse.table(spec).replace(rows)
-
-
-def _broken_constraints(rows: DataFrame, spec: TableSpec) -> Iterator[str]:
-    if not rows.where("_loses_value").isEmpty():
-        yield "every value must fit its column's type"
-    lacks_value = " OR ".join(f"{column} IS NULL" for column in spec.required)
-    if spec.required and not rows.where(lacks_value).isEmpty():
-        yield f"every row needs {', '.join(spec.required)}"
-    if spec.key and not rows.groupBy(*spec.key).count().where("count > 1").isEmpty():
-        yield f"rows must differ in {', '.join(spec.key)}"

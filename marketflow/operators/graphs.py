@@ -1,15 +1,15 @@
 """Connected components and shortest paths over edge tables of any depth."""
 
+from collections import defaultdict, deque
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.operators.joins import lookup
 from marketflow.sources.scratch import cut_lineage
 
-MAX_EDGES_IN_ONE_ROW = 512
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node that has an edge to another with the least node of its component.
@@ -59,72 +59,25 @@ def hop_counts(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The fewest steps from the start to each reachable node, in many graphs at once.
 
     Takes the columns in `graph`, which tell the graphs apart, and text nodes `source` and `target`,
-    where a null source is the start. Returns the `graph` columns, `node` and `hops`. Small graphs
-    are searched inside one row each, and larger ones by repeated joins; both ways are exact.
+    where a null source is the start. Returns the `graph` columns, `node` and `hops`. Each graph is
+    searched breadth first in linear time, so its distinct edges must fit one task.
     """
-    distinct = edges.select(*graph, "source", "target").where("target IS NOT NULL").distinct()
-    sizes = distinct.groupBy(*graph).agg(F.expr("count(*) AS edge_count"))
-    largest = sizes.agg(F.max("edge_count")).first()[0] or 0
-    if largest <= MAX_EDGES_IN_ONE_ROW:
-        return _search_in_rows(distinct, graph)
-    sized = lookup(distinct, sizes, graph)
-    is_small = f"edge_count <= {MAX_EDGES_IN_ONE_ROW}"
-    small = _search_in_rows(sized.where(is_small), graph)
-    return small.unionByName(_search_by_joins(sized.where(f"NOT {is_small}"), graph, largest))
-
-
-def _search_in_rows(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Breadth-first search that builds the list of nodes at each distance."""
-    first_level = "filter(edges, edge -> edge.source IS NULL).target"
-    neighbours = "filter(edges, edge -> array_contains(element_at(levels, -1), edge.source)).target"
-    levels = f"""aggregate(
-        edges,
-        cast(array({first_level}) AS array<array<string>>),
-        (levels, step) -> if(
-            size(element_at(levels, -1)) = 0,
-            levels,
-            concat(levels, array(array_except({neighbours}, flatten(levels))))))"""
-    return (
-        edges.groupBy(*graph)
-        .agg(F.expr("collect_list(struct(source, target)) AS edges"))
-        .selectExpr(*graph, f"posexplode({levels}) AS (level, nodes)")
-        .selectExpr(*graph, "explode(nodes) AS node", "bigint(level + 1) AS hops")
-    )
-
-
-def _search_by_joins(edges: DataFrame, graph: Sequence[str], longest_path: int) -> DataFrame:
-    """Shorten the graph until no distance from the start appears or improves."""
-    paths = cut_lineage(edges.selectExpr(*graph, "source", "target", "1L AS hops"))
-    previous = None
-    while True:
-        reached = paths.where("source IS NULL")
-        progress = reached.selectExpr("count(*)", "sum(cast(hops AS decimal(20,0)))").first()
-        if progress == previous:
-            return reached.selectExpr(*graph, "target AS node", "hops")
-        previous = progress
-        paths = cut_lineage(_shorten(paths, graph).where(f"hops <= {longest_path}"))
 
+    def search(links: pa.Table) -> pa.Table:
+        targets = defaultdict(list)
+        for source, target in zip(links["source"].to_pylist(), links["target"].to_pylist()):
+            targets[source].append(target)
+        hops, waiting = {None: 0}, deque([None])
+        while waiting:
+            source = waiting.popleft()
+            for target in targets[source]:
+                if target not in hops:
+                    hops[target] = hops[source] + 1
+                    waiting.append(target)
+        names = {name: pa.repeat(links[name][0], len(hops)) for name in graph}
+        found = {"node": pa.array(list(hops), pa.string()), "hops": list(hops.values())}
+        return pa.table(names | found).slice(1)
 
-def _shorten(paths: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """One pass that keeps all distances from the start and adds at most one path per node.
-
-    A path out of a node with a single way in is extended back along that way, which halves every
-    plain chain. A path out of a junction stays, and also passes on the junction's known distance.
-    """
-    ways_in = paths.groupBy(*graph, F.col("target").alias("source")).agg(
-        F.expr("count(*) AS ways"),
-        F.expr("min(source) AS way_source"),
-        F.expr("min(hops) AS way_hops"),
-        F.expr("min(hops) FILTER (WHERE source IS NULL) AS distance"),
-    )
-    extended = """stack(2,
-        if(ways = 1, way_source, source), if(ways = 1, way_hops + hops, hops),
-        NULL, distance + hops) AS (source, hops)"""
-    return (
-        lookup(paths, ways_in, [*graph, "source"])
-        .where("source IS NULL OR ways IS NOT NULL")
-        .selectExpr(*graph, "target", extended)
-        .where("hops IS NOT NULL AND source IS DISTINCT FROM target")
-        .groupBy(*graph, "source", "target")
-        .agg(F.min("hops").alias("hops"))
-    )
+    distinct = edges.select(*graph, "source", "target").where("target IS NOT NULL").distinct()
+    columns = distinct.selectExpr(*graph, "target AS node", "0L AS hops").schema.toNullable()
+    return distinct.groupBy(*graph).applyInArrow(search, columns)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 2_000_000
+FILTER_WORDS = 1 << 21
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,14 +22,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined.drop(*renamed.values())
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A cheap superset of the `rows` whose key is in `wanted`, to spare a later shuffle.
+def narrow_to(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """A cheap superset of the `rows` whose key is in `wanted`; with "left_anti", all the others.
 
-    The keys are counted now. If they are few enough, their eight-byte hashes are broadcast and
-    `rows` is filtered where it lies; otherwise all of `rows` is returned.
+    The keys are broadcast as a Bloom filter, so `rows` is filtered where it lies and a later
+    shuffle is spared. The filter has at most FILTER_WORDS rows whatever the number of keys. Of the
+    rows that are not wanted, it lets through 0.1% for 2 million keys and 6% for 20 million.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    key_hash = f"xxhash64({', '.join(key)})"
-    hashes = F.broadcast(wanted.selectExpr(f"{key_hash} AS _wanted"))
-    return rows.join(hashes, F.expr(f"{key_hash} = _wanted"), "left_semi")
+
+    def key_hash(seed: int) -> str:
+        return f"xxhash64({seed}, {', '.join(key)})"
+
+    word = f"int(pmod({key_hash(0)}, {FILTER_WORDS}))"
+    bits = " | ".join(f"shiftleft(1L, int({key_hash(1)} >> {at} & 63))" for at in (0, 6, 12))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), how)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.operators.joins import narrow_to
-from marketflow.session import union_all
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -51,16 +50,10 @@ def collapse_per_key(
     )
 
 
-def newest_per_key(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Each key's whole row from the last of the `versions` that has it; each has a key once."""
-    numbered = (rows.selectExpr("*", f"{n} AS _version") for n, rows in enumerate(versions))
-    return last_per_key(union_all(numbered), key, ["_version"]).drop("_version")
-
-
 def first_unseen(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The least `incoming` row of each key that `stored` lacks. Stage them: they are read thrice.
+    """The least `incoming` row of each key that `stored` lacks. Stage them: they are read twice.
 
     Spark would move an anti join ahead of the deduplication, sending all copies of a key to one
     task. An outer join stays behind it and shares its shuffle.
@@ -70,6 +63,14 @@ def first_unseen(
     return matched.where("_is_stored IS NULL").drop("_is_stored")
 
 
+def with_stored(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], **values: str
+) -> DataFrame:
+    """Add SQL `values` of each key's stored row to `rows`, which hold each key once."""
+    named = (f"{value} AS {name}" for name, value in values.items())
+    return rows.join(narrow_to(stored, rows, key).selectExpr(*key, *named), list(key), "left")
+
+
 def with_ids(rows: DataFrame, name: str, after: int) -> DataFrame:
     """Add unique ids above `after`. Sort `rows` first, so that a retried task gives the same ones.
 

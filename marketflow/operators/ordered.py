@@ -1,20 +1,19 @@
 """Running aggregates along each key's timeline, without giving a whole key to one task.
 
-A window partitioned by market puts the busiest market into a single task. Here the rows are range
-partitioned into slices of even size, so a hot key spans many. Each slice computes its own running
+A window partitioned by market puts the busiest market into a single task. Here a key's timeline is
+cut into slices of a fixed length, so a hot key spans many. Each slice computes its own running
 values, and the part that lies in other slices is added from a summary with a row per slice.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.operators.joins import lookup
+from marketflow.functions.times import HOUR_MICROS
 from marketflow.session import union_all
-from marketflow.sources.scratch import cut_lineage
 
 # The supported aggregates, and how two partial results of each combine.
 _COMBINE = {
@@ -23,37 +22,30 @@ _COMBINE = {
     "min": "least({0}, {1})",
 }
 _BEFORE_THE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_THROUGH_ITS_TIME = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 _Aggregates = Mapping[str, tuple[str, str]]
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in `order` within each `key`.
+    """Rows in the order of `time` within each `key`.
 
     An aggregate is given as `name=(function, expression)` with "sum", "max" or "min". It skips
-    nulls and is null without values. The "max" of a struct that starts with the ordering column
-    is the previous row, and its "min" over the later rows is the next one.
+    nulls and is null without values. The "max" of a struct that starts with the time is the
+    previous row, and its "min" over the later rows is the next one.
     """
 
     sliced: DataFrame
-    slice_count: int
     key: Sequence[str]
-    order: Sequence[str]
-    is_placed: bool = False
+    time: str
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        key: Sequence[str],
-        order: Sequence[str],
-        keep: Callable[[DataFrame], DataFrame] = cut_lineage,
-    ) -> Self:
-        """Slice `rows` now. The boundaries come from a sample, so `keep` writes the slices down."""
-        ranges = rows.repartitionByRange(*key, *order)
-        sliced = keep(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
-        return cls(sliced, len(sliced.inputFiles()), key, order)
+    def of(cls, rows: DataFrame, key: Sequence[str], time: str, span: int = HOUR_MICROS) -> Self:
+        """Cut a timestamp or whole-number column into slices of `span` microseconds or units."""
+        number = f"unix_micros({time})" if dict(rows.dtypes)[time] == "timestamp" else time
+        place = f"struct({', '.join(key)}, {number} div {span} AS _number)"
+        return cls(rows.selectExpr("*", f"{place} AS _slice"), key, time)
 
     @property
     def rows(self) -> DataFrame:
@@ -61,45 +53,35 @@ class Timeline:
         return self.sliced.drop("_slice")
 
     def with_earlier(self, **aggregates: tuple[str, str]) -> Self:
-        """Add aggregates over the key's rows before each row."""
-        return self._with_running(aggregates, "ASC")
+        """Add aggregates over the key's rows before each row; their times must differ."""
+        return self._with_running(aggregates, "ASC", _BEFORE_THE_ROW)
 
     def with_later(self, **aggregates: tuple[str, str]) -> Self:
-        """Add aggregates over the key's rows after each row."""
-        return self._with_running(aggregates, "DESC")
+        """Add aggregates over the key's rows after each row; their times must differ."""
+        return self._with_running(aggregates, "DESC", _BEFORE_THE_ROW)
 
-    def _with_running(self, aggregates: _Aggregates, direction: str) -> Self:
-        order = ", ".join(f"{name} {direction}" for name in self.order)
-        in_slice = f"PARTITION BY {', '.join(self.key)}, _slice ORDER BY {order} {_BEFORE_THE_ROW}"
+    def with_all_so_far(self, **aggregates: tuple[str, str]) -> Self:
+        """Add aggregates over the key's rows up to each row's time, itself and ties included."""
+        return self._with_running(aggregates, "ASC", _THROUGH_ITS_TIME)
+
+    def _with_running(self, aggregates: _Aggregates, direction: str, frame: str) -> Self:
+        in_slice = f"PARTITION BY _slice ORDER BY {self.time} {direction} {frame}"
         inside = [f"{f}({v}) OVER ({in_slice}) AS {name}" for name, (f, v) in aggregates.items()]
-        if self.slice_count <= 1:
-            return replace(self, sliced=self.sliced.selectExpr("*", *inside))
-
-        # One task per slice: hashing could send several slices of a hot key to the same one.
-        placed = self.sliced
-        if not self.is_placed:
-            placed = placed.repartitionById(self.slice_count, "_slice")
-        local = placed.selectExpr("*", *inside)
-        combined = {
-            name: F.expr(_COMBINE[function].format(name, f"_carried_{name}"))
+        combined = [
+            f"{_COMBINE[function].format(name, f'_carried_{name}')} AS {name}"
             for name, (function, _) in aggregates.items()
-        }
-        carried = F.broadcast(self._from_other_slices(aggregates, direction))
-        whole = lookup(local, carried, [*self.key, "_slice"]).withColumns(combined)
-        return replace(self, sliced=whole.selectExpr(*local.columns), is_placed=True)
+        ]
+        carried = self._from_other_slices(aggregates, direction)
+        whole = self.sliced.selectExpr("*", *inside).join(carried, "_slice", "left")
+        return replace(self, sliced=whole.selectExpr(*self.sliced.columns, *combined))
 
     def _from_other_slices(self, aggregates: _Aggregates, direction: str) -> DataFrame:
-        """What a key brings into a slice. Only the key at its edge does: one row each at most."""
-        window = f"PARTITION BY {', '.join(self.key)} ORDER BY _slice {direction} {_BEFORE_THE_ROW}"
+        """What a key brings into each of its slices."""
+        key = ", ".join(f"_slice.{name}" for name in self.key)
+        window = f"PARTITION BY {key} ORDER BY _slice._number {direction} {_BEFORE_THE_ROW}"
         totals = [F.expr(f"{f}({value}) AS {name}") for name, (f, value) in aggregates.items()]
         carried = [f"{f}({n}) OVER ({window}) AS _carried_{n}" for n, (f, _) in aggregates.items()]
-        return (
-            self.sliced.groupBy(*self.key, "_slice")
-            .agg(*totals)
-            .selectExpr(*self.key, "_slice", *carried, f"count(*) OVER ({window}) AS _others")
-            .where("_others > 0")
-            .drop("_others")
-        )
+        return self.sliced.groupBy("_slice").agg(*totals).selectExpr("_slice", *carried)
 
 
 def as_of(
@@ -113,19 +95,16 @@ def as_of(
     """Add to each row aggregates over its key's events at or before its time.
 
     Rows and events are merged into one timeline, so the work grows with their number and not with
-    their pairs. A hash of each one spreads those of a single instant over several slices. Events
-    without a time never count.
+    their pairs. Events without a time never count.
     """
     inputs = {name: f"_event_{name}" for name in aggregates}
     happenings = events.where(f"{event_time} IS NOT NULL").selectExpr(
         *key,
         f"{event_time} AS _time",
-        "false AS _is_row",
-        "hash(*) AS _spread",
         *(f"{value} AS {inputs[name]}" for name, (_, value) in aggregates.items()),
     )
-    probes = rows.selectExpr("*", f"{row_time} AS _time", "true AS _is_row", "hash(*) AS _spread")
-    timeline = Timeline.of(union_all([probes, happenings]), key, ["_time", "_is_row", "_spread"])
+    probes = rows.selectExpr("*", f"{row_time} AS _time", "true AS _is_row")
+    timeline = Timeline.of(union_all([probes, happenings]), key, "_time")
     running = {name: (function, inputs[name]) for name, (function, _) in aggregates.items()}
-    answered = timeline.with_earlier(**running).rows.where("_is_row")
+    answered = timeline.with_all_so_far(**running).rows.where("_is_row")
     return answered.selectExpr(*rows.columns, *aggregates)

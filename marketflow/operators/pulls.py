@@ -116,7 +116,8 @@ def _parse(pages: DataFrame, endpoint: Endpoint, read: str) -> DataFrame:
     if endpoint.paged:
         conditions.append("(cursor IS NOT NULL OR string(document.cursor) IS NULL)")
     well_formed = " AND ".join(["document IS NOT NULL", "texts IS NOT NULL", *conditions])
-    document = json_value("body", f"struct<{name}: {raw_type}, cursor: variant>", long_numbers=True)
+    shape = f"struct<{name}: {raw_type}, cursor: variant>"
+    document = json_value("body", shape, exact_numbers=True)
     return pages.selectExpr(
         "*",
         f"{document} AS document",

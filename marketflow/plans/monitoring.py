@@ -178,7 +178,7 @@ def ingestion_outages(
     length = micros_between("gap_start", "gap_end")
     # A success and the failures after it share their next success, which identifies the period.
     return (
-        Timeline.of(starts, ["endpoint"], ["started_at"])
+        Timeline.of(starts, ["endpoint"], "started_at")
         .with_later(next_success=("min", success_time))
         .rows.groupBy("endpoint", "next_success")
         .agg(

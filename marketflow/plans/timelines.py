@@ -46,16 +46,16 @@ def rolling_volume_24h(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(count_fp, 0) AS size",
         f"stack(2, created_time, 1, {shifted('created_time', DAY_MICROS)}, -1) AS (time, step)",
     )
-    totals = as_of(
-        trades.select("trade_id", "ticker", "created_time"),
-        changes,
-        key=["ticker"],
-        row_time="created_time",
-        event_time="time",
-        trades_24h=("sum", "step"),
-        contracts_24h=("sum", "if(step > 0, size, -size)"),
+    totals = Timeline.of(changes, ["ticker"], "time").with_all_so_far(
+        trades_24h=("sum", "step"), contracts=("sum", "if(step > 0, size, -size)")
+    )
+    return totals.rows.where("step > 0").selectExpr(
+        "trade_id",
+        "ticker",
+        "time AS created_time",
+        "trades_24h",
+        "cast(contracts AS decimal(30,2)) AS contracts_24h",
     )
-    return totals.withColumn("contracts_24h", F.expr("cast(contracts_24h AS decimal(30,2))"))
 
 
 def _one_per_load(snapshots: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def market_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses = snapshots.select("ticker", "ingested_at", "status")
     # The snapshots of a period share the time of the next change.
     return (
-        Timeline.of(statuses, ["ticker"], ["ingested_at"])
+        Timeline.of(statuses, ["ticker"], "ingested_at", DAY_MICROS)
         .with_earlier(previous=("max", "struct(ingested_at, status)"))
         .with_later(valid_to=("min", "if(status <=> previous.status, NULL, ingested_at)"))
         .rows.groupBy("ticker", "valid_to", "status")

@@ -3,7 +3,11 @@
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from marketflow.errors import MissingTableError
@@ -26,6 +30,8 @@ WARN_IF_NONE = "if(observed = 0, 'WARN', 'PASS')"
 
 Subject = Callable[[Warehouse], DataFrame]
 
+_DAMAGE = (MissingTableError, PySparkException, Py4JJavaError)
+
 
 def fail_below(minimum: int) -> str:
     """The verdict that asks for at least `minimum`."""
@@ -59,11 +65,14 @@ def keys_of(spec: TableSpec) -> Subject:
 
 
 def catalog_of(specs: Sequence[TableSpec]) -> Subject:
-    """The subject with a row for each of the tables that exists."""
+    """The subject with a row for each table that exists; an unreadable one has no columns."""
 
     def catalog(warehouse: Warehouse) -> DataFrame:
         def describe(spec: TableSpec) -> tuple:
-            stored = warehouse.table(spec).stored_columns()
+            try:
+                stored = warehouse.table(spec).stored_columns()
+            except _DAMAGE:
+                stored = {}
             return spec.name, len(stored), len(spec.columns.items() - stored.items())
 
         rows = in_parallel(warehouse.spark, describe, warehouse.existing(specs))
@@ -79,19 +88,29 @@ def column_count(spec: TableSpec) -> str:
 
 
 def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
-    """A result row for every check. One that needs a missing table fails, with nothing observed."""
+    """Run the checks now, and return a result row for every one.
+
+    A check that needs a missing table, a mistyped column or an unreadable file fails with nothing
+    observed. The others are not affected.
+    """
     by_subject = defaultdict(list)
     for check in checks:
         by_subject[check.subject].append(check)
-    return union_all(_evaluate(warehouse, *group) for group in by_subject.items())
+    results = in_parallel(warehouse.spark, partial(_results, warehouse), by_subject.values())
+    return literal_rows(warehouse.spark, RESULT_COLUMNS, chain.from_iterable(results))
 
 
-def _evaluate(warehouse: Warehouse, subject: Subject, checks: Sequence[Check]) -> DataFrame:
+def _results(warehouse: Warehouse, checks: Sequence[Check]) -> list[tuple]:
+    """Evaluate checks of one subject together, or else one by one to find those that cannot be."""
     try:
-        rows = subject(warehouse)
-    except MissingTableError as error:
-        failures = [(check.id, "FAIL", None, str(error)) for check in checks]
-        return literal_rows(warehouse.spark, RESULT_COLUMNS, failures)
+        return _evaluate(checks[0].subject(warehouse), checks).collect()
+    except _DAMAGE as error:
+        if len(checks) == 1:
+            return [(checks[0].id, "FAIL", None, str(error).partition("\n")[0])]
+        return [row for check in checks for row in _results(warehouse, [check])]
+
+
+def _evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     measures = ", ".join(
         f"struct('{c.id}' AS check_id, bigint({c.measure}) AS observed,"
         f" string({c.detail}) AS detail)"

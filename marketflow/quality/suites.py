@@ -183,3 +183,37 @@ def lake_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         Check("column_types", catalog, "coalesce(sum(mismatched_columns), 0)", FAIL_IF_ANY),
     ]
     return with_summary(run_checks(Warehouse(spark, data_dir), checks)).drop("detail")
+
+
+def validate_loaded_lake(
+    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The checks of all five lake tables after a load by either route, by table and check.
+
+    The row for the table 'all' counts the failed checks and carries the overall verdict.
+    """
+    negative_prices = {LAKE_MARKETS: NEGATIVE_MARKETS, LAKE_TRADES: NEGATIVE_TRADES}
+    catalog, checks = catalog_of(LAKE_TABLES), []
+    for spec in LAKE_TABLES:
+        rows = table_of(spec)
+        named = {
+            "present": (catalog, f"count_if(table_name = '{spec.name}')", fail_below(1)),
+            "rows": (rows, ROWS),
+        }
+        if spec in MAIN_LAKE_TABLES:
+            named["null_tickers"] = (rows, NULL_TICKERS, unless_empty(FAIL_IF_ANY))
+        if spec in negative_prices:
+            named["fresh"] = (rows, _fresh_rows(now, 1), unless_empty(WARN_IF_NONE))
+            named["negative_prices"] = (rows, negative_prices[spec], unless_empty(FAIL_IF_ANY))
+        checks += [Check(f"{spec.name} {name}", *check) for name, check in named.items()]
+
+    results = run_checks(Warehouse(spark, data_dir), checks).selectExpr(
+        "split_part(check_id, ' ', 1) AS table_name",
+        "split_part(check_id, ' ', 2) AS check_id",
+        "status",
+        "observed",
+    )
+    overall = results.selectExpr("count_if(status = 'FAIL') AS observed").selectExpr(
+        "'all' AS table_name", "'failed' AS check_id", f"{FAIL_IF_ANY} AS status", "observed"
+    )
+    return results.unionByName(overall)

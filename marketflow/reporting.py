@@ -1,34 +1,51 @@
-"""Summaries that jobs write to the `marketflow` logger when they finish."""
+"""Summaries that jobs emit when they finish.
+
+They go to the logger `marketflow.reports`, or to standard error while logging is not set up.
+"""
 
 import logging
-from collections.abc import Callable
+import sys
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 logger = logging.getLogger("marketflow")
+_reports = logger.getChild("reports")
+_reports.setLevel(logging.INFO)
+
+
+def report(title: str, summary: DataFrame) -> None:
+    """Emit a summary with a row per endpoint, table or the like."""
+    report_rows(title, summary.columns, summary.collect())
 
 
-def report(title: str, summarize: Callable[..., DataFrame], *arguments) -> None:
-    """Log `summarize(*arguments)`, a row per endpoint or table, unless nobody is listening."""
-    if not logger.isEnabledFor(logging.INFO):
-        return
-    summary = summarize(*arguments)
-    cells = [summary.columns, *([str(value) for value in row] for row in summary.collect())]
+def report_rows(title: str, columns: Iterable[str], rows: Iterable[Sequence]) -> None:
+    """Emit rows as an aligned table."""
+    cells = [list(columns), *([str(value) for value in row] for row in rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]
-    lines = ("  ".join(map(str.ljust, row, widths)).rstrip() for row in cells)
-    logger.info("%s\n%s", title, "\n".join(lines))
-
-
-def endpoint_totals(pulls: DataFrame, *counts: str) -> DataFrame:
-    """Pulls, failed pulls and the sums of `counts` per endpoint, followed by a TOTAL line."""
-    return (
-        pulls.rollup("endpoint")
-        .agg(
-            F.expr("count(*) AS pulls"),
-            F.expr("count_if(lower(status) = 'error') AS errors"),
-            *(F.sum(name).alias(name) for name in counts),
-        )
-        .orderBy(F.asc_nulls_last("endpoint"))
-        .fillna({"endpoint": "TOTAL"})
+    text = "\n".join([title, *("  ".join(map(str.ljust, row, widths)).rstrip() for row in cells)])
+    if _reports.hasHandlers():
+        _reports.info("%s", text)
+    else:
+        print(text, file=sys.stderr)
+
+
+def report_endpoints(
+    title: str, pulls: DataFrame, counts: Sequence[str], times_ms: Mapping[str, int]
+) -> None:
+    """Emit each endpoint's pulls, failed pulls, sums of `counts` and time, and a TOTAL line.
+
+    Endpoints run side by side, so the total time is the longest.
+    """
+    totals = pulls.groupBy("endpoint").agg(
+        F.expr("count(*) AS pulls"),
+        F.expr("count_if(lower(status) = 'error') AS errors"),
+        *(F.sum(name).alias(name) for name in counts),
     )
+    found = {endpoint: figures for endpoint, *figures in totals.collect()}
+    nothing = [0] * (len(totals.columns) - 1)
+    rows = [(name, *found.get(name, nothing), time) for name, time in sorted(times_ms.items())]
+    _, *figures, times = zip(*rows)
+    total = ("TOTAL", *map(sum, figures), max(times))
+    report_rows(title, [*totals.columns, "time_ms"], [*rows, total])

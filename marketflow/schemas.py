@@ -25,6 +25,7 @@ class TableSpec:
     """A table's declaration; `columns` and `lineage` map names to SQL types.
 
     Lineage columns say where a row came from. They are stored with it but read only on request.
+    `other_keys` are unique like `key`, and `allowed` lists the only values that a column may have.
     """
 
     name: str
@@ -34,6 +35,17 @@ class TableSpec:
     required: tuple[str, ...] = ()
     lineage: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    other_keys: tuple[tuple[str, ...], ...] = ()
+    allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+
+    @property
+    def has_stray_value(self) -> str:
+        """SQL for whether a row has a value that is not allowed; a null is none."""
+        strays = (
+            f"{name} NOT IN ({', '.join(map(repr, values))})"
+            for name, values in self.allowed.items()
+        )
+        return f"({' OR '.join(strays) or 'false'}) IS TRUE"
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -114,18 +126,20 @@ def lake_field(stored: Field) -> Field:
 
 PULL_POSITION = {"run_id": "bigint", "offset_token": "bigint"}
 MESSAGE_POSITION = {"partition_no": "int", "offset_no": "bigint"}
+STORE_LINEAGE = {"run_id": "bigint"} | MESSAGE_POSITION
 LAKE_LINEAGE = PULL_POSITION | MESSAGE_POSITION | {"replayed": "boolean"}
 
 
 def _store_table(name: str, description: str, fields: Sequence[Field], *key: str) -> TableSpec:
     columns = {f.name: f.type.sql_type for f in fields} | {"ingested_at": "timestamp"}
-    required = (*(f.name for f in fields if f.required), "ingested_at")
-    return TableSpec(name, description, columns, key, required, lineage={"run_id": "bigint"})
+    required = (*(f.name for f in fields if f.required or f.name in key), "ingested_at")
+    return TableSpec(name, description, columns, key, required, STORE_LINEAGE)
 
 
 def _with_id(spec: TableSpec, id_column: str) -> TableSpec:
     columns = {id_column: "bigint", **spec.columns}
-    return replace(spec, columns=columns, required=(id_column, *spec.required))
+    required = (id_column, *spec.required)
+    return replace(spec, columns=columns, required=required, other_keys=((id_column,),))
 
 
 def _lake_table(name: str, description: str, fields: Sequence[Field]) -> TableSpec:
@@ -169,6 +183,7 @@ INGESTION_LOG = TableSpec(
     key=("log_id",),
     required=("log_id", "endpoint", "started_at", "status"),
     lineage={"run_id": "bigint"},
+    allowed={"status": ("running", "success", "error")},
 )
 
 LAKE_SERIES = _lake_table("lake_series", "Every series record received", SERIES_FIELDS)

@@ -1,10 +1,13 @@
 """Standing requests against the lake's semantic model, and the model's own description."""
 
+from functools import partial
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.semantic.exchange import EXCHANGE_MODEL, FACTS, METRICS, SOURCES, lake_reader
 from marketflow.semantic.verified import VERIFIED_QUERIES
-from marketflow.session import literal_rows, union_all
+from marketflow.session import in_parallel, literal_rows, union_all
 from marketflow.sources.warehouse import Warehouse
 
 
@@ -56,11 +59,14 @@ def semantic_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return EXCHANGE_MODEL.rows(lake_reader(Warehouse(spark, data_dir)), names)
 
 
-def describe_semantic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_semantic_model(
+    spark: SparkSession, data_dir: str, *, count_filled: bool = False
+) -> DataFrame:
     """One row for each table, key, relationship, element and verified question of the model.
 
-    `lake_rows` counts the rows of the lake table behind an entry, repeats included, and
-    `filled_rows` those that have a value for it, which shows what a request can rely on.
+    `is_stored` says whether the lake table behind an entry really has the columns for it, and
+    `lake_rows` counts that table's rows, repeats included. Both come from the files' metadata.
+    `count_filled` also reads the tables, to give the `filled_rows` that have a value for an entry.
     """
     model = EXCHANGE_MODEL
     entries = [
@@ -78,21 +84,33 @@ def describe_semantic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     names = ("kind", "table_name", "name", "definition", "synonyms")
     listed = literal_rows(spark, dict.fromkeys(names, "string"), entries)
-    profiles = union_all(_profile(Warehouse(spark, data_dir), table) for table in SOURCES)
+    profile = partial(_profile, Warehouse(spark, data_dir), count_filled)
+    profiles = union_all(in_parallel(spark, profile, SOURCES))
     return listed.join(profiles, ["kind", "table_name", "name"], "left")
 
 
-def _profile(warehouse: Warehouse, table: str) -> DataFrame:
+def _profile(warehouse: Warehouse, count_filled: bool, table: str) -> DataFrame:
+    spec, _ = SOURCES[table]
+    stored = warehouse.table(spec).stored_columns()
+    rows = warehouse.read(spec).drop(*(spec.columns.keys() - stored.keys()))
+
+    def describe(kind: str, name: str, value: str) -> str:
+        is_stored = _can_compute(rows, value)
+        filled = f"count({value})" if count_filled and is_stored else "bigint(NULL)"
+        entry = f"'{kind}' AS kind, '{name}' AS name"
+        return f"struct({entry}, {is_stored} AS is_stored, {filled} AS filled_rows)"
+
     key = EXCHANGE_MODEL.keys[table]
     values = [("table", table, "1"), ("key", key, key)]
     values += [(e.kind, e.name, e.value) for e in EXCHANGE_MODEL.elements if e.table == table]
-    counts = ", ".join(
-        f"struct('{kind}' AS kind, '{name}' AS name, count({value}) AS filled_rows)"
-        for kind, name, value in values
-    )
-    spec, _ = SOURCES[table]
-    return (
-        warehouse.read(spec)
-        .selectExpr("count(*) AS lake_rows", f"array({counts}) AS counts")
-        .selectExpr(f"'{table}' AS table_name", "lake_rows", "inline(counts)")
-    )
+    entries = ", ".join(describe(*entry) for entry in values)
+    counted = rows.selectExpr("count(*) AS lake_rows", f"array({entries}) AS entries")
+    return counted.selectExpr(f"'{table}' AS table_name", "lake_rows", "inline(entries)")
+
+
+def _can_compute(rows: DataFrame, value: str) -> bool:
+    try:
+        rows.selectExpr(value)
+    except AnalysisException:
+        return False
+    return True

@@ -15,15 +15,11 @@ from marketflow.errors import SemanticError
 from marketflow.functions.times import SNAPSHOT_TIME, in_utc, instant
 from marketflow.schemas import LAKE_TRADES, TRADE_FIELDS
 from marketflow.semantic.exchange import as_seen_by, lake_reader
-from marketflow.sources.lake import distinct_trades
-from marketflow.sources.scratch import cut_lineage
+from marketflow.sources.lake import trades_since
 from marketflow.sources.warehouse import Warehouse
 
 Roles = Collection[str] | None
 
-# Far more copies than a trade usually has.
-_ROWS_PER_TRADE = 50
-
 
 def _active_markets(spark: SparkSession, data_dir: str, roles: Roles) -> DataFrame:
     return lake_reader(Warehouse(spark, data_dir), roles)("markets").where("status = 'active'")
@@ -46,22 +42,13 @@ def top_markets_by_volume(
 def recent_trades(
     spark: SparkSession, data_dir: str, *, count: int = 20, roles: Roles = None
 ) -> DataFrame:
-    """The most recent trades, each once.
-
-    They are looked for among the lake's newest rows first. Only if those turn out to be copies of
-    too few trades is the whole lake deduplicated.
-    """
-    warehouse = Warehouse(spark, data_dir)
-    order = [F.desc("created_time"), "trade_id"]
-
-    def latest(since: str | None) -> DataFrame:
-        trades = as_seen_by(roles, distinct_trades(warehouse, since), LAKE_TRADES)
-        return trades.select(*(field.name for field in TRADE_FIELDS)).orderBy(*order).limit(count)
-
-    newest = warehouse.read(LAKE_TRADES).orderBy(order[0]).limit(count * _ROWS_PER_TRADE)
-    micros = newest.selectExpr("coalesce(unix_micros(min(created_time)), 0)").first()[0]
-    found = cut_lineage(latest(f"timestamp_micros({micros})"))
-    return found.orderBy(*order).limit(count) if found.count() == count else latest(None)
+    """The most recent trades, each once."""
+    return (
+        lake_reader(Warehouse(spark, data_dir), roles)("trades")
+        .select(*(field.name for field in TRADE_FIELDS))
+        .orderBy(F.desc("created_time"), "trade_id")
+        .limit(count)
+    )
 
 
 def trades_today(
@@ -69,7 +56,7 @@ def trades_today(
 ) -> DataFrame:
     """The number, contracts and mean yes price of the trades since midnight UTC."""
     midnight = in_utc(now).replace(hour=0, minute=0, second=0, microsecond=0)
-    trades = distinct_trades(Warehouse(spark, data_dir), since=instant(midnight))
+    trades = trades_since(Warehouse(spark, data_dir), instant(midnight))
     return as_seen_by(roles, trades, LAKE_TRADES).selectExpr(
         "count(*) AS trade_count",
         "sum(count_fp) AS total_contracts",

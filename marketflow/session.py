@@ -2,6 +2,7 @@
 
 import json
 import threading
+import weakref
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,19 +12,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What reading and writing the tables depends on, in any session.
+TABLE_SETTINGS = {
+    # The default timestamp encoding has no statistics, so time filters could not skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A page body can be a megabyte, which makes the default of 4096 rows a batch too large.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A JSON object that repeats a name keeps the last value instead of being refused.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 SETTINGS = {
+    **TABLE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Joins rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A megabyte of compressed JSON is seconds of parsing, so it is still worth splitting.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # The default timestamp encoding has no statistics, so time filters could not skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A page body can be a megabyte, which makes the default of 4096 rows a batch too large.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # A JSON object that repeats a name keeps the last value instead of being refused.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Five streams side by side use more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes plans several times slower to build.
@@ -32,6 +37,7 @@ SETTINGS = {
 }
 
 _SETTINGS_LOCK = threading.Lock()
+_PREPARED_SESSIONS = weakref.WeakSet()
 
 
 def build_session(
@@ -42,6 +48,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_table_settings(spark: SparkSession) -> None:
+    """Give a caller's own session each of the `TABLE_SETTINGS` that it has not set itself."""
+    if spark not in _PREPARED_SESSIONS:
+        for name, value in TABLE_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+        _PREPARED_SESSIONS.add(spark)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached while a block runs several actions on it."""

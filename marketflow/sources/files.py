@@ -13,6 +13,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -31,9 +33,15 @@ class Files:
         """The sorted names in `folder` without the hidden ones; none if it does not exist."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        # One text for all entries, since every call into the JVM is a round trip.
+        paths = self._as_sequence(self._paths_of(self._system.listStatus(self._path(folder))))
+        names = (path.rpartition("/")[2] for path in paths.mkString("\0").split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has_content(self, path: str) -> bool:
+        """Whether `path` is a file, or a folder with something in it that is not hidden."""
+        return self.is_file(path) or bool(self.children(path))
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of everything under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -59,6 +67,18 @@ class Files:
         finally:
             self._system.delete(self._path(folder), True)
 
+    @contextmanager
+    def draft_folder(self, folder: str, marker: str) -> Iterator[None]:
+        """Make a new `folder`, and take it back unless the block leaves the file `marker` in it."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.make_folder(folder)
+        try:
+            yield
+        finally:
+            if not self.exists(f"{folder}/{marker}"):
+                self._system.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Give `source` a name that is not taken."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):

@@ -2,13 +2,23 @@
 
 Every poll appends the same markets and series again, and trades are often delivered twice, so
 anything that counts or sums reads the lake through these functions.
+
+Markets and trades have a *digest*, a table that a maintenance job writes with each key once. The
+lake files that a digest covers are not read again. Only later files, and the digest's rows that
+they may contest, are compared, so the raw records of the history are never shuffled.
 """
 
+from collections.abc import Callable
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
+from marketflow.functions.times import utc_date
 from marketflow.operators.joins import narrow_to
 from marketflow.operators.keyed import first_per_key, last_per_key
 from marketflow.schemas import LAKE_MARKETS, LAKE_SERIES, LAKE_TRADES, TableSpec
+from marketflow.session import union_all
 from marketflow.sources.warehouse import Warehouse
 
 # A later load beats a later change at the source; the raw record settles what still ties.
@@ -16,6 +26,26 @@ SERIES_ORDER = ("ingested_at", "last_updated_ts", "record_metadata")
 MARKET_ORDER = ("ingested_at", "updated_time", "record_metadata")
 TRADE_ORDER = ("isnull(ingested_at)", "ingested_at", "record_metadata")
 
+MARKET_STATE = TableSpec(
+    "market_state",
+    "The last loaded snapshot of each market, and how many the lake holds",
+    {name: kind for name, kind in LAKE_MARKETS.columns.items() if name != "record_metadata"}
+    | {"snapshots": "bigint"},
+    key=("ticker",),
+    lineage={"record_metadata": "string"},
+)
+COMPACTED_TRADES = TableSpec(
+    "compacted_trades",
+    "The first copy of each trade, in a folder per trade date and sorted by market",
+    {**LAKE_TRADES.columns, "copies": "bigint", "trade_date": "date"},
+    key=("trade_id",),
+    partition_by=("trade_date",),
+)
+
+_COVERED_FILES = "_covered"
+_last_snapshots = partial(last_per_key, key=MARKET_STATE.key, order=MARKET_ORDER)
+_first_copies = partial(first_per_key, key=COMPACTED_TRADES.key, order=TRADE_ORDER)
+
 
 def current_series(warehouse: Warehouse) -> DataFrame:
     """The last loaded row of each series."""
@@ -24,21 +54,82 @@ def current_series(warehouse: Warehouse) -> DataFrame:
 
 def current_markets(warehouse: Warehouse) -> DataFrame:
     """The last loaded snapshot of each market."""
-    return last_per_key(warehouse.read(LAKE_MARKETS), ["ticker"], MARKET_ORDER)
+    settled, later = _settled_and_later(warehouse, LAKE_MARKETS, MARKET_STATE)
+    return _merged(settled, later, MARKET_STATE, _last_snapshots).select(*LAKE_MARKETS.columns)
+
+
+def distinct_trades(warehouse: Warehouse) -> DataFrame:
+    """The first loaded copy of each trade; a copy without a load time comes last."""
+    settled, later = _settled_and_later(warehouse, LAKE_TRADES, COMPACTED_TRADES)
+    return _merged(settled, later, COMPACTED_TRADES, _first_copies).select(*LAKE_TRADES.columns)
+
 
+def trades_since(warehouse: Warehouse, since: str) -> DataFrame:
+    """The `distinct_trades` from the SQL time `since` on, read from those dates of the digest.
+
+    Copies of a trade can disagree on its time. So if files have come after the digest, the older
+    copies of the ids in question are compared as well, but no others are shuffled.
+    """
+    settled, later = _settled_and_later(warehouse, LAKE_TRADES, COMPACTED_TRADES)
+    key, is_recent = COMPACTED_TRADES.key, f"created_time >= {since}"
+    recent = None
+    if settled is not None:
+        recent = settled.where(f"trade_date >= {utc_date(since)} AND {is_recent}")
+    if later is not None:
+        seen = later if recent is None else union_all([recent, later])
+        contenders = [narrow_to(later, seen.where(is_recent), key)]
+        if settled is not None:
+            older = settled.where(f"({is_recent}) IS NOT TRUE")
+            contenders.append(narrow_to(older, later.where(is_recent), key))
+        later = union_all(contenders)
+    trades = _merged(recent, later, COMPACTED_TRADES, _first_copies)
+    return trades.where(is_recent).select(*LAKE_TRADES.columns)
 
-def distinct_trades(warehouse: Warehouse, since: str | None = None) -> DataFrame:
-    """The first loaded copy of each trade; a copy without a load time comes last.
 
-    `since` is SQL for the earliest trade time of interest. Copies of a trade can disagree on its
-    time, so all copies of the ids seen since then are compared, but no others are shuffled.
+def write_digest(
+    warehouse: Warehouse, digest: TableSpec, rows: DataFrame, made_from: DataFrame
+) -> DataFrame:
+    """Replace a digest, and then note the lake files that it covers.
+
+    A job that stops in between leaves the earlier note, and so only more files to compare.
     """
-    copies = warehouse.read(LAKE_TRADES)
-    if since is None:
-        return first_per_key(copies, ["trade_id"], TRADE_ORDER)
-    is_recent = f"created_time >= {since}"
-    candidates = narrow_to(copies, copies.where(is_recent), ["trade_id"])
-    return first_per_key(candidates, ["trade_id"], TRADE_ORDER).where(is_recent)
+    written = warehouse.table(digest).replace(rows)
+    folder = f"{warehouse.root}/{_COVERED_FILES}/{digest.name}"
+    note = f"{folder}/{len(warehouse.files.children(folder)):08d}.txt"
+    warehouse.files.publish_text(note, "\n".join(made_from.inputFiles()))
+    return written
+
+
+def _settled_and_later(
+    warehouse: Warehouse, lake: TableSpec, digest: TableSpec
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The digest and the lake rows that it does not cover. A rewrite of the lake voids a digest."""
+    rows = warehouse.read(lake)
+    folder = f"{warehouse.root}/{_COVERED_FILES}/{digest.name}"
+    notes = [name for name in warehouse.files.children(folder) if name.endswith(".txt")]
+    if not notes or not warehouse.table(digest).exists():
+        return None, rows
+    covered = set(warehouse.files.read_text(f"{folder}/{notes[-1]}").splitlines())
+    present = set(rows.inputFiles())
+    if not covered or not covered <= present:
+        return None, rows
+    added = sorted(map(unquote, present - covered))
+    later = warehouse.spark.read.schema(rows.schema).parquet(*added) if added else None
+    return warehouse.table(digest).read(lineage=True), later
+
+
+def _merged(
+    settled: DataFrame | None,
+    later: DataFrame | None,
+    digest: TableSpec,
+    choose: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    if later is None:
+        return settled
+    if settled is None:
+        return choose(later)
+    contested = union_all([narrow_to(settled, later, digest.key), later])
+    return union_all([choose(contested), narrow_to(settled, later, digest.key, "left_anti")])
 
 
 def in_store_types(rows: DataFrame, store_table: TableSpec) -> DataFrame:

@@ -2,12 +2,14 @@
 
 The layouts "parquet" and "json" hold one row of `PAGE_COLUMNS` per page. The layout "responses"
 holds the successful responses as they came, in files named <run_id>/<endpoint>/<page_no>.json.
+Those do not say what `page_size` was asked for. Unless it is given, only the cursors end a pull.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from marketflow.schemas import ddl
+from marketflow.session import apply_table_settings
 from marketflow.sources.files import stream_files
 
 PAGE_COLUMNS = {
@@ -32,14 +34,27 @@ def landing_path(data_dir: str) -> str:
     return f"{data_dir}/api_pages.parquet"
 
 
-def read_pages(spark: SparkSession, path: str, layout: str = "parquet") -> DataFrame:
+def read_pages(
+    spark: SparkSession, path: str, layout: str = "parquet", page_size: int | None = None
+) -> DataFrame:
     """All pages landed so far."""
-    return _as_pages(_configured(spark.read, layout).load(path), layout)
+    apply_table_settings(spark)
+    return _as_pages(_configured(spark.read, layout).load(path), layout, page_size)
 
 
-def stream_pages(spark: SparkSession, path: str, layout: str = "parquet") -> DataFrame:
-    """The pages as a stream. A batch takes every new file, so a pull landed at once stays whole."""
-    return _as_pages(stream_files(spark, _configured(spark.readStream, layout), path), layout)
+def stream_pages(
+    spark: SparkSession,
+    path: str,
+    layout: str = "parquet",
+    page_size: int | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """The pages as a stream. A batch takes every new file, or files of about `batch_bytes`."""
+    apply_table_settings(spark)
+    reader = _configured(spark.readStream, layout)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return _as_pages(stream_files(spark, reader, path), layout, page_size)
 
 
 def _configured(reader: _Reader, layout: str) -> _Reader:
@@ -49,7 +64,7 @@ def _configured(reader: _Reader, layout: str) -> _Reader:
     return reader.format(layout).schema(ddl(PAGE_COLUMNS))
 
 
-def _as_pages(rows: DataFrame, layout: str) -> DataFrame:
+def _as_pages(rows: DataFrame, layout: str, page_size: int | None) -> DataFrame:
     if layout != "responses":
         return rows
     run_id, endpoint, page_no = (
@@ -60,7 +75,7 @@ def _as_pages(rows: DataFrame, layout: str) -> DataFrame:
         f"try_cast({run_id} AS bigint) AS run_id",
         f"{endpoint} AS endpoint",
         f"try_cast({page_no} AS int) AS page_no",
-        "int(NULL) AS page_limit",
+        f"{page_size or 0} AS page_limit",
         "string(NULL) AS request_cursor",
         "_metadata.file_modification_time AS fetched_at",
         "200 AS http_status",

@@ -25,6 +25,8 @@ MESSAGE_ORIGIN = {"run_id": "bigint", "record_no": "bigint"}
 # Delivery settings of the Kafka producer.
 DELIVERY_OPTIONS = {
     "kafka.linger.ms": "50",
+    # This client counts a batch in bytes: 500 messages of a kilobyte.
+    "kafka.batch.size": str(500 * 1024),
     "kafka.compression.type": "lz4",
     "kafka.acks": "all",
     "kafka.retries": "3",
@@ -36,7 +38,8 @@ DELIVERY_OPTIONS = {
 class FlushLimits:
     """How much a consumer takes before it writes, and how long it waits between writes.
 
-    Kafka counts a batch in `records`. A folder is read in whole files and counts it in `bytes`.
+    Kafka counts `records`. A folder is read in whole files, up to `bytes` at a time; the connector
+    also writes whenever the files so far hold `records` messages.
     """
 
     records: int | None = 10_000
@@ -44,8 +47,8 @@ class FlushLimits:
     bytes: int | None = 100 * 1024 * 1024
 
 
-# A batch takes all that has arrived, which keeps a whole cluster busy on a backlog.
-WHOLE_BACKLOG = FlushLimits(records=None, bytes=None)
+# Enough to keep a cluster busy on a backlog, yet a bound on what a failure repeats.
+BULK_LIMITS = FlushLimits(records=200_000_000, bytes=16 << 30)
 
 
 @dataclass(frozen=True)
@@ -63,14 +66,15 @@ class TopicFolder:
         return self.spark.read.schema(ddl(columns)).parquet(self.path, recursiveFileLookup=True)
 
     def stream(
-        self, endpoints: Sequence[Endpoint], limits: FlushLimits = WHOLE_BACKLOG
+        self, endpoints: Sequence[Endpoint], limits: FlushLimits = BULK_LIMITS
     ) -> DataFrame:
-        """The endpoints' messages. Batches cut by size need not follow the offsets."""
+        """The endpoints' messages and their `file`. Batches cut by size need not follow offsets."""
         reader = self.spark.readStream.format("parquet").schema(ddl(MESSAGE_COLUMNS))
         reader = reader.option("recursiveFileLookup", True)
         if limits.bytes:
             reader = reader.option("maxBytesPerTrigger", limits.bytes)
-        messages = stream_files(self.spark, reader, self.path)
+        files = stream_files(self.spark, reader, self.path)
+        messages = files.selectExpr("*", "_metadata.file_path AS file")
         return messages.where(messages["topic"].isin([e.topic(self.prefix) for e in endpoints]))
 
     def send(self, endpoint: Endpoint, messages: DataFrame, token: str) -> None:
@@ -109,7 +113,7 @@ class KafkaTopics:
         return from_kafka_rows(self.spark.read.format("kafka").options(**options).load())
 
     def stream(
-        self, endpoints: Sequence[Endpoint], limits: FlushLimits = WHOLE_BACKLOG
+        self, endpoints: Sequence[Endpoint], limits: FlushLimits = BULK_LIMITS
     ) -> DataFrame:
         """The endpoints' messages, each partition in offset order."""
         options = self.consumer_options(endpoints, limits)
@@ -121,7 +125,7 @@ class KafkaTopics:
         to_kafka_rows(messages, token).write.format("kafka").save(**options, **DELIVERY_OPTIONS)
 
     def consumer_options(
-        self, endpoints: Sequence[Endpoint], limits: FlushLimits = WHOLE_BACKLOG
+        self, endpoints: Sequence[Endpoint], limits: FlushLimits = BULK_LIMITS
     ) -> dict[str, str]:
         """The options of Spark's Kafka source for the endpoints' topics."""
         options = {
@@ -153,10 +157,11 @@ def to_kafka_rows(messages: DataFrame, token: str) -> DataFrame:
     """Messages as rows for Spark's Kafka sink.
 
     Kafka keeps the order of a single sender only, and the last message of a key must be its
-    newest. So the messages of a key are sent by one task, in source order.
+    newest. So the messages of a key are sent by one task, in source order. Those with an empty
+    key or none have no such order, and are spread.
     """
     return (
-        messages.repartition(F.expr("coalesce(msg_key, msg_value)"))
+        messages.repartition(F.expr("if(length(msg_key) > 0, msg_key, msg_value)"))
         .sortWithinPartitions(*MESSAGE_ORIGIN)
         .selectExpr(
             "partition_no AS partition",

@@ -10,22 +10,23 @@ So every write goes to a new numbered folder, which counts once it holds a marke
     store_markets/00000004-drop-<token>/      no table; likewise -empty- for one without rows
 
 Readers see the old table or the new one. A write with the token of a finished one is skipped, which
-makes a replayed micro-batch harmless. Nothing is ever deleted here; see `Table.obsolete_folders`.
+makes a replayed micro-batch harmless. Only an explicit compaction merges folders.
 """
 
 import json
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from itertools import accumulate
+from itertools import groupby
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from marketflow.errors import ConcurrentWriteError, MissingTableError
-from marketflow.operators.keyed import newest_per_key
+from marketflow.errors import ConcurrentWriteError, ConstraintError, MissingTableError
+from marketflow.operators.keyed import last_per_key
 from marketflow.schemas import TableSpec, ddl
-from marketflow.session import union_all
+from marketflow.session import apply_table_settings
 from marketflow.sources.files import Files
 from marketflow.sources.scratch import fresh_folder
 
@@ -34,11 +35,6 @@ SUPERSEDING = (EMPTY, FULL, DROP)
 MARKER = "_table.json"
 BASE_POINTER = "_starts_from"
 
-# An upsert rewrites a table up to this size. A larger one gets only the changed rows, until this
-# many such folders have to be merged by every reader.
-MAX_REWRITE_BYTES = 256 * 1024 * 1024
-MAX_PENDING_UPSERTS = 32
-
 
 class _Part(NamedTuple):
     kind: str
@@ -49,6 +45,7 @@ class Warehouse:
     """The tables under `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_table_settings(spark)
         self.spark = spark
         self.files = Files(spark, str(root))
         self.root = self.files.qualified(str(root))
@@ -120,11 +117,13 @@ class Table:
         parts = self._live_parts() if missing_ok else self._existing_parts()
         columns = self._with_lineage if lineage else self.spec.columns
         rows = self._scan([part.path for part in parts if part.kind in (FULL, APPEND)], columns)
-        changes = [self._scan([part.path], columns) for part in parts if part.kind == UPSERT]
-        if not changes:
-            return rows
-        untouched = rows.join(union_all(changes), list(self.spec.key), "left_anti")
-        return newest_per_key(changes, self.spec.key).unionByName(untouched)
+        upserts = (part.path for part in parts if part.kind == UPSERT)
+        # Within one warehouse, folder names sort by age.
+        for _, paths in groupby(upserts, key=lambda path: path.rpartition("/")[0]):
+            changes = self._scan([*paths], columns).selectExpr("*", "_metadata.file_path AS _file")
+            newest = last_per_key(changes, self.spec.key, ["_file"]).drop("_file")
+            rows = newest.unionByName(rows.join(changes, list(self.spec.key), "left_anti"))
+        return rows
 
     def stored_columns(self) -> dict[str, str]:
         """The names and types that the table really has, which may differ from the declared."""
@@ -144,22 +143,15 @@ class Table:
 
     def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        return self._scan([self._write(FULL, rows, token)], self.spec.columns)
+        return self._scan(self._write(FULL, rows, token), self.spec.columns)
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add `rows`, and return them with their lineage as first written under `token`."""
-        return self._scan([self._write(APPEND, rows, token)], self._with_lineage)
+        return self._scan(self._write(APPEND, rows, token), self._with_lineage)
 
-    def upsert(self, rows: DataFrame, token: str | None = None) -> None:
-        """Replace or add whole rows by key; `rows` holds each key once."""
-        parts = self._live_parts()
-        sizes_so_far = accumulate(self._files.size(part.path) for part in parts)
-        is_large = any(size > MAX_REWRITE_BYTES for size in sizes_so_far)
-        if is_large and sum(part.kind == UPSERT for part in parts) < MAX_PENDING_UPSERTS:
-            self._write(UPSERT, rows, token)
-        else:
-            stored = self.read(lineage=True, missing_ok=True)
-            self._write(FULL, newest_per_key([stored, self._conform(rows)], self.spec.key), token)
+    def upsert(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+        """Like `append`, for `rows` that hold each key once and replace the rows of their keys."""
+        return self._scan(self._write(UPSERT, rows, token), self._with_lineage)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that a later rewrite or drop has superseded.
@@ -185,10 +177,6 @@ class Table:
             known.add(path)
         return path in known
 
-    def _written_with(self, token: str) -> str | None:
-        attempts = (part.path for part in self._parts() if part.path.endswith(f"-{token}"))
-        return next(filter(self._is_finished, attempts), None)
-
     def _live_parts(self) -> list[_Part]:
         """The folders that make up the table now, oldest first."""
         live: list[_Part] = []
@@ -199,7 +187,7 @@ class Table:
                 live.insert(0, part)
             if part.kind in SUPERSEDING:
                 return live
-        if self._files.exists(f"{self._folder}.parquet"):
+        if self._files.has_content(f"{self._folder}.parquet"):
             return [_Part(FULL, f"{self._folder}.parquet"), *live]
         base = self._warehouse.base
         return [*base.table(self.spec)._live_parts(), *live] if base else live
@@ -225,19 +213,34 @@ class Table:
             )
         )
 
-    def _write(self, kind: str, rows: DataFrame | None, token: str | None = None) -> str:
-        if token and (earlier := self._written_with(token)):
+    def _rivals(self, kind: str, parts: Sequence[_Part]) -> set[str]:
+        """The finished folders that a write of `kind` may not overlap with."""
+        clashing = (part.path for part in parts if {kind, part.kind} != {APPEND})
+        return set(filter(self._is_finished, clashing))
+
+    def _write(self, kind: str, rows: DataFrame | None, token: str | None = None) -> list[str]:
+        """The folder with what was written; none if there was nothing to add to the table."""
+        parts, token = self._parts(), token or uuid.uuid4().hex
+        attempts = [part.path for part in parts if part.path.endswith(f"-{token}")]
+        if earlier := list(filter(self._is_finished, attempts)):
             return earlier
-        before = set(self._live_parts())
-        names = self._files.children(self._folder)
-        number = int(names[-1].split("-")[0]) + 1 if names else 1
-        path = f"{self._folder}/{number:08d}-{kind}-{token or uuid.uuid4().hex}"
-        if rows is not None:
-            self._conform(rows).write.parquet(path, partitionBy=list(self.spec.partition_by))
-
-        changed_meanwhile = before.symmetric_difference(self._live_parts())
-        if any({kind, part.kind} != {APPEND} for part in changed_meanwhile):
-            raise ConcurrentWriteError(f"{self.spec.name} changed while {path} was being written")
-        declaration = {"description": self.spec.description, "columns": dict(self.spec.columns)}
-        self._files.publish_text(f"{path}/{MARKER}", json.dumps(declaration, indent=2))
-        return path
+        rivals = self._rivals(kind, parts)
+        number = int(parts[-1].path.rpartition("/")[2].split("-")[0]) + 1 if parts else 1
+        path = f"{self._folder}/{number:08d}-{kind}-{token}"
+        with self._files.draft_folder(path, MARKER):
+            count = 0 if rows is None else self._store(rows, path)
+            if not count and kind in (APPEND, UPSERT) and self.exists():
+                return []
+            if self._rivals(kind, self._parts()) - rivals:
+                raise ConcurrentWriteError(f"{self.spec.name} changed while {path} was written")
+            declaration = {"description": self.spec.description, "columns": dict(self.spec.columns)}
+            self._files.publish_text(f"{path}/{MARKER}", json.dumps(declaration, indent=2))
+        return [path]
+
+    def _store(self, rows: DataFrame, path: str) -> int:
+        seen, strays = Observation(), f"count_if({self.spec.has_stray_value}) AS strays"
+        watched = self._conform(rows).observe(seen, F.expr("count(*) AS rows"), F.expr(strays))
+        watched.write.parquet(path, mode="append", partitionBy=list(self.spec.partition_by))
+        if seen.get["strays"]:
+            raise ConstraintError(f"{self.spec.name} allows only {dict(self.spec.allowed)}")
+        return seen.get["rows"]

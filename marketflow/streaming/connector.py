@@ -1,8 +1,10 @@
-"""The connector: one stream over the topics, each typed into its own lake table."""
+"""The connector: the five topics as streams, each typed into its own lake table."""
 
+import json
+import math
 import threading
+import time
 from collections.abc import Iterable, Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +20,35 @@ from marketflow.endpoints import (
     Endpoint,
     select_endpoints,
 )
-from marketflow.schemas import MESSAGE_POSITION
-from marketflow.session import cached, in_parallel, literal_rows, union_all
-from marketflow.sources.topics import WHOLE_BACKLOG, FlushLimits, Topics, topic_folder
+from marketflow.schemas import MESSAGE_POSITION, TableSpec
+from marketflow.session import cached, literal_rows, union_all
+from marketflow.sources.topics import BULK_LIMITS, FlushLimits, Topics, topic_folder
 from marketflow.sources.warehouse import Warehouse
 from marketflow.streaming.messages import DEAD_LETTERS, accepted, read_messages, rejected
 from marketflow.streaming.producer import publish_topic_records
-from marketflow.streaming.runner import Schedule, Stream, StreamRun, run_streams
+from marketflow.streaming.runner import (
+    CHECKPOINTS,
+    Schedule,
+    Stream,
+    StreamRun,
+    run_streams,
+    stream_state,
+)
+
+CONNECTOR_BATCHES = TableSpec(
+    "connector_batches",
+    "What each batch of the connector took from each partition, and how long the batch took",
+    {
+        "topic": "string",
+        "partition_no": "int",
+        "first_offset": "bigint",
+        "last_offset": "bigint",
+        "consumed": "bigint",
+        "rejected": "bigint",
+        "value_bytes": "bigint",
+        "time_ms": "bigint",
+    },
+)
 
 
 def run_connector(
@@ -37,31 +61,99 @@ def run_connector(
     """Put each message either in its lake table or in the dead letters, exactly once.
 
     It ends when it has caught up or, given `until`, flushes every `limits.seconds` until that is
-    set. Progress is kept per choice of topics, so connectors into one warehouse must not share one.
+    set. Limits and progress are per topic, so a later run may choose other topics.
     """
-    schedule = Schedule(limits.seconds, until) if until else Schedule()
-    chosen = select_endpoints(endpoints)
-    name = "-".join(["connector", topics.prefix, *sorted(endpoint.name for endpoint in chosen)])
-    route = partial(route_messages, warehouse, topics.prefix, chosen)
-    return run_streams(warehouse, [Stream(name, topics.stream(chosen, limits), route)], schedule)
+    streams = [
+        Stream(
+            _stream_name(topics, endpoint),
+            topics.stream([endpoint], limits),
+            partial(_write_in_flushes, warehouse, topics, endpoint, limits.records),
+        )
+        for endpoint in select_endpoints(endpoints)
+    ]
+    return run_streams(warehouse, streams, Schedule(limits.seconds, until) if until else None)
 
 
-def route_messages(
-    warehouse: Warehouse, prefix: str, endpoints: Sequence[Endpoint], batch: DataFrame, token: str
+def _stream_name(topics: Topics, endpoint: Endpoint) -> str:
+    return f"connector-{endpoint.topic(topics.prefix)}"
+
+
+def _write_in_flushes(
+    warehouse: Warehouse,
+    topics: Topics,
+    endpoint: Endpoint,
+    max_records: int | None,
+    batch: DataFrame,
+    token: str,
 ) -> None:
-    """Write one batch, which is fetched once and parsed once."""
+    """Write whenever the files so far hold `max_records`; Spark limits files only by their bytes.
 
-    def append(endpoint: Endpoint) -> DataFrame:
-        of_topic = batch.where(batch["topic"] == endpoint.topic(prefix))
-        typed = caches.enter_context(cached(read_messages(of_topic, endpoint.lake_fields)))
+    The cuts are noted first, so that a replay with another limit makes the same ones.
+    """
+    if "file" not in batch.columns:
+        return route_messages(warehouse, endpoint, batch, token)
+    note = f"{warehouse.root}/{CHECKPOINTS}/{_stream_name(topics, endpoint)}/flushes/{token}"
+    with cached(batch):
+        if not warehouse.files.exists(note):
+            warehouse.files.publish_text(note, json.dumps(_flushes(batch, max_records)))
+        for number, files in enumerate(json.loads(warehouse.files.read_text(note))):
+            flush = batch.where(F.col("file").between(files[0], files[-1]))
+            route_messages(warehouse, endpoint, flush, f"{token}.{number}")
+
+
+def _flushes(batch: DataFrame, max_records: int | None) -> list[list[str]]:
+    flushes, room = [], 0
+    for file, messages in sorted(batch.groupBy("file").count().collect()):
+        if room <= 0:
+            flushes.append([])
+            room = max_records or math.inf
+        flushes[-1].append(file)
+        room -= messages
+    return flushes
+
+
+def route_messages(warehouse: Warehouse, endpoint: Endpoint, batch: DataFrame, token: str) -> None:
+    """Write one batch of a topic, which is parsed once, and then record it."""
+    started = time.monotonic()
+    with cached(read_messages(batch, endpoint.lake_fields)) as typed:
         warehouse.table(endpoint.lake).append(as_lake_rows(accepted(typed)), token)
-        return rejected(typed, endpoint.lake)
-
-    with ExitStack() as caches:
-        if len(endpoints) > 1:
-            caches.enter_context(cached(batch))
-        dead = union_all(in_parallel(warehouse.spark, append, endpoints))
+        dead = rejected(typed, endpoint.lake)
         warehouse.table(DEAD_LETTERS).append(dead.hint("rebalance"), token)
+        partitions = typed.groupBy("topic", "partition_no").agg(
+            F.expr("min(offset_no) AS first_offset"),
+            F.expr("max(offset_no) AS last_offset"),
+            F.expr("count(*) AS consumed"),
+            F.expr("count(reason) AS rejected"),
+            F.expr("coalesce(sum(length(msg_value)), 0) AS value_bytes"),
+            F.lit(int((time.monotonic() - started) * 1000)).alias("time_ms"),
+        )
+        warehouse.table(CONNECTOR_BATCHES).append(partitions, token)
+
+
+def recorded_progress(warehouse: Warehouse, topics: Topics) -> DataFrame:
+    """Per partition with messages, the connector's state and totals, during a run or after it."""
+    states = literal_rows(
+        warehouse.spark,
+        {"topic": "string", "state": "string"},
+        [
+            (endpoint.topic(topics.prefix), stream_state(warehouse, _stream_name(topics, endpoint)))
+            for endpoint in ENDPOINTS
+        ],
+    )
+    batches = warehouse.table(CONNECTOR_BATCHES).read(missing_ok=True)
+    return (
+        batches.join(states, "topic")
+        .groupBy("topic", "partition_no", "state")
+        .agg(
+            F.expr("max(last_offset) AS committed_offset"),
+            F.expr("sum(consumed) AS consumed"),
+            F.expr("sum(consumed - rejected) AS appended"),
+            F.expr("sum(rejected) AS rejected"),
+            F.expr("sum(value_bytes) AS value_bytes"),
+            F.expr("count(*) AS batches"),
+            F.expr("sum(time_ms) AS time_ms"),
+        )
+    )
 
 
 def as_lake_rows(typed: DataFrame) -> DataFrame:
@@ -113,9 +205,9 @@ def connect_folder(
     data_dir: str,
     endpoints: Iterable[str] | None = None,
     output_dir: str | None = None,
-    limits: FlushLimits = WHOLE_BACKLOG,
+    limits: FlushLimits = BULK_LIMITS,
 ) -> Warehouse:
-    """Load the backlog in `data_dir` into a lake of its own, by default in a single batch."""
+    """Load the backlog in `data_dir` into a lake of its own, by default in large batches."""
     warehouse = Warehouse.for_output(spark, output_dir)
     run_connector(warehouse, topic_folder(spark, data_dir), endpoints, limits).raise_failures()
     return warehouse
@@ -133,6 +225,18 @@ def route_topics_to_lake(
     return connector_totals(warehouse, topic_folder(spark, data_dir))
 
 
+def connector_progress(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    limits: FlushLimits = FlushLimits(),
+) -> DataFrame:
+    """Load all five topics into a new lake; per partition, the position, counts and time."""
+    warehouse = connect_folder(spark, data_dir, output_dir=output_dir, limits=limits)
+    return recorded_progress(warehouse, topic_folder(spark, data_dir))
+
+
 def pages_through_topics_to_lake(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -140,7 +244,7 @@ def pages_through_topics_to_lake(
     warehouse = Warehouse.for_output(spark, output_dir)
     publish_topic_records(spark, data_dir, output_dir=warehouse.root)
     return route_topics_to_lake(
-        spark, warehouse.root, output_dir=warehouse.root, limits=WHOLE_BACKLOG
+        spark, warehouse.root, output_dir=warehouse.root, limits=BULK_LIMITS
     )
 
 

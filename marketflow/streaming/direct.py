@@ -5,6 +5,7 @@ It is the most forgiving load. A bad record is rejected alone, and small flaws a
 
 from collections.abc import Iterable
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,17 @@ from pyspark.sql import functions as F
 
 from marketflow.endpoints import MARKETS, SERIES, TRADES, Endpoint, select_endpoints
 from marketflow.functions.json_values import ANY_JSON, DOUBLE, TEXT, TEXT_LIST_AS_JSON
+from marketflow.functions.times import SNAPSHOT_TIME, instant
+from marketflow.maintenance.install import install_missing
 from marketflow.operators.pulls import PULL_KEY, PULL_STATUS, pages_of, pull_records
 from marketflow.operators.records import Field, typed_record
-from marketflow.reporting import endpoint_totals, report
-from marketflow.schemas import PULL_POSITION, TableSpec
+from marketflow.quality.suites import validate_loaded_lake
+from marketflow.reporting import report_endpoints
+from marketflow.schemas import LAKE_TABLES, PULL_POSITION, TableSpec
 from marketflow.session import cached
 from marketflow.sources.pages import landing_path, stream_pages
 from marketflow.sources.warehouse import Warehouse
+from marketflow.streaming.held_pages import PageBatch, final_outcomes
 from marketflow.streaming.runner import Schedule, Stream, StreamRun, run_streams
 
 DIRECT_LOAD_LOG = TableSpec(
@@ -58,28 +63,43 @@ def run_direct_load(
     pages: DataFrame,
     endpoints: Iterable[str] | None = None,
     schedule: Schedule | None = None,
+    now: datetime | None = None,
 ) -> StreamRun:
     """Append the records of a stream of pages to the lake, exactly once each.
 
     Every endpoint is a stream with its own checkpoint, so one that fails holds up no other and
-    catches up on its own. The pages of a pull must arrive in the same batch.
+    catches up on its own. A pull is loaded once its last page has arrived. The load time is each
+    batch's own unless `now` is given.
     """
+    chosen = select_endpoints(endpoints)
     streams = [
-        Stream(f"direct-{e.name}", pages_of(pages, [e]), partial(append_pulls, warehouse, e))
-        for e in select_endpoints(endpoints)
+        Stream(_stream_name(e), pages_of(pages, [e]), partial(append_pulls, warehouse, e, now))
+        for e in chosen
     ]
     run = run_streams(warehouse, streams, schedule)
-    log = warehouse.table(DIRECT_LOAD_LOG).read(missing_ok=True)
-    report("Records streamed so far", endpoint_totals, log, "streamed", "appended", "rejected")
+    report_endpoints(
+        "Records streamed so far, and this run's time",
+        final_outcomes(warehouse, DIRECT_LOAD_LOG),
+        ["streamed", "appended", "rejected"],
+        {endpoint.name: run.busy_ms[_stream_name(endpoint)] for endpoint in chosen},
+    )
     return run
 
 
-def append_pulls(warehouse: Warehouse, endpoint: Endpoint, pages: DataFrame, token: str) -> None:
+def _stream_name(endpoint: Endpoint) -> str:
+    return f"direct-{endpoint.name}"
+
+
+def append_pulls(
+    warehouse: Warehouse, endpoint: Endpoint, now: datetime | None, pages: DataFrame, token: str
+) -> None:
     """Append one batch of pulls to the endpoint's lake table and log each pull."""
+    batch = PageBatch(warehouse, _stream_name(endpoint), pages)
     typed = typed_record(forgiving_fields(endpoint), "record AS record_metadata")
-    with cached(pull_records(pages, endpoint, typed)) as records:
+    load_time = instant(now) if now else "current_timestamp()"
+    with cached(pull_records(batch.pages, endpoint, typed)) as records:
         rows = records.where(_IS_LOADABLE).selectExpr(
-            "*", "record_no AS offset_token", "current_timestamp() AS ingested_at"
+            "*", "record_no AS offset_token", f"{load_time} AS ingested_at"
         )
         warehouse.table(endpoint.lake).append(rows, token)
         pulls = records.groupBy(*PULL_KEY).agg(
@@ -88,7 +108,7 @@ def append_pulls(warehouse: Warehouse, endpoint: Endpoint, pages: DataFrame, tok
             F.expr(f"count_if({_IS_LOADABLE}) AS appended"),
             F.expr(f"count_if(NOT {_IS_LOADABLE}) AS rejected"),
         )
-        warehouse.table(DIRECT_LOAD_LOG).append(pulls, token)
+        batch.hold_broken(warehouse.table(DIRECT_LOAD_LOG).append(pulls, token), token)
 
 
 def _load_landed_pages(
@@ -123,7 +143,25 @@ def direct_stream_to_lake(
 ) -> DataFrame:
     """Stream the landed pages into a new lake; one row per pull with its status and counts."""
     warehouse = _load_landed_pages(spark, data_dir, endpoints, output_dir, schedule)
-    return warehouse.table(DIRECT_LOAD_LOG).read(missing_ok=True)
+    return final_outcomes(warehouse, DIRECT_LOAD_LOG)
+
+
+def load_and_validate_lake(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Install a lake, stream the landed pages into it, and return the checks of its five tables.
+
+    A restart installs only what is missing, since it does not stream the same pages again.
+    """
+    warehouse = Warehouse.for_output(spark, output_dir)
+    install_missing(warehouse, LAKE_TABLES)
+    pages = stream_pages(spark, landing_path(data_dir))
+    run_direct_load(warehouse, pages, now=now).raise_failures()
+    return validate_loaded_lake(spark, warehouse.root, now=now)
 
 
 def direct_series_append(

@@ -1,7 +1,7 @@
 """Keep the store current from the topics, or from pages as they land.
 
 The stored table is the only state. There is no watermark, so no message is too late and no key is
-ever forgotten. A batch is merged in offset order, and the batches in the order of their arrival.
+ever forgotten. A row keeps the position of its message, so it does not matter how batches are cut.
 """
 
 from collections.abc import Iterable
@@ -11,13 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.endpoints import MARKETS, SERIES, TRADES, Endpoint, select_endpoints
-from marketflow.loads.store import load_pulls, merge_records
+from marketflow.loads.store import load_pulls
+from marketflow.operators.keyed import first_per_key, last_per_key, with_stored
 from marketflow.session import cached
-from marketflow.sources.topics import Topics, topic_folder
-from marketflow.sources.warehouse import Warehouse
+from marketflow.sources.topics import BULK_LIMITS, FlushLimits, Topics, topic_folder
+from marketflow.sources.warehouse import Table, Warehouse
+from marketflow.streaming.held_pages import PageBatch
 from marketflow.streaming.messages import (
     DEAD_LETTERS,
     MESSAGE_ORDER,
+    POSITION,
     accepted,
     read_messages,
     rejected,
@@ -37,9 +40,10 @@ def follow_pages(
     chosen = select_endpoints(endpoints)
     name = "-".join(["store-pages", *sorted(endpoint.name for endpoint in chosen)])
 
-    def load(batch: DataFrame, _token: str) -> None:
-        with cached(batch):
-            load_pulls(warehouse, batch, chosen, datetime.now(UTC))
+    def load(arrived: DataFrame, token: str) -> None:
+        batch = PageBatch(warehouse, name, arrived)
+        with cached(batch.pages):
+            batch.hold_broken(load_pulls(warehouse, batch.pages, chosen, datetime.now(UTC)), token)
 
     return run_streams(warehouse, [Stream(name, pages, load)], schedule)
 
@@ -49,12 +53,13 @@ def follow_topics(
     topics: Topics,
     endpoints: Iterable[str] | None = None,
     schedule: Schedule | None = None,
+    limits: FlushLimits = BULK_LIMITS,
 ) -> StreamRun:
     """Merge the series, markets and trades topics into the store by the rules of the keyed load."""
     streams = [
         Stream(
             f"store-{endpoint.topic(topics.prefix)}",
-            topics.stream([endpoint]),
+            topics.stream([endpoint], limits),
             partial(merge_messages, warehouse, endpoint),
         )
         for endpoint in select_endpoints(endpoints, among=KEYED_TOPICS)
@@ -69,11 +74,28 @@ def merge_messages(warehouse: Warehouse, endpoint: Endpoint, batch: DataFrame, t
     """
     with cached(read_messages(batch, endpoint.fields)) as typed:
         records = accepted(typed).withColumnRenamed("produced_at", "ingested_at")
-        merge_records(warehouse, endpoint, records, MESSAGE_ORDER, token)
+        merge = _keep_last_messages if endpoint.mutable else _keep_first_messages
+        merge(warehouse.table(endpoint.store), records, token)
         dead = rejected(typed, endpoint.store)
         warehouse.table(DEAD_LETTERS).append(dead.hint("rebalance"), token)
 
 
+def _keep_last_messages(table: Table, records: DataFrame, token: str) -> None:
+    key = table.spec.key
+    lasts = last_per_key(records, key, MESSAGE_ORDER)
+    compared = with_stored(lasts, table.read(lineage=True), key, stored=POSITION)
+    table.upsert(compared.where(f"stored IS NULL OR stored < {POSITION}"), token)
+
+
+def _keep_first_messages(table: Table, records: DataFrame, token: str) -> None:
+    """Add the new keys. Only a row that came from a message gives way, to an earlier one."""
+    key = table.spec.key
+    firsts = first_per_key(records, key, MESSAGE_ORDER)
+    with cached(with_stored(firsts, table.read(lineage=True), key, stored=POSITION)) as compared:
+        table.append(compared.where("stored IS NULL"), token)
+        table.upsert(compared.where(f"{POSITION} < stored"), f"{token}.earlier")
+
+
 def _after_following(
     spark: SparkSession, data_dir: str, endpoint: Endpoint, output_dir: str | None
 ) -> DataFrame:

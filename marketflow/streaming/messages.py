@@ -10,6 +10,8 @@ from marketflow.sources.topics import MESSAGE_COLUMNS
 
 # Which of two messages of a topic is the earlier.
 MESSAGE_ORDER = ("offset_no", "partition_no")
+# The same as one value. It is lowest for a row that came from no message.
+POSITION = f"struct({', '.join(MESSAGE_ORDER)})"
 
 DEAD_LETTERS = TableSpec(
     "dead_letters",

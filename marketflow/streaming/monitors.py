@@ -4,7 +4,7 @@ None has a watermark: a late message corrects the hour that it belongs to.
 """
 
 from collections.abc import Callable
-from contextlib import ExitStack
+from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 
@@ -15,16 +15,15 @@ from marketflow.endpoints import MARKETS, TRADES
 from marketflow.functions.prices import IS_NEGATIVE_TRADE, IS_OFF_PAIR
 from marketflow.functions.times import utc_hour
 from marketflow.operators.joins import lookup, narrow_to
-from marketflow.operators.keyed import first_unseen, last_per_key
+from marketflow.operators.keyed import first_per_key, last_per_key
 from marketflow.operators.ordered import Timeline
 from marketflow.operators.records import Field
 from marketflow.plans.categories import with_category
 from marketflow.schemas import MESSAGE_POSITION, PRICE, STORE_MARKETS, STORE_SERIES, TableSpec
 from marketflow.session import cached, union_all
-from marketflow.sources.scratch import staged
-from marketflow.sources.topics import Topics, topic_folder
+from marketflow.sources.topics import BULK_LIMITS, Topics, topic_folder
 from marketflow.sources.warehouse import Warehouse
-from marketflow.streaming.messages import MESSAGE_ORDER, accepted, read_messages
+from marketflow.streaming.messages import MESSAGE_ORDER, POSITION, accepted, read_messages
 from marketflow.streaming.runner import Stream, run_streams
 
 QUALITY_BY_HOUR = TableSpec(
@@ -40,16 +39,17 @@ QUALITY_BY_HOUR = TableSpec(
     },
     key=("hour_start",),
 )
+_TRADE_SHARE = {
+    **MESSAGE_POSITION,
+    "hour_start": "timestamp",
+    "category": "string",
+    "count_fp": "double",
+    "yes_price_dollars": "double",
+}
 COUNTED_TRADES = TableSpec(
     "counted_trades",
-    "The trades that the hourly category totals already include",
-    {
-        "trade_id": "string",
-        "ticker": "string",
-        "created_time": "timestamp",
-        "count_fp": "double",
-        "yes_price_dollars": "double",
-    },
+    "The trades in the hourly category totals; a row with the weight -1 takes one out again",
+    {"trade_id": "string", **_TRADE_SHARE, "weight": "int"},
 )
 CATEGORY_HOURS = TableSpec(
     "trading_by_category_hour",
@@ -86,6 +86,7 @@ PRICE_ALERTS = TableSpec(
 MIN_JUMP = Decimal("0.10")
 # Only one row per hour and task reaches the state, however many messages there are.
 _STATE_PARTITIONS = "4"
+_OFFSETS_PER_SLICE = 1_000_000
 _PRICE_FIELDS = (Field("ticker", required=True), Field("last_price_dollars", PRICE, required=True))
 
 
@@ -133,32 +134,64 @@ def category_monitor(
 def add_to_category_hours(
     warehouse: Warehouse, store: Warehouse, batch: DataFrame, token: str
 ) -> None:
-    """Record the batch's new trades, then add them to the totals of their hours."""
-    counted = warehouse.table(COUNTED_TRADES)
-    trades = accepted(read_messages(batch, TRADES.lake_fields))
-    with cached(trades.select(*MESSAGE_ORDER, *COUNTED_TRADES.columns)) as incoming:
-        unseen = first_unseen(incoming, counted.read(missing_ok=True), ["trade_id"], MESSAGE_ORDER)
-        added = counted.append(unseen, token)
-
-    per_market = added.groupBy(F.expr(utc_hour("created_time")).alias("hour_start"), "ticker").agg(
-        F.expr("count(*) AS trade_count"),
-        F.expr("sum(count_fp) AS total_contracts"),
-        F.expr("count(yes_price_dollars) AS priced_trades"),
-        F.expr("sum(yes_price_dollars) AS yes_price_sum"),
-    )
-    traded = narrow_to(store.read(STORE_MARKETS), added, ["ticker"])
-    markets = with_category(traded, store.read(STORE_SERIES))
-    increments = lookup(per_market, markets.select("ticker", "category"), ["ticker"])
-    totals, key = warehouse.table(CATEGORY_HOURS), CATEGORY_HOURS.key
+    """Record what the batch changes in the counted trades, then update the totals that it touches.
+
+    A total that lost a trade is added up anew, since subtracting doubles would not be exact.
+    """
+    counted, totals = warehouse.table(COUNTED_TRADES), warehouse.table(CATEGORY_HOURS)
+    columns = ["trade_id", "ticker", "created_time", "count_fp", "yes_price_dollars"]
+    trades = accepted(read_messages(batch, TRADES.lake_fields)).select(*MESSAGE_ORDER, *columns)
+    with cached(first_per_key(trades, ["trade_id"], MESSAGE_ORDER)) as firsts:
+        so_far = counted.read(missing_ok=True)
+        changes = counted.append(_count_changes(firsts, so_far, store), token)
+
+    key = list(CATEGORY_HOURS.key)
+    touched = changes.select(key).distinct()
+    if changes.where("weight < 0").isEmpty():
+        parts = [lookup(totals.read(missing_ok=True), touched, key, "left_semi"), _shares(changes)]
+    else:
+        history = lookup(counted.read(), touched, key, "left_semi")
+        balances = history.groupBy("trade_id", *_TRADE_SHARE).agg(F.sum("weight").alias("weight"))
+        parts = [_shares(balances.where("weight > 0")), touched.withColumn("trade_count", F.lit(0))]
     sums = [F.sum(name).alias(name) for name in CATEGORY_HOURS.columns if name not in key]
-    merged = union_all([totals.read(missing_ok=True), increments]).groupBy(*key).agg(*sums)
-    totals.replace(merged, token)
+    totals.upsert(union_all(parts).groupBy(key).agg(*sums), token)
+
+
+def _count_changes(firsts: DataFrame, counted: DataFrame, store: Warehouse) -> DataFrame:
+    """Count each trade that is new or precedes its counted message, which is then taken out."""
+    traded = narrow_to(store.read(STORE_MARKETS), firsts, ["ticker"])
+    markets = with_category(traded, store.read(STORE_SERIES)).select("ticker", "category")
+    known = first_per_key(narrow_to(counted, firsts, ["trade_id"]), ["trade_id"], MESSAGE_ORDER)
+    share = ", ".join(_TRADE_SHARE)
+    old = known.selectExpr(
+        "trade_id", f"{POSITION} AS old_position", f"struct({share}, -1 AS weight) AS taken_out"
+    )
+    return (
+        lookup(firsts.join(old, "trade_id", "left"), markets, ["ticker"])
+        .where(f"old_position IS NULL OR {POSITION} < old_position")
+        .withColumn("hour_start", F.expr(utc_hour("created_time")))
+        .selectExpr("trade_id", f"inline(array(struct({share}, 1 AS weight), taken_out))")
+        .where("weight IS NOT NULL")
+    )
+
+
+def _shares(trades: DataFrame) -> DataFrame:
+    """What each trade adds to the totals."""
+    return trades.selectExpr(
+        *CATEGORY_HOURS.key,
+        "1 AS trade_count",
+        "count_fp AS total_contracts",
+        "int(yes_price_dollars IS NOT NULL) AS priced_trades",
+        "yes_price_dollars AS yes_price_sum",
+    )
 
 
 def price_monitor(warehouse: Warehouse, topics: Topics, min_jump: Decimal = MIN_JUMP) -> Stream:
     """Raise an alert when a market's last price moves by `min_jump` between two messages."""
     name = f"prices-{MARKETS.topic(topics.prefix)}"
-    return Stream(name, topics.stream([MARKETS]), partial(alert_on_jumps, warehouse, min_jump))
+    # Alerts depend on the order of the offsets, which files cut by size need not follow.
+    messages = topics.stream([MARKETS], replace(BULK_LIMITS, bytes=None))
+    return Stream(name, messages, partial(alert_on_jumps, warehouse, min_jump))
 
 
 def alert_on_jumps(warehouse: Warehouse, min_jump: Decimal, batch: DataFrame, token: str) -> None:
@@ -170,14 +203,9 @@ def alert_on_jumps(warehouse: Warehouse, min_jump: Decimal, batch: DataFrame, to
     priced = accepted(read_messages(batch, _PRICE_FIELDS)).selectExpr(
         *key, "offset_no", "produced_at", "last_price_dollars AS price"
     )
-    with cached(priced) as prices, ExitStack() as staging:
+    with cached(priced) as prices:
         known = narrow_to(last_prices.read(missing_ok=True), prices, key)
-        timeline = Timeline.of(
-            union_all([known, prices]),
-            key,
-            ["offset_no"],
-            keep=lambda slices: staging.enter_context(staged(slices)),
-        )
+        timeline = Timeline.of(union_all([known, prices]), key, "offset_no", _OFFSETS_PER_SLICE)
         alerts = (
             timeline.with_earlier(previous=("max", "struct(offset_no, price)"))
             .rows.selectExpr(
@@ -213,7 +241,8 @@ def stream_category_windows(
 ) -> DataFrame:
     """Trades, contracts and mean yes price per hour and category, from the trades topic."""
     monitor = partial(category_monitor, store=Warehouse(spark, data_dir))
-    return _monitored(spark, data_dir, monitor, CATEGORY_HOURS, output_dir).selectExpr(
+    totals = _monitored(spark, data_dir, monitor, CATEGORY_HOURS, output_dir)
+    return totals.where("trade_count > 0").selectExpr(
         *CATEGORY_HOURS.key,
         "trade_count",
         "total_contracts",

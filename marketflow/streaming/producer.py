@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from marketflow.endpoints import TOPIC_PREFIX, Endpoint, select_endpoints
 from marketflow.operators.pulls import PULL_KEY, PULL_STATUS, pages_of, pull_records, record_key
-from marketflow.reporting import endpoint_totals, report
+from marketflow.reporting import report_endpoints
 from marketflow.schemas import TableSpec
 from marketflow.sources.pages import landing_path, stream_pages
 from marketflow.sources.scratch import staged
 from marketflow.sources.topics import MESSAGE_ORIGIN, Topics, topic_folder
 from marketflow.sources.warehouse import Warehouse
+from marketflow.streaming.held_pages import PageBatch, final_outcomes
 from marketflow.streaming.runner import Schedule, Stream, StreamRun, run_streams
 
 PRODUCER_LOG = TableSpec(
@@ -34,30 +35,40 @@ def run_producer(
 
     Every endpoint is a stream with its own checkpoint, so one that fails holds up no other.
     """
+    chosen = select_endpoints(endpoints)
     streams = [
         Stream(
-            f"producer-{endpoint.topic(topics.prefix)}",
+            _stream_name(topics, endpoint),
             pages_of(pages, [endpoint]),
             partial(publish_pulls, warehouse, topics, endpoint),
         )
-        for endpoint in select_endpoints(endpoints)
+        for endpoint in chosen
     ]
     run = run_streams(warehouse, streams, schedule)
-    log = warehouse.table(PRODUCER_LOG).read(missing_ok=True)
-    report("Messages published so far", endpoint_totals, log, "messages")
+    report_endpoints(
+        "Messages published so far, and this run's time",
+        final_outcomes(warehouse, PRODUCER_LOG),
+        ["messages"],
+        {endpoint.name: run.busy_ms[_stream_name(topics, endpoint)] for endpoint in chosen},
+    )
     return run
 
 
+def _stream_name(topics: Topics, endpoint: Endpoint) -> str:
+    return f"producer-{endpoint.topic(topics.prefix)}"
+
+
 def publish_pulls(
     warehouse: Warehouse, topics: Topics, endpoint: Endpoint, pages: DataFrame, token: str
 ) -> None:
     """Send one batch of pulls to the endpoint's topic and log each pull."""
-    with staged(pull_records(pages, endpoint)) as records:
+    batch = PageBatch(warehouse, _stream_name(topics, endpoint), pages)
+    with staged(pull_records(batch.pages, endpoint)) as records:
         topics.send(endpoint, to_messages(records, endpoint, topics), token)
         pulls = records.groupBy(*PULL_KEY).agg(
             F.expr(f"{PULL_STATUS} AS status"), F.expr("count(record_no) AS messages")
         )
-        warehouse.table(PRODUCER_LOG).append(pulls, token)
+        batch.hold_broken(warehouse.table(PRODUCER_LOG).append(pulls, token), token)
 
 
 def to_messages(records: DataFrame, endpoint: Endpoint, topics: Topics) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketflow.errors import StreamFailedError
 from marketflow.loads.pause import is_paused, refuse_if_paused
-from marketflow.reporting import logger, report
+from marketflow.reporting import logger, report_rows
 from marketflow.session import literal_rows, with_settings
 from marketflow.sources.warehouse import Warehouse
 
 CHECKPOINTS = "_streams"
+RUNNING, STOPPED, FAILED = "RUNNING", "STOPPED", "FAILED"
 
+_STATES = "run_states"
 _POLL_SECONDS = 0.05
 _PAUSE_CHECK_SECONDS = 2
 # Without this, even a tiny cached batch is written as one file per shuffle partition.
@@ -56,10 +58,11 @@ class Stream:
 
 @dataclass(frozen=True)
 class StreamRun:
-    """How streams ended: a `status` row for each, and the errors of those that failed."""
+    """How streams ended: a `status` row for each, their errors, and their time in batches."""
 
     status: DataFrame
     failures: dict[str, Exception]
+    busy_ms: dict[str, int]
 
     def raise_failures(self) -> None:
         """Raise `StreamFailedError` if any stream failed."""
@@ -78,21 +81,31 @@ def run_streams(
     schedule = schedule or Schedule()
     refuse_if_paused(warehouse)
     queries: dict[str, StreamingQuery] = {}
+    busy_ms = {stream.name: 0 for stream in streams}
     try:
         for stream in streams:
-            queries[stream.name] = _start(warehouse, stream, schedule)
+            _record_state(warehouse, stream.name, RUNNING)
+            queries[stream.name] = _start(warehouse, stream, schedule, busy_ms)
         _wait(warehouse, list(queries.values()), schedule.stop)
     finally:
         for query in queries.values():
             _stop_between_batches(query)
+        for name in busy_ms:
+            ended_well = name in queries and not queries[name].exception()
+            _record_state(warehouse, name, STOPPED if ended_well else FAILED)
 
     failures = {name: error for name, query in queries.items() if (error := query.exception())}
     for name, error in failures.items():
         logger.error("Stream %s failed: %s", name, error)
     rows = [_status(name, query) for name, query in queries.items()]
-    status = literal_rows(warehouse.spark, STATUS_COLUMNS, rows)
-    report("Streams", lambda: status)
-    return StreamRun(status, failures)
+    report_rows("Streams", STATUS_COLUMNS, rows)
+    return StreamRun(literal_rows(warehouse.spark, STATUS_COLUMNS, rows), failures, busy_ms)
+
+
+def stream_state(warehouse: Warehouse, name: str) -> str | None:
+    """RUNNING, STOPPED or FAILED, as any process sees it. A killed stream is left as RUNNING."""
+    changes = warehouse.files.children(f"{warehouse.root}/{CHECKPOINTS}/{name}/{_STATES}")
+    return changes[-1].partition("-")[2] if changes else None
 
 
 def checkpoint_status(warehouse: Warehouse) -> DataFrame:
@@ -110,11 +123,20 @@ def checkpoint_status(warehouse: Warehouse) -> DataFrame:
     return literal_rows(warehouse.spark, columns, rows)
 
 
-def _start(warehouse: Warehouse, stream: Stream, schedule: Schedule) -> StreamingQuery:
+def _record_state(warehouse: Warehouse, name: str, state: str) -> None:
+    folder = f"{warehouse.root}/{CHECKPOINTS}/{name}/{_STATES}"
+    warehouse.files.make_folder(f"{folder}/{len(warehouse.files.children(folder)):08d}-{state}")
+
+
+def _start(
+    warehouse: Warehouse, stream: Stream, schedule: Schedule, busy_ms: dict[str, int]
+) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start over with a new checkpoint, and the query id changes with it.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        started = time.monotonic()
         stream.write(batch, f"{query_id}-{batch_id}")
+        busy_ms[stream.name] += int((time.monotonic() - started) * 1000)
         logger.info("Stream %s wrote batch %d", stream.name, batch_id)
 
     writer = stream.rows.writeStream.outputMode(stream.output_mode).foreachBatch(write)

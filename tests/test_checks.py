@@ -1,5 +1,6 @@
 """The suites on damaged warehouses. Their usual results are compared with SQL elsewhere."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketflow.maintenance.install import install_lake
@@ -9,10 +10,12 @@ from marketflow.quality.suites import (
     lake_validation,
     store_deep_validation,
     store_test_suite,
+    validate_loaded_lake,
 )
 from marketflow.schemas import LAKE_SERIES, LAKE_TRADES, STORE_MARKETS
 from marketflow.sources.warehouse import Warehouse
-from tests.support import listing_row, make_data_dir, rows_of, trade_row
+from marketflow.streaming.direct import load_and_validate_lake
+from tests.support import listing_row, make_data_dir, page, rows_of, trade_record, trade_row
 
 
 @pytest.fixture
@@ -69,3 +72,60 @@ def test_columns_are_counted_in_the_files_and_not_in_the_declaration(spark, tmp_
     assert results(lake_validation, warehouse)["column_types"] == ("FAIL", 8)
     install_lake(warehouse)
     assert results(lake_validation, warehouse)["passed"] == ("PASS", 6)
+
+
+@pytest.mark.parametrize(
+    ("suite", "table", "on_the_price", "on_the_table"),
+    [
+        (store_test_suite, "store_trades", "t8b t9", "t1 t4 t5c t6c t7b t7c t13a"),
+        (
+            store_deep_validation,
+            "store_trades",
+            "negative_trades price_pair",
+            "store_trades dup_trades null_trades orphans",
+        ),
+        (lake_test_suite, "lake_trades", "t10b", "t2 t5 t8c t9a"),
+        (direct_stream_test_suite, "lake_trades", "t6b", "t2 t3c t4a t5c"),
+    ],
+)
+def test_a_mistyped_column_or_an_empty_folder_fails_only_its_checks(
+    spark, tmp_path, suite, table, on_the_price, on_the_table
+):
+    def failed():
+        found = results(suite, warehouse)
+        assert found.keys() == sound.keys()
+        changed = {name for name in found if found[name] != sound[name]}
+        assert all(found[name][0] == "FAIL" for name in changed)
+        return changed - {"passed", "warned", "failed"}
+
+    warehouse = Warehouse(spark, make_data_dir(tmp_path, **{table: [trade_row(1)]}))
+    sound = results(suite, warehouse)
+    (file,) = (tmp_path / f"{table}.parquet").iterdir()
+    rows = pq.read_table(file).drop_columns("yes_price_dollars")
+    pq.write_table(rows.append_column("yes_price_dollars", [["cheap"]]), file)
+    assert failed() == set(on_the_price.split())
+    file.unlink()
+    assert failed() == {*on_the_price.split(), *on_the_table.split()}
+
+
+def test_a_loaded_lake_is_validated_table_by_table(spark, tmp_path):
+    def verdicts(result):
+        return {(r["table_name"], r["check_id"]): (r["status"], r["observed"]) for r in result}
+
+    pages = [
+        page(1, "trades", {"trades": [trade_record("A", no_price_dollars=-1), trade_record("A")]}),
+        page(1, "tags", {"tags_by_categories": {"Sports": ["Cup"]}}),
+    ]
+    data_dir, lake = make_data_dir(tmp_path / "data", api_pages=pages), tmp_path / "lake"
+    for _ in range(2):
+        found = verdicts(rows_of(load_and_validate_lake(spark, data_dir, output_dir=str(lake))))
+    assert len(found) == 18 and found["all", "failed"] == ("FAIL", 1)
+    assert found["lake_trades", "negative_prices"] == ("FAIL", 1)
+    assert found["lake_trades", "rows"] == found["lake_trades", "fresh"] == ("PASS", 2)
+    assert found["lake_sports_filters", "present"] == ("PASS", 1)
+    assert found["lake_markets", "fresh"] == found["lake_series", "null_tickers"] == ("SKIP", 0)
+
+    for file in lake.glob("lake_category_tags/*/*.parquet"):
+        file.write_text("damage that is made up for the test")
+    damaged = {("lake_category_tags", "rows"): ("FAIL", None), ("all", "failed"): ("FAIL", 2)}
+    assert verdicts(rows_of(validate_loaded_lake(spark, str(lake)))) == found | damaged

@@ -72,9 +72,17 @@ def test_the_lake_through_topics_and_directly(run):
     run("replay")
     assert "SKIP" not in run("stream-test") and "T1" in run("trades")
 
-    assert "77.0" in run("ask", "What is the total volume by category?")
-    assert "77.0" not in run("ask", "volume_by_category", "--role", "PUBLIC")
-    assert "77.0" in run("metrics", "aggregate volume", "--by", "sector", "--where", "state=active")
+    assert "STOPPED" in run("progress")
+    run("digest")
+    for hidden, *words in (
+        ("77.0", "ask", "What is the total volume by category?"),
+        ("77.0", "run", "volume_by_category"),
+        ("77.0", "metrics", "aggregate volume", "--by", "sector", "--where", "state=active"),
+        ("0.35", "facts", "yes price"),
+        ("T1", "rows", "lake_trades"),
+        ("T1", "rows", "compacted_trades"),
+    ):
+        assert hidden in run(*words, "--role", "DATA_ADMIN") and hidden not in run(*words)
     assert "0.4" in run("facts", "yes price", "sector", "--role", "ANALYST")
     assert "|2 " in run("sql", "SELECT count(*) FROM lake_markets")
     assert "0.35" not in run("sql", "SELECT * FROM lake_trades")

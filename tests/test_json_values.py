@@ -42,6 +42,8 @@ CASES = {
             "0.12344999999999999999": Decimal("0.1234"),
             '"999999.99994"': Decimal("999999.9999"),
             "1e2": Decimal(100),
+            **dict.fromkeys(['"1e-1000"', "1e-999999999", '"0e99999"', '"4e-5"'], Decimal(0)),
+            **dict.fromkeys(['"1e999999999"', "1e1000"], UNREADABLE),
             **dict.fromkeys(['"999999.99995"', '""', '"."', '"1.2.3"', '"１"', "true"], UNREADABLE),
         },
     ),
@@ -55,6 +57,7 @@ CASES = {
         {
             '" 0.123456789 "': 0.123456789,
             "1E-7": 1e-7,
+            '"1e-1000"': 0.0,
             **dict.fromkeys(['"1.0d"', '"NaN"', '"1_000"', '"\\t1"'], UNREADABLE),
             **dict.fromkeys(['"1e999"', "1e999"], UNREADABLE),
         },
@@ -64,6 +67,10 @@ CASES = {
         {
             '"2024-02-29T23:30:00.000001-01:00"': datetime(2024, 3, 1, 0, 30, 0, 1, UTC),
             '"2025-03-31T10:15+0100"': datetime(2025, 3, 31, 9, 15, tzinfo=UTC),
+            '"20250331T090000Z"': datetime(2025, 3, 31, 9, tzinfo=UTC),
+            '"20250331T0900-01"': datetime(2025, 3, 31, 10, tzinfo=UTC),
+            '"2025-03-31T09:00:00,5Z"': datetime(2025, 3, 31, 9, 0, 0, 500_000, UTC),
+            '"2025-0331T09:0000Z"': UNREADABLE,
             **dict.fromkeys(
                 ['"2025-02-29T00:00:00Z"', '"2025-03-31T09:00:00"', '"2025"', "17"], UNREADABLE
             ),
@@ -107,6 +114,8 @@ def test_only_one_complete_object_is_json(spark):
     sound = ["{}", ' \n{"x": "a"}\t', '{"x": "a", "x": "b"}', '{"corrupt": "a"}']
     flawed = [None, "", "null", '""', "[{}]", "{} x", "{},{}", "{}]}", "{},{}]}", '{"x": "a"']
     flawed += ["{'x': 1}", '{"y": NaN}', '{"y": 01}', '{"x": "a",}', '{"y": "\t"}', '{"y": [1}']
+    breakouts = [',null],"intact":true} x', ",null]}} x", ',null],"y":[1', ',null]},"y":{"z":[1']
+    flawed += ['{"x": "a"}' + tail for tail in breakouts] + ['1]},"frame":{"y":[{"x": "a"}']
     rows = read(spark, sound + flawed, Field("x"))
     assert [row["record"] for row in rows if row["is_json"]] == sound
     assert rows[2]["x"] == "b"

@@ -13,6 +13,8 @@ from marketflow.learning.anomalies import detect_unusual_trading
 from marketflow.learning.categories import accuracy, predict_series_category
 from marketflow.learning.outcomes import forecast_errors, predict_market_result
 from marketflow.learning.segments import MEASURES, cluster_markets_by_activity
+from marketflow.sources.lake import distinct_trades
+from marketflow.sources.warehouse import Warehouse
 from tests.support import (
     NOW,
     ago,
@@ -162,9 +164,32 @@ def test_planted_anomalies_are_found_against_each_markets_own_normal(spark, tmp_
         ("burst", "WHALES", None, ago(hours=7)),
         ("off_quote", "CALM", "far", ago(hours=6)),
         ("outsized", "CALM", "big", ago(hours=5)),
+        ("outsized", "NEW", "huge", ago(hours=1)),
     ]
 
 
+@pytest.mark.parametrize("among_others", [False, True])
+def test_thin_markets_are_scored_too(spark, sample_dir, tmp_path, among_others):
+    def trade(trade_id, ticker, hours, size=10, price=0.5):
+        return trade_row(trade_id, ticker, ago(hours=hours), count_fp=size, yes_price_dollars=price)
+
+    trades = [trade(f"{t}{n}", t, n) for t in ("QUIET", "THIN") for n in range(2, 10)]
+    trades += [trade(f"rush{n}", "QUIET", 1) for n in range(500)]
+    trades.append(trade("whale", "THIN", 1, size=1e6, price=0.99))
+    trades += table_rows(sample_dir, "lake_trades") if among_others else []
+    quote = listing_row("THIN", ingested_at=ago(days=1), yes_bid_dollars=0.49, yes_ask_dollars=0.51)
+    data_dir = make_data_dir(tmp_path, lake_trades=trades, lake_markets=[quote])
+    found = detect_unusual_trading(spark, data_dir).where("ticker IN ('QUIET', 'THIN')")
+    assert values(found, "kind", "ticker", "trade_id") == [
+        ("burst", "QUIET", None),
+        ("off_quote", "THIN", "whale"),
+        ("outsized", "THIN", "whale"),
+    ]
+    scored = detect_unusual_trading(spark, data_dir, min_score=float("-inf"))
+    traded = distinct_trades(Warehouse(spark, data_dir))
+    assert set(values(scored, "ticker")) == set(values(traded, "ticker"))
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("job", "answer"),

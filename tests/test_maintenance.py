@@ -6,7 +6,8 @@ import pytest
 
 from marketflow.errors import BackupError, ConstraintError, LoadsPausedError
 from marketflow.loads.store import load_store
-from marketflow.maintenance.backup import Backups
+from marketflow.maintenance.backup import Backups, restore_drill
+from marketflow.maintenance.imports import import_store_tables
 from marketflow.maintenance.install import drop_store, install_tables
 from marketflow.maintenance.lake import (
     MARKETS_WITH_STRIKES,
@@ -24,7 +25,18 @@ from marketflow.maintenance.storage import (
 from marketflow.schemas import INGESTION_LOG, LAKE_TRADES, STORE_TABLES, STORE_TRADES
 from marketflow.sources.pages import landing_path, read_pages
 from marketflow.sources.warehouse import Warehouse, read_table
-from tests.support import NOW, ago, assert_same_rows, rows_of, sql_rows, table_rows, values
+from tests.support import (
+    NOW,
+    ago,
+    assert_same_rows,
+    listing_row,
+    make_data_dir,
+    rows_of,
+    sql_rows,
+    table_rows,
+    trade_row,
+    values,
+)
 
 
 @pytest.fixture
@@ -139,3 +151,60 @@ def test_compaction_keeps_rows_and_lineage_and_frees_the_small_folders(spark, tm
     compact_table(warehouse, "lake_trades")
     assert values(trades.read(lineage=True), "run_id") == [0, 1, 2]
     assert values(obsolete_folders(warehouse), "table_name") == ["lake_trades"] * 3
+
+
+def test_tables_that_break_a_constraint_are_refused_and_the_others_go_on(spark, tmp_path, caplog):
+    def sport(filter_id, scope, competition=""):
+        names = {"sport": "Golf", "scope": scope, "competition": competition}
+        return {"filter_id": filter_id, **names, "ingested_at": NOW}
+
+    sports = [sport(1, "a"), sport(1, "b"), sport(2, "b"), sport(3, "c")]
+    sports += [sport(4, "d", None), sport(5, "d", None)]
+    statuses = ["success", "Success", "", None]
+    log = [
+        {"log_id": n, "endpoint": "tags", "started_at": NOW, "status": status}
+        for n, status in enumerate(statuses)
+    ]
+    data_dir = make_data_dir(
+        tmp_path,
+        store_series=[listing_row(ticker) for ticker in ("A", "A", "a", None, None)],
+        store_trades=[trade_row(1, yes_price_dollars=-1), trade_row("")],
+        store_sports_filters=sports,
+        ingestion_log=log,
+    )
+    imported = import_store_tables(spark, data_dir)
+    assert values(imported, *imported.columns) == [
+        ("ingestion_log", 4, 1, 0, 2, "refused", 0),
+        ("store_category_tags", 0, 0, 0, 0, "imported", 0),
+        ("store_markets", 0, 0, 0, 0, "imported", 0),
+        ("store_series", 5, 2, 2, 0, "refused", 0),
+        ("store_sports_filters", 6, 2, 3, 0, "refused", 0),
+        ("store_trades", 2, 0, 0, 0, "imported", 2),
+    ]
+    assert "status must be one of running, success, error" in caplog.text
+
+
+def test_no_write_puts_an_unknown_status_in_the_log(warehouse, tmp_path):
+    log = warehouse.table(INGESTION_LOG)
+    before = rows_of(log.read())
+    bogus = log.read().selectExpr("* EXCEPT (status)", "'bogus' AS status")
+    bogus.write.parquet(f"{tmp_path}/bogus")
+    for write in (log.append, log.upsert, log.replace):
+        with pytest.raises(ConstraintError, match="status"):
+            write(bogus)
+    with pytest.raises(ConstraintError, match="status"):
+        import_table(warehouse, "ingestion_log", "parquet", {"path": f"{tmp_path}/bogus"})
+    assert_same_rows(rows_of(log.read()), before)
+
+
+def test_the_drill_notices_a_restored_value_that_differs(spark, awkward_dir, monkeypatch):
+    restore = Backups.restore
+
+    def restore_badly(backups, name, warehouse):
+        restore(backups, name, warehouse)
+        trades = warehouse.table(STORE_TRADES)
+        trades.upsert(trades.read().limit(1).selectExpr("* EXCEPT (ticker)", "'other' AS ticker"))
+
+    monkeypatch.setattr(Backups, "restore", restore_badly)
+    drill = restore_drill(spark, awkward_dir).where("NOT identical AND row_count = restored_rows")
+    assert values(drill, "table_name") == ["store_trades"]

@@ -16,17 +16,18 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 def test_timeline_spreads_a_hot_key_evenly(spark):
     rows = spark.range(8000).selectExpr("if(id % 10 = 0, id, -1) AS key", "id AS time")
-    slices = Timeline.of(rows, ["key"], ["time"]).with_earlier(seen=("sum", "1")).rows
+    slices = Timeline.of(rows, ["key"], "time", span=20).with_earlier(seen=("sum", "1")).rows
     sizes = values(slices.selectExpr("spark_partition_id() AS id").groupBy("id").count(), "count")
     assert len(sizes) == 8 and max(sizes) < 1600
 
 
 def test_running_aggregates_cross_slices(spark):
     pick = random.Random(3).choice
-    data = [(pick("aaaaaabc"), time, pick([None, None, 1, -4, 9])) for time in range(300)]
+    keys, amounts = [*"aaaaaab", None], [None, None, 1, -4, 9]
+    data = [(pick(keys), time, pick(amounts)) for time in range(-100, 200)]
     rows = literal_rows(spark, {"key": "string", "time": "int", "value": "int"}, data)
     timeline = (
-        Timeline.of(rows, ["key"], ["time"])
+        Timeline.of(rows, ["key"], "time", span=7)
         .with_earlier(total=("sum", "value"), previous=("max", "time"))
         .with_later(next_nine=("min", "if(value = 9, time, NULL)"))
     )
@@ -62,12 +63,18 @@ def test_lookup_splits_a_hot_key_even_against_a_grouped_table(spark, configure):
     assert "skew=true" in total._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(("limit", "broadcasts"), [(20, True), (19, False)])
-def test_only_a_small_batch_is_broadcast_to_find_new_keys(spark, monkeypatch, limit, broadcasts):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
-    unseen = first_unseen(spark.range(990, 1010), spark.range(1000), ["id"], ["id"])
-    assert sorted(values(unseen, "id")) == list(range(1000, 1010))
-    assert ("Broadcast" in unseen._jdf.queryExecution().executedPlan().toString()) == broadcasts
+@pytest.mark.parametrize(("words", "most_let_through"), [(joins.FILTER_WORDS, 105), (1, 1000)])
+def test_the_key_filter_is_bounded_and_loses_no_key(spark, monkeypatch, words, most_let_through):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    stored, batch = spark.range(1000), spark.range(900, 1100)
+    inside, outside = (
+        set(values(joins.narrow_to(stored, batch, ["id"], how), "id"))
+        for how in ("left_semi", "left_anti")
+    )
+    assert set(range(900, 1000)) <= inside and len(inside) <= most_let_through
+    assert outside == set(range(1000)) - inside
+    unseen = first_unseen(batch, stored, ["id"], ["id"])
+    assert sorted(values(unseen, "id")) == list(range(1000, 1100))
 
 
 def test_copies_of_a_new_key_are_dropped_before_they_meet_the_table(spark):
@@ -93,9 +100,7 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     assert sorted(found) == sorted(expected)
 
 
-@pytest.mark.parametrize("row_limit", [0, 40, 512])
-def test_hop_counts_agree_in_rows_and_by_joins(spark, monkeypatch, row_limit):
-    monkeypatch.setattr(graphs, "MAX_EDGES_IN_ONE_ROW", row_limit)
+def test_hop_counts_agree_with_relaxing_every_edge(spark):
     chance = random.Random(8)
     edges = [(0, None, "0"), *((0, str(n), str(n + 1)) for n in range(200)), (0, "200", "50")]
     edges += [(0, "20", "90"), (0, "x", "y"), (0, "y", "z"), (0, "z", "x"), (0, "z", "7")]
@@ -110,3 +115,10 @@ def test_hop_counts_agree_in_rows_and_by_joins(spark, monkeypatch, row_limit):
     table = literal_rows(spark, {"graph": "int", "source": "string", "target": "string"}, edges)
     found = values(graphs.hop_counts(table, ["graph"]), "graph", "node", "hops")
     assert sorted(found) == sorted((*place, count) for place, count in hops.items() if count)
+
+
+def test_a_long_chain_with_a_link_back_on_every_node_is_searched_once(spark):
+    links = "stack(2, string(nullif(id, 0)), string(id + 1), string(id + 1), string(id div 2))"
+    edges = spark.range(5000).selectExpr("1 AS graph", f"{links} AS (source, target)")
+    hops = graphs.hop_counts(edges, ["graph"]).where("node != '0'")
+    assert sorted(values(hops, "hops", "node")) == [(n, str(n)) for n in range(1, 5001)]

@@ -35,7 +35,8 @@ def test_no_job_pairs_all_rows_calls_python_or_windows_over_everything(
     spark, awkward_dir, plan_of, name
 ):
     plan = plan_of(JOBS[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+    assert ("InArrow" in plan) == (name == "follow_cursor_chains")
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
@@ -61,14 +62,14 @@ def test_copies_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
 
 def test_a_filter_on_typed_messages_does_not_parse_them_again(spark, sample_dir, plan_of):
     typed = read_messages(topic_folder(spark, sample_dir).read(), MARKETS.fields)
-    assert plan_of(accepted(typed).where("volume_fp > 0")).count('{"values":[') == 1
+    assert plan_of(accepted(typed).where("volume_fp > 0")).count('{"frame":') == 1
 
 
 def test_validating_pulls_shuffles_pages_twice_and_records_never(spark, sample_dir, plan_of):
     plan = plan_of(validate_pulls(read_pages(spark, landing_path(sample_dir)), TRADES))
     above_pages, _, below = plan.partition("posexplode")
     assert (above_pages.count("Exchange"), below.count("Exchange")) == (0, 2)
-    assert below.count(r"\d[\d.]{16}") == 1, "a body is parsed once"
+    assert len(re.findall(r'\{"frame":\S+ body#', below)) == 1, "a body is parsed once"
 
 
 def test_repetitive_lookup_documents_are_parsed_by_every_core(spark, tmp_path):
@@ -77,3 +78,13 @@ def test_repetitive_lookup_documents_are_parsed_by_every_core(spark, tmp_path):
     records = validate_pulls(read_pages(spark, landing_path(tmp_path)), TAGS)
     tasks = set(values(records.selectExpr("spark_partition_id() AS task"), "task"))
     assert len(tasks) == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("name", ["rolling_volume_24h", "trades_with_quotes", "recent_trades"])
+def test_building_a_query_runs_no_job(spark, sample_dir, name):
+    spark.sparkContext.setJobGroup(name, "building")
+    try:
+        JOBS[name](spark, sample_dir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(name)

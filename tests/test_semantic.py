@@ -77,7 +77,7 @@ def test_recent_trades_looks_further_when_the_newest_rows_are_copies(spark, tmp_
 
 
 def test_the_description_lists_the_whole_model_with_its_fill(spark, awkward_dir):
-    rows = rows_of(describe_semantic_model(spark, awkward_dir))
+    rows = rows_of(describe_semantic_model(spark, awkward_dir, count_filled=True))
     assert Counter(row["kind"] for row in rows) == {
         "table": 3,
         "key": 3,
@@ -93,3 +93,18 @@ def test_the_description_lists_the_whole_model_with_its_fill(spark, awkward_dir)
     assert quantity["definition"] == "count_fp" and "lot size" in quantity["synonyms"]
     assert quantity["lake_rows"] == len(sizes)
     assert quantity["filled_rows"] == len(sizes) - sizes.count(None)
+
+
+def test_the_description_needs_only_metadata_to_show_a_missing_column(spark, tmp_path):
+    make_data_dir(tmp_path)
+    narrow = spark.sql("SELECT 'T' AS trade_id, 1.0D AS yes_price_dollars")
+    narrow.write.parquet(f"{tmp_path}/lake_trades.parquet", mode="overwrite")
+    described = describe_semantic_model(spark, str(tmp_path))
+    facts = described.where("kind = 'fact' AND table_name = 'trades'")
+    assert values(facts, "definition", "is_stored", "lake_rows") == [
+        ("count_fp", False, 1),
+        ("no_price_dollars", False, 1),
+        ("yes_price_dollars", True, 1),
+    ]
+    plan = described._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema") == plan.count("ReadSchema: struct<>") == 3

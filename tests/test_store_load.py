@@ -1,7 +1,6 @@
 """How the keyed load logs, fails and recovers."""
 
 import json
-import logging
 
 import pytest
 
@@ -52,8 +51,7 @@ def test_a_dead_load_stays_logged_as_running_and_can_be_rerun(store, pages, monk
     assert values(store.read(INGESTION_LOG), "status", "completed_at") == [("running", None)] * 7
     tables = {endpoint: rows_of(store.read(endpoint.store)) for endpoint in ENDPOINTS}
 
-    with caplog.at_level(logging.INFO, "marketflow"):
-        logged = load_store(store, pages, now=NOW)
+    logged = load_store(store, pages, now=NOW)
     for endpoint, rows in tables.items():
         assert rows
         assert_same_rows(rows_of(store.read(endpoint.store)), rows)
@@ -64,7 +62,9 @@ def test_a_dead_load_stays_logged_as_running_and_can_be_rerun(store, pages, monk
     assert logged.where("duration_ms > 0 AND completed_at > started_at").count() == 7
     assert len(set(values(store.read(INGESTION_LOG), "log_id"))) == 14
     lines = [line.split() for line in caplog.text.splitlines()]
-    assert ["TOTAL", "7", "2", "6", "2"] in lines and ["store_sports_filters", "2"] in lines
+    longest = max(values(logged, "duration_ms"))
+    assert ["TOTAL", "7", "2", "6", "2", str(longest)] in lines
+    assert ["store_sports_filters", "2"] in lines
 
 
 def test_an_endpoint_without_its_table_fails_alone(store, pages):
@@ -96,6 +96,17 @@ def test_pages_can_land_as_raw_response_files(spark, store, tmp_path):
     assert store.read(LAKE_TRADES).count() == 1001
 
 
+@pytest.mark.parametrize(("page_size", "records"), [(None, 300), (100, 300), (500, 100)])
+def test_raw_responses_of_any_page_size_load_whole(spark, store, tmp_path, page_size, records):
+    folder = tmp_path / "responses" / "7" / "trades"
+    folder.mkdir(parents=True)
+    for number, cursor in enumerate(["a", "b", ""]):
+        trades = [trade_record(f"T{number}-{n}") for n in range(100)]
+        (folder / f"{number}.json").write_text(json.dumps({"trades": trades, "cursor": cursor}))
+    landed = read_pages(spark, str(tmp_path / "responses"), "responses", page_size)
+    assert values(load_store(store, landed, ["trades"]), "records_upserted") == [records]
+
+
 def test_a_landing_folder_can_be_partitioned_by_endpoint(spark, store, pages, tmp_path):
     pages.write.parquet(f"{tmp_path}/landed", partitionBy="endpoint")
     run_direct_load(store, stream_pages(spark, f"{tmp_path}/landed"), ["trades"]).raise_failures()

@@ -4,6 +4,7 @@ import threading
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marketflow.endpoints import MARKETS, TRADES
 from marketflow.errors import LoadsPausedError
@@ -21,8 +22,14 @@ from marketflow.sources.topics import (
     topic_folder,
 )
 from marketflow.sources.warehouse import Table, Warehouse
-from marketflow.streaming.connector import connector_rows, connector_totals, run_connector
+from marketflow.streaming.connector import (
+    connector_rows,
+    connector_totals,
+    recorded_progress,
+    run_connector,
+)
 from marketflow.streaming.direct import DIRECT_LOAD_LOG, run_direct_load
+from marketflow.streaming.held_pages import final_outcomes
 from marketflow.streaming.keyed import follow_pages
 from marketflow.streaming.messages import DEAD_LETTERS
 from marketflow.streaming.producer import run_producer, to_messages
@@ -142,6 +149,59 @@ def test_the_byte_limit_cuts_a_backlog_into_batches(spark, lake, tmp_path):
     assert FlushLimits() == FlushLimits(records=10_000, seconds=120, bytes=104_857_600)
 
 
+def test_the_record_limit_cuts_batches_and_a_replay_keeps_them(spark, lake, tmp_path, monkeypatch):
+    topics, states = topic_folder(spark, tmp_path), []
+    for offset in range(5):
+        value = trade_record(f"T{offset}") if offset else None
+        land(tmp_path, "topic_records", [message("trades", 2 * offset, value)])
+    append = Table.append
+
+    def die_in_the_second_flush(table, rows, token):
+        if token.endswith(".1") and table.spec is DEAD_LETTERS:
+            states.extend(values(recorded_progress(lake, topics), "state", "consumed"))
+            raise OSError("the machine was lost")
+        return append(table, rows, token)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "append", die_in_the_second_flush)
+        run_connector(lake, topics, ["trades"], FlushLimits(records=2))
+    states += values(recorded_progress(lake, topics), "state", "consumed")
+    assert states == [("RUNNING", 2), ("FAILED", 2)]
+
+    run_connector(lake, topics, ["trades"], FlushLimits(records=1)).raise_failures()
+    counts = ["committed_offset", "consumed", "appended", "rejected", "batches"]
+    assert values(recorded_progress(lake, topics), "state", *counts) == [("STOPPED", 8, 5, 4, 1, 3)]
+    assert values(lake.read(LAKE_TRADES), "trade_id") == ["T1", "T2", "T3", "T4"]
+
+
+def test_another_choice_of_topics_repeats_no_message(spark, lake, tmp_path):
+    sent = [message("trades", 1, trade_record("A")), message("markets", 1, {"ticker": "M"})]
+    land(tmp_path, "topic_records", sent)
+    topics = topic_folder(spark, tmp_path)
+    for choice in (["trades"], ["trades", "markets"]):
+        run_connector(lake, topics, choice).raise_failures()
+    assert values(lake.read(LAKE_TRADES), "trade_id") == ["A"]
+    assert values(recorded_progress(lake, topics), "consumed") == [1, 1]
+
+
+def test_a_pull_across_two_triggers_is_loaded_once(spark, lake, landed, tmp_path, caplog):
+    install_store(lake)
+    topics = TopicFolder(spark, str(tmp_path / "topics"))
+    full = {"trades": [trade_record("A"), trade_record("B")], "cursor": "more"}
+    last = page(1, "trades", {"trades": [trade_record("C")]}, page_no=1)
+    for arrival in (page(1, "trades", full, page_limit=2), last, last | {"page_id": 1999}):
+        pages = landed(arrival)
+        run_direct_load(lake, pages, ["trades"]).raise_failures()
+        run_producer(lake, pages, topics, ["trades"]).raise_failures()
+        follow_pages(lake, pages, ["trades"]).raise_failures()
+    for table in (LAKE_TRADES, STORE_TRADES):
+        assert values(lake.read(table), "trade_id") == list("ABC")
+    assert values(topics.read(), "msg_key") == [b"A", b"B", b"C"]
+    assert values(final_outcomes(lake, DIRECT_LOAD_LOG), "status", "appended") == [("OK", 3)]
+    totals = [line.split()[:-1] for line in caplog.text.splitlines()]
+    assert ["TOTAL", "1", "0", "3", "3", "0"] in totals and ["TOTAL", "1", "0", "3"] in totals
+
+
 def test_dead_letters_keep_their_bytes_and_are_replayed_once(spark, lake, tmp_path):
     # The corrupted messages are made up for the test.
     messages = [
@@ -185,3 +245,18 @@ def test_messages_map_to_and_from_kafka_rows(spark):
     received = from_kafka_rows(delivered)
     assert dict(received.dtypes) == MESSAGE_COLUMNS
     assert values(received, "msg_key", "msg_value") == [("é".encode(), '{"trade_id":"é"}'.encode())]
+
+
+def test_kafka_gets_the_delivery_settings_and_keyless_messages_spread(
+    spark, like_a_cluster, monkeypatch
+):
+    kafka, given = KafkaTopics(spark, "broker.example:9092"), {}
+    record = "to_json(struct(id)) AS record"
+    records = spark.range(99).selectExpr("1L AS run_id", "id AS record_no", record)
+    messages = to_messages(records, TRADES, kafka)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: given.update(options))
+    kafka.send(TRADES, messages, "batch-1")
+    names = ("acks", "compression.type", "linger.ms", "batch.size", "retries")
+    assert [given[f"kafka.{name}"] for name in names] == ["all", "lz4", "50", "512000", "3"]
+    tasks = to_kafka_rows(messages, "batch-1").selectExpr("spark_partition_id() AS task")
+    assert len(set(values(tasks, "task"))) == 8

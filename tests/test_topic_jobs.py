@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from datetime import UTC
 from decimal import Decimal
 from functools import partial
-from statistics import fmean
+from statistics import fmean, median
 
 import pytest
 
@@ -197,3 +197,51 @@ def test_batches_and_crashes_change_nothing(
             run()
     land(data_dir, "topic_records", messages[700:])
     assert_same_rows(rows_of(run()), EXPECTED[name](awkward_dir), json_columns=JSON_TEXT)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_series_upsert",
+        "stream_markets_upsert",
+        "stream_trades_insert_new",
+        "stream_category_windows",
+    ],
+)
+def test_batches_may_arrive_in_any_order(spark, awkward_dir, tmp_path, name):
+    """The later offsets come first, and one partition's earlier ones before the others'."""
+    names = ("store_series", "store_markets", "store_trades")
+    data_dir = make_data_dir(tmp_path / "data", **{t: table_rows(awkward_dir, t) for t in names})
+    messages = table_rows(awkward_dir, "topic_records")
+    middle = median(sent["offset_no"] for sent in messages)
+    batches = defaultdict(list)
+    for sent in messages:
+        batches[0 if sent["offset_no"] > middle else 1 + (sent["partition_no"] != 2)].append(sent)
+    for _, batch in sorted(batches.items()):
+        land(data_dir, "topic_records", batch)
+        result = JOBS[name](spark, data_dir, output_dir=str(tmp_path / "output"))
+    assert_same_rows(rows_of(result), EXPECTED[name](awkward_dir), json_columns=JSON_TEXT)
+
+
+def test_progress_accounts_for_every_message(on_all_tables):
+    for data_dir, rows in on_all_tables(JOBS["connector_progress"]):
+        partitions = defaultdict(list)
+        for endpoint in ENDPOINT:
+            for sent, _, reason in messages_of(data_dir, endpoint, "topic"):
+                partitions[sent["topic"], sent["partition_no"]].append((sent, reason))
+        expected = [
+            {
+                "topic": topic,
+                "partition_no": partition_no,
+                "state": "STOPPED",
+                "committed_offset": max(sent["offset_no"] for sent, _ in fates),
+                "consumed": len(fates),
+                "appended": sum(reason is None for _, reason in fates),
+                "rejected": sum(reason is not None for _, reason in fates),
+                "value_bytes": sum(len(sent["msg_value"] or b"") for sent, _ in fates),
+                "batches": 1,
+            }
+            for (topic, partition_no), fates in partitions.items()
+        ]
+        assert all(row.pop("time_ms") > 0 for row in rows)
+        assert_same_rows(rows, expected)

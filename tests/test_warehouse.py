@@ -3,13 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from marketflow.errors import ConcurrentWriteError, MissingTableError
 from marketflow.schemas import TableSpec
-from marketflow.session import literal_rows
-from marketflow.sources import warehouse as warehouse_module
+from marketflow.session import TABLE_SETTINGS, literal_rows
+from marketflow.sources.files import Files
 from marketflow.sources.scratch import shared_folder, staged
 from marketflow.sources.warehouse import Warehouse
 from tests.support import values
@@ -79,18 +80,48 @@ def test_a_reader_keeps_the_table_it_started_with(table, notes):
     assert not table.exists() and len(table.obsolete_folders()) == 2
 
 
-def test_a_large_table_gets_only_changes_until_they_pile_up(table, notes, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_REWRITE_BYTES", 0)
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
+def test_an_upsert_writes_only_its_rows_and_the_newest_counts(spark, table, notes, tmp_path):
     table.replace(notes((1, "a"), (2, "b")))
     table.upsert(notes((2, "c"), (3, "d")))
     table.append(notes((4, "e")))
     table.upsert(notes((2, None), (4, "f")))
-    assert content(table) == [(1, "a"), (2, None), (3, "d"), (4, "f")]
     table.upsert(notes((3, "g")))
     assert content(table) == [(1, "a"), (2, None), (3, "g"), (4, "f")]
-    kinds = [folder.name.split("-")[1] for folder in sorted((tmp_path / "notes").iterdir())]
-    assert kinds == ["full", "upsert", "append", "upsert", "full"]
+    sizes = [pq.read_table(folder).num_rows for folder in sorted((tmp_path / "notes").iterdir())]
+    assert sizes == [2, 2, 1, 2, 1]
+
+    layered = Warehouse.for_output(spark, tmp_path / "a-layer", start_from=tmp_path).table(NOTES)
+    layered.upsert(notes((3, "h")))
+    assert content(layered) == [(1, "a"), (2, None), (3, "h"), (4, "f")]
+
+
+def test_an_empty_batch_adds_nothing(table, notes, tmp_path):
+    table.append(notes())
+    files = set(tmp_path.rglob("*"))
+    assert table.append(notes(), "batch-1").isEmpty() and table.upsert(notes(), "batch-1").isEmpty()
+    assert table.exists() and set(tmp_path.rglob("*")) == files
+
+
+def test_an_append_does_not_look_into_earlier_appends(table, notes, tmp_path, monkeypatch):
+    for number in range(1, 1441):
+        folder = tmp_path / "notes" / f"{number:08d}-append-batch{number}"
+        folder.mkdir(parents=True)
+        (folder / "_table.json").touch()
+    asked, exists = [], Files.exists
+    monkeypatch.setattr(Files, "exists", lambda *args: asked.append(args[1]) or exists(*args))
+    table.append(notes((1, "a")), "next")
+    assert len(asked) < 10 and (tmp_path / "notes" / "00001441-append-next").exists()
+
+
+def test_any_session_gets_the_table_settings_that_it_lacks(spark, tmp_path):
+    own = spark.newSession()
+    first, *others = TABLE_SETTINGS
+    own.conf.set(first, "TIMESTAMP_MILLIS")
+    for name in others:
+        own.conf.unset(name)
+    Warehouse(own, tmp_path)
+    settings = {name: own.conf.get(name) for name in TABLE_SETTINGS}
+    assert settings == TABLE_SETTINGS | {first: "TIMESTAMP_MILLIS"}
 
 
 def test_appends_may_overlap_but_a_rewrite_may_not_lose_one(table, notes, spark, tmp_path):
