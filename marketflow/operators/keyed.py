@@ -63,12 +63,10 @@ def first_unseen(
     return matched.where("_is_stored IS NULL").drop("_is_stored")
 
 
-def with_stored(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], **values: str
-) -> DataFrame:
-    """Add SQL `values` of each key's stored row to `rows`, which hold each key once."""
+def with_stored(rows: DataFrame, table: DataFrame, key: Sequence[str], **values: str) -> DataFrame:
+    """Add SQL `values` of each key's row in `table` to `rows`, which hold each key once."""
     named = (f"{value} AS {name}" for name, value in values.items())
-    return rows.join(narrow_to(stored, rows, key).selectExpr(*key, *named), list(key), "left")
+    return rows.join(narrow_to(table, rows, key).selectExpr(*key, *named), list(key), "left")
 
 
 def with_ids(rows: DataFrame, name: str, after: int) -> DataFrame:
