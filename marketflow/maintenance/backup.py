@@ -54,7 +54,8 @@ class Backups:
     def restore(self, name: str, warehouse: Warehouse) -> None:
         """Replace the store tables of `warehouse` by those of a backup."""
         saved = self.open(name)
-        in_parallel(self.spark, lambda s: warehouse.table(s).replace(saved.read(s)), STORE_TABLES)
+        tables = [warehouse.table(spec) for spec in STORE_TABLES]
+        in_parallel(self.spark, lambda table: table.carry_over(saved.read(table.spec)), tables)
 
     def available(self) -> DataFrame:
         """The usable backups with their sizes, oldest first; unfinished ones are only logged."""

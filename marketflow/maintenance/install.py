@@ -46,7 +46,7 @@ def install_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     install_store(warehouse)
     install_lake(warehouse)
     for spec in (INGESTION_LOG, LAKE_SERIES):
-        warehouse.table(spec).append(read_table(spark, data_dir, spec))
+        warehouse.table(spec).carry_over(read_table(spark, data_dir, spec))
     before = row_counts(warehouse, tables).withColumnRenamed("row_count", "rows_before")
 
     install_store(warehouse)

@@ -33,7 +33,7 @@ def clean_log(warehouse: Warehouse, now: datetime, days: int = RETENTION_DAYS) -
         raise ValueError(f"Cannot keep {days} days of the log")
     log = warehouse.table(INGESTION_LOG)
     oldest = instant(in_utc(now) - timedelta(days=days))
-    log.replace(log.read(lineage=True).where(f"started_at >= {oldest}"))
+    log.carry_over(log.read(lineage=True).where(f"started_at >= {oldest}"))
 
 
 def stop_running_loads(

@@ -82,7 +82,7 @@ def masked_table(warehouse: Warehouse, name: str, roles: Collection[str]) -> Dat
 def compact_table(warehouse: Warehouse, name: str) -> None:
     """Rewrite a table as one folder. The scan packs small files together, so nothing shuffles."""
     table = warehouse.table(table_named(name))
-    table.replace(table.read(lineage=True))
+    table.carry_over(table.read(lineage=True))
 
 
 def obsolete_folders(warehouse: Warehouse) -> DataFrame:

@@ -13,6 +13,7 @@ Readers see the old table or the new one. A write with the token of a finished o
 makes a replayed micro-batch harmless. Only an explicit compaction merges folders.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Mapping, Sequence
@@ -145,6 +146,10 @@ class Table:
         """Make `rows` the whole table, and return them as written."""
         return self._scan(self._write(FULL, rows, token), self.spec.columns)
 
+    def carry_over(self, rows: DataFrame) -> None:
+        """Like `replace`, for rows that were stored before: their values are not judged again."""
+        Table(self._warehouse, dataclasses.replace(self.spec, allowed={})).replace(rows)
+
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add `rows`, and return them with their lineage as first written under `token`."""
         return self._scan(self._write(APPEND, rows, token), self._with_lineage)
