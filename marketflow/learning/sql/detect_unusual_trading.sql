@@ -16,21 +16,47 @@ WITH trades AS (
         count(*)
     FROM trades
     GROUP BY ALL
-), compared AS (
+), levels AS (
+    SELECT *, ln(1 + observed) AS level FROM observations
+), markets AS (
+    SELECT
+        ticker, kind,
+        count(*) * var_pop(level) AS scatter,
+        sum(count(*) * var_pop(level)) OVER (PARTITION BY kind) AS all_scatter,
+        sum(count(*) - 1) OVER (PARTITION BY kind) AS all_freedom
+    FROM levels
+    GROUP BY ticker, kind
+), left_out AS (
     SELECT
         *,
-        count(*) OVER others AS history,
-        avg(ln(1 + observed)) OVER others AS usual,
-        greatest(stddev_pop(ln(1 + observed)) OVER others, 0.35) AS spread
-    FROM observations
-    WINDOW others AS (
+        count(*) OVER own_others AS history,
+        coalesce(sum(level) OVER own_others, 0) AS own_total,
+        coalesce(count(*) OVER own_others * var_pop(level) OVER own_others, 0) AS own_scatter,
+        coalesce(avg(level) OVER all_others, level) AS all_mean,
+        coalesce(var_pop(level) OVER all_others, 0) AS all_variance
+    FROM levels JOIN markets USING (ticker, kind)
+    WINDOW own_others AS (
         PARTITION BY ticker, kind
         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+    ), all_others AS (
+        PARTITION BY kind
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
     )
+), compared AS (
+    SELECT
+        *,
+        greatest(
+            (all_scatter - scatter + own_scatter) / greatest(all_freedom - 1, 1), 0.35 ** 2
+        ) AS noise,
+        noise / greatest(all_variance - noise, 0.35 ** 2) AS pull,
+        (own_total + pull * all_mean) / (history + pull) AS usual,
+        (own_scatter + 4 * noise) / (greatest(history - 1, 0) + 4) AS own_variance,
+        sqrt(greatest(own_variance, 0.35 ** 2) + noise / (history + pull)) AS spread
+    FROM left_out
 )
 SELECT
     ticker, event_time, trade_id, kind, observed,
     exp(usual) - 1 AS typical,
-    (ln(1 + observed) - usual) / spread AS score
+    (level - usual) / spread AS score
 FROM compared
-WHERE history >= 10 AND score >= 3.5 AND observed >= 5
+WHERE score >= 3.5

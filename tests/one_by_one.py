@@ -17,7 +17,7 @@ REQUIRED = {
     "tags": ("category", "tag"),
     "sports": ("sport", "scope"),
 }
-ISO_TIME = r"\d{4}(-\d\d){2}T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[-+]\d\d(:?[0-5]\d)?)"
+ISO_TIME = r"\d{4}(-\d\d){2}T\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[-+]\d\d(:?[0-5]\d)?)"
 STORE_DEFAULTS = {
     "series": {"title": "", "tags": [], "fee_multiplier": 1, "settlement_sources": []}
 }
