@@ -77,8 +77,11 @@ def fit_crf(
     """Maximise the penalised likelihood of tagged sequences.
 
     `features` has a row for each feature template and a column for each token. `importance` is the
-    same for all tokens of a sequence, and says how many like it the sequence stands for.
+    same for all tokens of a sequence, and says how many like it the sequence stands for. If no
+    token is tagged, the field tags nothing.
     """
+    if not tags.any():
+        return Crf(np.empty(0, np.int32), np.empty(0, np.float32), -_MAX_SCORE, 0.0)
     seen, slots = np.unique(features, return_inverse=True)
     slots = slots.reshape(features.shape)
     pairs = tags & np.roll(tags, 1) & ~is_first
@@ -101,5 +104,5 @@ def fit_crf(
 
     start = np.zeros(len(units))
     start[-2] = np.log((importance @ tags + 0.01) / (importance @ ~tags + 100)) / units[-2]
-    weights = (minimize(objective, start) if len(tags) else start) * units
+    weights = minimize(objective, start) * units
     return Crf(seen, weights[:-2].astype(np.float32), float(weights[-2]), float(weights[-1]))

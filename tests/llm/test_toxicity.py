@@ -85,7 +85,8 @@ def test_only_toxic_rows_are_dropped(spark, model):
 @pytest.mark.parametrize("docs", [[], [(1, "some text"), (2, None)]])
 def test_without_toxic_examples_nothing_is_dropped(spark, docs):
     untaught = fit_toxicity(frame(spark, docs), literal_rows(spark, LABEL_COLUMNS, [(1, 0)]))
-    assert drop_toxic(frame(spark, [*docs, (3, "word " * 50_000)]), untaught).count() == len(docs) + 1
+    with_long_text = frame(spark, [*docs, (3, "word " * 50_000)])
+    assert drop_toxic(with_long_text, untaught).count() == len(docs) + 1
 
 
 def test_held_out_labels_are_never_learned(spark, sample_dir, tmp_path):
