@@ -6,6 +6,7 @@ The pages and the damaged archives are made up for the tests.
 import gzip
 import io
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -65,6 +66,13 @@ def test_an_unwanted_payload_is_not_even_inflated(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_archives_can_be_read_from_any_thread(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(encode_record({"WARC-Type": "resource"}, b"one", 1))
+    with ThreadPoolExecutor(1) as pool:
+        read = pool.submit(lambda: values(read_archives(spark, str(tmp_path)), "payload"))
+    assert read.result() == [b"one"]
+
+
 def test_pushed_filters_mean_what_they_do_in_sql(spark, tmp_path):
     uris = [None, "http://a/1", "http://b/2", "https://a/2"]
     content = (encode_record({"WARC-Target-URI": uri}, b"x" * n, 1) for n, uri in enumerate(uris))
