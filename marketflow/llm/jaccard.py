@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from marketflow.llm.minhash import Shingles, matches_needed
 from marketflow.llm.tasks import ids_and_texts, map_texts, materialize, text_slices, whole_text
 from marketflow.operators.graphs import connected_components
-from marketflow.operators.joins import lookup
+from marketflow.operators.joins import lookup, narrow_to
+from marketflow.session import union_all
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,12 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
             F.first("buckets").alias("buckets"),
         )
     )
+    members = materialize(_tile_members(texts, settings))
+    # Most texts have no candidate, and are filtered out before they would be shuffled.
+    compared = _one_row_per_id(narrow_to(rows, members, ["doc_id"]))
     findings = materialize(
-        _tile_members(texts, settings)
-        .join(texts, "doc_id")
-        .join(_one_row_per_id(rows).select("doc_id", "text"), "doc_id")
+        members.join(texts, "doc_id")
+        .join(compared.select("doc_id", "text"), "doc_id")
         .groupBy("low_block", "high_block")
         .applyInArrow(
             lambda tile: _compare_tile(tile, settings), "doc_id long, links long, linked_to long"
@@ -97,20 +100,29 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep the least document of each class of `jaccard_join`, once, with all its columns.
 
-    Rows without a doc_id are compared with nothing, and stay.
+    Rows without a doc_id are compared with nothing, and stay. Only rows that may have to go are
+    shuffled: those that follow another in their class, and those whose doc_id is repeated.
     """
-    later = jaccard_join(docs, settings).where("class_id < doc_id").select("doc_id")
-    firsts = _one_row_per_id(docs.where("doc_id IS NOT NULL")).join(later, "doc_id", "left_anti")
-    return docs.where("doc_id IS NULL").unionByName(firsts)
+    document, digest = F.struct("*").alias("document"), _text_digest().alias("digest")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), digest, document)
+    named = rows.where("doc_id IS NOT NULL")
+    later = materialize(jaccard_join(docs, settings).where("class_id < doc_id").select("doc_id"))
+    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    doubtful = materialize(later.unionByName(repeated))
+
+    settled = narrow_to(named, doubtful, ["doc_id"], "left_anti")
+    chosen = _one_row_per_id(narrow_to(named, doubtful, ["doc_id"]))
+    kept = [rows.where("doc_id IS NULL"), settled, chosen.join(later, "doc_id", "left_anti")]
+    return union_all(kept).select("document.*")
 
 
 def _text_digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
-def _one_row_per_id(rows: DataFrame, order: Column | None = None) -> DataFrame:
-    """The row with the least text digest of each doc_id, reduced before the shuffle."""
-    row = F.min_by(F.struct("*"), _text_digest() if order is None else order).alias("row")
+def _one_row_per_id(rows: DataFrame) -> DataFrame:
+    """The row with the least `digest` of each doc_id, reduced before the shuffle."""
+    row = F.min_by(F.struct("*"), "digest").alias("row")
     others = [F.col("row")[name].alias(name) for name in rows.columns if name != "doc_id"]
     return rows.groupBy("doc_id").agg(row).select("doc_id", *others)
 
@@ -133,7 +145,7 @@ def _sketch_documents(rows: DataFrame, settings: JoinSettings) -> DataFrame:
 
     marked = rows.withColumn("has_words", F.col("text").rlike(r"\S"))
     columns = "doc_id long, digest binary, shingles long, buckets array<long>"
-    return _one_row_per_id(map_texts(marked, sketch, columns), F.col("digest"))
+    return _one_row_per_id(map_texts(marked, sketch, columns))
 
 
 def _tile_members(texts: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -17,7 +17,7 @@ ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "\x00     😀😀 é İß", "x
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_COLUMNS = """anchor blob_id bucket budget class_id digest document domain epoch findings
     identity kept key location missing n_tokens n_words part payload place row score spans start
-    text_key toxic words a.b""".split()
+    text_key toxic words _bits _word a.b""".split()
 
 
 def words_of(text):
