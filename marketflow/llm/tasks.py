@@ -18,8 +18,10 @@ from pyspark.sql.types import StructType
 from marketflow.sources.files import Files
 from marketflow.sources.scratch import cut_lineage, shared_folder
 
+BATCH_BYTES = 6 << 20
 SLICE_BYTES = 1 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CONTEXTS_WITH_LIBRARY = weakref.WeakSet()
 
@@ -64,6 +66,35 @@ def ship_library(spark: SparkSession) -> None:
     _CONTEXTS_WITH_LIBRARY.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(
+    frame: DataFrame,
+    function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """`mapInArrow` for rows of any size, in workers that keep nothing which a task has freed.
+
+    A batch is held outside the executor's heap twice, by the JVM and by the worker. So unless the
+    session has a limit of its own on the bytes of a batch, it is given that of BATCH_BYTES.
+    """
+    spark = frame.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from function(batches)
+        release_memory()
+
+    return frame.mapInArrow(apply, schema)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -83,7 +114,6 @@ def map_texts(
 
     `frame` has a `text` column. `function` returns an array for each of `columns`, a DDL string.
     """
-    ship_library(frame.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -91,4 +121,4 @@ def map_texts(
         for rows in text_slices(batches):
             yield pa.RecordBatch.from_pydict(function(rows), arrow_schema)
 
-    return frame.mapInArrow(apply, schema)
+    return map_batches(frame, apply, schema)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm.grammar import Grammar, compress
-from marketflow.llm.tasks import ids_and_texts, ship_library, text_slices
+from marketflow.llm.tasks import ids_and_texts, map_batches, release_memory, text_slices
 from marketflow.llm.tokenizing import text_encoder
 
 SHARD_COLUMNS = """offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>,
@@ -54,15 +54,10 @@ def write_token_shards(docs: DataFrame, folder: str, settings: ShardSettings) ->
     same doc_id are all written, in the order of their texts' hashes. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_library(spark)
     order = [F.col("doc_id"), F.xxhash64("text")]
-    shards = (
-        ids_and_texts(docs)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(partial(_build_shards, settings=settings), SHARD_COLUMNS)
-        .withColumn("part", F.spark_partition_id())
-    )
+    ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = map_batches(ordered, partial(_build_shards, settings=settings), SHARD_COLUMNS)
+    shards = shards.withColumn("part", F.spark_partition_id())
     shards.write.options(**_SHARD_FILE_OPTIONS).parquet(f"{folder}/shards")
 
     totals = _stored_shards(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
@@ -73,7 +68,7 @@ def write_token_shards(docs: DataFrame, folder: str, settings: ShardSettings) ->
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Decode a store: doc_id, start (the ids before it), n_tokens, ids (little-endian uint32)."""
     columns = "doc_id long, start long, n_tokens long, ids binary"
-    return _placed_shards(spark, folder).mapInArrow(_decode_documents, columns)
+    return map_batches(_placed_shards(spark, folder), _decode_documents, columns)
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
@@ -93,7 +88,7 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     )
     edges = shards.agg(F.min("part"), F.max("part"), F.min("offset"), F.max("offset")).first()
     wanted = F.col("part").between(*edges[:2]) & F.col("offset").between(*edges[2:])
-    return shards.where(wanted).mapInArrow(decode, "start long, ids binary")
+    return map_batches(shards.where(wanted), decode, "start long, ids binary")
 
 
 def _stored_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +97,6 @@ def _stored_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def _placed_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shards with their starts. The broadcast has two numbers for each task that wrote."""
-    ship_library(spark)
     parts = F.broadcast(spark.read.parquet(f"{folder}/parts"))
     shards = _stored_shards(spark, folder).join(parts, "part")
     return shards.withColumn("start", F.col("part_start") + F.col("offset"))
@@ -114,7 +108,10 @@ def _build_shards(
     offset = 0
     for doc_ids, doc_tokens, pieces in _encoded_groups(batches, settings):
         terminals = max(text_encoder(settings.tokenizer_file).vocabulary_size, settings.end_id + 1)
+        # Encoding and compressing use different allocators, whose peaks would otherwise add up.
+        release_memory()
         grammar = compress(np.concatenate(pieces), terminals, settings.max_rules)
+        release_memory()
         yield pa.record_batch(
             {
                 "offset": [offset],

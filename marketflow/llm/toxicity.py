@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketflow.llm.crf import FEATURE_BITS, Crf, fit_crf, forward_backward
 from marketflow.llm.fitting import fit_logistic, sigmoid
 from marketflow.llm.minhash import Shingles
-from marketflow.llm.tasks import ids_and_texts, map_texts, materialize, ship_library, text_slices
+from marketflow.llm.tasks import ids_and_texts, map_batches, map_texts, materialize, text_slices
 from marketflow.llm.toxic_terms import STEM_BYTES, cues, mark_toxic_terms
 from marketflow.llm.words import BASE, SPANS, Words, ranges, run_starts, split_terms
 
@@ -138,11 +138,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
             terms = split_terms(rows["text"])
             yield rows.filter(model.scores(terms, model.marginals(terms)) < threshold)
 
-    ship_library(docs.sparkSession)
     # mapInArrow would take a dot in a column's name for a member of a struct.
     names = (name if name == "text" else f"column_{at}" for at, name in enumerate(docs.columns))
     renamed = docs.toDF(*names)
-    return renamed.mapInArrow(keep_clean, renamed.schema).toDF(*docs.columns)
+    return map_batches(renamed, keep_clean, renamed.schema).toDF(*docs.columns)
 
 
 def _copies(examples: DataFrame) -> DataFrame:
