@@ -16,7 +16,8 @@ makes a replayed micro-batch harmless. Only an explicit compaction merges folder
 import dataclasses
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple, Self
@@ -35,6 +36,8 @@ EMPTY, FULL, APPEND, UPSERT, DROP = "empty", "full", "append", "upsert", "drop"
 SUPERSEDING = (EMPTY, FULL, DROP)
 MARKER = "_table.json"
 BASE_POINTER = "_starts_from"
+DRAFTS = "_drafts"
+OUTDATED = "_outdated"
 
 
 class _Part(NamedTuple):
@@ -42,6 +45,18 @@ class _Part(NamedTuple):
     path: str
 
 
+class Draft(NamedTuple):
+    """Rows that were written to `folder`/`name`, and that `Table.append` moves into their table.
+
+    The drafts of a folder share one listing of the table's `parts`, until a change other than an
+    append marks it as outdated. A listing for each would take time in the square of their number.
+    """
+
+    folder: str
+    name: str
+    parts: list[_Part]
+
+
 class Warehouse:
     """The tables under `root`."""
 
@@ -107,6 +122,7 @@ class Table:
         self._spark = warehouse.spark
         self._files = warehouse.files
         self._folder = f"{warehouse.root}/{spec.name}"
+        self._drafts = f"{warehouse.root}/{DRAFTS}/{spec.name}"
         self._with_lineage = {**spec.columns, **spec.lineage}
 
     def exists(self) -> bool:
@@ -150,10 +166,21 @@ class Table:
         """Like `replace`, for rows that were stored before: their values are not judged again."""
         Table(self._warehouse, dataclasses.replace(self.spec, allowed={})).replace(rows)
 
-    def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame | Draft, token: str | None = None) -> DataFrame:
         """Add `rows`, and return them with their lineage as first written under `token`."""
         return self._scan(self._write(APPEND, rows, token), self._with_lineage)
 
+    @contextmanager
+    def drafts(self, rows: DataFrame, column: str, count: int) -> Iterator[list[Draft]]:
+        """Write `rows` in one pass as `count` drafts, which `column` numbers from 0.
+
+        Those that the block does not append are discarded.
+        """
+        with self._files.temporary_folder(self._drafts) as folder:
+            self._store(rows, folder, column)
+            parts = self._parts()
+            yield [Draft(folder, f"{column}={number}", parts) for number in range(count)]
+
     def upsert(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Like `append`, for `rows` that hold each key once and replace the rows of their keys."""
         return self._scan(self._write(UPSERT, rows, token), self._with_lineage)
@@ -175,6 +202,11 @@ class Table:
         names = self._files.children(self._folder)
         return [_Part(name.split("-")[1], f"{self._folder}/{name}") for name in names]
 
+    def _parts_for(self, rows: DataFrame | Draft | None) -> list[_Part]:
+        if isinstance(rows, Draft) and not self._files.exists(f"{rows.folder}/{OUTDATED}"):
+            return rows.parts
+        return self._parts()
+
     def _is_finished(self, path: str) -> bool:
         """A finished folder stays so, and a long-running stream need not ask again."""
         known = self._warehouse._finished_folders
@@ -182,10 +214,10 @@ class Table:
             known.add(path)
         return path in known
 
-    def _live_parts(self) -> list[_Part]:
+    def _live_parts(self, parts: Sequence[_Part] | None = None) -> list[_Part]:
         """The folders that make up the table now, oldest first."""
         live: list[_Part] = []
-        for part in reversed(self._parts()):
+        for part in reversed(self._parts() if parts is None else parts):
             if not self._is_finished(part.path):
                 continue
             if part.kind != DROP:
@@ -208,14 +240,15 @@ class Table:
             return self._conform(self._spark.range(1).limit(0)).selectExpr(*columns)
         return self._spark.read.schema(ddl(columns)).parquet(*paths)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """`rows` with exactly the table's columns; those that it lacks are null."""
+    def _conform(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """`rows` with exactly `kept` and the table's columns; those that it lacks are null."""
         present = set(rows.columns)
         return rows.selectExpr(
+            *kept,
             *(
                 f"cast({name if name in present else 'NULL'} AS {sql_type}) AS {name}"
                 for name, sql_type in self._with_lineage.items()
-            )
+            ),
         )
 
     def _rivals(self, kind: str, parts: Sequence[_Part]) -> set[str]:
@@ -223,9 +256,11 @@ class Table:
         clashing = (part.path for part in parts if {kind, part.kind} != {APPEND})
         return set(filter(self._is_finished, clashing))
 
-    def _write(self, kind: str, rows: DataFrame | None, token: str | None = None) -> list[str]:
+    def _write(
+        self, kind: str, rows: DataFrame | Draft | None, token: str | None = None
+    ) -> list[str]:
         """The folder with what was written; none if there was nothing to add to the table."""
-        parts, token = self._parts(), token or uuid.uuid4().hex
+        parts, token = self._parts_for(rows), token or uuid.uuid4().hex
         attempts = [part.path for part in parts if part.path.endswith(f"-{token}")]
         if earlier := list(filter(self._is_finished, attempts)):
             return earlier
@@ -233,19 +268,33 @@ class Table:
         number = int(parts[-1].path.rpartition("/")[2].split("-")[0]) + 1 if parts else 1
         path = f"{self._folder}/{number:08d}-{kind}-{token}"
         with self._files.draft_folder(path, MARKER):
-            count = 0 if rows is None else self._store(rows, path)
-            if not count and kind in (APPEND, UPSERT) and self.exists():
+            if kind != APPEND:
+                for name in self._files.children(self._drafts):
+                    self._files.make_folder(f"{self._drafts}/{name}/{OUTDATED}")
+            fill = self._move if isinstance(rows, Draft) else self._store
+            count = 0 if rows is None else fill(rows, path)
+            parts = self._parts_for(rows)
+            if not count and kind in (APPEND, UPSERT) and self._live_parts(parts):
                 return []
-            if self._rivals(kind, self._parts()) - rivals:
+            if self._rivals(kind, parts) - rivals:
                 raise ConcurrentWriteError(f"{self.spec.name} changed while {path} was written")
             declaration = {"description": self.spec.description, "columns": dict(self.spec.columns)}
             self._files.publish_text(f"{path}/{MARKER}", json.dumps(declaration, indent=2))
+        parts.append(_Part(kind, path))
         return [path]
 
-    def _store(self, rows: DataFrame, path: str) -> int:
+    def _move(self, draft: Draft, path: str) -> int:
+        source = f"{draft.folder}/{draft.name}"
+        names = self._files.children(source)
+        for name in names:
+            self._files.rename(f"{source}/{name}", f"{path}/{name}")
+        return len(names)
+
+    def _store(self, rows: DataFrame, path: str, *split_by: str) -> int:
         seen, strays = Observation(), f"count_if({self.spec.has_stray_value}) AS strays"
-        watched = self._conform(rows).observe(seen, F.expr("count(*) AS rows"), F.expr(strays))
-        watched.write.parquet(path, mode="append", partitionBy=list(self.spec.partition_by))
+        conformed = self._conform(rows, *split_by)
+        watched = conformed.observe(seen, F.expr("count(*) AS rows"), F.expr(strays))
+        watched.write.parquet(path, mode="append", partitionBy=[*split_by, *self.spec.partition_by])
         if seen.get["strays"]:
             raise ConstraintError(f"{self.spec.name} allows only {dict(self.spec.allowed)}")
         return seen.get["rows"]

@@ -4,7 +4,8 @@ import json
 import math
 import threading
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,8 @@ CONNECTOR_BATCHES = TableSpec(
     },
 )
 
+_FLUSH = "flush_no"
+
 
 def run_connector(
     warehouse: Warehouse,
@@ -91,14 +94,14 @@ def _write_in_flushes(
     The cuts are noted first, so that a replay with another limit makes the same ones.
     """
     if "file" not in batch.columns:
-        return route_messages(warehouse, endpoint, batch, token)
+        return route_messages(warehouse, endpoint, batch, [token])
     note = f"{warehouse.root}/{CHECKPOINTS}/{_stream_name(topics, endpoint)}/flushes/{token}"
     with cached(batch):
         if not warehouse.files.exists(note):
             warehouse.files.publish_text(note, json.dumps(_flushes(batch, max_records)))
-        for number, files in enumerate(json.loads(warehouse.files.read_text(note))):
-            flush = batch.where(F.col("file").between(files[0], files[-1]))
-            route_messages(warehouse, endpoint, flush, f"{token}.{number}")
+        if flushes := json.loads(warehouse.files.read_text(note)):
+            tokens = [f"{token}.{number}" for number in range(len(flushes))]
+            route_messages(warehouse, endpoint, _with_flush_numbers(batch, flushes), tokens)
 
 
 def _flushes(batch: DataFrame, max_records: int | None) -> list[list[str]]:
@@ -112,22 +115,66 @@ def _flushes(batch: DataFrame, max_records: int | None) -> list[list[str]]:
     return flushes
 
 
-def route_messages(warehouse: Warehouse, endpoint: Endpoint, batch: DataFrame, token: str) -> None:
-    """Write one batch of a topic, which is parsed once, and then record it."""
+def _with_flush_numbers(batch: DataFrame, flushes: Sequence[Sequence[str]]) -> DataFrame:
+    if len(flushes) == 1:
+        return batch
+    rows = [(file, number) for number, files in enumerate(flushes) for file in files]
+    numbers = literal_rows(batch.sparkSession, {"file": "string", _FLUSH: "int"}, rows)
+    return batch.join(F.broadcast(numbers), "file")
+
+
+def route_messages(
+    warehouse: Warehouse, endpoint: Endpoint, batch: DataFrame, tokens: Sequence[str]
+) -> None:
+    """Write messages of a topic, which are parsed once, as one recorded flush per token.
+
+    With several tokens, the column `flush_no` counts them from 0, and each flush is recorded with
+    an equal share of the time that they took together.
+    """
     started = time.monotonic()
-    with cached(read_messages(batch, endpoint.lake_fields)) as typed:
-        warehouse.table(endpoint.lake).append(as_lake_rows(accepted(typed)), token)
-        dead = rejected(typed, endpoint.lake)
-        warehouse.table(DEAD_LETTERS).append(dead.hint("rebalance"), token)
-        partitions = typed.groupBy("topic", "partition_no").agg(
+    groups = [_FLUSH] if len(tokens) > 1 else []
+    with (
+        _flushing(warehouse, tokens) as append,
+        cached(read_messages(batch, endpoint.lake_fields, groups=groups)) as typed,
+    ):
+        append(endpoint.lake, as_lake_rows(accepted(typed)))
+        append(DEAD_LETTERS, rejected(typed, endpoint.lake, groups).hint("rebalance", *groups))
+        time_ms = math.ceil((time.monotonic() - started) * 1000 / len(tokens))
+        partitions = typed.groupBy(*groups, "topic", "partition_no").agg(
             F.expr("min(offset_no) AS first_offset"),
             F.expr("max(offset_no) AS last_offset"),
             F.expr("count(*) AS consumed"),
             F.expr("count(reason) AS rejected"),
             F.expr("coalesce(sum(length(msg_value)), 0) AS value_bytes"),
-            F.lit(int((time.monotonic() - started) * 1000)).alias("time_ms"),
+            F.lit(time_ms).alias("time_ms"),
         )
-        warehouse.table(CONNECTOR_BATCHES).append(partitions, token)
+        append(CONNECTOR_BATCHES, partitions)
+
+
+@contextmanager
+def _flushing(
+    warehouse: Warehouse, tokens: Sequence[str]
+) -> Iterator[Callable[[TableSpec, DataFrame], None]]:
+    """A function that appends to a table. Each flush is in all tables before the next is in any.
+
+    A flush is too small to be worth Spark jobs of its own. So several are written in one pass per
+    table, and moved into the tables in turn when the block ends.
+    """
+    pending = []
+    with ExitStack() as stack:
+
+        def append(spec: TableSpec, rows: DataFrame) -> None:
+            table = warehouse.table(spec)
+            if len(tokens) == 1:
+                table.append(rows, tokens[0])
+            else:
+                drafts = stack.enter_context(table.drafts(rows, _FLUSH, len(tokens)))
+                pending.append((table, drafts))
+
+        yield append
+        for number, token in enumerate(tokens):
+            for table, drafts in pending:
+                table.append(drafts[number], token)
 
 
 def recorded_progress(warehouse: Warehouse, topics: Topics) -> DataFrame:

@@ -21,21 +21,27 @@ DEAD_LETTERS = TableSpec(
 
 
 def read_messages(
-    messages: DataFrame, fields: Sequence[Field], tasks: int | None = None
+    messages: DataFrame,
+    fields: Sequence[Field],
+    tasks: int | None = None,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
     """Add the typed fields of each message, and for a bad one `reason` and `field_names`.
 
     A topic has few partitions and a hot key fills one of them. Parsing costs far more than a
     shuffle, so the messages are spread evenly first, over `tasks` or as their size suggests.
+    The columns `groups` are kept, and each group goes to no more tasks than its size calls for.
     """
     reason = """CASE
         WHEN NOT is_json THEN 'not_json'
         WHEN missing != '' THEN 'missing_required'
         WHEN unreadable != '' THEN 'unreadable'
     END"""
-    spread = messages.repartition(*([tasks] if tasks else []), *MESSAGE_ORDER)
+    repartition = messages.repartitionByRange if groups else messages.repartition
+    spread = repartition(*([tasks] if tasks else []), *groups, *MESSAGE_ORDER)
     records = spread.selectExpr("*", "try_validate_utf8(string(msg_value)) AS record")
     return read_fields(records, fields).selectExpr(
+        *groups,
         *MESSAGE_COLUMNS,
         *(field.name for field in fields),
         f"{reason} AS reason",
@@ -48,8 +54,8 @@ def accepted(typed: DataFrame) -> DataFrame:
     return typed.where("reason IS NULL")
 
 
-def rejected(typed: DataFrame, target: TableSpec) -> DataFrame:
-    """The other messages, as dead letters that were meant for `target`."""
+def rejected(typed: DataFrame, target: TableSpec, groups: Sequence[str] = ()) -> DataFrame:
+    """The other messages, as dead letters that were meant for `target`, with their `groups`."""
     return typed.where("reason IS NOT NULL").selectExpr(
-        *MESSAGE_COLUMNS, f"'{target.name}' AS target_table", "reason", "field_names"
+        *groups, *MESSAGE_COLUMNS, f"'{target.name}' AS target_table", "reason", "field_names"
     )

@@ -23,6 +23,7 @@ from marketflow.sources.topics import (
 )
 from marketflow.sources.warehouse import Table, Warehouse
 from marketflow.streaming.connector import (
+    CONNECTOR_BATCHES,
     connector_rows,
     connector_totals,
     recorded_progress,
@@ -174,6 +175,29 @@ def test_the_record_limit_cuts_batches_and_a_replay_keeps_them(spark, lake, tmp_
     assert values(lake.read(LAKE_TRADES), "trade_id") == ["T1", "T2", "T3", "T4"]
 
 
+def test_more_flushes_take_no_more_spark_writes(spark, lake, tmp_path, monkeypatch):
+    topics, parquet, writes = topic_folder(spark, tmp_path), DataFrameWriter.parquet, []
+
+    def count_and_write(writer, *arguments, **options):
+        writes[-1] += 1
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    for offsets in (range(2), range(2, 8)):
+        for offset in offsets:
+            value = None if offset in (3, 6) else trade_record(f"T{offset}")
+            land(tmp_path, "topic_records", [message("trades", offset, value)])
+        writes.append(0)
+        run_connector(lake, topics, ["trades"], FlushLimits(records=1)).raise_failures()
+    assert writes == [3, 3]
+
+    flushes = values(lake.read(CONNECTOR_BATCHES), "first_offset", "consumed", "rejected")
+    assert flushes == [(offset, 1, int(offset in (3, 6))) for offset in range(8)]
+    assert values(lake.read(LAKE_TRADES), "trade_id") == ["T0", "T1", "T2", "T4", "T5", "T7"]
+    assert values(lake.read(DEAD_LETTERS), "offset_no") == [3, 6]
+    assert not list(tmp_path.glob("lake/_drafts/*/*"))
+
+
 def test_another_choice_of_topics_repeats_no_message(spark, lake, tmp_path):
     sent = [message("trades", 1, trade_record("A")), message("markets", 1, {"ticker": "M"})]
     land(tmp_path, "topic_records", sent)

@@ -45,6 +45,33 @@ def test_a_created_table_records_its_schema_and_description(table, tmp_path):
     assert table.stored_columns() == NOTES.columns and content(table) == []
 
 
+def test_drafts_are_appended_once_without_listing_the_table(table, notes, tmp_path, monkeypatch):
+    children, listed = Files.children, []
+
+    def note_and_list(files, folder):
+        listed.append(Path(folder).name)
+        return children(files, folder)
+
+    rows = notes((0, "a"), (2, "b"), (3, "unused")).selectExpr("*", "id AS piece")
+    with table.drafts(rows, "piece", 4) as drafts, monkeypatch.context() as patch:
+        assert not table.exists()
+        patch.setattr(Files, "children", note_and_list)
+        for number in (0, 1, 2, 0):
+            table.append(drafts[number], f"batch.{number}")
+    assert NOTES.name not in listed
+    assert content(table) == [(0, "a"), (2, "b")]
+    assert not list(tmp_path.glob("_drafts/notes/*"))
+
+
+def test_a_rewrite_between_two_drafts_hides_neither(table, notes):
+    rows = notes((0, "a"), (1, "b")).selectExpr("*", "id AS piece")
+    with table.drafts(rows, "piece", 2) as drafts:
+        table.append(drafts[0])
+        table.replace(table.read())
+        table.append(drafts[1])
+    assert content(table) == [(0, "a"), (1, "b")]
+
+
 def test_a_failed_write_leaves_the_old_table(table, notes):
     table.replace(notes((1, "old")))
     failing = notes((2, "new")).selectExpr("id", "string(raise_error('disk full')) AS text")
