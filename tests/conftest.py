@@ -1,6 +1,8 @@
+import logging
 import os
 
 import pytest
+from pyspark.logger import PySparkLogger
 
 from marketflow.session import build_session, in_parallel
 from tests.awkward import awkward_data_dir
@@ -13,6 +15,13 @@ LIKE_A_CLUSTER = {
 }
 
 
+def pytest_configure(config):
+    """PySpark's loggers switch any handler they get to JSON, and pytest gives them its own."""
+    patch = pytest.MonkeyPatch()
+    patch.setattr(PySparkLogger, "addHandler", logging.Logger.addHandler)
+    config.add_cleanup(patch.undo)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving and a half-hour offset, to expose local time."""
